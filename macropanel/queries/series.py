@@ -1,0 +1,48 @@
+"""Time series of each country's yearly totals."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from macropanel.operators import time_series
+from macropanel.queries import inputs
+from macropanel.settings import DEFAULTS, Settings
+
+
+def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year growth of every country, without bridging gaps."""
+    return time_series.annual_growth(inputs.totals(spark, data_dir))
+
+
+def compound_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each country's compound annual growth rate within the range."""
+    totals = inputs.totals(spark, data_dir, settings.years)
+    return time_series.compound_growth(totals, *settings.end_years)
+
+
+def rolling_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-year moving average and volatility of every country's growth."""
+    return time_series.rolling_growth(inputs.totals(spark, data_dir))
+
+
+def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recession in every country's history, with its length and depth."""
+    return time_series.decline_streaks(inputs.totals(spark, data_dir))
+
+
+def drawdown_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's deepest fall from an earlier peak, and when it recovered."""
+    return time_series.drawdown_recovery(inputs.totals(spark, data_dir))
+
+
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's series with the years missing inside it interpolated."""
+    return time_series.fill_gaps(inputs.totals(spark, data_dir))
+
+
+def growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth rates that lie far outside their country's own history."""
+    return time_series.growth_outliers(inputs.totals(spark, data_dir))
+
+
+def growth_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely and how strongly each country's growth follows the common cycle."""
+    return time_series.growth_comovement(inputs.totals(spark, data_dir))
