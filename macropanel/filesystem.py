@@ -10,6 +10,8 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
+    if not path:
+        return False
     system, location = _locate(spark, path)
     return system.exists(location)
 

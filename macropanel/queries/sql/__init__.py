@@ -5,6 +5,7 @@ concession to scale, which makes them a readable definition and an independent c
 """
 
 import re
+from collections.abc import Container
 from importlib import resources
 
 
@@ -18,13 +19,13 @@ def sql_names() -> list[str]:
     return sorted(_statements())
 
 
-def equivalent_sql(name: str) -> str:
-    """One self-contained statement: the named one, after all that it reads from."""
+def equivalent_sql(name: str, given: Container[str] = ()) -> str:
+    """The named statement, after all that it reads from except those ``given`` as tables."""
     statements, needed = _statements(), {}
 
     def add(current: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[current]):
-            if source in statements and source not in needed:
+            if source in statements and source not in needed and source not in given:
                 add(source)
         needed[current] = f"{current} AS (\n{statements[current]})"
 

@@ -198,12 +198,12 @@ def revision_rows(rng: random.Random, wide: list[dict], count: int = 1500) -> li
 
 
 def write_parts(folder: Path, name: str, rows: list[dict], parts: int = 1, first: int = 0) -> None:
-    """Add files to a table. ``first`` numbers them, so that a later call adds more."""
+    """Add files to a table, each appearing whole. ``first`` is the number of the first."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     for part in range(parts):
-        chunk = pa.Table.from_pylist(rows[part::parts], SCHEMAS[name])
-        pq.write_table(chunk, table / f"part-{first + part}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows[part::parts], SCHEMAS[name]), table / "_arriving")
+        (table / "_arriving").rename(table / f"part-{first + part}.parquet")
 
 
 def odd_rows(seed: int = 0) -> dict[str, list[dict]]:

@@ -1,15 +1,18 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.queries.sql import equivalent_sql
+from macropanel.sinks import batches
 from macropanel.sources.tables import small_table
 
 PANEL_SCHEMA = "row_id bigint, country_name string, continent string, year int, value double"
@@ -68,6 +71,31 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
     return run_sql(equivalent_sql(name), data_dir)
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change options of the session for one block."""
+    before = {key: spark.conf.get(key) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Make the job in the block stop when it has written a batch but not yet marked it."""
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(batches, "write_text", stop)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
