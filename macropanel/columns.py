@@ -1,8 +1,9 @@
 """Names and constants of the data model.
 
 A *wide table* has a row per series and a column per year. *Records* are the same rows with the
-year columns packed into two parallel arrays, so that sources with different years fit one schema.
-The *panel* has a row per valid cell. *Totals* have one figure per country and year.
+year columns packed into the parallel arrays ``years`` and ``cells``, oldest first, so that sources
+with different years fit one schema. *Series* are cleaned records. The *panel* has a row per valid
+cell. *Totals* have one figure per country and year.
 """
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,9 @@ STRIPPED_COLUMNS = ("country_name", "country_code", "continent")
 # The continent of bloc rows, which are totals of other rows already.
 AGGREGATE_LABEL = "Global"
 
-# What identifies one published figure across deliveries and revisions.
-CELL_KEY = ("country_code", "indicator_code", "year")
+# What identifies a series, and one figure in it, across deliveries and revisions.
+SERIES_KEY = ("country_code", "indicator_code")
+CELL_KEY = (*SERIES_KEY, "year")
 
 TABLE_ORDER = ("row_id",)
 FILE_ORDER = ("file_id", "record_no")

@@ -14,8 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import clip, if_positive, is_finite
-from macropanel.operators.cleaning import numeric_series
+from macropanel.functions.numbers import clip, is_finite
 from macropanel.operators.filters import exclude_aggregates
 from macropanel.operators.staging import with_computed
 
@@ -49,32 +48,37 @@ class GrowthModel:
         return F.get(levels, F.greatest(F.least(year, F.lit(last)) - (first - 1), F.lit(0)))
 
 
-def known_cells(wide: DataFrame, hide_every: int | None = HIDE_EVERY) -> DataFrame:
-    """Each series outside the blocs with ``known``: the years and logarithms that the model sees.
+def hide_cells(series: DataFrame, hide_every: int | None = HIDE_EVERY) -> DataFrame:
+    """The clean series outside the blocs, with the ``known_years`` and ``logs`` that the model sees.
 
     Cells whose ``row_id`` plus year is divisible by ``hide_every`` are held out to measure the
     error. Pass ``None`` to use every cell.
     """
+    is_known = "values[at] < double('inf')"
+    if hide_every:
+        is_known += f" AND (row_id % {hide_every} + year) % {hide_every} != 0"
+    known = F.expr(f"array_remove(transform(years, (year, at) -> if({is_known}, at, -1)), -1)")
+    return with_computed(
+        with_computed(exclude_aggregates(series), known=known),
+        known_years=F.expr("transform(known, at -> years[at])"),
+        logs=F.expr("transform(known, at -> ln(values[at]))"),
+    ).drop("known")
 
-    def known(year: Column, number: Column) -> Column:
-        is_usable = (number > 0) & is_finite(number)
-        if hide_every:
-            is_usable &= (F.col("row_id") % hide_every + year) % hide_every != 0
-        return F.when(is_usable, F.struct(year.alias("year"), F.ln(number).alias("log")))
 
-    cells = F.sort_array(F.array_compact(F.zip_with("years", "numbers", known)))
-    return with_computed(exclude_aggregates(numeric_series(wide)), known=cells)
+def _known_cell(index: Column) -> Column:
+    """The ``year`` and ``log`` of a series' known cell; both are null beyond its ends."""
+    return F.struct(F.get("known_years", index).alias("year"), F.get("logs", index).alias("log"))
 
 
 def fit_growth_model(series: DataFrame) -> GrowthModel:
-    """Learn the model from the steps between adjacent years in ``known_cells``, in one pass."""
-    cell, before, earlier = (F.get("known", F.col("index") - back) for back in range(3))
+    """Learn the model from the steps between adjacent years in ``hide_cells``, in one pass."""
+    cell, before, earlier = (_known_cell(F.col("index") - back) for back in range(3))
 
     def step(start: Column, end: Column) -> Column:
         return F.when(end["year"] - start["year"] == 1, clip(end["log"] - start["log"], STEP_LIMIT))
 
-    steps = series.select("known", F.posexplode_outer("known").alias("index", "cell")).select(
-        cell["year"].alias("year"), step(before, cell).alias("step"), step(earlier, before).alias("last")
+    steps = series.select("*", F.posexplode_outer("known_years").alias("index", "year")).select(
+        "year", step(before, cell).alias("step"), step(earlier, before).alias("last")
     )
     years = (
         steps.where(F.isnotnull("step"))
@@ -95,7 +99,7 @@ def fit_growth_model(series: DataFrame) -> GrowthModel:
 
 
 def estimate_missing(series: DataFrame, model: GrowthModel, years: Sequence[int]) -> DataFrame:
-    """A row for each of the years that a series in ``known_cells`` has no known cell for.
+    """A row for each of the years that a series in ``hide_cells`` has no known cell for.
 
     Beside the ``estimate`` stand the hidden ``actual_value``, if there is one, and the naive
     ``carried_value``: the nearest earlier known cell, or else the nearest later.
@@ -108,7 +112,7 @@ def estimate_missing(series: DataFrame, model: GrowthModel, years: Sequence[int]
     def slope(one: Column, other: Column) -> Column:
         return F.try_divide(deviation(other) - deviation(one), other["year"] - one["year"])
 
-    nearest, inner = F.coalesce(before, after), F.col("inner")
+    nearest, inner = F.col("nearest"), F.col("inner")
     distance, fading = year - nearest["year"], model.persistence
     reach = F.signum(distance) * fading * (1 - F.pow(fading, F.abs(distance))) / (1 - fading)
     past_end = clip(F.coalesce(slope(inner, nearest), F.lit(0.0)), STEP_LIMIT) * reach
@@ -116,19 +120,19 @@ def estimate_missing(series: DataFrame, model: GrowthModel, years: Sequence[int]
     estimate = F.exp(clip(model.common_level(year) + deviation(nearest) + shift, _LOG_LIMIT))
 
     wanted = F.expr(f"CAST(array({', '.join(map(str, years))}) AS array<int>)")
-    series = with_computed(series.where(F.size("known") > 0), known_years=F.col("known.year"))
-    gaps = series.withColumn("year", F.explode(F.array_except(wanted, "known_years")))
-    gaps = with_computed(gaps, at=F.size(F.filter("known_years", lambda known: known < year)))
-    at, position = F.col("at"), F.array_position("years", year).cast("int") - 1
+    missing = F.when(F.size("known_years") > 0, F.array_except(wanted, "known_years"))
+    years_before = F.expr("size(filter(known_years, known -> known < year))")
+    gaps, at = with_computed(series.withColumn("year", F.explode(missing)), at=years_before), F.col("at")
     neighbours = {
-        "before": F.get("known", at - 1),
-        "after": F.get("known", at),
-        "inner": F.get("known", F.when(at == 0, 1).otherwise(at - 2)),
+        "before": _known_cell(at - 1),
+        "after": _known_cell(at),
+        "nearest": _known_cell(F.when(at == 0, 0).otherwise(at - 1)),
+        "inner": _known_cell(F.when(at == 0, 1).otherwise(at - 2)),
     }
     return gaps.withColumns(neighbours).select(
         "row_id",
         year,
-        if_positive(F.get("numbers", position)).alias("actual_value"),
+        F.expr("get(values, int(array_position(years, year)) - 1)").alias("actual_value"),
         estimate.alias("estimate"),
         F.exp(nearest["log"]).alias("carried_value"),
     )

@@ -29,15 +29,16 @@ def _uses_table_names(wide: DataFrame) -> bool:
 
 
 def year_columns(wide: DataFrame, years: Container[int] | None = None) -> dict[str, int]:
-    """The stripped year headers of a wide table with their years, optionally only some years.
+    """The stripped year headers of a wide table with their years, oldest first.
 
     Files have ``Country Name`` and ``1960``. Stored tables, whose names must be identifiers, have
-    ``country_name`` and ``y1960``. Both layouts are understood.
+    ``country_name`` and ``y1960``. Both layouts are understood. Of two headers for one year the
+    first counts, and ``years`` limits the result.
     """
     pattern = re.compile("y?([0-9]{1,9})" if _uses_table_names(wide) else "([0-9]{1,9})")
     matches = filter(None, (pattern.fullmatch(name.strip()) for name in wide.columns))
-    found = {match[0]: int(match[1]) for match in matches}
-    return {name: year for name, year in found.items() if years is None or year in years}
+    headers = {int(match[1]): match[0] for match in reversed(list(matches))}
+    return {headers[year]: year for year in sorted(headers) if years is None or year in years}
 
 
 def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFrame:
@@ -65,10 +66,8 @@ def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFr
 
 
 def explode_cells(records: DataFrame) -> DataFrame:
-    """A row per record and year, with the cell's text in ``raw_value``.
-
-    Positions whose year is null hold no figure. A record that is too short has null cells.
-    """
+    """A row per record and year, with the cell's text in ``raw_value``."""
+    # For an inner explode, Spark would compute the array a second time to filter out empty ones.
     return (
         records.select("*", F.posexplode_outer("years").alias("position", "year"))
         .where(F.col("year").isNotNull())
@@ -110,9 +109,3 @@ def clean(wide: DataFrame, years: Container[int] | None = None) -> DataFrame:
     them. Pass ``years`` to read only those year columns.
     """
     return clean_records(wide_records(wide, years))
-
-
-def numeric_series(wide: DataFrame, years: Container[int] | None = None) -> DataFrame:
-    """Records with stripped keys and ``numbers`` in place of ``cells``, for work within a row."""
-    records = strip_keys(wide_records(wide, years))
-    return with_computed(records, numbers=F.transform("cells", to_number)).drop("cells")

@@ -3,6 +3,8 @@
 A decline is judged on a country's own last observations, by year and then source order. Gaps are
 allowed, a series that ended long ago can qualify, and a flat step ends a decline. Bloc rows and
 rows without a name are left out; the configured continent and years play no part.
+
+In place of the whole panel, these functions can be given ``series.series_ends``.
 """
 
 from collections.abc import Sequence
@@ -12,32 +14,37 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import source_order
 from macropanel.functions.numbers import round2
-from macropanel.operators.filters import exclude_aggregates, keep_countries, with_known
+from macropanel.operators.filters import is_country, keep_countries
 from macropanel.operators.growth import latest_per_country
 from macropanel.operators.ordering import first_rows, first_rows_limit, with_source_block
+from macropanel.operators.series import explode_series, series_ends
 
 
 def _observations(panel: DataFrame, by: Sequence[str]) -> DataFrame:
-    named = with_known(exclude_aggregates(panel), "country_name")
-    return named.select(*by, *source_order(panel), "country_name", "continent", "year", "value")
+    columns = [*by, *source_order(panel), "country_name", "continent", "year", "value"]
+    return panel.where(is_country()).select(*columns)
 
 
-def decline_flags(panel: DataFrame, decline_years: int, *, by: Sequence[str] = ()) -> DataFrame:
+def decline_flags(
+    panel: DataFrame, decline_years: int, *, by: Sequence[str] = (), count_column: str | None = None
+) -> DataFrame:
     """For every country, the number of unbroken falls that end at its last observation.
 
     Each piece of one year and source block is reduced to a summary row, and only the summaries of
-    a country meet in one task.
+    a country meet in one task. If the panel is reduced already, ``count_column`` says how many
+    observations each of its rows stands for.
     """
     keys = [*by, "country_name"]
     value, back = F.col("value"), F.col("steps_back")
     piece = Window.partitionBy(*keys, "year", "block").orderBy(*map(F.desc, source_order(panel)))
     fell = F.coalesce(value < F.lead(value).over(piece), F.lit(False))
     pieces = (
-        with_source_block(_observations(panel, by))
+        with_source_block(panel.where(is_country()))
         .withColumns({"steps_back": F.row_number().over(piece) - 1, "fell": fell})
         .groupBy(*keys, "year", "block")
         .agg(
             F.count("*").alias("length"),
+            F.sum(count_column or F.lit(1)).alias("observations"),
             F.min(F.when(~F.col("fell"), back)).alias("falls"),
             F.max_by(value, back).alias("first_value"),
             F.min_by(value, back).alias("last_value"),
@@ -51,7 +58,10 @@ def decline_flags(panel: DataFrame, decline_years: int, *, by: Sequence[str] = (
     return (
         pieces.withColumn("falls_to_here", F.when(goes_on, None).otherwise(later_rows + falls))
         .groupBy(*keys)
-        .agg(F.sum(length).alias("observations"), F.min("falls_to_here").alias("trailing_declines"))
+        .agg(
+            F.sum("observations").alias("observations"),
+            F.min("falls_to_here").alias("trailing_declines"),
+        )
         .withColumn("is_declining", F.col("trailing_declines") >= decline_years)
     )
 
@@ -121,6 +131,7 @@ def consistent_decline(
     return declining(series_endings(panel, decline_years, by=by), decline_years, by=by)
 
 
-def declining_country_history(panel: DataFrame, decline_years: int) -> DataFrame:
-    """Every observation, of all years, of the countries in consistent decline."""
-    return keep_countries(_observations(panel, ()), consistent_decline(panel, decline_years))
+def declining_country_history(series: DataFrame, decline_years: int) -> DataFrame:
+    """Every observation, of all years, in the clean series of countries in consistent decline."""
+    countries = consistent_decline(series_ends(series), decline_years)
+    return _observations(explode_series(keep_countries(series, countries)), ())

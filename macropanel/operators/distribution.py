@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.labels import size_class
-from macropanel.operators.filters import exclude_aggregates, with_known
-from macropanel.operators.ordering import median_by_position, with_position
+from macropanel.operators.filters import exclude_aggregates, is_country, with_known
+from macropanel.operators.ordering import with_position
+from macropanel.operators.totals import aggregate_wide
 
 PERCENTILES = (10, 50, 90, 99)
 # A percentile's position is off by at most 1 / accuracy of its group's size.
@@ -22,16 +23,17 @@ def _grain(first: str, second: str) -> Column:
     return F.get(names, F.grouping_id().cast("int")).alias("grain")
 
 
-def gdp_rollup(totals: DataFrame) -> DataFrame:
+def gdp_rollup(panel: DataFrame) -> DataFrame:
     """Totals, means and exact country counts by continent and decade, with all subtotals.
 
-    Takes totals per continent and country.
+    The subtotals are formed from one row per country and decade, not from the observations.
     """
     decade = (F.col("year") - F.pmod("year", F.lit(10))).alias("decade")
     sums = (F.sum("observations").alias("observations"), F.sum("gdp_usd").alias("gdp_usd"))
     return (
-        totals.groupBy("continent", "country_name", decade)
-        .agg(*sums)
+        exclude_aggregates(panel)
+        .groupBy("continent", "country_name", decade)
+        .agg(F.count("*").alias("observations"), F.sum("value").alias("gdp_usd"))
         .cube("continent", "decade")
         .agg(_grain("continent", "decade"), F.count_distinct("country_name").alias("names"), *sums)
         .select(
@@ -60,7 +62,7 @@ def gdp_concentration(totals: DataFrame) -> DataFrame:
         .groupBy("continent", "year")
         .agg(
             F.count("*").alias("countries"),
-            median_by_position("gdp_usd").alias("median_gdp_usd"),
+            F.avg(F.when(F.abs(2 * position - size - 1) <= 1, value)).alias("median_gdp_usd"),
             (F.sum(F.when(position > size - 10, value)) / total * 100).alias("top_ten_share_pct"),
             (F.sum(value * value) / total / total).alias("hhi"),
             (F.sum((2 * position - size - 1) / size * value) / total).alias("gini"),
@@ -88,36 +90,31 @@ def size_class_transitions(
     )
 
 
-def approx_gdp_quantiles(panel: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Approximate percentiles of the observations per continent and year, in one pass."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        with_known(panel, "continent")
-        .groupBy("year", "continent")
-        .agg(
-            F.count("*").alias("observations"),
-            F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("found"),
-        )
-        .select(
-            "continent",
-            "year",
-            "observations",
-            *(F.get("found", index).alias(f"p{name}") for index, name in enumerate(percentiles)),
-        )
-    )
+def approx_gdp_quantiles(wide: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Approximate percentiles of a wide table's valid cells per continent and year, in one pass."""
+    fractions = ", ".join(str(percentile / 100) for percentile in percentiles)
+    aggregates = {
+        "observations": "count({value})",
+        "found": f"percentile_approx({{value}}, array({fractions}), {PERCENTILE_ACCURACY})",
+    }
+    groups = aggregate_wide(wide, ["continent"], aggregates, where=F.isnotnull("continent"))
+    found = (f"found[{index}] AS p{name}" for index, name in enumerate(percentiles))
+    return groups.selectExpr("continent", "year", "observations", *found)
 
 
-def approx_country_counts(panel: DataFrame) -> DataFrame:
+def approx_country_counts(wide: DataFrame) -> DataFrame:
     """Approximate numbers of reporting countries per continent and year, with all subtotals.
 
     Only sketches are shuffled, and subtotals merge them instead of reading the rows again. Names
     are hashed first because a sketch would ignore the empty name.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("country_name"), DISTINCT_SKETCH_BITS)
+    name = "if({value} IS NULL, NULL, xxhash64(country_name))"
+    aggregates = {
+        "observations": "count({value})",
+        "sketch": f"hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS})",
+    }
     return (
-        with_known(exclude_aggregates(panel), "continent", "country_name")
-        .groupBy("year", "continent")
-        .agg(F.count("*").alias("observations"), sketch.alias("sketch"))
+        aggregate_wide(wide, ["continent"], aggregates, where=is_country() & F.isnotnull("continent"))
         .cube("continent", "year")
         .agg(
             _grain("continent", "year"),

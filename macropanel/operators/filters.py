@@ -23,9 +23,19 @@ def filter_years(rows: DataFrame, start_year: int | Column, end_year: int | Colu
     return rows.where(F.col("year").between(start_year, end_year))
 
 
+def is_member(aggregate_label: str = AGGREGATE_LABEL) -> Column:
+    """False for bloc rows, which would count their members twice. True for a null continent."""
+    return ~F.col("continent").eqNullSafe(aggregate_label)
+
+
+def is_country() -> Column:
+    """True for the rows that have a name and are not blocs."""
+    return is_member() & F.isnotnull("country_name")
+
+
 def exclude_aggregates(rows: DataFrame, aggregate_label: str = AGGREGATE_LABEL) -> DataFrame:
-    """Drop bloc rows, which would count their members twice. Null continents stay."""
-    return rows.where(~F.col("continent").eqNullSafe(aggregate_label))
+    """Drop bloc rows. Null continents stay."""
+    return rows.where(is_member(aggregate_label))
 
 
 def with_known(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 10_000
+
 _FIELD_BYTES = 16
-# The smallest share of the rows that Spark's frequent-items search can look for.
-_SMALLEST_HOT_SHARE = 1e-4
+_SKETCH_SLOTS_PER_KEY = 32
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks a shuffle of the rows has at most."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -29,23 +36,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys whose rows would overfill a task; ``None`` if there are none.
+
+    They are found in one pass with a frequent-items sketch, and are at most twice as many as the
+    shuffle partitions. Use the condition only to balance work, never to decide a result.
+    """
+    key_hash, most = F.xxhash64(*keys), min(2 * shuffle_partitions(rows), MAX_HOT_KEYS)
+    total, frequent = (
+        rows.select(key_hash.alias("key"))
+        .selectExpr("count(*)", f"approx_top_k(key, {most}, {_SKETCH_SLOTS_PER_KEY * most})")
+        .first()
+    )
+    hot = [key for key, count in frequent if count > max(total / most, MIN_HOT_ROWS)]
+    return key_hash.isin(hot) if hot else None
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, in which a key may be very frequent, to a lookup table with one row per key.
 
-    The lookup is computed at once. If it is too large to broadcast, the rows of every key that
-    would overfill a task are spread over all tasks, and only those keys' lookup rows are copied.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The lookup is computed at once. If it is too large to broadcast, the rows of hot keys are spread
+    over all tasks, and only those keys' lookup rows are copied. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     lookup = checkpoint(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup, list(keys), how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_share = max(0.5 / tasks, _SMALLEST_HOT_SHARE)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
+    tasks = shuffle_partitions(rows)
     own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     return (

@@ -7,15 +7,16 @@ share of a group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.columns import FILE_ORDER, source_order
-from macropanel.operators.joins import broadcast_if_small
+from macropanel.operators.joins import broadcast_if_small, hot_key_condition, shuffle_partitions
 from macropanel.workspace import checkpoint
 
 MAX_SOURCE_BLOCKS = 4096
-NEIGHBOUR_PAGE_ROWS = 65_536
+PAGE_ROWS = 8192
+MEDIAN_SKETCH_ACCURACY = 10_000
 
 
 def first_rows(
@@ -52,8 +53,7 @@ def with_source_block(panel: DataFrame) -> DataFrame:
         position = F.col("file_id") + F.col("record_no") / 2.0**31
     else:
         position = F.col("row_id").cast("double")
-    partitions = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    levels = max(1, (min(partitions, MAX_SOURCE_BLOCKS) - 1).bit_length())
+    levels = max(1, (min(shuffle_partitions(panel), MAX_SOURCE_BLOCKS) - 1).bit_length())
     blocks = 2**levels
     fractions = F.expr(f"array({', '.join(f'{cut / blocks}D' for cut in range(1, blocks))})")
     cuts = panel.agg(F.percentile_approx(position, fractions, 10 * blocks)).scalar()
@@ -117,29 +117,54 @@ def with_position(
     )
 
 
-def with_neighbours(
-    positioned: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    page_rows: int = NEIGHBOUR_PAGE_ROWS,
+def distinct_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``next`` with the columns of the adjacent positions.
+    """The distinct rows of each group with their ``position`` from 1 and their neighbours.
 
-    Takes the result of ``with_position``. Groups are cut into pages, and the first and last row of
-    a page also visit the adjacent page.
+    The structs ``previous`` and ``next`` hold the given columns of the adjacent rows. Ordinary
+    groups take one shuffle. Hot groups are numbered by ``with_position`` and cut into pages, whose
+    first and last rows also visit the adjacent page. Keys must not be null.
     """
-    own, before, after = (F.floor((F.col("position") + step) / page_rows) for step in (0, -1, 1))
-    page = Window.partitionBy(*keys, "page").orderBy("position")
-    row = F.struct(*columns)
-    return (
-        positioned.withColumn("page", F.explode(F.sequence(before, after)))
-        .withColumns({"previous": F.lag(row).over(page), "next": F.lead(row).over(page)})
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        row = F.struct(*columns)
+        return {"previous": F.lag(row).over(window), "next": F.lead(row).over(window)}
+
+    is_hot, group = hot_key_condition(rows, keys), Window.partitionBy(*keys).orderBy(*order)
+    ordinary = (
+        (rows if is_hot is None else rows.where(~is_hot))
+        .repartition(*keys)
+        .distinct()
+        .withColumns({"position": F.row_number().over(group).cast("bigint"), **neighbours(group)})
+    )
+    if is_hot is None:
+        return ordinary
+
+    own, before, after = (F.floor((F.col("position") + step) / PAGE_ROWS) for step in (0, -1, 1))
+    hot = (
+        with_position(rows.where(is_hot).distinct(), keys, order)
+        .withColumn("page", F.explode(F.sequence(before, after)))
+        .withColumns(neighbours(Window.partitionBy(*keys, "page").orderBy("position")))
         .where(F.col("page") == own)
-        .drop("page")
     )
+    return ordinary.unionByName(hot.drop("page", "group_size"))
+
 
+def yearly_medians(rows: DataFrame, column: str) -> DataFrame:
+    """Per ``year``, the exact ``median`` of a non-null column, in two passes and without a sort.
 
-def median_by_position(column: str) -> Column:
-    """An aggregate for the exact median of rows that ``with_position`` sorted by the column."""
-    is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
-    return F.avg(F.when(is_middle, F.col(column)))
+    A sketch with a guaranteed error brackets each median. Moving all other values to the bracket's
+    ends keeps the median, and leaves at most one distinct value per thousand rows to be counted.
+    """
+    margin = 3 / MEDIAN_SKETCH_ACCURACY
+    sketch = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], MEDIAN_SKETCH_ACCURACY)
+    brackets = F.broadcast(rows.groupBy("year").agg(sketch.alias("bracket")))
+    value = F.col(column)
+    inside = F.greatest(F.least(value, F.col("bracket")[1]), F.col("bracket")[0]).alias(column)
+    counted = rows.join(brackets, "year").groupBy("year", inside).agg(F.count("*").alias("rows"))
+    year = Window.partitionBy("year")
+    up_to, total = F.sum("rows").over(year.orderBy(value)), F.sum("rows").over(year)
+    is_middle = (2 * up_to >= total) & (2 * (up_to - F.col("rows")) <= total)
+    middles = counted.withColumn("is_middle", is_middle).where("is_middle")
+    return middles.groupBy("year").agg(F.avg(value).alias("median"))

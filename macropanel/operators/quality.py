@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.columns import CELL_KEY
-from macropanel.operators.cleaning import (
-    coerce_numeric,
-    explode_cells,
-    numeric_series,
-    strip_keys,
-    wide_records,
-)
+from macropanel.columns import CELL_KEY, FILE_ORDER, source_order
+from macropanel.operators.cells import current_cells, with_stored_value
+from macropanel.operators.cleaning import coerce_numeric, explode_cells, strip_keys, wide_records
 from macropanel.operators.filters import keep_countries, with_known
-from macropanel.operators.revisions import current_cells
-from macropanel.operators.staging import with_computed
 
 CELL_OUTCOMES = ("missing", "unparsed", "zero", "negative", "kept")
 
@@ -73,33 +66,26 @@ def records_sharing_a_name(wide: DataFrame) -> DataFrame:
     return keep_countries(records, shared)
 
 
-def series_coverage(wide: DataFrame) -> DataFrame:
-    """Each row's first and last valid year and the gaps between them, without a shuffle."""
-    valid, gaps = F.col("valid"), F.col("gaps")
-    marked = F.zip_with("years", "numbers", lambda year, number: F.when(number > 0, year))
-    skipped = F.transform(valid, lambda year, index: F.get(valid, index + 1) - year - 1)
-    series = with_computed(numeric_series(wide), valid=F.sort_array(F.array_compact(marked)))
-    return with_computed(series, gaps=F.filter(skipped, lambda years: years > 0)).select(
-        "row_id",
+def series_coverage(series: DataFrame) -> DataFrame:
+    """Each clean series' first and last year and the gaps between them, without a shuffle."""
+    skipped = "transform(years, (year, at) -> get(years, at + 1) - year - 1)"
+    return series.withColumn("gaps", F.expr(f"filter({skipped}, gap -> gap > 0)")).select(
+        *source_order(series),
         "country_name",
-        F.size(valid).alias("valid_years"),
-        F.array_min(valid).alias("first_year"),
-        F.array_max(valid).alias("last_year"),
-        F.size(gaps).alias("gap_count"),
-        F.coalesce(F.array_max(gaps), F.lit(0)).alias("longest_gap"),
+        F.size("years").alias("valid_years"),
+        F.array_min("years").alias("first_year"),
+        F.array_max("years").alias("last_year"),
+        F.size("gaps").alias("gap_count"),
+        F.coalesce(F.array_max("gaps"), F.lit(0)).alias("longest_gap"),
     )
 
 
 def delivery_reconciliation(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The figures in a panel of delivered files that a stored panel lacks or states differently.
-
-    On both sides the last row of a cell counts.
-    """
-    new = current_cells(delivered, "file_id", "value").withColumnRenamed("value", "delivered_value")
-    old = current_cells(stored, "value").withColumnRenamed("value", "stored_value")
-    status = F.when(F.col("stored_value").isNull(), "new").otherwise("changed")
+    """The cells in a panel of delivered files that ``current_series`` lack or state differently."""
+    figures = delivered.select(*CELL_KEY, *FILE_ORDER, F.col("value").alias("delivered_value"))
+    status = F.when(F.isnull("stored_value"), "new").otherwise("changed")
     return (
-        new.join(old, list(CELL_KEY), "left")
-        .where(~F.col("delivered_value").eqNullSafe(F.col("stored_value")))
+        with_stored_value(current_cells(figures), stored, "stored_value")
+        .where("delivered_value IS DISTINCT FROM stored_value")
         .select(*CELL_KEY, status.alias("status"), "file_id", "delivered_value", "stored_value")
     )

@@ -10,11 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.columns import CELL_KEY, source_order
+from macropanel.columns import CELL_KEY, SERIES_KEY
 from macropanel.functions.numbers import if_positive, round2, step_pct
+from macropanel.operators.cells import with_stored_value
 from macropanel.operators.cleaning import coerce_numeric, strip_keys
 from macropanel.operators.filters import exclude_aggregates, filter_years, with_known
-from macropanel.operators.ordering import last_row, with_neighbours, with_position
+from macropanel.operators.ordering import distinct_in_order, last_row
+from macropanel.operators.series import explode_series
 
 PUBLICATION_ORDER = ("published_at", "revision_id")
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -27,14 +29,6 @@ def clean_revisions(feed: DataFrame) -> DataFrame:
     return typed.withColumn("value", if_positive(F.col("value"))).drop("raw_value")
 
 
-def current_cells(panel: DataFrame, *columns: str) -> DataFrame:
-    """Per cell of a panel, the given columns of its last row in source order."""
-    order = source_order(panel)
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    last = (F.max_by(name, position).alias(name) for name in columns)
-    return with_known(panel, *CELL_KEY).groupBy(*CELL_KEY).agg(*last)
-
-
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last published of the clean revisions of each cell, withdrawals included."""
     return last_row(with_known(revisions, *CELL_KEY), CELL_KEY, PUBLICATION_ORDER)
@@ -43,8 +37,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Every published version of every cell, with the period in which it was in force."""
     versions = with_known(revisions, *CELL_KEY).select(*CELL_KEY, *PUBLICATION_ORDER, "value")
-    numbered = with_position(versions.distinct(), CELL_KEY, PUBLICATION_ORDER)
-    return with_neighbours(numbered, CELL_KEY, ["published_at", "value"]).select(
+    return distinct_in_order(versions, CELL_KEY, PUBLICATION_ORDER, ["published_at", "value"]).select(
         "revision_id",
         *CELL_KEY,
         F.col("position").cast("int").alias("version_no"),
@@ -56,9 +49,9 @@ def revision_history(revisions: DataFrame) -> DataFrame:
 
 
 def trend_by_vintage(
-    panel: DataFrame, revisions: DataFrame, dates: Sequence[date], start_year: int, end_year: int
+    base: DataFrame, revisions: DataFrame, dates: Sequence[date], start_year: int, end_year: int
 ) -> DataFrame:
-    """The yearly totals of all cells as they stood at the start of each of the dates.
+    """The yearly totals of some ``current_series`` as revised at the start of each of the dates.
 
     Each version gets the span of dates for which it is in force. Versions are summed per span,
     and only those sums are repeated per date, so more dates cost no more passes over the cells.
@@ -66,18 +59,28 @@ def trend_by_vintage(
     days = F.array(*map(F.lit, sorted(set(dates))))
     day_count = F.size(days)
     days_missed = F.size(F.filter(days, lambda day: day <= F.col("published_at").cast("date")))
-    order = source_order(panel)
-    figure = [*CELL_KEY, "continent", "value"]
-    versions = panel.select(*figure, *order, F.lit(0).alias("since")).unionByName(
-        revisions.select(*figure, *PUBLICATION_ORDER, days_missed.alias("since")),
-        allowMissingColumns=True,
-    )
-    versions = filter_years(with_known(versions, *CELL_KEY), start_year, end_year)
-    in_force = last_row(
-        versions.where(F.col("since") < day_count), [*CELL_KEY, "since"], PUBLICATION_ORDER + order
+    dated = (
+        filter_years(with_known(revisions, *CELL_KEY), start_year, end_year)
+        .select(*CELL_KEY, *PUBLICATION_ORDER, "continent", "value", days_missed.alias("since"))
+        .where(F.col("since") < day_count)
     )
     successor = F.lead("since").over(Window.partitionBy(*CELL_KEY).orderBy("since"))
-    spans = in_force.withColumn("until", F.coalesce(successor, day_count))
+    revised = last_row(dated, [*CELL_KEY, "since"], PUBLICATION_ORDER).select(
+        "year", "continent", "value", "since", F.coalesce(successor, day_count).alias("until")
+    )
+
+    first_changes = (
+        dated.groupBy(*CELL_KEY)
+        .agg(F.min("since").alias("since"))
+        .groupBy(*SERIES_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "since"))).alias("changed"))
+    )
+    until = F.coalesce(F.try_element_at("changed", "year"), day_count).alias("until")
+    original = explode_series(base.join(first_changes, list(SERIES_KEY), "left")).select(
+        "year", "continent", "value", F.lit(0).alias("since"), until
+    )
+
+    spans = filter_years(original, start_year, end_year).unionByName(revised)
     covered = F.slice(days, F.col("since") + 1, F.col("until") - F.col("since"))
     return (
         with_known(exclude_aggregates(spans), "value")
@@ -126,13 +129,13 @@ def revision_activity(revisions: DataFrame) -> DataFrame:
 def revision_alerts(
     revisions: DataFrame, base: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT
 ) -> DataFrame:
-    """One row per revision that moves its cell's ``value`` in ``base`` by the threshold or more."""
-    new = with_known(revisions, "value").select(
+    """One row per revision that moves a figure of some ``current_series`` by the threshold."""
+    new = with_known(revisions, *CELL_KEY, "value").select(
         "revision_id", *CELL_KEY, F.col("value").alias("new_value")
     )
     change = round2(step_pct(F.col("base_value"), F.col("new_value")))
     return (
-        new.join(base.select(*CELL_KEY, F.col("value").alias("base_value")), list(CELL_KEY))
+        with_stored_value(new, base, "base_value")
         .select("revision_id", *CELL_KEY, "base_value", "new_value", change.alias("change_pct"))
         .where((F.abs("change_pct") >= threshold_pct) & ~F.isnan("change_pct"))
         .distinct()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import middle, step_pct
 from macropanel.operators.filters import filter_years
-from macropanel.operators.ordering import median_by_position, with_position
+from macropanel.operators.ordering import yearly_medians
 from macropanel.operators.staging import with_computed
+from macropanel.workspace import checkpoint
 
 # The factor and cut-off of the modified z-score (Iglewicz and Hoaglin, 1993).
 ROBUST_SCORE_FACTOR = 0.6745
@@ -131,18 +132,18 @@ def fill_gaps(totals: DataFrame) -> DataFrame:
     )
 
 
+def _growth_histories(totals: DataFrame) -> DataFrame:
+    history = F.collect_list(F.struct("year", "growth_pct")).alias("history")
+    return annual_growth(totals).groupBy("country_name").agg(history)
+
+
 def growth_outliers(totals: DataFrame, min_rates: int = 8, min_spread: float = 1e-9) -> DataFrame:
     """Annual growth rates far outside the country's own history, such as slipped decimal points.
 
     The score is the modified z-score, which uses medians and so is not pulled by the outliers.
     """
     rates, median = F.col("history.growth_pct"), F.col("median_pct")
-    countries = (
-        annual_growth(totals)
-        .groupBy("country_name")
-        .agg(F.collect_list(F.struct("year", "growth_pct")).alias("history"))
-        .where(F.size("history") >= min_rates)
-    )
+    countries = _growth_histories(totals).where(F.size("history") >= min_rates)
     countries = with_computed(countries, ascending=F.sort_array(rates))
     countries = with_computed(countries, median_pct=middle(F.col("ascending")))
     distances = F.sort_array(F.transform(rates, lambda rate: F.abs(rate - median)))
@@ -157,25 +158,21 @@ def growth_outliers(totals: DataFrame, min_rates: int = 8, min_spread: float = 1
     )
 
 
-def common_growth(growth: DataFrame) -> DataFrame:
-    """Per year, the exact median ``common_pct`` of all countries' rates in ``annual_growth``."""
-    positioned = with_position(growth.select("year", "growth_pct"), ["year"], ["growth_pct"])
-    return positioned.groupBy("year").agg(median_by_position("growth_pct").alias("common_pct"))
-
-
 def growth_comovement(totals: DataFrame, min_rates: int = 10) -> DataFrame:
     """The correlation of each country's growth with the common growth, and its slope on it.
 
-    Both are null if the common growth is constant over the country's years. A country with a
-    constant rate has no correlation and a slope of 0.
+    A year's common growth is the exact median of all countries' rates. Both figures are null if it
+    is constant over the country's years. A country with a constant rate has no correlation and a
+    slope of 0.
     """
-    growth = annual_growth(totals)
-    own, common = "growth_pct", "common_pct"
+    histories = checkpoint(_growth_histories(totals))
+    growth = histories.select("country_name", F.inline("history"))
+    own, common = "growth_pct", "median"
     own_varies, common_varies = (F.min(name) < F.max(name) for name in (own, common))
     covariance = F.covar_pop(own, common)
     correlation = F.try_divide(covariance, F.stddev_pop(own) * F.stddev_pop(common))
     beta = F.when(own_varies, F.try_divide(covariance, F.var_pop(common))).otherwise(0.0)
-    one_row_per_year = F.broadcast(common_growth(growth))
+    one_row_per_year = F.broadcast(yearly_medians(growth, own))
     return (
         growth.join(one_row_per_year, "year")
         .groupBy("country_name")

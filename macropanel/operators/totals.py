@@ -6,12 +6,14 @@ total per year however many rows it reports, so windows over a country's totals
 
 from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.columns import ID_COLUMNS
-from macropanel.operators.cleaning import numeric_series, year_columns
-from macropanel.operators.filters import exclude_aggregates, with_known
+from macropanel.functions.numbers import to_number
+from macropanel.operators.cleaning import strip_keys, wide_records, year_columns
+from macropanel.operators.filters import is_country
+from macropanel.operators.staging import with_computed
 
 
 def yearly_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,55 +25,80 @@ def yearly_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def country_totals(panel: DataFrame) -> DataFrame:
     """One total per named country and year, without bloc rows."""
-    return yearly_totals(with_known(exclude_aggregates(panel), "country_name"), ["country_name"])
+    return yearly_totals(panel.where(is_country()), ["country_name"])
 
 
-def wide_totals(
+def _year_arrays(
     wide: DataFrame,
     keys: Sequence[str],
+    aggregates: dict[str, str],
+    years: Container[int] | None,
+    where: Column | None,
+) -> DataFrame:
+    """A row per key, with an array over the years for each aggregate."""
+    records = strip_keys(wide_records(wide, years))
+    if where is not None:
+        records = records.where(where)
+    # A table without years still gets one (null) cell, which gives the arrays their types.
+    positions = range(max(1, len(year_columns(wide, years))))
+    cells = [f"if(get(numbers, {at}) > 0, get(numbers, {at}), NULL)" for at in positions]
+    arrays = (
+        F.expr(f"array({', '.join(template.format(value=cell) for cell in cells)}) AS {name}")
+        for name, template in aggregates.items()
+    )
+    return with_computed(records, numbers=F.transform("cells", to_number)).groupBy(*keys).agg(*arrays)
+
+
+def aggregate_wide(
+    wide: DataFrame,
+    keys: Sequence[str],
+    aggregates: dict[str, str],
     years: Container[int] | None = None,
-    *,
-    keep_aggregates: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
-    """``yearly_totals`` straight from a wide table, summing first and unpivoting afterwards.
+    """Aggregate a wide table's valid cells per key and year, before unpivoting instead of after.
 
     The shuffle carries one row per key instead of one per key and year, and the result stays
     partitioned by ``keys``: windows and aggregates over those keys need no further shuffle.
+
+    Args:
+        wide: The raw table.
+        keys: Id columns to group by, stripped as in the panel.
+        aggregates: SQL aggregates by name, with ``{value}`` for the cell; it is null if invalid.
+        years: The years to read, by default all.
+        where: A condition on the stripped id columns.
+
+    Returns:
+        A row per key and year with a valid cell: their sum ``gdp_usd`` and the aggregates.
     """
-    series = numeric_series(wide, years)
-    if not keep_aggregates:
-        series = exclude_aggregates(series)
-    positions: dict[int, list[int]] = {}
-    for position, year in enumerate(year_columns(wide, years).values()):
-        positions.setdefault(year, []).append(position)
-
-    def per_year(term: str, element_type: str) -> str:
-        sums = (" + ".join(map(term.format, cells)) for cells in positions.values())
-        return f"CAST(array({', '.join(map('sum({})'.format, sums))}) AS array<{element_type}>)"
-
-    summed = series.groupBy(*keys).agg(
-        F.expr(per_year("greatest(numbers[{}], 0D)", "double")).alias("sums"),
-        F.expr(per_year("if(numbers[{}] > 0, 1, 0)", "bigint")).alias("counts"),
-    )
-    all_years = F.expr(f"CAST(array({', '.join(map(str, positions))}) AS array<int>)")
+    aggregates = {"gdp_usd": "sum({value})", **aggregates}
+    listed = ", ".join(map(str, year_columns(wide, years).values()))
     return (
-        summed.select("*", F.posexplode(all_years).alias("position", "year"))
-        .select(
-            *keys,
-            "year",
-            F.get("sums", "position").alias("gdp_usd"),
-            F.get("counts", "position").alias("observations"),
-        )
-        .where(F.col("gdp_usd") > 0)
+        _year_arrays(wide, keys, aggregates, years, where)
+        .selectExpr("*", f"posexplode(CAST(array({listed}) AS array<int>)) AS (position, year)")
+        .selectExpr(*keys, "year", *(f"{name}[position] AS {name}" for name in aggregates))
+        .where("gdp_usd IS NOT NULL")
     )
 
 
+def wide_totals(
+    wide: DataFrame,
+    keys: Sequence[str],
+    years: Container[int] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """``yearly_totals`` straight from a wide table; see ``aggregate_wide``."""
+    return aggregate_wide(wide, keys, {"observations": "count({value})"}, years, where)
+
+
 def wide_country_totals(wide: DataFrame, years: Container[int] | None = None) -> DataFrame:
     """``country_totals`` straight from a wide table, partitioned by country."""
-    return with_known(wide_totals(wide, ["country_name"], years), "country_name")
+    return wide_totals(wide, ["country_name"], years, is_country())
 
 
-def pivot_years(panel: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The panel in the wide layout: a row per combination of ids, a column ``yYYYY`` per year."""
-    sums = (F.expr(f"sum(if(year = {year}, value, NULL)) AS y{year}") for year in years)
-    return panel.where(F.col("year").isin(*years)).groupBy(*ID_COLUMNS).agg(*sums)
+def clean_wide(wide: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The valid cells summed per combination of ids, with a column ``yYYYY`` for each year."""
+    position = {year: at for at, year in enumerate(year_columns(wide, years).values())}
+    sums = _year_arrays(wide, ID_COLUMNS, {"sums": "sum({value})"}, years, None)
+    columns = (f"get(sums, {position.get(year, -1)}) AS y{year}" for year in years)
+    return sums.where("array_max(sums) IS NOT NULL").selectExpr(*ID_COLUMNS, *columns)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from macropanel.columns import source_order
 from macropanel.operators import continents, rankings
-from macropanel.operators.cleaning import clean, year_columns
+from macropanel.operators.cleaning import clean, wide_records, year_columns
 from macropanel.operators.decline import declining, series_endings
 from macropanel.operators.growth import growth_rate, latest_growth
+from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.operators.totals import yearly_totals
 from macropanel.results import Results
 from macropanel.settings import DEFAULTS, Settings
@@ -66,7 +67,7 @@ def run_analyses(
     Args:
         panel: The clean panel; it needs only the years that the settings name.
         settings: The continent, years and decline length.
-        history: The panel with all years, for the declines, if ``panel`` has fewer.
+        history: The panel with all years, or its ``series_ends``, for the declines.
         share: Persists what several analyses read; see ``workspace.cache_scope``.
     """
     sums = continent_sums(panel)
@@ -78,6 +79,11 @@ def run_analyses(
     )
 
 
+def analyse_series(series: DataFrame, settings: Settings, share: Share | None = None) -> Results:
+    """``run_analyses`` for a panel in the compact form of ``clean_series``."""
+    return run_analyses(explode_series(series), settings, history=series_ends(series), share=share)
+
+
 def analyse_table(
     wide: DataFrame,
     sink: Callable[[Results], Outcome],
@@ -100,5 +106,6 @@ def analyse_table(
         settings = parse_settings(wide.sparkSession, settings)
     in_range = {year for year in year_columns(wide).values() if year in settings.years}
     panel = clean(wide, {*in_range, *settings.end_years, settings.top_n_year})
+    history = series_ends(clean_series(wide_records(wide)))
     with cache_scope() as share:
-        return sink(run_analyses(panel, settings, history=clean(wide), share=share))
+        return sink(run_analyses(panel, settings, history=history, share=share))

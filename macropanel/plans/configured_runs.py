@@ -11,8 +11,8 @@ from types import SimpleNamespace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.cleaning import clean_records
 from macropanel.operators.decline import series_endings
+from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.plans.analyses import analysis_tables, continent_sums
 from macropanel.results import ANALYSES, COLUMN_TYPES, stack_tables
 from macropanel.settings import SETTINGS_SCHEMA, Settings
@@ -21,7 +21,7 @@ from macropanel.sinks.tables import read_written, write_table
 from macropanel.sources import deliveries
 from macropanel.sources.settings_files import USABLE, resolve_settings, to_settings
 from macropanel.sources.tables import small_table
-from macropanel.workspace import cache_scope
+from macropanel.workspace import Share, cache_scope
 
 RUNS_PER_WAVE = 64
 
@@ -47,8 +47,10 @@ def _lookup(values: Mapping[int, object], key: str) -> Column:
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col(key)]
 
 
-def _wave_results(records: DataFrame, runs: Mapping[int, Settings], sources: list) -> DataFrame:
-    """The stacked analyses of all runs, from records that carry their ``source_no``."""
+def _wave_results(
+    series: DataFrame, runs: Mapping[int, Settings], sources: list[Source], share: Share
+) -> DataFrame:
+    """The stacked analyses of all runs, from clean series that carry their ``source_no``."""
     readers = {
         number: [config_id for config_id, run in runs.items() if _source(run) == source]
         for number, source in enumerate(sources)
@@ -58,15 +60,13 @@ def _wave_results(records: DataFrame, runs: Mapping[int, Settings], sources: lis
         name: _lookup({key: getattr(run, name) for key, run in runs.items()}, "config_id")
         for name in ("continent", "start_year", "end_year", "top_n_year", "decline_years")
     }
-    panel = clean_records(records)
-    longest_decline = max(run.decline_years for run in runs.values())
-    per_source = (
-        panel,
-        continent_sums(panel, by=["source_no"]),
-        series_endings(panel, longest_decline, by=["source_no"]),
+    steps = max(run.decline_years for run in runs.values())
+    sums = share(continent_sums(explode_series(series), by=["source_no"]))
+    endings = series_endings(series_ends(series), steps, by=["source_no"])
+    series, sums, endings = (it.withColumn("config_id", config_ids) for it in (series, sums, endings))
+    tables = analysis_tables(
+        explode_series(series), sums, endings, SimpleNamespace(**settings), by=["config_id"]
     )
-    per_run = (rows.withColumn("config_id", config_ids) for rows in per_source)
-    tables = analysis_tables(*per_run, SimpleNamespace(**settings), by=["config_id"])
     return stack_tables(tables, by=["config_id"])
 
 
@@ -102,7 +102,8 @@ class ConfiguredRuns:
         matches = [_lies_in(source) for source in sources]
         source_nos = F.array_compact(F.array(*(F.when(it, no) for no, it in enumerate(matches))))
         with cache_scope() as share:
-            parsed = share(deliveries.parse_mixed_files(files.where(F.size(source_nos) > 0)))
+            wanted = files.where(F.size(source_nos) > 0)
+            parsed = share(clean_series(deliveries.parse_mixed_files(wanted)))
             sourced = parsed.withColumn("source_no", F.explode(source_nos))
             any_accepted = F.bool_or(F.col("status") == deliveries.ACCEPTED)
             outcomes = {
@@ -114,9 +115,8 @@ class ConfiguredRuns:
                 | vars(run)
                 for key, run in runs.items()
             )
-            records = deliveries.accepted_records(sourced, "source_no")
             tables = {
-                "results": _wave_results(records, runs, sources),
+                "results": _wave_results(deliveries.accepted_records(sourced), runs, sources, share),
                 "runs": small_table(self.spark, log, RUNS_SCHEMA),
                 "rejected_files": deliveries.rejected_files(parsed),
             }

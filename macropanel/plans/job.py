@@ -4,8 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macropanel.operators.cleaning import clean_records
-from macropanel.plans.analyses import run_analyses
+from macropanel.operators.series import clean_series
+from macropanel.plans.analyses import analyse_series
 from macropanel.results import Results
 from macropanel.settings import Settings
 from macropanel.sinks.charts import chart_tables
@@ -15,7 +15,7 @@ from macropanel.sinks.tables import check_format, write_table, write_tables
 from macropanel.sources.deliveries import accepted_records, rejected_files
 from macropanel.sources.files import READERS
 from macropanel.sources.settings_files import load_settings
-from macropanel.workspace import cache_scope
+from macropanel.workspace import cache_scope, run_together
 
 Product = Callable[[Results], dict[str, DataFrame]]
 
@@ -57,10 +57,18 @@ def run_job(
     """
     check_format(file_format)
     settings = load_settings(spark, settings_path)
+    parsed = READERS[settings.input_format](spark, settings.data_source)
     with cache_scope() as share:
-        parsed = share(READERS[settings.input_format](spark, settings.data_source))
-        write_table(rejected_files(parsed), output_dir, QUARANTINE_TABLE, file_format)
-        results = run_analyses(clean_records(accepted_records(parsed)), settings, share=share)
-        tables = {name: rows for product in products for name, rows in product(results).items()}
+        cleaned = share(clean_series(parsed))
+
+        def quarantine() -> None:
+            write_table(rejected_files(cleaned), output_dir, QUARANTINE_TABLE, file_format)
+
+        def plan_products() -> dict[str, DataFrame]:
+            results = analyse_series(accepted_records(cleaned), settings, share)
+            return {name: rows for product in products for name, rows in product(results).items()}
+
+        # Writing the quarantine fills the cache, and the analyses are planned in the meantime.
+        _, tables = run_together(spark, [quarantine, plan_products])
         write_tables(tables, output_dir, file_format)
     return settings

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.cleaning import clean_records
 from macropanel.operators.joins import broadcast_if_small
+from macropanel.operators.series import clean_series, explode_series
 from macropanel.sinks.batches import BatchFolder
 from macropanel.sources import deliveries
 from macropanel.workspace import cache_scope
@@ -44,10 +44,10 @@ class PanelStore:
             candidates = files.where(F.col("file_id").between(least, greatest))
             files = candidates.join(broadcast_if_small(unseen), key, "left_semi")
         with cache_scope() as share:
-            parsed = share(deliveries.parse_mixed_files(files))
+            parsed = share(clean_series(deliveries.parse_mixed_files(files)))
             parsed.count()
             tables = {
-                "panel": clean_records(deliveries.accepted_records(parsed, "source_format")),
+                "panel": explode_series(deliveries.accepted_records(parsed)),
                 "files": deliveries.file_verdicts(parsed).drop("rejected_body"),
                 "rejected_files": deliveries.rejected_files(parsed),
             }

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import CELL_KEY
 from macropanel.operators.filters import with_known
-from macropanel.operators.revisions import (
-    PUBLICATION_ORDER,
-    clean_revisions,
-    current_cells,
-    latest_revisions,
-)
+from macropanel.operators.revisions import PUBLICATION_ORDER, clean_revisions, latest_revisions
+from macropanel.operators.series import explode_series
 from macropanel.sinks.batches import BatchFolder, KeyedTable
 from macropanel.sources.tables import REVISIONS_TABLE, SCHEMAS
 from macropanel.workspace import cache_scope
@@ -34,15 +30,15 @@ class RevisionStore:
         self.merges = BatchFolder(spark, folder)
         self.table = KeyedTable(self.merges, CELL_KEY, CELL_SCHEMA)
 
-    def start(self, panel: DataFrame) -> None:
-        """Fill a new store with the last row of each cell of a panel. A used one is left alone."""
+    def start(self, base: DataFrame) -> None:
+        """Fill a new store with some ``cells.current_series``. A store in use is left alone."""
         if self.merges.batches():
             return
         unrevised = {
             "published_at": F.lit(None).cast("timestamp_ntz"),
             "revision_id": F.lit(None).cast("bigint"),
         }
-        self.table.update(0, current_cells(panel, *_FIGURE).withColumns(unrevised))
+        self.table.update(0, explode_series(base).select(*CELL_KEY, *_FIGURE).withColumns(unrevised))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply raw revisions: inserts, updates and withdrawals. Only changed cells are written.
@@ -54,7 +50,9 @@ class RevisionStore:
         lacks_key = F.isnull("country_code") | F.isnull("indicator_code") | F.isnull("obs_year")
         with cache_scope() as share:
             incoming = share(latest_revisions(revisions))
-            stored = self.table.lookup(incoming).select(*CELL_KEY, published.alias("stored"))
+            # Any revision beats an original figure, so the files that hold those are skipped.
+            revised = self.table.lookup(incoming, among=F.isnotnull("revision_id"))
+            stored = revised.select(*CELL_KEY, published.alias("stored"))
             newer = incoming.join(stored, list(CELL_KEY), "left").where(
                 F.isnull("stored") | (published > F.col("stored"))
             )

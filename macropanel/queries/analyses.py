@@ -7,6 +7,7 @@ from macropanel.functions.labels import usd_label
 from macropanel.functions.numbers import round2
 from macropanel.operators import continents, decline, growth, rankings
 from macropanel.operators.filters import filter_slice
+from macropanel.operators.series import series_ends
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
 
@@ -63,7 +64,8 @@ def consistent_decline(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The countries whose GDP fell at each of their last steps."""
-    return decline.consistent_decline(inputs.panel(spark, data_dir), settings.decline_years)
+    ends = series_ends(inputs.series(spark, data_dir))
+    return decline.consistent_decline(ends, settings.decline_years)
 
 
 def continent_contribution(
@@ -100,19 +102,21 @@ def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every column for each country."""
-    return growth.latest_per_country(inputs.panel(spark, data_dir))
+    ends = series_ends(inputs.series(spark, data_dir))
+    return growth.latest_per_country(ends.drop("observations"))
 
 
 def decline_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every country, whether and for how many steps it has been falling."""
-    return decline.decline_flags(inputs.panel(spark, data_dir), settings.decline_years)
+    ends = series_ends(inputs.series(spark, data_dir))
+    return decline.decline_flags(ends, settings.decline_years, count_column="observations")
 
 
 def declining_country_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The full history of the countries in consistent decline."""
-    return decline.declining_country_history(inputs.panel(spark, data_dir), settings.decline_years)
+    return decline.declining_country_history(inputs.series(spark, data_dir), settings.decline_years)
 
 
 def usd_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def trend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rankings_every_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top and bottom ten countries of every continent in every year."""
-    return rankings.rankings_every_year(inputs.placed_totals(spark, data_dir, keep_aggregates=True))
+    return rankings.rankings_every_year(inputs.placed_totals(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,7 +40,7 @@ def country_growth_contribution(
 
 def gdp_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, averages and country counts by continent and decade, with all subtotals."""
-    return distribution.gdp_rollup(inputs.placed_totals(spark, data_dir))
+    return distribution.gdp_rollup(inputs.panel(spark, data_dir))
 
 
 def fastest_continent_all_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,9 @@ def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gdp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate GDP percentiles per continent and year."""
-    return distribution.approx_gdp_quantiles(inputs.panel(spark, data_dir))
+    return distribution.approx_gdp_quantiles(inputs.wide_table(spark, data_dir))
 
 
 def approx_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of reporting countries per continent and year, with subtotals."""
-    return distribution.approx_country_counts(inputs.panel(spark, data_dir))
+    return distribution.approx_country_counts(inputs.wide_table(spark, data_dir))

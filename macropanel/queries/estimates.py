@@ -101,7 +101,7 @@ def impute_missing_gdp(
 ) -> DataFrame:
     """Estimates for the missing and hidden cells of the range; their error goes to a table."""
     output_dir = output_dir or new_folder(spark, "impute_missing_gdp")
-    series = imputation.known_cells(inputs.wide_table(spark, data_dir))
+    series = imputation.hide_cells(inputs.series(spark, data_dir))
     model = imputation.fit_growth_model(series)
     estimated = imputation.estimate_missing(series, model, settings.years)
     write_table(estimated, output_dir, "estimates")

@@ -74,12 +74,12 @@ def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures in the CSV deliveries that are new or differ from the wide table."""
     delivered = cleaning.clean_records(inputs.delivered_records(spark, data_dir, "csv"))
-    return quality.delivery_reconciliation(delivered, inputs.panel(spark, data_dir))
+    return quality.delivery_reconciliation(delivered, inputs.base(spark, data_dir))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last valid year and the gaps of every source series."""
-    return quality.series_coverage(inputs.wide_table(spark, data_dir))
+    return quality.series_coverage(inputs.series(spark, data_dir))
 
 
 def country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

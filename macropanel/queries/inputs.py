@@ -5,8 +5,10 @@ from collections.abc import Container
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.cleaning import clean
+from macropanel.operators.cells import current_series
+from macropanel.operators.cleaning import clean, wide_records
 from macropanel.operators.revisions import clean_revisions
+from macropanel.operators.series import clean_series
 from macropanel.operators.totals import wide_country_totals, wide_totals
 from macropanel.sources import tables
 from macropanel.sources.deliveries import accepted_records, parse_files
@@ -38,10 +40,19 @@ def totals(spark: SparkSession, data_dir: str, years: Container[int] | None = No
     return wide_country_totals(wide_table(spark, data_dir), years)
 
 
-def placed_totals(spark: SparkSession, data_dir: str, *, keep_aggregates: bool = False) -> DataFrame:
-    """One total per continent, country and year, null keys included."""
-    keys = ["continent", "country_name"]
-    return wide_totals(wide_table(spark, data_dir), keys, keep_aggregates=keep_aggregates)
+def placed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One total per continent, country and year, blocs and null keys included."""
+    return wide_totals(wide_table(spark, data_dir), ["continent", "country_name"])
+
+
+def series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel as a row per source series."""
+    return clean_series(wide_records(wide_table(spark, data_dir)))
+
+
+def base(spark: SparkSession, data_dir: str, years: Container[int] | None = None) -> DataFrame:
+    """The wide table's one figure per cell, which deliveries and revisions are compared with."""
+    return current_series(wide_records(wide_table(spark, data_dir), years))
 
 
 def delivered(spark: SparkSession, data_dir: str, source_format: str) -> DataFrame:
@@ -58,7 +69,8 @@ def all_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_records(spark: SparkSession, data_dir: str, source_format: str) -> DataFrame:
     """The records of the accepted files of one format."""
-    return accepted_records(parse_files(delivered(spark, data_dir, source_format), source_format))
+    parsed = parse_files(delivered(spark, data_dir, source_format), source_format)
+    return accepted_records(parsed).drop("source_format")
 
 
 def revision_feed(spark: SparkSession, data_dir: str) -> DataFrame:

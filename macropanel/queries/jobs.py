@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from macropanel.filesystem import write_text
 from macropanel.operators import revisions
-from macropanel.operators.totals import pivot_years
+from macropanel.operators.totals import clean_wide
 from macropanel.plans.analyses import analyse_table
 from macropanel.plans.configured_runs import ConfiguredRuns
 from macropanel.plans.job import Product, presentation_tables, run_job
@@ -121,7 +121,7 @@ def merge_revisions(
     """The stored cells after merging the revisions received before the cutoff, then the rest."""
     store = RevisionStore(spark, output_dir or new_folder(spark, "merge_revisions"))
     feed = inputs.revision_feed(spark, data_dir)
-    store.start(inputs.panel(spark, data_dir))
+    store.start(inputs.base(spark, data_dir))
     store.merge(feed.where(_received_before(cutoff)))
     store.merge(feed.where(~_received_before(cutoff)))
     return store.cells()
@@ -142,8 +142,8 @@ def trend_by_vintage(
     vintages: tuple[date, ...] = VINTAGES,
 ) -> DataFrame:
     """The yearly trend as it stood at the start of each month, to show what revisions did to it."""
-    panel, revised = inputs.panel(spark, data_dir, settings.years), inputs.revisions(spark, data_dir)
-    return revisions.trend_by_vintage(panel, revised, vintages, *settings.end_years)
+    base, revised = inputs.base(spark, data_dir, settings.years), inputs.revisions(spark, data_dir)
+    return revisions.trend_by_vintage(base, revised, vintages, *settings.end_years)
 
 
 def write_result_formats(
@@ -174,5 +174,5 @@ def export_wide_csv(
 ) -> DataFrame:
     """The clean panel of the range, published in the wide CSV layout that the main job reads."""
     output_dir = output_dir or new_folder(spark, "export_wide_csv")
-    wide = pivot_years(inputs.panel(spark, data_dir, settings.years), settings.years)
+    wide = clean_wide(inputs.wide_table(spark, data_dir), settings.years)
     return tables.export_wide_csv(wide, output_dir, "wide_panel")

@@ -74,5 +74,5 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """An alert for each revision that moves a figure of the wide table by a tenth or more."""
     output_dir = output_dir or new_folder(spark, "stream_revision_alerts")
-    job = revision_feed.RevisionAlertStream(spark, output_dir, inputs.panel(spark, data_dir))
+    job = revision_feed.RevisionAlertStream(spark, output_dir, inputs.wide_table(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, REVISIONS_TABLE))

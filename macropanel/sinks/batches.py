@@ -8,7 +8,7 @@ job at a time may write to a folder.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from macropanel.filesystem import list_names, write_text
 from macropanel.operators.joins import broadcast_if_small
@@ -109,14 +109,19 @@ class KeyedTable:
             rows = self._overlay(rows, last_row(changed, self.keys, ["batch"]))
         return rows.drop("batch")
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. For few keys, only matches shuffle."""
+    def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
+        """For the keys in ``wanted``, the newest stored row that meets the condition ``among``.
+
+        If the keys are few enough to broadcast, only their own rows are shuffled.
+        """
         snapshot, changes = self._live_batches()
         if not snapshot:
             return self.current()
         versions = self.folder.read("snapshot", self.schema, snapshot).union(
             self.folder.read("changes", self.schema, changes)
         )
+        if among is not None:
+            versions = versions.where(among)
         keys = broadcast_if_small(wanted.select(*self.keys))
         found = versions.join(keys, self.keys, "left_semi")
         return last_row(found, self.keys, ["batch"]).drop("batch")

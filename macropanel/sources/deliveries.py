@@ -19,10 +19,12 @@ A file's ``status`` is the first of these that applies:
     Everything else, including repeated headers, no years and no records.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.columns import FILE_ORDER, ID_COLUMNS, ID_HEADERS
+from macropanel.columns import ID_COLUMNS, ID_HEADERS
 from macropanel.functions import csv_text, json_text
 from macropanel.functions.text import is_blank, is_digits, strip
 from macropanel.operators.joins import broadcast_if_small
@@ -31,25 +33,38 @@ from macropanel.operators.staging import with_computed
 ACCEPTED = "ok"
 FILE_KEY = ("source_format", "file_id")
 
+_VERDICT = ("file_path", "status", "record_count", "year_columns", "rejected_body")
+_FILE_COLUMNS = ("file_id", *_VERDICT)
+
 
 def _is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def _layout(names: Column) -> dict[str, Column]:
-    """Where the ids and years lie among stripped names. Of equal names the first counts."""
+def _with_layout(rows: DataFrame, names: str) -> DataFrame:
+    """Add ``layout``: where the ids and years lie in an array of names. The first of a kind counts."""
+
+    def year_slot(name: Column, at: Column) -> Column:
+        return F.struct(F.when(is_digits(name), name.try_cast("int")).alias("year"), at.alias("at"))
+
+    is_first = "NOT slot.year <=> get(slots, index - 1).year"
+    ids = ", ".join(f"int(array_position({names}, '{header}')) - 1" for header in ID_HEADERS)
+    layout = f"struct(array({ids}) AS ids, filter(slots, (slot, index) -> {is_first}) AS years)"
+    rows = with_computed(rows, slots=F.sort_array(F.transform(names, year_slot)))
+    return with_computed(rows, layout=F.expr(layout)).drop("slots")
 
-    def year_at(name: Column, index: Column) -> Column:
-        is_first = F.array_position(names, name) == index + 1
-        return F.when(is_digits(name) & is_first, name.try_cast("int"))
 
-    def year_of(name: Column) -> Column:
-        return F.when(is_digits(name), name.try_cast("int"))
+def _pick_fields(records: DataFrame, fields: Column, read: Callable[[Column], Column]) -> DataFrame:
+    """Add the ids, ``years`` and ``cells`` that the ``layout`` points to in an array of fields."""
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    years = F.when(has_repeats, F.transform(names, year_at)).otherwise(F.transform(names, year_of))
-    id_positions = F.array(*(F.array_position(names, header) - 1 for header in ID_HEADERS))
-    return {"years": years, "id_positions": id_positions.cast("array<int>")}
+    def pick(positions: str) -> Column:
+        return read(F.transform(positions, lambda at: F.get(fields, at)))
+
+    picked = records.withColumns({"ids": pick("layout.ids"), "cells": pick("layout.years.at")})
+    ids = (f"ids[{index}] AS {name}" for index, name in enumerate(ID_COLUMNS))
+    return picked.selectExpr(
+        *_FILE_COLUMNS, "index + 1 AS record_no", *ids, "layout.years.year AS years", "cells"
+    )
 
 
 def _judge(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
@@ -95,12 +110,11 @@ def _judge_csv(files: DataFrame, is_malformed: Column, *carried: str) -> DataFra
     )
     is_malformed |= csv_text.has_unclosed_quote(F.try_element_at(lines, F.lit(-1)))
     is_malformed |= F.exists("rows", lambda row: F.size(row) > F.size(header))
-    layout = _layout(header)
-    return _judge(with_computed(files, **layout), is_malformed, *layout, *carried)
+    return _judge(_with_layout(files, "header"), is_malformed, "layout", *carried)
 
 
 def _parse_csv(files: DataFrame) -> DataFrame:
-    return _judge_csv(files, F.lit(False)).withColumn("cells", _csv_cells(F.col("row")))
+    return _pick_fields(_judge_csv(files, F.lit(False)), F.col("row"), _csv_cells)
 
 
 def unwrap_envelope(files: DataFrame) -> DataFrame:
@@ -146,34 +160,19 @@ def unwrap_envelope(files: DataFrame) -> DataFrame:
 def _parse_json(files: DataFrame) -> DataFrame:
     records = _judge(unwrap_envelope(files), ~json_text.is_json(F.col("body")))
     # Of repeated JSON keys the last counts, so each record is read backwards.
-    records = records.withColumn("names", F.transform(F.reverse("row.keys"), strip))
-    cells = F.transform(F.reverse("row.values"), json_text.scalar_text)
-    return records.withColumns({**_layout(F.col("names")), "cells": cells})
+    records = with_computed(
+        records, names=F.transform(F.reverse("row.keys"), strip), fields=F.reverse("row.values")
+    )
+    return _pick_fields(
+        _with_layout(records, "names"),
+        F.col("fields"),
+        lambda values: F.transform(values, json_text.scalar_text),
+    )
 
 
 _PARSERS = {"csv": _parse_csv, "json": _parse_json}
 
 
-def _parsed_layout(records: DataFrame, source_format: str) -> DataFrame:
-    ids = (
-        F.get("cells", F.get("id_positions", index)).alias(name)
-        for index, name in enumerate(ID_COLUMNS)
-    )
-    return records.select(
-        F.lit(source_format).alias("source_format"),
-        "file_id",
-        "file_path",
-        "status",
-        "record_count",
-        "year_columns",
-        "rejected_body",
-        (F.col("index") + 1).alias("record_no"),
-        *ids,
-        "years",
-        "cells",
-    )
-
-
 def parse_files(files: DataFrame, source_format: str) -> DataFrame:
     """Judge and split files of one format that have ``file_id``, ``file_path`` and ``body``.
 
@@ -184,7 +183,7 @@ def parse_files(files: DataFrame, source_format: str) -> DataFrame:
     if source_format not in _PARSERS:
         raise ValueError(f"Unknown input {source_format!r}; use one of {tuple(_PARSERS)}")
     records = _PARSERS[source_format](files.select("file_id", "file_path", "body"))
-    return _parsed_layout(records, source_format)
+    return records.select(F.lit(source_format).alias("source_format"), "*")
 
 
 def parse_csv_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -205,7 +204,8 @@ def parse_csv_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         csv_text.split_fields(F.col("line")).alias("row"),
     ).join(layouts, "file_id")
     everything = records.unionByName(judged.where(~has_records))
-    return _parsed_layout(everything.withColumn("cells", _csv_cells(F.col("row"))), "csv")
+    picked = _pick_fields(everything, F.col("row"), _csv_cells)
+    return picked.select(F.lit("csv").alias("source_format"), "*")
 
 
 def parse_mixed_files(files: DataFrame) -> DataFrame:
@@ -214,17 +214,14 @@ def parse_mixed_files(files: DataFrame) -> DataFrame:
     return csv.unionByName(json)
 
 
-def accepted_records(parsed: DataFrame, *file_columns: str) -> DataFrame:
-    """The records of the accepted files, ready for cleaning, with any columns of their files."""
-    records = parsed.where(F.col("record_no").isNotNull())
-    return records.select(*file_columns, *FILE_ORDER, *ID_COLUMNS, "years", "cells")
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The records of the accepted files, each known by its format, file and ``record_no``."""
+    return parsed.where("record_no IS NOT NULL").drop(*_VERDICT)
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """A row per file with its status, and its numbers of records and years or its rejected text."""
-    return parsed.where(F.coalesce("record_no", F.lit(1)) == 1).select(
-        *FILE_KEY, "file_path", "status", "record_count", "year_columns", "rejected_body"
-    )
+    return parsed.where("coalesce(record_no, 1) = 1").select(*FILE_KEY, *_VERDICT)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.columns import CELL_KEY
+from macropanel.columns import CELL_KEY, SERIES_KEY
 from macropanel.operators import revisions
+from macropanel.operators.cells import current_series
+from macropanel.operators.cleaning import wide_records
 from macropanel.plans.revision_store import RevisionStore
 from macropanel.sinks.batches import BatchFolder
 from macropanel.streaming.job import StreamJob, SummaryJob
@@ -48,12 +50,12 @@ class RevisionActivityStream(SummaryJob):
 
 
 class RevisionAlertStream(StreamJob):
-    """One alert for each revision that moves a figure of a fixed panel by the threshold or more.
+    """One alert for each revision that moves a figure of a fixed wide table by the threshold.
 
-    The panel's cells are stored when the job first starts, so no batch has to derive them again.
+    The table's clean figures are stored with the first batch, so no later one derives them again.
     """
 
-    base_schema = "country_code string, indicator_code string, year int, value double"
+    base_schema = "country_code string, indicator_code string, years array<int>, values array<double>"
     schema = (
         "revision_id bigint, country_code string, indicator_code string, year int, "
         "base_value double, new_value double, change_pct double"
@@ -63,11 +65,11 @@ class RevisionAlertStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        panel: DataFrame,
+        wide: DataFrame,
         threshold_pct: float = revisions.ALERT_THRESHOLD_PCT,
     ) -> None:
         super().__init__(spark, folder)
-        self.panel = panel
+        self.wide = wide
         self.threshold_pct = threshold_pct
         self.base = BatchFolder(spark, f"{folder}/base")
 
@@ -77,8 +79,9 @@ class RevisionAlertStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if not self.base.batches():
-            self.base.commit(0, {"cells": revisions.current_cells(self.panel, "value")})
-        base = self.base.read_last("cells", self.base_schema)
+            series = current_series(wide_records(self.wide)).select(*SERIES_KEY, "years", "values")
+            self.base.commit(0, {"series": series})
+        base = self.base.read_last("series", self.base_schema)
         alerts = revisions.revision_alerts(rows, base, self.threshold_pct)
         self.output.commit(batch, {"alerts": alerts.join(self.result(), "revision_id", "left_anti")})
 

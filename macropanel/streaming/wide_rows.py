@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.cleaning import clean
+from macropanel.operators.cleaning import clean, wide_records
 from macropanel.operators.decline import declining, series_tails, summarise_tails
 from macropanel.operators.filters import exclude_aggregates, with_known
 from macropanel.operators.ordering import first_rows
 from macropanel.operators.rankings import RANKING_LENGTH
+from macropanel.operators.series import clean_series, series_ends
 from macropanel.settings import DEFAULTS, Settings
 from macropanel.sinks.batches import KeyedTable
 from macropanel.streaming.job import StreamJob, SummaryJob
@@ -80,7 +81,8 @@ class DeclineWatchStream(StreamJob):
         self.countries = KeyedTable(self.output, ["country_name"], self.schema)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return clean(stream).select("row_id", "country_name", "continent", "year", "value")
+        ends = series_ends(clean_series(wide_records(stream)))
+        return ends.select("row_id", "country_name", "continent", "year", "value")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cache_scope() as share:

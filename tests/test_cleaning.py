@@ -66,6 +66,6 @@ def test_summing_before_or_after_unpivoting_is_the_same(spark, data_dir):
     assert_same_rows(totals.wide_country_totals(wide), totals.country_totals(cleaning.clean(wide)))
 
 
-def test_two_spellings_of_one_year_add_up(spark):
+def test_first_of_two_spellings_of_one_year_counts(spark):
     wide = frame(spark, [(*IDS, "1", "2")], f"{ID_SCHEMA}, `2000` string, `02000` string")
-    assert tuples(totals.wide_country_totals(wide)) == [("Alba", 2000, 3.0, 2)]
+    assert tuples(totals.wide_country_totals(wide)) == [("Alba", 2000, 1.0, 1)]

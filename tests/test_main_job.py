@@ -121,7 +121,7 @@ def test_folder_reads_like_the_same_files_in_a_table(spark, odd_dir, tmp_path, s
     files = write_files(tmp_path, odd_dir, source_format)
     parsed = READERS[source_format](spark, str(tmp_path))
     assert_same_verdicts(parsed, files)
-    panel = clean_records(deliveries.accepted_records(parsed, "source_format"))
+    panel = clean_records(deliveries.accepted_records(parsed))
     assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
 
 
@@ -131,7 +131,7 @@ def test_large_csv_files_are_split_without_changing_the_result(spark, odd_dir, t
     with session_options(spark, splits):
         parsed = read_csv(spark, str(tmp_path), whole_file_bytes=20)
     assert_same_verdicts(parsed, files)
-    cells = explode_cells(deliveries.accepted_records(parsed, "source_format"))
+    cells = explode_cells(deliveries.accepted_records(parsed))
     assert_same_rows(cells, brute_force.raw_cells(files))
 
 

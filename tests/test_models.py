@@ -12,6 +12,8 @@ from macropanel.models import cell_index, clubs, clusters, decline_risk, imputat
 from macropanel.models.confidence import fastest_continent_confidence
 from macropanel.models.trends import trend_cycle
 from macropanel.models.year_effects import country_year_effects
+from macropanel.operators.cleaning import wide_records
+from macropanel.operators.series import clean_series
 from macropanel.queries import breakdowns, estimates, inputs
 from tests.support import assert_same_rows, frame, panel_of, sql_result, totals_of, tuples
 
@@ -296,7 +298,7 @@ def test_imputation_fills_every_hole_and_beats_carrying_forward(spark, data_dir,
 
 def test_hidden_cells_do_not_affect_estimates(spark, odd_dir):
     def estimates_for(wide):
-        series = imputation.known_cells(wide)
+        series = imputation.hide_cells(clean_series(wide_records(wide)))
         found = imputation.estimate_missing(series, imputation.fit_growth_model(series), range(2000, 2021))
         return sorted(tuples(found.select("row_id", "year", "estimate")))
 

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, frame, session_options, tuples
 
 
 @pytest.fixture(autouse=True)
-def keep_small_partitions_apart(spark):
+def treat_small_groups_as_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
@@ -50,22 +51,43 @@ def test_blocks_are_balanced_whatever_the_ids(spark, order):
     assert len(sizes) >= 8 and max(sizes.values()) < 1.3 * 6000 / len(sizes)
 
 
-def test_positions_and_neighbours_equal_plain_windows(spark):
+def test_positions_equal_a_plain_window(spark):
     rows, order = skewed_panel(spark, "id AS row_id"), [F.desc("value"), "row_id"]
     group = Window.partitionBy("country_name")
-    positioned = ordering.with_position(rows, ["country_name"], order)
-    linked = ordering.with_neighbours(positioned, ["country_name"], ["row_id"], page_rows=7)
     assert_same_rows(
-        linked.select("row_id", "position", "group_size", F.array("previous.row_id", "next.row_id")),
-        rows.select(
-            "row_id",
-            F.row_number().over(group.orderBy(*order)),
-            F.count("*").over(group),
-            F.array(*(step("row_id").over(group.orderBy(*order)) for step in (F.lag, F.lead))),
-        ),
+        ordering.with_position(rows, ["country_name"], order),
+        rows.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group)),
     )
 
 
+def test_neighbours_in_a_hot_group_equal_a_plain_window(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "PAGE_ROWS", 7)
+    rows, order = skewed_panel(spark, "id AS row_id"), ["value", "row_id"]
+    group = Window.partitionBy("country_name").orderBy(*order)
+    linked = ordering.distinct_in_order(rows.union(rows), ["country_name"], order, ["row_id"])
+    steps = (F.row_number(), F.lag("row_id"), F.lead("row_id"))
+    assert_same_rows(
+        linked.selectExpr("row_id", "position", "previous.row_id AS before", "next.row_id AS after"),
+        rows.select("row_id", *(step.over(group) for step in steps)),
+    )
+
+
+def test_only_hot_keys_are_found_hot(spark):
+    rows = skewed_panel(spark, "id AS row_id")
+    is_hot = joins.hot_key_condition(rows, ["country_name"])
+    assert tuples(rows.where(is_hot).groupBy("country_name").count()) == [("hot", 2000)]
+    assert joins.hot_key_condition(rows, ["row_id"]) is None
+
+
+@pytest.mark.parametrize("accuracy", [8, 50, 10_000])
+def test_medians_are_exact_however_coarse_the_sketch(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(ordering, "MEDIAN_SKETCH_ACCURACY", accuracy)
+    rows = spark.range(20_000, numPartitions=5).selectExpr(
+        "if(id % 3 = 0, 0, int(sqrt(id * 2))) AS year", "double(hash(id) % (year % 4 * 3 + 1000 * (1 - year % 2))) AS value"
+    )
+    assert_same_rows(ordering.yearly_medians(rows, "value"), rows.groupBy("year").agg(F.median("value")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

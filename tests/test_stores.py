@@ -92,11 +92,11 @@ def test_panel_store_resumes_and_skips_known_files(spark, odd_dir, tmp_path):
 def test_revisions_merge_in_any_order_and_any_number_of_times(spark, odd_dir, tmp_path):
     store, feed = RevisionStore(spark, str(tmp_path)), inputs.revision_feed(spark, odd_dir)
     is_new = F.month("published_at").between(4, 7)
-    store.start(inputs.panel(spark, odd_dir))
+    store.start(inputs.base(spark, odd_dir))
     store.merge(feed.where(is_new))
     with stopping_before_commit():
         store.merge(feed)
-    store.start(inputs.panel(spark, odd_dir))
+    store.start(inputs.base(spark, odd_dir))
     store.merge(feed.where(~is_new))
     store.merge(feed.where(is_new))
     assert_same_rows(store.cells(), sql_result("revised_panel", odd_dir))
