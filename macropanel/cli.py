@@ -28,7 +28,9 @@ def _query(arguments: argparse.Namespace) -> None:
         if "settings" not in accepted:
             raise ValueError(f"{arguments.name} takes no settings")
         options["settings"] = load_settings(spark, arguments.settings)
-    write_table(query(spark, arguments.data, **options), arguments.output, "result", arguments.format)
+    write_table(
+        query(spark, arguments.data, **options), arguments.output, "result", arguments.format
+    )
     print(f"The result of {arguments.name} is in {arguments.output}/result")
 
 

@@ -1,7 +1,13 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Listings, small files and replacing output, on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,11 +36,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
-    """Create a small UTF-8 file. Without ``replace``, an existing file is an error."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. An existing file is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, replace)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> None:
+    """Make ``folder/name`` hold what ``write`` puts at the unused path that it is given.
+
+    Earlier output stays in place until the new one is complete, so a failed rerun costs nothing.
+    It is then kept under ``folder/_replaced``: nothing is ever deleted.
+    """
+    target = f"{folder}/{name}"
+    if not exists(spark, target):
+        write(target)
+        return
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write(f"{target}.{stamp}")
+    _move(spark, target, f"{folder}/{REPLACED_FOLDER}/{name}.{stamp}")
+    _move(spark, f"{target}.{stamp}", target)

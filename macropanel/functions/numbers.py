@@ -16,8 +16,8 @@ NUMBER_PATTERN = (
 def to_number(text: Column) -> Column:
     """The double that the text spells, else null; never NaN and never an error.
 
-    A bare cast would also accept ``NaN`` and the Java literals ``1d``, ``1f`` and ``0x1p3``. None of
-    those starts with 1 to 9 and ends with a digit, as most cells do, so most skip the pattern.
+    A bare cast would also accept ``NaN`` and the Java literals ``1d``, ``1f`` and ``0x1p3``. None
+    of those starts with 1 to 9 and ends with a digit. Most cells do, and so skip the pattern.
     """
     last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
     is_plain = (text >= "1") & (text < ":") & last_byte.between("0", "9")

@@ -33,7 +33,9 @@ class CellIndex:
         for _ in range(levels):
             centres = refine_centres(rest, np.ones(len(rest)), rest[:size], FITTING_PASSES)
             codebooks.append(centres)
-            rest = np.roll(rest - centres[squared_distances(rest, centres).argmin(1)], -size, axis=0)
+            rest = np.roll(
+                rest - centres[squared_distances(rest, centres).argmin(1)], -size, axis=0
+            )
         return cls(tuple(codebooks))
 
     @property

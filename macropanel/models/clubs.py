@@ -2,9 +2,9 @@
 
 Follows the log t test and the clustering of Phillips and Sul (2007): a group converges if the
 relative spread of its log totals shrinks steadily over time. The test needs only the group's size
-and its yearly sums and sums of squares, and those add up. So Spark sums them per *band* of countries
-with nearly the same final level and overall growth, clubs are built from whole bands, and every
-club passes the test on its real members.
+and its yearly sums and sums of squares, and those add up. So Spark sums them per *band* of
+countries with nearly the same final level and overall growth, clubs are built from whole bands,
+and every club passes the test on its real members.
 """
 
 import numpy as np
@@ -82,7 +82,9 @@ def form_clubs(moments: np.ndarray) -> list[np.ndarray]:
         fit = log_t_test(core + moments[outside])[1]
         sieved = outside[np.argsort(-fit, kind="stable")[: np.count_nonzero(fit > SIEVE_T)]]
         still_passes = log_t_test(core + np.cumsum(moments[sieved], axis=0))[1] > CRITICAL_T
-        club = np.concatenate([free[:length], sieved[: np.flatnonzero(still_passes).max(initial=-1) + 1]])
+        club = np.concatenate(
+            [free[:length], sieved[: np.flatnonzero(still_passes).max(initial=-1) + 1]]
+        )
         free = np.setdiff1d(free, club)
         if clubs and log_t_test(moments[np.r_[clubs[-1], club]].sum(axis=0))[1] > CRITICAL_T:
             club = np.r_[clubs.pop(), club]
@@ -123,7 +125,9 @@ def convergence_clubs(continuous: DataFrame, start_year: int, end_year: int) ->
     """
     years = end_year - start_year + 1
     if years < MIN_YEARS:
-        raise ValueError(f"The test needs at least {MIN_YEARS} years, got {start_year} to {end_year}")
+        raise ValueError(
+            f"The test needs at least {MIN_YEARS} years, got {start_year} to {end_year}"
+        )
     logs = F.col("logs")
     first, last = F.get(logs, 0), F.get(logs, years - 1)
     is_covered = F.size(logs) == years
@@ -137,7 +141,9 @@ def convergence_clubs(continuous: DataFrame, start_year: int, end_year: int) ->
     )
     clubs = _club_of_each_band(countries.where(is_covered), years)
     status = (
-        F.when(~is_covered, "incomplete").when(F.isnull("club_id"), "diverging").otherwise("converging")
+        F.when(~is_covered, "incomplete")
+        .when(F.isnull("club_id"), "diverging")
+        .otherwise("converging")
     )
     return countries.join(F.broadcast(clubs), list(bands), "left").select(
         "country_name", status.alias("status"), *clubs.drop(*bands).columns

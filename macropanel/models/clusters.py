@@ -78,7 +78,9 @@ def _lloyd_pass(
         for batch in batches:
             points = to_matrix(batch["path"])
             labels = _nearest(points, centres)
-            terms = np.column_stack([points, np.ones(len(points)), labels != _nearest(points, earlier)])
+            terms = np.column_stack(
+                [points, np.ones(len(points)), labels != _nearest(points, earlier)]
+            )
             totals += sums_by_label(terms, labels, count)
         yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
@@ -123,5 +125,7 @@ def growth_clusters(paths: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -
         for number, (size, mean) in enumerate(zip(sizes, means))
     )
     return Clustering(
-        paths.mapInArrow(assign, _ASSIGNMENTS_SCHEMA), small_table(spark, profiles, _PROFILES_SCHEMA)
+        paths.mapInArrow(assign, _ASSIGNMENTS_SCHEMA), small_table(
+            spark, profiles, _PROFILES_SCHEMA
+        )
     )

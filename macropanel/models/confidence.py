@@ -26,7 +26,8 @@ _DRAWS_PER_HASH = 64 // _DRAW_BITS
 def _poisson_table() -> np.ndarray:
     """The weight for each possible draw: the inverse distribution function of Poisson(1)."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-    return np.searchsorted(cumulative, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(float)
+    uniform = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+    return np.searchsorted(cumulative, uniform).astype(float)
 
 
 def _draws(seeds: np.ndarray, count: int) -> np.ndarray:
@@ -84,7 +85,9 @@ def fastest_continent_confidence(
         .withColumn("growth", F.when((start > 0) & (end > 0), end / start))
         .withColumn("wins", growth.isNotNull() & (F.row_number().over(contest) == 1))
         .groupBy("continent", "countries")
-        .agg((F.count_if("wins") / resamples).alias("win_probability"), F.count(growth).alias("runs"))
+        .agg(
+            (F.count_if("wins") / resamples).alias("win_probability"), F.count(growth).alias("runs")
+        )
         .where(F.col("runs") > 0)
         .drop("runs")
     )

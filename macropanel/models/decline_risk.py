@@ -63,7 +63,9 @@ def risk_features(totals: DataFrame) -> DataFrame:
             _category(growth_band, "growth_band", flat_band + 1),
             _category(earlier_band, "earlier_band", unknown_band + 1),
             _category(F.col("falls").cast("int"), "recent_falls", RECENT_YEARS + 1),
-            _category(_band(F.col("mean"), MEAN_GROWTH_BANDS), "mean_band", len(MEAN_GROWTH_BANDS) + 1),
+            _category(
+                _band(F.col("mean"), MEAN_GROWTH_BANDS), "mean_band", len(MEAN_GROWTH_BANDS) + 1
+            ),
         )
     )
 
@@ -120,7 +122,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
         .groupBy("predictor")
         .agg(
             F.sum(falls + others).alias("labelled_rows"),
-            F.try_divide(F.try_divide(F.sum("ranked_right"), F.sum(falls)), F.sum(others)).alias("auc"),
+            F.try_divide(F.sum("ranked_right"), 1.0 * F.sum(falls) * F.sum(others)).alias("auc"),
             (F.sum(squared_error) / F.sum(falls + others)).alias("brier_score"),
         )
     )

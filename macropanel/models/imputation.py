@@ -44,12 +44,14 @@ class GrowthModel:
         """The common growth summed up to a year. It is flat where nothing was learned."""
         first, last = min(self.common_growth, default=0), max(self.common_growth, default=0)
         steps = (self.common_growth.get(it, 0.0) for it in range(first - 1, last + 1))
-        levels = F.expr(f"array({', '.join(f'{level:.{_DECIMALS}f}D' for level in accumulate(steps))})")
+        levels = F.expr(
+            f"array({', '.join(f'{level:.{_DECIMALS}f}D' for level in accumulate(steps))})"
+        )
         return F.get(levels, F.greatest(F.least(year, F.lit(last)) - (first - 1), F.lit(0)))
 
 
 def hide_cells(series: DataFrame, hide_every: int | None = HIDE_EVERY) -> DataFrame:
-    """The clean series outside the blocs, with the ``known_years`` and ``logs`` that the model sees.
+    """The clean series outside the blocs, with the ``known_years`` and ``logs`` for the model.
 
     Cells whose ``row_id`` plus year is divisible by ``hide_every`` are held out to measure the
     error. Pass ``None`` to use every cell.
@@ -122,7 +124,8 @@ def estimate_missing(series: DataFrame, model: GrowthModel, years: Sequence[int]
     wanted = F.expr(f"CAST(array({', '.join(map(str, years))}) AS array<int>)")
     missing = F.when(F.size("known_years") > 0, F.array_except(wanted, "known_years"))
     years_before = F.expr("size(filter(known_years, known -> known < year))")
-    gaps, at = with_computed(series.withColumn("year", F.explode(missing)), at=years_before), F.col("at")
+    gaps = with_computed(series.withColumn("year", F.explode(missing)), at=years_before)
+    at = F.col("at")
     neighbours = {
         "before": _known_cell(at - 1),
         "after": _known_cell(at),
@@ -139,7 +142,7 @@ def estimate_missing(series: DataFrame, model: GrowthModel, years: Sequence[int]
 
 
 def imputation_error(estimates: DataFrame) -> DataFrame:
-    """One row: the mean absolute log error on the hidden cells, of the model and of the naive rule."""
+    """The mean absolute log error on the hidden cells, of the model and of the naive rule."""
 
     def error(column: str) -> Column:
         return F.avg(F.abs(F.ln(column) - F.ln("actual_value")))

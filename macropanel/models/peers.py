@@ -93,11 +93,12 @@ def _with_radius(members: DataFrame, peers: int) -> DataFrame:
         if len(block) > peers:
             for first in range(0, len(block), _VISITORS_AT_ONCE):
                 chunk = slice(first, first + _VISITORS_AT_ONCE)
-                radius[chunk] = np.partition(squared_distances(matrix[chunk], matrix), peers)[:, peers]
+                distances = squared_distances(matrix[chunk], matrix)
+                radius[chunk] = np.partition(distances, peers)[:, peers]
         return block.drop_columns("shard").append_column("radius", pa.array(radius + _RADIUS_SLACK))
 
     schema = "country_name string, path array<double>, cell bigint, nearby array<bigint>"
-    blocks = members.select("country_name", "path", "cell", "nearby", "shard").groupBy("cell", "shard")
+    blocks = members.drop("shards", "lanes").groupBy("cell", "shard")
     return blocks.applyInArrow(measure, f"{schema}, radius double")
 
 
@@ -158,7 +159,9 @@ def _candidates(placed: DataFrame, spare_names: list[str], peers: int) -> DataFr
 
     members = lookup_join(placed, crowded, ["cell"], "left").withColumn("shard", one_of("shards"))
     spare = F.array_compact(F.array(F.when(F.col("radius") == math.inf, _SPARE_CELL)))
-    visits = _with_radius(members, peers).withColumn("cell", F.explode(F.concat(own_and_nearby, spare)))
+    visits = _with_radius(members, peers).withColumn(
+        "cell", F.explode(F.concat(own_and_nearby, spare))
+    )
     visitors = lookup_join(visits.drop("nearby"), crowded, ["cell"], "left")
     spare_members = placed.where(name.isin(spare_names)).withColumns(
         {"cell": F.lit(_SPARE_CELL), "shard": F.lit(0)}
@@ -181,7 +184,9 @@ def _peers_of_copies(paths: DataFrame, points: DataFrame, peers: int) -> DataFra
     return (
         lookup_join(paths, common, ["path"])
         .where(F.col("country_name") > F.array_max("names"))
-        .select("country_name", F.posexplode(F.slice("names", 1, peers)).alias("index", "peer_name"))
+        .select(
+            "country_name", F.posexplode(F.slice("names", 1, peers)).alias("index", "peer_name")
+        )
         .selectExpr("country_name", "index + 1 AS rank", "peer_name", "0D AS distance")
     )
 

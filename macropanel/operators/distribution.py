@@ -114,7 +114,9 @@ def approx_country_counts(wide: DataFrame) -> DataFrame:
         "sketch": f"hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS})",
     }
     return (
-        aggregate_wide(wide, ["continent"], aggregates, where=is_country() & F.isnotnull("continent"))
+        aggregate_wide(
+            wide, ["continent"], aggregates, where=is_country() & F.isnotnull("continent")
+        )
         .cube("continent", "year")
         .agg(
             _grain("continent", "year"),

@@ -22,8 +22,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether the rows fit a broadcast. This runs a job, so pass rows that are stored."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
     widths = [str(_FIELD_BYTES * len(rows.columns))]
     for name, data_type in rows.dtypes:
         if data_type.startswith(("string", "array", "struct", "map")):

@@ -26,6 +26,8 @@ def first_rows(
 
     Each task keeps only its own first rows before the shuffle, up to ``first_rows_limit``.
     """
+    if not keys:
+        rows = rows.orderBy(*order).limit(count)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= count)
 
@@ -48,7 +50,12 @@ def with_source_block(panel: DataFrame) -> DataFrame:
     There are at least as many blocks as shuffle partitions, up to ``MAX_SOURCE_BLOCKS``. The cuts
     are quantiles, so sparse or clustered ids balance as well as dense ones. They are approximate,
     which affects the balance only: any cuts give consecutive runs.
+
+    Finding the cuts takes a pass over the rows. That pass is nearly free on records, which pass
+    their block on to their cells, so rows that have one already are returned as they are.
     """
+    if "block" in panel.columns:
+        return panel
     if source_order(panel) == FILE_ORDER:
         position = F.col("file_id") + F.col("record_no") / 2.0**31
     else:

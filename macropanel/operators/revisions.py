@@ -37,7 +37,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Every published version of every cell, with the period in which it was in force."""
     versions = with_known(revisions, *CELL_KEY).select(*CELL_KEY, *PUBLICATION_ORDER, "value")
-    return distinct_in_order(versions, CELL_KEY, PUBLICATION_ORDER, ["published_at", "value"]).select(
+    linked = distinct_in_order(versions, CELL_KEY, PUBLICATION_ORDER, ["published_at", "value"])
+    return linked.select(
         "revision_id",
         *CELL_KEY,
         F.col("position").cast("int").alias("version_no"),
@@ -101,27 +102,46 @@ def live_totals(cells: DataFrame) -> DataFrame:
     )
 
 
-def revision_activity(revisions: DataFrame) -> DataFrame:
-    """Volume, withdrawals and lateness per day of publication and continent; batch or streaming.
+def activity_rows(revisions: DataFrame) -> DataFrame:
+    """What each delivered revision adds to the counts of its day of publication and continent."""
+    delay = (F.col("received_at") - F.col("published_at")).cast("decimal(18,6)")
+    return revisions.select(
+        "revision_id",
+        F.col("published_at").cast("date").alias("published_day"),
+        "continent",
+        F.lit(1).alias("revisions"),
+        F.isnull("value").cast("int").alias("withdrawals"),
+        (delay > LATE_AFTER_SECONDS).cast("int").alias("late_revisions"),
+        delay.cast("double").alias("max_delay_seconds"),
+    )
+
+
+def daily_activity(activity: DataFrame) -> DataFrame:
+    """Add up distinct ``activity_rows``, and any earlier results of this, per day and continent."""
+    sums = (F.sum(name).alias(name) for name in ("revisions", "withdrawals", "late_revisions"))
+    longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+    return activity.groupBy("published_day", "continent").agg(*sums, longest)
 
-    Each revision counts once, however far apart its copies arrive.
+
+def revision_bias(revisions: DataFrame, base: DataFrame) -> DataFrame:
+    """Per continent, whether the figures in some ``current_series`` get revised up or down.
+
+    Each cell's latest revision is compared with its base figure. The mean changes are geometric,
+    so that a slipped decimal point weighs the same in both directions.
     """
-    delay = (F.col("received_at") - F.col("published_at")).cast("decimal(18,6)")
+    latest = latest_revisions(revisions.select(*CELL_KEY, *PUBLICATION_ORDER, "continent", "value"))
+    new, old = F.col("value"), F.col("base_value")
+    change = F.ln(new) - F.ln(old)
     return (
-        revisions.select(
-            "revision_id",
-            F.col("published_at").cast("date").alias("published_day"),
-            "continent",
-            F.col("value").isNull().alias("is_withdrawal"),
-            delay.alias("delay"),
-        )
-        .dropDuplicates(["revision_id"])
-        .groupBy("published_day", "continent")
+        with_known(with_stored_value(latest, base, "base_value"), "base_value")
+        .groupBy("continent")
         .agg(
-            F.count("*").alias("revisions"),
-            F.count_if("is_withdrawal").alias("withdrawals"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_revisions"),
-            F.max("delay").cast("double").alias("max_delay_seconds"),
+            F.count("*").alias("revised_cells"),
+            F.count_if(new > old).alias("raised"),
+            F.count_if(new < old).alias("lowered"),
+            F.count_if(new.isNull()).alias("withdrawn"),
+            (F.expm1(F.avg(change)) * 100).alias("mean_change_pct"),
+            (F.expm1(F.avg(F.abs(change))) * 100).alias("mean_abs_change_pct"),
         )
     )
 

@@ -46,7 +46,8 @@ def _year_arrays(
         F.expr(f"array({', '.join(template.format(value=cell) for cell in cells)}) AS {name}")
         for name, template in aggregates.items()
     )
-    return with_computed(records, numbers=F.transform("cells", to_number)).groupBy(*keys).agg(*arrays)
+    parsed = with_computed(records, numbers=F.transform("cells", to_number))
+    return parsed.groupBy(*keys).agg(*arrays)
 
 
 def aggregate_wide(

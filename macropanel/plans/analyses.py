@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 
 from macropanel.columns import source_order
 from macropanel.operators import continents, rankings
-from macropanel.operators.cleaning import clean, wide_records, year_columns
+from macropanel.operators.cleaning import clean_records, wide_records, year_columns
 from macropanel.operators.decline import declining, series_endings
+from macropanel.operators.filters import with_known
 from macropanel.operators.growth import growth_rate, latest_growth
+from macropanel.operators.ordering import with_source_block
 from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.operators.totals import yearly_totals
-from macropanel.results import Results
+from macropanel.results import Results, stack_tables
 from macropanel.settings import DEFAULTS, Settings
 from macropanel.sources.settings_files import parse_settings
-from macropanel.workspace import Share, cache_scope
+from macropanel.workspace import Share, cache_scope, checkpoint
 
 Outcome = TypeVar("Outcome")
 
@@ -81,7 +83,28 @@ def run_analyses(
 
 def analyse_series(series: DataFrame, settings: Settings, share: Share | None = None) -> Results:
     """``run_analyses`` for a panel in the compact form of ``clean_series``."""
-    return run_analyses(explode_series(series), settings, history=series_ends(series), share=share)
+    panel = explode_series(with_source_block(series))
+    return run_analyses(panel, settings, history=series_ends(series), share=share)
+
+
+def _panel_and_history(wide: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The panel of only the years that the settings name, and the ends of the whole series."""
+    in_range = {year for year in year_columns(wide).values() if year in settings.years}
+    records = wide_records(wide, {*in_range, *settings.end_years, settings.top_n_year})
+    return clean_records(with_source_block(records)), series_ends(clean_series(wide_records(wide)))
+
+
+def analyse_by_indicator(wide: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The eight analyses of a wide table for each indicator on its own, stacked.
+
+    The standard run takes all indicators together, which adds unlike figures in the rankings and
+    makes steps between them in the growth rates. Rows without an indicator code are left out.
+    """
+    by = ["indicator_code"]
+    panel, history = (with_known(rows, *by) for rows in _panel_and_history(wide, settings))
+    sums = checkpoint(continent_sums(panel, by=by))
+    endings = series_endings(history, settings.decline_years, by=by)
+    return stack_tables(analysis_tables(panel, sums, endings, settings, by=by), by=by)
 
 
 def analyse_table(
@@ -104,8 +127,6 @@ def analyse_table(
     """
     if not isinstance(settings, Settings):
         settings = parse_settings(wide.sparkSession, settings)
-    in_range = {year for year in year_columns(wide).values() if year in settings.years}
-    panel = clean(wide, {*in_range, *settings.end_years, settings.top_n_year})
-    history = series_ends(clean_series(wide_records(wide)))
+    panel, history = _panel_and_history(wide, settings)
     with cache_scope() as share:
         return sink(run_analyses(panel, settings, history=history, share=share))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.decline import series_endings
+from macropanel.operators.ordering import with_source_block
 from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.plans.analyses import analysis_tables, continent_sums
 from macropanel.results import ANALYSES, COLUMN_TYPES, stack_tables
@@ -63,7 +64,9 @@ def _wave_results(
     steps = max(run.decline_years for run in runs.values())
     sums = share(continent_sums(explode_series(series), by=["source_no"]))
     endings = series_endings(series_ends(series), steps, by=["source_no"])
-    series, sums, endings = (it.withColumn("config_id", config_ids) for it in (series, sums, endings))
+    series, sums, endings = (
+        it.withColumn("config_id", config_ids) for it in (with_source_block(series), sums, endings)
+    )
     tables = analysis_tables(
         explode_series(series), sums, endings, SimpleNamespace(**settings), by=["config_id"]
     )
@@ -91,7 +94,8 @@ class ConfiguredRuns:
         usable = self.settings_files().where(F.col("status") == USABLE)
         while True:
             still_open = usable.join(self.runs(), "config_id", "left_anti")
-            wave = still_open.orderBy("input_format", "data_source", "config_id").take(runs_per_wave)
+            by_source = still_open.orderBy("input_format", "data_source", "config_id")
+            wave = by_source.take(runs_per_wave)
             if wave:
                 self._run_wave({row.config_id: to_settings(row) for row in wave}, files)
             if len(wave) < runs_per_wave:
@@ -116,7 +120,9 @@ class ConfiguredRuns:
                 for key, run in runs.items()
             )
             tables = {
-                "results": _wave_results(deliveries.accepted_records(sourced), runs, sources, share),
+                "results": _wave_results(
+                    deliveries.accepted_records(sourced), runs, sources, share
+                ),
                 "runs": small_table(self.spark, log, RUNS_SCHEMA),
                 "rejected_files": deliveries.rejected_files(parsed),
             }
@@ -128,7 +134,10 @@ class ConfiguredRuns:
         return read_written(self.spark, self.folder, "settings_files", SETTINGS_FILES_SCHEMA)
 
     def runs(self) -> DataFrame:
-        """Finished runs with their settings: ``done``, ``no_accepted_file`` or ``missing_source``."""
+        """Finished runs with their settings and outcome.
+
+        The outcome is ``done``, ``no_accepted_file`` or ``missing_source``.
+        """
         return self.waves.read("runs", RUNS_SCHEMA).drop("batch")
 
     def results(self) -> DataFrame:

@@ -36,7 +36,8 @@ class PanelStore:
         """
         key = list(deliveries.FILE_KEY)
         unseen = files.select(*key).join(self.files(), key, "left_anti")
-        count, least, greatest = unseen.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+        extent = unseen.agg(F.count("*"), F.min("file_id"), F.max("file_id"))
+        count, least, greatest = extent.first()
         if not count:
             return 0
         if self.loads.batches():

@@ -38,7 +38,9 @@ class RevisionStore:
             "published_at": F.lit(None).cast("timestamp_ntz"),
             "revision_id": F.lit(None).cast("bigint"),
         }
-        self.table.update(0, explode_series(base).select(*CELL_KEY, *_FIGURE).withColumns(unrevised))
+        self.table.update(
+            0, explode_series(base).select(*CELL_KEY, *_FIGURE).withColumns(unrevised)
+        )
 
     def merge(self, feed: DataFrame) -> None:
         """Apply raw revisions: inserts, updates and withdrawals. Only changed cells are written.

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from macropanel.functions.labels import usd_label
 from macropanel.functions.numbers import round2
 from macropanel.operators import continents, decline, growth, rankings
+from macropanel.operators.cleaning import clean_records
 from macropanel.operators.filters import filter_slice
-from macropanel.operators.series import series_ends
+from macropanel.operators.ordering import with_source_block
+from macropanel.operators.series import clean_series, series_ends
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
 
@@ -28,7 +30,8 @@ def bottom_countries(
 
 def growth_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The percent change between successive observations of each country of the continent."""
-    panel = inputs.panel(spark, data_dir, settings.years, settings.continent)
+    records = inputs.records(spark, data_dir, settings.years, settings.continent)
+    panel = clean_records(with_source_block(records))
     return growth.growth_rate(panel, settings.continent, *settings.end_years)
 
 
@@ -108,7 +111,7 @@ def latest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every country, whether and for how many steps it has been falling."""
-    ends = series_ends(inputs.series(spark, data_dir))
+    ends = series_ends(clean_series(with_source_block(inputs.records(spark, data_dir))))
     return decline.decline_flags(ends, settings.decline_years, count_column="observations")
 
 

@@ -5,10 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.operators import continents, distribution, rankings
 from macropanel.operators.cleaning import year_columns
 from macropanel.operators.totals import wide_country_totals
+from macropanel.plans.analyses import analyse_by_indicator
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
 
 
+def analyses_by_indicator(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The eight analyses for each indicator on its own, so that unlike figures are not mixed."""
+    return analyse_by_indicator(inputs.wide_table(spark, data_dir), settings)
+
+
 def trend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's sum, split into the parts that the trend, shares and rankings leave out."""
     return continents.trend_reconciliation(inputs.panel(spark, data_dir))

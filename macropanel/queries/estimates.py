@@ -1,8 +1,11 @@
 """Results of fitted models and simulations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.filesystem import publish
 from macropanel.models import (
     clubs,
     clusters,
@@ -17,8 +20,8 @@ from macropanel.models.vectors import growth_paths
 from macropanel.operators.time_series import fill_gaps
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
-from macropanel.sinks.tables import read_written, write_table
-from macropanel.workspace import new_folder, run_together
+from macropanel.sinks.tables import stored_copy, write_table
+from macropanel.workspace import cache_scope, new_folder, run_together
 
 
 def _paths(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -78,21 +81,16 @@ def decline_risk_model(
 ) -> DataFrame:
     """The risk of a fall after each recent year; the model and its held-out quality are saved."""
     output_dir = output_dir or new_folder(spark, "decline_risk_model")
-    features = decline_risk.risk_features(inputs.totals(spark, data_dir))
-    model = decline_risk.train_risk_model(features)
-    recent = features.where(F.col("year") > decline_risk.LAST_TRAINING_YEAR)
-    scored = decline_risk.score_risk(recent, model)
-
-    def write_scores() -> DataFrame:
-        write_table(scored, output_dir, "scores")
-        scores = read_written(spark, output_dir, "scores", scored.schema)
-        write_table(decline_risk.risk_quality(scores), output_dir, "quality")
-        return scores
-
-    def save_model() -> None:
-        model.write().overwrite().save(f"{output_dir}/model")
-
-    scores, _ = run_together(spark, [write_scores, save_model])
+    with cache_scope() as share:
+        features = share(decline_risk.risk_features(inputs.totals(spark, data_dir)))
+        model = decline_risk.train_risk_model(features)
+        recent = features.where(F.col("year") > decline_risk.LAST_TRAINING_YEAR)
+        save_scores = partial(
+            stored_copy, decline_risk.score_risk(recent, model), output_dir, "scores"
+        )
+        save_model = partial(publish, spark, output_dir, "model", model.save)
+        scores, _ = run_together(spark, [save_scores, save_model])
+    write_table(decline_risk.risk_quality(scores), output_dir, "quality")
     return scores.drop("fell_this_year")
 
 
@@ -104,7 +102,6 @@ def impute_missing_gdp(
     series = imputation.hide_cells(inputs.series(spark, data_dir))
     model = imputation.fit_growth_model(series)
     estimated = imputation.estimate_missing(series, model, settings.years)
-    write_table(estimated, output_dir, "estimates")
-    estimates = read_written(spark, output_dir, "estimates", estimated.schema)
+    estimates = stored_copy(estimated, output_dir, "estimates")
     write_table(imputation.imputation_error(estimates), output_dir, "error")
     return estimates.drop("carried_value")

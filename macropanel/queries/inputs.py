@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.cells import current_series
-from macropanel.operators.cleaning import clean, wide_records
+from macropanel.operators.cleaning import clean_records, wide_records
 from macropanel.operators.revisions import clean_revisions
 from macropanel.operators.series import clean_series
 from macropanel.operators.totals import wide_country_totals, wide_totals
@@ -19,20 +19,30 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.WIDE_TABLE)
 
 
-def panel(
+def records(
     spark: SparkSession,
     data_dir: str,
     years: Container[int] | None = None,
     continent: str | None = None,
 ) -> DataFrame:
-    """The clean panel, reading only the given years and the rows that can be of the continent.
+    """The wide table's records: only the given years, and the rows that can be of the continent.
 
     A test on the stripped continent cannot reach the Parquet scan, but this weaker one can.
     """
     wide = wide_table(spark, data_dir)
     if continent is not None:
         wide = wide.where(F.col("continent").contains(continent))
-    return clean(wide, years)
+    return wide_records(wide, years)
+
+
+def panel(
+    spark: SparkSession,
+    data_dir: str,
+    years: Container[int] | None = None,
+    continent: str | None = None,
+) -> DataFrame:
+    """The clean panel of ``records``."""
+    return clean_records(records(spark, data_dir, years, continent))
 
 
 def totals(spark: SparkSession, data_dir: str, years: Container[int] | None = None) -> DataFrame:
@@ -47,12 +57,12 @@ def placed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel as a row per source series."""
-    return clean_series(wide_records(wide_table(spark, data_dir)))
+    return clean_series(records(spark, data_dir))
 
 
 def base(spark: SparkSession, data_dir: str, years: Container[int] | None = None) -> DataFrame:
     """The wide table's one figure per cell, which deliveries and revisions are compared with."""
-    return current_series(wide_records(wide_table(spark, data_dir), years))
+    return current_series(records(spark, data_dir, years))
 
 
 def delivered(spark: SparkSession, data_dir: str, source_format: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import write_text
+from macropanel.filesystem import publish, write_text
 from macropanel.operators import revisions
 from macropanel.operators.totals import clean_wide
 from macropanel.plans.analyses import analyse_table
@@ -41,7 +41,7 @@ def _run_on_deliveries(
     """Run the main job on the delivered files. Its settings file stays with the output."""
     source = table_path(data_dir, DELIVERY_TABLES[settings.input_format])
     text = json.dumps(to_file_layout(replace(settings, data_source=source)), indent=2)
-    write_text(spark, f"{output_dir}/run_settings.json", text, replace=True)
+    publish(spark, output_dir, "run_settings.json", partial(write_text, spark, text=text))
     run_job(spark, f"{output_dir}/run_settings.json", output_dir, products=[product])
 
 
@@ -127,12 +127,13 @@ def merge_revisions(
     return store.cells()
 
 
-def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every published version of every figure, with the period in which it was in force."""
     output_dir = output_dir or new_folder(spark, "revision_history")
     history = revisions.revision_history(inputs.revisions(spark, data_dir))
-    tables.write_table(history, output_dir, "revision_history")
-    return tables.read_written(spark, output_dir, "revision_history", history.schema)
+    return tables.stored_copy(history, output_dir, "revision_history")
 
 
 def trend_by_vintage(
@@ -146,6 +147,11 @@ def trend_by_vintage(
     return revisions.trend_by_vintage(base, revised, vintages, *settings.end_years)
 
 
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per continent, how often and how far revisions raise or lower the wide table's figures."""
+    return revisions.revision_bias(inputs.revisions(spark, data_dir), inputs.base(spark, data_dir))
+
+
 def write_result_formats(
     spark: SparkSession,
     data_dir: str,
@@ -159,13 +165,14 @@ def write_result_formats(
     output_dir = output_dir or new_folder(spark, "write_result_formats")
     rates = checkpoint(analyses.growth_rate(spark, data_dir, settings))
 
-    def publish(file_format: str) -> DataFrame:
+    def write_and_read(file_format: str) -> DataFrame:
         folder = f"{output_dir}/{file_format}"
-        tables.write_table(rates, folder, "growth_rate", file_format)
-        written = tables.read_written(spark, folder, "growth_rate", rates.schema, file_format)
+        written = tables.stored_copy(rates, folder, "growth_rate", file_format)
         return written.select(F.lit(file_format).alias("file_format"), "*")
 
-    copies = run_together(spark, (partial(publish, file_format) for file_format in file_formats))
+    copies = run_together(
+        spark, (partial(write_and_read, file_format) for file_format in file_formats)
+    )
     return reduce(DataFrame.union, copies)
 
 

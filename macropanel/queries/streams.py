@@ -20,7 +20,9 @@ def stream_file_ingest(
 ) -> DataFrame:
     """The ledger of a panel that arriving CSV and JSON files are cleaned into."""
     job = file_ingest.FileIngestStream(spark, output_dir or new_folder(spark, "stream_file_ingest"))
-    streams = {name: stream_table(spark, data_dir, table) for name, table in DELIVERY_TABLES.items()}
+    streams = {
+        name: stream_table(spark, data_dir, table) for name, table in DELIVERY_TABLES.items()
+    }
     return job.catch_up(combine_deliveries(streams))
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from macropanel.filesystem import list_names, write_text
+from macropanel.filesystem import list_names, publish, write_text
 from macropanel.operators.joins import broadcast_if_small
 from macropanel.operators.ordering import last_row
 from macropanel.sources.tables import small_table
@@ -47,16 +47,12 @@ class BatchFolder:
         """Write one batch of each table and then mark the batch as complete."""
         if batch in self.batches():
             raise ValueError(f"Batch {batch} of {self.folder} is committed already")
-        writes = (
-            partial(
-                rows.write.parquet,
-                f"{self.folder}/{table}/batch={batch}",
-                mode="overwrite",
-                partitionBy=(partition_by or {}).get(table),
-            )
-            for table, rows in tables.items()
-        )
-        run_together(self.spark, writes)
+
+        def write(table: str) -> None:
+            writer = tables[table].write.partitionBy(*(partition_by or {}).get(table, ()))
+            publish(self.spark, self.folder, f"{table}/batch={batch}", writer.parquet)
+
+        run_together(self.spark, (partial(write, table) for table in tables))
         write_text(self.spark, f"{self.folder}/_commits/{batch}", "")
 
     def read(self, table: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
@@ -97,16 +93,14 @@ class KeyedTable:
         snapshot = self.folder.batches("snapshot")[-1:]
         return snapshot, [batch for batch in self.folder.batches("changes") if [batch] > snapshot]
 
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.join(new, self.keys, "left_anti").unionByName(new)
-
     def current(self) -> DataFrame:
         """All current rows."""
         snapshot, changes = self._live_batches()
         rows = self.folder.read("snapshot", self.schema, snapshot)
         if changes:
             changed = self.folder.read("changes", self.schema, changes)
-            rows = self._overlay(rows, last_row(changed, self.keys, ["batch"]))
+            unchanged = rows.join(changed, self.keys, "left_anti")
+            rows = unchanged.unionByName(last_row(changed, self.keys, ["batch"]))
         return rows.drop("batch")
 
     def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
@@ -132,5 +126,6 @@ class KeyedTable:
         if snapshot and len(changes) < self.changes_per_snapshot:
             own = {"changes": changed}
         else:
-            own = {"snapshot": self._overlay(self.current(), changed)}
+            unchanged = self.current().join(changed, self.keys, "left_anti")
+            own = {"snapshot": unchanged.unionByName(changed)}
         self.folder.commit(batch, own | other_tables)

@@ -61,6 +61,7 @@ def write_charts(results: Results, folder: str, file_format: str = "parquet") ->
 def read_charts(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The stored points of all charts."""
     charts = (
-        read_written(spark, folder, f"charts/{name}", CHART_SCHEMA, file_format) for name in ANALYSES
+        read_written(spark, folder, f"charts/{name}", CHART_SCHEMA, file_format)
+        for name in ANALYSES
     )
     return reduce(DataFrame.union, charts)

@@ -1,6 +1,6 @@
 """Named tables in an output folder, as Parquet, CSV or JSON that reads back unchanged.
 
-Writing a table again replaces that table and leaves the rest of the folder alone.
+Writing a table again replaces that table, as ``filesystem.publish`` describes.
 """
 
 import uuid
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macropanel.columns import ID_HEADERS
+from macropanel.filesystem import publish
 from macropanel.operators.cleaning import year_columns
 from macropanel.workspace import run_together
 
@@ -39,14 +40,19 @@ def check_format(file_format: str) -> None:
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
     """Write the rows to ``folder/name``."""
     check_format(file_format)
-    rows.write.save(f"{folder}/{name}", file_format, "overwrite", **_OPTIONS[file_format])
+    writer = rows.write.format(file_format).options(**_OPTIONS[file_format])
+    publish(rows.sparkSession, folder, name, writer.save)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> None:
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+) -> None:
     """Write several tables at the same time, each under its own name."""
     check_format(file_format)
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(write_table, rows, folder, name, file_format) for name, rows in tables.items())
+    writes = (
+        partial(write_table, rows, folder, name, file_format) for name, rows in tables.items()
+    )
     run_together(spark, writes)
 
 
@@ -67,12 +73,16 @@ def read_written(
     return spark.read.load(f"{folder}/{name}", file_format, schema, **options)
 
 
+def stored_copy(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Write the rows and return them as read back, so that they are not computed again."""
+    write_table(rows, folder, name, file_format)
+    return read_written(rows.sparkSession, folder, name, rows.schema, file_format)
+
+
 def export_wide_csv(wide: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the result of ``pivot_years`` with the headers of a source file, and read it back."""
+    """Write the result of ``clean_wide`` with the headers of a source file, and read it back."""
     years = {str(year): column for column, year in year_columns(wide).items()}
     *leading, continent = ID_HEADERS.items()
     headers = dict([*leading, *years.items(), continent])
-    exported = wide.select(*headers.values()).toDF(*headers)
-    write_table(exported, folder, name, "csv")
-    written = read_written(wide.sparkSession, folder, name, exported.schema, "csv")
+    written = stored_copy(wide.select(*headers.values()).toDF(*headers), folder, name, "csv")
     return written.toDF(*headers.values()).select(*wide.columns)

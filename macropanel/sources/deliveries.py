@@ -42,7 +42,7 @@ def _is_accepted() -> Column:
 
 
 def _with_layout(rows: DataFrame, names: str) -> DataFrame:
-    """Add ``layout``: where the ids and years lie in an array of names. The first of a kind counts."""
+    """Add ``layout``: where the ids and years lie among some names. Of repeats the first counts."""
 
     def year_slot(name: Column, at: Column) -> Column:
         return F.struct(F.when(is_digits(name), name.try_cast("int")).alias("year"), at.alias("at"))
@@ -210,7 +210,9 @@ def parse_csv_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def parse_mixed_files(files: DataFrame) -> DataFrame:
     """``parse_files`` for a table whose column ``source_format`` gives each file's format."""
-    csv, json = (parse_files(files.where(F.col("source_format") == name), name) for name in _PARSERS)
+    csv, json = (
+        parse_files(files.where(F.col("source_format") == name), name) for name in _PARSERS
+    )
     return csv.unionByName(json)
 
 
@@ -227,7 +229,10 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The rejected files with their reason and text, for a quarantine table."""
     return parsed.where(~_is_accepted()).select(
-        *FILE_KEY, "file_path", F.col("status").alias("reason"), F.col("rejected_body").alias("body")
+        *FILE_KEY,
+        "file_path",
+        F.col("status").alias("reason"),
+        F.col("rejected_body").alias("body"),
     )
 
 
@@ -245,13 +250,17 @@ def csv_header_drift(files: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"),
     )
     layouts = with_computed(layouts, spelled=_csv_header(line))
-    headers = layouts.withColumn("header", F.explode(F.array_distinct(F.transform("spelled", strip))))
+    headers = layouts.withColumn(
+        "header", F.explode(F.array_distinct(F.transform("spelled", strip)))
+    )
     headers = with_computed(headers, spellings=F.filter("spelled", lambda it: strip(it) == header))
 
     def files_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("files")).otherwise(0))
 
-    role = F.when(header.isin(*ID_HEADERS), "id").when(is_digits(header), "year").otherwise("ignored")
+    role = (
+        F.when(header.isin(*ID_HEADERS), "id").when(is_digits(header), "year").otherwise("ignored")
+    )
     return headers.groupBy(header, role.alias("header_role")).agg(
         F.sum("files").alias("file_count"),
         files_where(F.exists("spellings", lambda it: it != header)).alias("padded_files"),

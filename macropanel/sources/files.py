@@ -14,7 +14,7 @@ from macropanel.filesystem import exists, is_folder
 from macropanel.functions import csv_text
 from macropanel.operators.joins import broadcast_if_small
 from macropanel.sources.deliveries import parse_csv_lines, parse_files
-from macropanel.sources.tables import DELIVERY_SCHEMA, small_table
+from macropanel.sources.tables import DELIVERY_SCHEMA, read_parquet, small_table
 from macropanel.workspace import checkpoint
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -50,7 +50,9 @@ def _file_ids(files: DataFrame) -> DataFrame:
 
 def _parse_whole(files: DataFrame, is_wanted: Column, source_format: str) -> DataFrame:
     ids = _file_ids(files)
-    texts = files.where(is_wanted).select(_file_path(), F.col("content").cast("string").alias("body"))
+    texts = files.where(is_wanted).select(
+        _file_path(), F.col("content").cast("string").alias("body")
+    )
     empty = ids.join(files.select(_file_path()), "file_path", "left_anti")
     numbered = texts.join(broadcast_if_small(ids), "file_path")
     return parse_files(numbered.unionByName(empty.withColumn("body", F.lit(""))), source_format)
@@ -107,7 +109,7 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
         FileNotFoundError: If nothing is at the path.
     """
     if _is_table(spark, path):
-        return parse_files(spark.read.schema(DELIVERY_SCHEMA).parquet(path), "csv")
+        return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "csv")
     files = _reader(spark, path, "csv").load(path, "binaryFile")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     if files.where(is_large).isEmpty():
@@ -124,7 +126,7 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
         FileNotFoundError: If nothing is at the path.
     """
     if _is_table(spark, path):
-        return parse_files(spark.read.schema(DELIVERY_SCHEMA).parquet(path), "json")
+        return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "json")
     return _parse_whole(_reader(spark, path, "json").load(path, "binaryFile"), F.lit(True), "json")
 
 

@@ -1,6 +1,7 @@
 """The stored input tables, each at ``NAME.parquet`` in a data folder, as batches or streams."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from macropanel.filesystem import is_folder
+from macropanel.filesystem import is_folder, size_in_bytes
 
 WIDE_TABLE = "gdp_wide"
 REVISIONS_TABLE = "gdp_revisions"
@@ -28,7 +29,8 @@ SCHEMAS = {
     ),
 }
 
-STREAM_BATCH_BYTES = 64 * 2**30
+STREAM_BATCH_BYTES = 2**40
+LARGE_TASK_BYTES = 6 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,10 +38,40 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _is_lumpy(stored: DataFrame, path: str) -> bool:
+    """True for a table in so few and so large row groups that most cores would stand idle."""
+    spark = stored.sparkSession
+    few = spark.sparkContext.defaultParallelism // 2
+    if is_folder(spark, path) and len(stored.inputFiles()) > few:
+        return False
+    size = size_in_bytes(spark, path)
+    if size <= LARGE_TASK_BYTES:
+        return False
+    busy_tasks = stored.select(F.spark_partition_id()).distinct().count()
+    return busy_tasks <= few and size > busy_tasks * LARGE_TASK_BYTES
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _scan(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    return spark.read.load(path, "parquet", schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet table of raw text.
+
+    A row group cannot be split, and parsing text costs far more than moving it. So a table with
+    only a few large row groups, as single-machine tools write them, is first spread over all cores.
+    """
+    stored = _scan(spark, path, schema)
+    return _spread(stored) if _is_lumpy(stored, path) else stored
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the stored tables."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name))
 
 
 def stream_table(
@@ -47,21 +79,19 @@ def stream_table(
 ) -> DataFrame:
     """A table's present and future files as a stream. A backlog is split into several batches."""
     path = table_path(data_dir, name)
-    if not is_folder(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        path = table_path(data_dir, "{" + name + "}")
-    schema = SCHEMAS.get(name) or read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    stored = _scan(spark, path, SCHEMAS.get(name))
+    # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+    source = path if is_folder(spark, path) else table_path(data_dir, "{" + name + "}")
+    stream = spark.readStream.load(source, "parquet", stored.schema, maxBytesPerTrigger=batch_bytes)
+    return _spread(stream) if _is_lumpy(stored, path) else stream
 
 
 def combine_deliveries(files_by_format: Mapping[str, DataFrame]) -> DataFrame:
     """Delivered files of several formats in one table, told apart by ``source_format``."""
-    first, *others = (
+    labelled = (
         files.withColumn("source_format", F.lit(name)) for name, files in files_by_format.items()
     )
-    for files in others:
-        first = first.unionByName(files)
-    return first
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -59,7 +59,7 @@ class SummaryJob(StreamJob):
     schema: str
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.output.commit(batch, {"result": rows.hint("rebalance")})
+        self.output.commit(batch, {"result": rows})
 
     def result(self) -> DataFrame:
         return self.output.read_last("result", self.schema)

@@ -34,19 +34,36 @@ class RevisedTotalsStream(SummaryJob):
         super().store(revisions.live_totals(self.figures.cells()), batch)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first arrives; needs output mode ``update``.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges
+    them before the shuffle. The current timestamp is the batch's own, also when it is repeated.
+    """
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return seen.agg(is_new).where("is_new").drop("is_new")
+
+
 class RevisionActivityStream(SummaryJob):
     """Daily counts of revisions, withdrawals and late arrivals per continent.
 
-    Copies of a revision can be any time apart, so Spark's state keeps every ``revision_id``.
+    Copies of a revision can be any time apart, so Spark's state remembers every revision. Each
+    batch adds only the new ones to the stored counts.
     """
 
+    output_mode = "update"
     schema = (
         "published_day date, continent string, revisions bigint, withdrawals bigint, "
         "late_revisions bigint, max_delay_seconds double"
     )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return revisions.revision_activity(revisions.clean_revisions(stream))
+        delivered = revisions.activity_rows(revisions.clean_revisions(stream))
+        return first_deliveries(delivered).drop("revision_id")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        super().store(revisions.daily_activity(self.result().unionByName(rows)), batch)
 
 
 class RevisionAlertStream(StreamJob):
@@ -55,7 +72,9 @@ class RevisionAlertStream(StreamJob):
     The table's clean figures are stored with the first batch, so no later one derives them again.
     """
 
-    base_schema = "country_code string, indicator_code string, years array<int>, values array<double>"
+    base_schema = (
+        "country_code string, indicator_code string, years array<int>, values array<double>"
+    )
     schema = (
         "revision_id bigint, country_code string, indicator_code string, year int, "
         "base_value double, new_value double, change_pct double"
@@ -83,7 +102,9 @@ class RevisionAlertStream(StreamJob):
             self.base.commit(0, {"series": series})
         base = self.base.read_last("series", self.base_schema)
         alerts = revisions.revision_alerts(rows, base, self.threshold_pct)
-        self.output.commit(batch, {"alerts": alerts.join(self.result(), "revision_id", "left_anti")})
+        self.output.commit(
+            batch, {"alerts": alerts.join(self.result(), "revision_id", "left_anti")}
+        )
 
     def result(self) -> DataFrame:
         return self.output.read("alerts", self.schema).drop("batch")

@@ -55,7 +55,9 @@ class TopCountriesStream(SummaryJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = (
-            rows.unionByName(self.result().drop("rank"))
+            self.result()
+            .drop("rank")
+            .unionByName(rows)
             .groupBy("continent", "country_name")
             .agg(F.max("gdp_usd").alias("gdp_usd"))
         )

@@ -39,7 +39,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without fresh column identities, Spark cannot join the copy to the rows that it came from.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager

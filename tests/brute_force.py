@@ -167,7 +167,9 @@ def resolve(body: str | None) -> tuple[str, Settings | None]:
 
 
 def dollars(amount: float) -> str:
-    size, unit = max((size, unit) for size, unit in zip([0, 1e6, 1e9, 1e12], "-MBT") if abs(amount) >= size)
+    size, unit = max(
+        (size, unit) for size, unit in zip([0, 1e6, 1e9, 1e12], "-MBT") if abs(amount) >= size
+    )
     return "$" + (format(amount / size, ".2f") + unit if size else format(amount, ",.0f"))
 
 

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from macropanel import build_session
+from macropanel.operators import joins
 from tests.odd_tables import write_odd_tables
+from tests.support import session_options
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths for large data: no broadcasts, no merged partitions, and hot keys split."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 5)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+    }
+    with session_options(spark, options):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

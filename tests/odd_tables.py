@@ -31,14 +31,21 @@ ODD_CELLS = [
 CONTINENTS = ["Asia"] * 8 + ["Europe", "Africa"] * 3 + ["Global", "global", "ASIA", "NA", "", None]
 
 WIDE_SCHEMA = pa.schema(
-    {"row_id": pa.int64()} | dict.fromkeys([*IDS, *(f"y{year}" for year in YEARS), "notes"], "string")
+    {"row_id": pa.int64()} | dict.fromkeys(
+        [*IDS, *(f"y{year}" for year in YEARS), "notes"], "string"
+    )
 )
 FILES_SCHEMA = pa.schema(
     {"file_id": "int64", "file_path": "string", "received_at": pa.timestamp("us"), "body": "string"}
 )
 CONFIGS_SCHEMA = pa.schema({"config_id": "int64", "file_path": "string", "body": "string"})
 REVISIONS_SCHEMA = pa.schema(
-    {"revision_id": "int64", **dict.fromkeys(IDS, "string"), "obs_year": "int32", "raw_value": "string"}
+    {
+        "revision_id": "int64",
+        **dict.fromkeys(IDS, "string"),
+        "obs_year": "int32",
+        "raw_value": "string",
+    }
     | dict.fromkeys(["published_at", "received_at"], pa.timestamp("us"))
 )
 SCHEMAS = {
@@ -92,7 +99,8 @@ ODD_CONFIGS = [
 def _padded(rng: random.Random, key: str | None) -> str | None:
     if key is None or rng.random() > 0.15:
         return key
-    return rng.choice([" ", "\t", WIDE_SPACE, "\x1c"]) + key + rng.choice(["\n", NO_BREAK_SPACE, ""])
+    lead = rng.choice([" ", "\t", WIDE_SPACE, "\x1c"])
+    return lead + key + rng.choice(["\n", NO_BREAK_SPACE, ""])
 
 
 def _cells(rng: random.Random) -> list[str | None]:
@@ -128,7 +136,9 @@ def wide_rows(rng: random.Random, count: int = 240) -> list[dict]:
 
 def _file_records(rng: random.Random, wide: list[dict]) -> tuple[list[str], list[list]]:
     years = range(rng.choice([1990, 2000]), rng.choice([2016, 2021, 2025]))
-    columns = [*zip(HEADERS, IDS), *((str(year), f"y{year}") for year in years), ("2020 est.", "y2020")]
+    columns = [
+        *zip(HEADERS, IDS), *((str(year), f"y{year}") for year in years), ("2020 est.", "y2020")
+    ]
     rng.shuffle(columns)
     rows = [[row[name] for _, name in columns] for row in rng.sample(wide, rng.randrange(1, 12))]
     return [_padded(rng, header) for header, _ in columns], rows
@@ -161,7 +171,8 @@ def _json_file(rng: random.Random, wide: list[dict]) -> str:
 
 def file_rows(rng: random.Random, wide: list[dict], source_format: str) -> list[dict]:
     """Every kind of unusable file, then usable ones of many layouts, one of them twice."""
-    odd, build = {"csv": (ODD_CSV_FILES, _csv_file), "json": (ODD_JSON_FILES, _json_file)}[source_format]
+    kinds = {"csv": (ODD_CSV_FILES, _csv_file), "json": (ODD_JSON_FILES, _json_file)}
+    odd, build = kinds[source_format]
     files = [("odd", body) for body in odd]
     files += [(rng.choice(["north", "south"]), build(rng, wide)) for _ in range(25)]
     return [

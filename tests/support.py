@@ -30,7 +30,9 @@ def panel_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, ((number, *row) for number, row in enumerate(rows)), PANEL_SCHEMA)
 
 
-def totals_of(spark: SparkSession, series: dict[str, Sequence], first_year: int = 2000) -> DataFrame:
+def totals_of(
+    spark: SparkSession, series: dict[str, Sequence], first_year: int = 2000
+) -> DataFrame:
     """Country totals from one list of figures per country; ``None`` is a gap."""
     rows = (
         (name, year, float(total))
@@ -91,7 +93,7 @@ def stopping_before_commit() -> Iterator[None]:
     def stop(*_):
         raise RuntimeError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="for the test"):
         patch.setattr(batches, "write_text", stop)
         yield
 

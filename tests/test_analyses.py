@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from macropanel import Settings, analyse_table, run_analyses
 from macropanel.operators import continents, decline, growth, rankings
-from macropanel.queries import inputs
-from macropanel.results import ANALYSES, table_schema
+from macropanel.queries import breakdowns, inputs
+from macropanel.results import ANALYSES, stack_tables, table_schema
 from tests import golden
 from tests.support import assert_same_rows, frame, panel_of, tuples
 
@@ -78,7 +78,9 @@ def test_repeated_year_is_summed_in_rankings_but_a_step_in_growth(spark):
 
 def test_growth_chart_goes_by_the_signed_rate(spark):
     risers = [row for name in "BCDEFGHIJKLMNOP" for row in series(name, [100, 101])]
-    latest = growth.latest_growth(panel_of(spark, series("A", [100, 10]) + risers), "Asia", 2000, 2001)
+    latest = growth.latest_growth(
+        panel_of(spark, series("A", [100, 10]) + risers), "Asia", 2000, 2001
+    )
     assert tuples(latest)[-1] == ("A", 2001, 10, -90, "▼", 90)
     assert names(growth.top_latest_growth(latest)) == list("BCDEFGHIJKLMNOP")
 
@@ -100,19 +102,24 @@ def test_decline_looks_at_the_last_steps_only(spark):
 
 def test_decline_reports_a_continent_from_long_before(spark):
     rows = [("A", "Asia", 1980, 1), ("A", "Europe", 1990, 1), *series("A", range(9, 0, -1), None)]
-    assert tuples(decline.consistent_decline(panel_of(spark, rows), 2)) == [("A", "Europe", 2008, 1, 2)]
+    result = decline.consistent_decline(panel_of(spark, rows), 2)
+    assert tuples(result) == [("A", "Europe", 2008, 1, 2)]
 
 
 def test_decline_of_more_than_a_thousand_steps(spark):
     rows = [("A", "Asia", 2000 + step // 400, 5000 - step) for step in range(1201)]
     panel = panel_of(spark, rows + [("B", *row[1:]) for row in rows[1:]])
     assert tuples(decline.consistent_decline(panel, 1200)) == [("A", "Asia", 2003, 3800, 1200)]
-    assert_same_rows(decline.decline_flags(panel, 1200), [("A", 1201, 1200, True), ("B", 1200, 1199, False)])
+    assert_same_rows(
+        decline.decline_flags(panel, 1200), [("A", 1201, 1200, True), ("B", 1200, 1199, False)]
+    )
 
 
 def test_longer_declines_select_fewer_countries(spark, odd_dir):
     panel = inputs.panel(spark, odd_dir)
-    falls = dict(tuples(decline.decline_flags(panel, 0).select("country_name", "trailing_declines")))
+    falls = dict(
+        tuples(decline.decline_flags(panel, 0).select("country_name", "trailing_declines"))
+    )
     for length in (0, 1, 2, 9):
         expected = {name for name, count in falls.items() if count >= length}
         assert set(names(decline.consistent_decline(panel, length))) == expected
@@ -123,3 +130,14 @@ def test_analyses_per_group_with_their_own_parameters(spark):
     grouped = panel.withColumn("desk", F.explode(F.lit([0, 1])))
     result = rankings.top_countries(grouped, "Asia", F.col("desk") + 2000, 1, by=["desk"])
     assert tuples(result) == [(0, 1, "B", 3), (1, 1, "A", 2)]
+
+
+def test_each_indicator_equals_a_run_on_its_rows_alone(spark, odd_dir):
+    wide = inputs.wide_table(spark, odd_dir)
+
+    def run_alone(code):
+        own_rows = wide.where(F.col("indicator_code") == code)
+        return analyse_table(own_rows, lambda results: tuples(stack_tables(results.tables)))
+
+    expected = [(code, *row) for code in ("NY", "NY ", "") for row in run_alone(code)]
+    assert_same_rows(breakdowns.analyses_by_indicator(spark, odd_dir), expected)

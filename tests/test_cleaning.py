@@ -53,7 +53,8 @@ def test_missing_id_column_is_named(spark, odd_dir):
 
 def test_rows_without_an_id_keep_their_order(spark):
     wide = frame(spark, [(*IDS, value) for value in range(1, 30)], f"{ID_SCHEMA}, `2000` int")
-    assert [row.value for row in cleaning.clean(wide).orderBy("row_id").collect()] == [*range(1, 30)]
+    in_order = cleaning.clean(wide).orderBy("row_id").collect()
+    assert [row.value for row in in_order] == [*range(1, 30)]
 
 
 def test_drop_invalid_removes_nan(spark):

@@ -39,6 +39,8 @@ def extreme_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", catalog())
 def test_query_runs_on_extreme_and_empty_tables(spark, extreme_dir, empty_dir, name):
-    extreme, empty = (catalog()[name](spark, folder).toArrow() for folder in (extreme_dir, empty_dir))
+    extreme, empty = (
+        catalog()[name](spark, folder).toArrow() for folder in (extreme_dir, empty_dir)
+    )
     assert len(empty) == 0
     assert (empty.schema.names, empty.schema.types) == (extreme.schema.names, extreme.schema.types)

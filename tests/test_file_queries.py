@@ -57,7 +57,9 @@ def test_settings_files(spark, data_dir):
     expected = []
     for config in stored_rows(data_dir, "job_configs"):
         status, settings = brute_force.resolve(config["body"])
-        expected.append((config["config_id"], status, *(astuple(settings) if settings else [None] * 8)))
+        expected.append(
+            (config["config_id"], status, *(astuple(settings) if settings else [None] * 8))
+        )
     assert_same_rows(ingest.resolve_job_configs(spark, data_dir), expected)
 
 
@@ -82,7 +84,8 @@ def test_delivery_reconciliation(spark, data_dir):
 def test_analysis_job(spark, data_dir, job, source_format):
     expected = analyse(read_files(data_dir, source_format), "stacked_analyses")
     actual = job(spark, data_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -95,7 +98,10 @@ def test_report_lines_in_order(spark, data_dir):
     trend = rows("global_trend", None)
     greatest = max(total for _, total in trend)
     expected = [
-        *(("top_10", name, dollars(gdp), str(rank)) for rank, name, gdp in rows("top_countries", None)),
+        *(
+            ("top_10", name, dollars(gdp), str(rank))
+            for rank, name, gdp in rows("top_countries", None)
+        ),
         *(
             ("bottom_10", name, dollars(gdp), str(rank))
             for rank, name, gdp in rows("bottom_countries", None)

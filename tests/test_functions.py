@@ -61,12 +61,14 @@ def test_dollar_labels(spark):
     }
     assert apply(spark, labels.usd_label, known, "double") == list(known.values())
     values = [*np.arange(1e6, 3e7, 5000), *10 ** np.random.default_rng(0).uniform(-1, 25, 5000)]
-    assert apply(spark, labels.usd_label, values, "double") == list(map(brute_force.dollars, values))
+    expected = list(map(brute_force.dollars, values))
+    assert apply(spark, labels.usd_label, values, "double") == expected
 
 
 def test_percentages_arrows_and_classes(spark):
     rates = [-0.0, -0.01, 12345.6, None]
-    assert apply(spark, labels.percent_label, rates, "double") == ["0.00%", "-0.01%", "12345.60%", None]
+    percentages = ["0.00%", "-0.01%", "12345.60%", None]
+    assert apply(spark, labels.percent_label, rates, "double") == percentages
     assert apply(spark, labels.growth_direction, rates, "double") == ["▲", "▼", "▲", None]
     amounts = [None, 999_999.9, 1e6, 1e9, 1e12]
     assert apply(spark, labels.size_class, amounts, "double") == ["none", "small", "M", "B", "T"]
@@ -111,7 +113,9 @@ def test_json_validity_on_all_short_texts(spark):
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.floats() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text(max_size=3), inner, max_size=3
+    ),
 )
 
 

@@ -56,7 +56,10 @@ def test_one_csv_file_to_tables_and_report(spark, tmp_path, source, output):
 
 
 def test_json_folder_with_bad_files_to_charts(spark, tmp_path, output):
-    rows = [{key: cell or None for key, cell in row.items()} for row in csv.DictReader(io.StringIO(golden.CSV))]
+    rows = [
+        {key: cell or None for key, cell in row.items()}
+        for row in csv.DictReader(io.StringIO(golden.CSV))
+    ]
     inbox = tmp_path / "in box"
     (inbox / "desk=1").mkdir(parents=True)
     (inbox / "array.json").write_text(json.dumps(rows[:3]))
@@ -82,7 +85,12 @@ def test_json_folder_with_bad_files_to_charts(spark, tmp_path, output):
 def test_rerun_replaces_the_output(spark, tmp_path, source, output):
     run_job(spark, settings_file(tmp_path, data_source=source), output, file_format="csv")
     assert_golden(spark, output, "csv")
-    run_job(spark, settings_file(tmp_path, data_source=source, continent="Mars"), output, file_format="csv")
+    run_job(
+        spark,
+        settings_file(tmp_path, data_source=source, continent="Mars"),
+        output,
+        file_format="csv",
+    )
     emptied = spark.read.csv(f"{output}/top_10", header=True)
     assert emptied.columns == ["rank", "country_name", "gdp_usd"] and emptied.isEmpty()
     assert read_results(spark, output, "csv")["global_trend"].count() == 5
@@ -105,7 +113,9 @@ def test_refused_run_writes_nothing(spark, tmp_path, output, given, error, messa
 
 
 def write_files(folder, data_dir, source_format):
-    files = [file for file in brute_force.read_files(data_dir, source_format) if file.body is not None]
+    files = [
+        file for file in brute_force.read_files(data_dir, source_format) if file.body is not None
+    ]
     for number, file in enumerate(files, 1):
         (folder / f"{number:03}.{source_format}").write_bytes(file.body.encode())
     return [file._replace(file_id=number) for number, file in enumerate(files, 1)]
@@ -153,7 +163,8 @@ def test_command_line(spark, tmp_path, source, output, odd_dir, capsys):
     path = settings_file(tmp_path, data_source=source)
     assert main(["run", path, "--output", output]) == 0
     assert_golden(spark, output)
-    assert main(["query", "global_trend", "--data", odd_dir, "--settings", path, "--output", output]) == 0
+    query = ["query", "global_trend", "--data", odd_dir, "--settings", path, "--output", output]
+    assert main(query) == 0
     assert spark.read.parquet(f"{output}/result").count() == 5
     assert main(["list"]) == 0
     assert main(["run", str(tmp_path / "absent.json")]) == 1

@@ -41,7 +41,9 @@ def peer_recall(result, paths):
     wanted = min(5, len(paths) - 1)
     assert len(found) == wanted * len(paths)
     for name, rows in found.sort_values("rank").groupby("country_name"):
-        distances = pd.Series(np.linalg.norm(matrix - paths.loc[name].to_numpy(), axis=1), paths.index)
+        distances = pd.Series(
+            np.linalg.norm(matrix - paths.loc[name].to_numpy(), axis=1), paths.index
+        )
         assert list(rows["rank"]) == list(range(1, wanted + 1))
         assert rows.peer_name.is_unique and name not in set(rows.peer_name)
         assert np.allclose(rows.distance, distances[rows.peer_name], rtol=1e-9, atol=1e-12)
@@ -59,7 +61,7 @@ def test_peers_among_thousands_of_countries(spark, large_sample_dir):
     assert peer_recall(result, true_paths(large_sample_dir)) >= 0.85
 
 
-def test_peers_are_exact_with_copies_and_crowded_cells(spark, monkeypatch):
+def test_peers_are_exact_with_copies_and_crowded_cells(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(peers, "BLOCK_MEMBERS", 7)
     monkeypatch.setattr(peers, "BLOCK_VISITORS", 90)
     rng = np.random.default_rng(0)
@@ -133,7 +135,8 @@ def test_clusters_settle_from_a_small_sample_in_any_partitioning(spark, monkeypa
 @pytest.mark.parametrize("distinct", [1, 4, 6])
 def test_each_of_few_distinct_paths_is_a_cluster(spark, distinct):
     paths = named_paths(np.vstack([np.eye(20)[:distinct], np.tile(np.eye(20)[0], (50, 1))]))
-    assert check_clusters(clusters.growth_clusters(paths_frame(spark, paths)).assignments, paths) == 0
+    clustering = clusters.growth_clusters(paths_frame(spark, paths))
+    assert check_clusters(clustering.assignments, paths) == 0
 
 
 def test_trend_satisfies_its_optimality_condition(spark, data_dir):
@@ -167,7 +170,12 @@ def test_year_effects_match_alternating_means(spark, data_dir):
 
 def test_each_connected_set_of_years_starts_at_100(spark):
     gap = [None]
-    series = {"A": [1, None, 2], "B": gap + [5, None, 15], "C": gap * 4 + [7], "D": gap * 2 + [4] + gap * 2 + [2]}
+    series = {
+        "A": [1, None, 2],
+        "B": gap + [5, None, 15],
+        "C": gap * 4 + [7],
+        "D": gap * 2 + [4] + gap * 2 + [2],
+    }
     index = country_year_effects(totals_of(spark, series)).select("year", "gdp_index")
     assert_same_rows(index, enumerate([100.0, 100.0, 200.0, 300.0, 100.0, 100.0], 2000))
 
@@ -203,7 +211,9 @@ def log_t_statistic(logs):
     response = np.log(spread[0] / spread[time - 1]) - 2 * np.log(np.log(time))
     slope, intercept = np.polyfit(np.log(time), response, 1)
     errors = response - intercept - slope * np.log(time)
-    variance = errors @ errors + sum(2 * (1 - lag / 3) * errors[lag:] @ errors[:-lag] for lag in (1, 2))
+    variance = errors @ errors + sum(
+        2 * (1 - lag / 3) * errors[lag:] @ errors[:-lag] for lag in (1, 2)
+    )
     return slope / math.sqrt(variance / len(time) / (np.var(np.log(time)) * len(time)))
 
 
@@ -229,7 +239,9 @@ def test_planted_clubs_are_found(spark):
 
     series = {f"Rich {number}": path(26, rng.uniform(-1, 1), 0.9) for number in range(30)}
     series |= {f"Poor {number}": path(18, rng.uniform(-1, 1), 0.9) for number in range(20)}
-    series |= {"Giant": path(30, 1, 1.05), "Ruin": path(12, -1, 1.05), "Young": [None] * 5 + [1] * 16}
+    series |= {
+        "Giant": path(30, 1, 1.05), "Ruin": path(12, -1, 1.05), "Young": [None] * 5 + [1] * 16
+    }
     result = tuples(clubs.convergence_clubs(totals_of(spark, series), 2000, 2020))
     assert {(name.split()[0], *rest[:3]) for name, *rest in result} == {
         ("Rich", "converging", 1, 30),
@@ -266,7 +278,8 @@ def test_risk_rows_labels_and_saved_model(spark, data_dir, tmp_path):
 
 
 def test_risk_beats_the_naive_rule(spark, large_sample_dir, tmp_path):
-    scored = estimates.decline_risk_model(spark, large_sample_dir, str(tmp_path)).toPandas().dropna()
+    scored = estimates.decline_risk_model(spark, large_sample_dir, str(tmp_path)).toPandas()
+    scored = scored.dropna()
     scored = scored.merge(sql_result("annual_growth", large_sample_dir).to_pandas())
     labels = scored.fell_next_year.astype(bool)
     model, rule = (area_under_curve(it, labels) for it in (scored.risk, scored.growth_pct < 0))
@@ -284,7 +297,8 @@ def test_imputation_fills_every_hole_and_beats_carrying_forward(spark, data_dir,
         known = [year for year in cells if (row_id + year) % 10]
         for year in set(range(2000, 2021)).difference(known) if known else ():
             expected.append((row_id, year, cells.get(year)))
-            carried[row_id, year] = cells[max((it for it in known if it < year), default=min(known))]
+            nearest = max((it for it in known if it < year), default=min(known))
+            carried[row_id, year] = cells[nearest]
 
     result = tuples(estimates.impute_missing_gdp(spark, data_dir, str(tmp_path)))
     assert_same_rows([row[:3] for row in result], expected)
@@ -299,12 +313,14 @@ def test_imputation_fills_every_hole_and_beats_carrying_forward(spark, data_dir,
 def test_hidden_cells_do_not_affect_estimates(spark, odd_dir):
     def estimates_for(wide):
         series = imputation.hide_cells(clean_series(wide_records(wide)))
-        found = imputation.estimate_missing(series, imputation.fit_growth_model(series), range(2000, 2021))
+        found = imputation.estimate_missing(
+            series, imputation.fit_growth_model(series), range(2000, 2021)
+        )
         return sorted(tuples(found.select("row_id", "year", "estimate")))
 
     wide = inputs.wide_table(spark, odd_dir)
     altered = (
-        f"if((row_id + {name[1:]}) % 10 = 0, '77', {name}) AS {name}" if name[1:].isdigit() else name
+        f"if((row_id + {name[1:]}) % 10 = 0, '77', {name}) AS {name}" if name[0] == "y" else name
         for name in wide.columns
     )
     assert estimates_for(wide) == estimates_for(wide.selectExpr(*altered))
@@ -314,7 +330,9 @@ def test_percentiles_are_within_their_error(spark, data_dir):
     panel = sql_result("clean_panel", data_dir).to_pandas()
     groups = {key: np.sort(values) for key, values in panel.groupby(["continent", "year"]).value}
     result = tuples(breakdowns.approx_gdp_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in result], [(c, int(y), len(v)) for (c, y), v in groups.items()])
+    assert_same_rows(
+        [row[:3] for row in result], [(c, int(y), len(v)) for (c, y), v in groups.items()]
+    )
     for continent, year, count, *found in result:
         assert found == sorted(found)
         for share, value in zip((0.1, 0.5, 0.9, 0.99), found):
@@ -325,13 +343,21 @@ def test_percentiles_are_within_their_error(spark, data_dir):
 @pytest.mark.parametrize("folder", ["odd_dir", "large_sample_dir"])
 def test_country_counts_are_within_their_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    panel = sql_result("clean_panel", data_dir).to_pandas().dropna(subset=["continent", "country_name"])
+    panel = sql_result("clean_panel", data_dir).to_pandas().dropna(
+        subset=["continent", "country_name"]
+    )
     panel, expected = panel[panel.continent != "Global"], {}
-    grains = {"continent_year": [], "continent": ["year"], "year": ["continent"], "all": ["continent", "year"]}
+    grains = {
+        "continent_year": [],
+        "continent": ["year"],
+        "year": ["continent"],
+        "all": ["continent", "year"],
+    }
     for grain, summed in grains.items():
-        groups = panel.assign(**dict.fromkeys(summed, "*")).groupby(["continent", "year"]).country_name
-        for key, names in groups:
-            expected[grain, *(None if it == "*" else it for it in key)] = len(names), names.nunique()
+        groups = panel.assign(**dict.fromkeys(summed, "*")).groupby(["continent", "year"])
+        for key, names in groups.country_name:
+            levels = (None if it == "*" else it for it in key)
+            expected[grain, *levels] = len(names), names.nunique()
     result = tuples(breakdowns.approx_country_counts(spark, data_dir))
     assert len(result) == len(expected)
     for *key, observations, estimate in result:

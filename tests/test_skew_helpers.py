@@ -7,14 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macropanel.operators import identity, joins, ordering
-from tests.support import assert_same_rows, frame, session_options, tuples
+from tests.support import assert_same_rows, frame, tuples
 
-
-@pytest.fixture(autouse=True)
-def treat_small_groups_as_large(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
-    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def skewed_panel(spark, *order):
@@ -47,7 +42,9 @@ def test_previous_value_equals_a_plain_lag(spark, order):
 
 @pytest.mark.parametrize("order", SOURCE_ORDERS.values(), ids=SOURCE_ORDERS)
 def test_blocks_are_balanced_whatever_the_ids(spark, order):
-    sizes = dict(tuples(ordering.with_source_block(skewed_panel(spark, *order)).groupBy("block").count()))
+    sizes = dict(
+        tuples(ordering.with_source_block(skewed_panel(spark, *order)).groupBy("block").count())
+    )
     assert len(sizes) >= 8 and max(sizes.values()) < 1.3 * 6000 / len(sizes)
 
 
@@ -67,7 +64,9 @@ def test_neighbours_in_a_hot_group_equal_a_plain_window(spark, monkeypatch):
     linked = ordering.distinct_in_order(rows.union(rows), ["country_name"], order, ["row_id"])
     steps = (F.row_number(), F.lag("row_id"), F.lead("row_id"))
     assert_same_rows(
-        linked.selectExpr("row_id", "position", "previous.row_id AS before", "next.row_id AS after"),
+        linked.selectExpr(
+            "row_id", "position", "previous.row_id AS before", "next.row_id AS after"
+        ),
         rows.select("row_id", *(step.over(group) for step in steps)),
     )
 
@@ -83,26 +82,30 @@ def test_only_hot_keys_are_found_hot(spark):
 def test_medians_are_exact_however_coarse_the_sketch(spark, monkeypatch, accuracy):
     monkeypatch.setattr(ordering, "MEDIAN_SKETCH_ACCURACY", accuracy)
     rows = spark.range(20_000, numPartitions=5).selectExpr(
-        "if(id % 3 = 0, 0, int(sqrt(id * 2))) AS year", "double(hash(id) % (year % 4 * 3 + 1000 * (1 - year % 2))) AS value"
+        "if(id % 3 = 0, 0, int(sqrt(id * 2))) AS year",
+        "double(hash(id) % (year % 4 * 3 + 1000 * (1 - year % 2))) AS value",
+    )
+    assert_same_rows(
+        ordering.yearly_medians(rows, "value"), rows.groupBy("year").agg(F.median("value"))
     )
-    assert_same_rows(ordering.yearly_medians(rows, "value"), rows.groupBy("year").agg(F.median("value")))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+def test_salted_lookup_equals_a_plain_join(spark, how):
     rows = skewed_panel(spark, "id AS row_id").replace("7", None)
-    lookup = frame(spark, [("hot", 1), ("5", 2), ("absent", 3), (None, 4)], "country_name string, n int")
+    lookup = frame(
+        spark, [("hot", 1), ("5", 2), ("absent", 3), (None, 4)], "country_name string, n int"
+    )
     assert_same_rows(
-        joins.lookup_join(rows, lookup, ["country_name"], how), rows.join(lookup, "country_name", how)
+        joins.lookup_join(rows, lookup, ["country_name"], how),
+        rows.join(lookup, "country_name", how),
     )
 
 
 def test_salted_lookup_spreads_the_hot_key(spark):
     rows = skewed_panel(spark, "id AS row_id")
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.lookup_join(rows, rows.select("country_name").distinct(), ["country_name"])
-        loads = dict(tuples(joined.groupBy(F.spark_partition_id()).count()))
+    joined = joins.lookup_join(rows, rows.select("country_name").distinct(), ["country_name"])
+    loads = dict(tuples(joined.groupBy(F.spark_partition_id()).count()))
     assert max(loads.values()) < 6000 / 3
 
 
@@ -118,6 +121,12 @@ def test_identity_groups_with_a_long_chain_and_a_hot_code(spark):
     crowd = [f"Crowd {number:03}" for number in range(400)]
     pairs += [(name, "SHARED") for name in crowd]
     pairs += [("C1", None), ("Lone", None), ("Lone", ""), ("C1", ""), ("", "C1"), (None, "SHARED")]
-    groups = identity.country_identity_groups(frame(spark, pairs, "country_name string, country_code string"))
-    expected = [(name, min(group), len(group)) for group in (chain, crowd, ["C1"], ["Lone"]) for name in group]
+    groups = identity.country_identity_groups(
+        frame(spark, pairs, "country_name string, country_code string")
+    )
+    expected = [
+        (name, min(group), len(group))
+        for group in (chain, crowd, ["C1"], ["Lone"])
+        for name in group
+    ]
     assert_same_rows(groups, expected)

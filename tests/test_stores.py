@@ -26,7 +26,9 @@ from tests.support import (
 
 @pytest.mark.parametrize("file_format", tables.FILE_FORMATS)
 def test_awkward_values_read_back_unchanged(spark, tmp_path, file_format):
-    names = [*ODD_NAMES, '"', '""', '"a', 'a"', "a\rb", "\r", "\n", " a ", "\\", '\\"', ",", "\0", "a\0b"]
+    names = [
+        *ODD_NAMES, '"', '""', '"a', 'a"', "a\rb", "\r", "\n", " a ", "\\", '\\"', ",", "\0", "a\0b"
+    ]
     values = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, 2e23]
     rows = [(name, value, name) for name in names for value in values]
     schema = "first string, value double, last string"
@@ -35,6 +37,20 @@ def test_awkward_values_read_back_unchanged(spark, tmp_path, file_format):
     assert sorted(found, key=repr) == sorted(rows, key=repr)
 
 
+def test_replacing_a_table_loses_nothing(spark, tmp_path):
+    def read(path):
+        return sorted(tuples(spark.read.parquet(str(path))))
+
+    tables.write_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="failed on purpose"):
+        failing = spark.range(2).selectExpr("int(raise_error('failed on purpose')) AS id")
+        tables.write_table(failing, str(tmp_path), "numbers")
+    assert read(tmp_path / "numbers") == [(0,), (1,)]
+    tables.write_table(spark.range(5, 6), str(tmp_path), "numbers")
+    assert read(tmp_path / "numbers") == [(5,)]
+    assert [read(path) for path in (tmp_path / "_replaced").iterdir()] == [[(0,), (1,)]]
+
+
 def test_growth_rates_in_every_format(spark, data_dir):
     rates = tuples(sql_result("growth_rate", data_dir))
     expected = [(file_format, *row) for file_format in ("parquet", "csv", "json") for row in rates]
