@@ -1,5 +1,6 @@
 """Listings, small files and replacing output, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -16,8 +17,6 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    if not path:
-        return False
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -28,6 +27,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def to_pattern(spark: SparkSession, path: str) -> str | None:
+    """A path or glob pattern as the pattern that Spark's readers take; ``None`` without a match."""
+    if not path:
+        return None
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+    return path if system.globStatus(location) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)

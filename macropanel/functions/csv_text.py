@@ -19,7 +19,7 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 _OPENED = r'(?<![^,\r\n])"(?:[^"]++|"")*+'
 _LINE_START = r"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))"
 _RECORD = rf'{_LINE_START}(?:[^"\r\n]++|{_OPENED}"?+|")++'
-_UNCLOSED = rf'\A(?:[^"]++|{_OPENED}"|(?<=[^,])")*+"'
+_UNCLOSED = rf'\A(?:[^"]++|{_OPENED}"|(?<=[^,\r\n])")*+"'
 _FIELD = rf',((?:{_OPENED}"?+)?+[^,]*+)'
 # A quoted field is a run of adjacent "..." pieces, with one literal quote between each two.
 _QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
@@ -39,14 +39,9 @@ def header_record(text: Column) -> Column:
     return F.regexp_extract(_without_mark(text), _RECORD, 0)
 
 
-def is_blank_line(line: Column) -> Column:
-    """True for a line that ``split_records`` skips."""
-    return line.rlike(r"\A[ \t]*+\z")
-
-
-def has_unclosed_quote(record: Column) -> Column:
-    """True if the record ends inside quotes. Such a record takes in the rest of its file."""
-    return record.rlike(_UNCLOSED)
+def has_unclosed_quote(text: Column) -> Column:
+    """True if the text ends inside quotes. Its last record then takes in all that is left."""
+    return text.rlike(_UNCLOSED)
 
 
 def split_fields(record: Column) -> Column:

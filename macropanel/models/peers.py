@@ -149,7 +149,8 @@ def _candidates(placed: DataFrame, spare_names: list[str], peers: int) -> DataFr
         )
         .where(F.col("shards") * F.col("lanes") > 1)
     )
-    crowded = checkpoint(crowded)
+    spare_lanes = F.ceil(F.count("*") / BLOCK_VISITORS)
+    crowded = checkpoint(crowded.union(placed.agg(F.lit(_SPARE_CELL), F.lit(1), spare_lanes)))
 
     def one_of(parts: str) -> Column:
         return F.pmod(F.xxhash64(name), F.coalesce(parts, F.lit(1)))

@@ -1,40 +1,39 @@
-"""CSV and JSON sources given by a path: one file, a folder of files, or a table of deliveries.
+"""CSV and JSON sources given by a path: a file, a folder, a pattern, or a table of deliveries.
 
-The readers return the layout of ``deliveries.parse_files``. Files on disk get their ``file_id``
-from the order of their paths. A large CSV file is split over many tasks, unless it has line breaks
-inside quotes; such a file, like any JSON document, is read by one task and must be below 2 GB.
+The readers return the layout of ``deliveries.parse_files``. A path that ends in ``.parquet`` is a
+table with a row per file. Other files get their ``file_id`` from the order of their paths. A CSV
+file may have any size. A JSON document is read by one task, so large sources need many of them.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import exists, is_folder
-from macropanel.functions import csv_text
+from macropanel.filesystem import is_folder, to_pattern
 from macropanel.operators.joins import broadcast_if_small
-from macropanel.sources.deliveries import parse_csv_lines, parse_files
+from macropanel.sources.deliveries import parse_files
+from macropanel.sources.large_csv import parse_large_csv
 from macropanel.sources.tables import DELIVERY_SCHEMA, read_parquet, small_table
-from macropanel.workspace import checkpoint
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 8 * 2**20
 
 # Listings spell a path without a host as scheme:///path, and scans spell it as scheme:/path.
 _EMPTY_HOST = "(?<=:)//(?=/)"
 
 
 def _is_table(spark: SparkSession, path: str) -> bool:
-    if not exists(spark, path):
+    if to_pattern(spark, path) is None:
         raise FileNotFoundError(f"No data source at {path}")
     return path.rstrip("/").endswith(".parquet")
 
 
-def _reader(spark: SparkSession, path: str, source_format: str) -> DataFrameReader:
-    """Takes a named file as it is, and from a folder all files with the format's extension."""
-    if not is_folder(spark, path):
-        return spark.read
-    extension = "".join(f"[{letter}{letter.upper()}]" for letter in source_format)
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+def _load(spark: SparkSession, path: str, extension: str, reader: str, **options) -> DataFrame:
+    """Takes named files as they are, and from a folder all files with the extension."""
+    if is_folder(spark, path):
+        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+        options["pathGlobFilter"] = f"*.{any_case}"
+    return spark.read.load(to_pattern(spark, path), reader, recursiveFileLookup=True, **options)
 
 
 def _file_path() -> Column:
@@ -42,81 +41,45 @@ def _file_path() -> Column:
 
 
 def _file_ids(files: DataFrame) -> DataFrame:
-    """Number the paths in Spark's own listing, which unlike a scan includes empty files."""
+    """Number the paths in the listing that Spark holds, which unlike a scan has empty files."""
     paths = sorted(re.sub(_EMPTY_HOST, "", path) for path in files.inputFiles())
     rows = ({"file_id": number, "file_path": path} for number, path in enumerate(paths, 1))
     return small_table(files.sparkSession, rows, "file_id bigint, file_path string")
 
 
-def _parse_whole(files: DataFrame, is_wanted: Column, source_format: str) -> DataFrame:
-    ids = _file_ids(files)
-    texts = files.where(is_wanted).select(
-        _file_path(), F.col("content").cast("string").alias("body")
-    )
+def _whole_texts(files: DataFrame, ids: DataFrame, is_wanted: Column) -> DataFrame:
+    """The ``body`` of each wanted file and of each empty one."""
+    body = F.col("content").cast("string").alias("body")
+    texts = files.where(is_wanted).select(_file_path(), body)
     empty = ids.join(files.select(_file_path()), "file_path", "left_anti")
     numbered = texts.join(broadcast_if_small(ids), "file_path")
-    return parse_files(numbered.unionByName(empty.withColumn("body", F.lit(""))), source_format)
-
-
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block of a file, where its lines start, and what all the file's lines have in common."""
-    line, file = F.col("line"), Window.partitionBy("file_path")
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"),
-        F.max("serial").alias("last_serial"),
-        F.min_by(line, "serial").alias("first_line"),
-        F.max(F.size(csv_text.split_fields(line))).alias("fields"),
-        F.bool_or(csv_text.has_unclosed_quote(line)).alias("is_open"),
-        F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-    )
-    header = F.min_by("first_line", "block").over(file)
-    has_long_record = F.max("fields").over(file) > F.size(csv_text.split_fields(header))
-    return blocks.select(
-        "file_path",
-        "block",
-        (F.sum("lines").over(file.orderBy("block")) - F.col("last_serial")).alias("line_offset"),
-        header.alias("body"),
-        (F.sum("lines").over(file) - 1).alias("records"),
-        (has_long_record | ~F.bool_and("is_utf8").over(file)).alias("is_malformed"),
-        F.bool_or("is_open").over(file).alias("spans_lines"),
-    )
-
-
-def _parse_split(text: DataFrame, ids: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Parse the CSV files whose lines are whole records, and say which files those were."""
-    lines = checkpoint(
-        text.where(~csv_text.is_blank_line(F.col("value"))).select(
-            _file_path(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = checkpoint(_block_summaries(lines).where(~F.col("spans_lines")).join(ids, "file_path"))
-    offsets = blocks.select("file_path", "block", "file_id", "line_offset")
-    records = lines.join(broadcast_if_small(offsets), ["file_path", "block"]).select(
-        "file_id", (F.col("serial") + F.col("line_offset") - 1).alias("record_no"), "line"
-    )
-    headers = blocks.dropDuplicates(["file_path"])
-    parsed = parse_csv_lines(headers, records.where(F.col("record_no") > 0))
-    return parsed, [row.file_path for row in headers.select("file_path").collect()]
+    return numbered.unionByName(empty.withColumn("body", F.lit("")))
 
 
 def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Judge and split wide CSV files, each by its own header.
 
+    Files above ``whole_file_bytes`` are spread over many tasks.
+
     Raises:
         FileNotFoundError: If nothing is at the path.
     """
     if _is_table(spark, path):
         return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "csv")
-    files = _reader(spark, path, "csv").load(path, "binaryFile")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    if files.where(is_large).isEmpty():
-        return _parse_whole(files, F.lit(True), "csv")
-    large_text = _reader(spark, path, "csv").text(path).where(is_large)
-    split, split_paths = _parse_split(large_text, _file_ids(files))
-    return split.unionByName(_parse_whole(files, ~_file_path().isin(split_paths), "csv"))
+    files = _load(spark, path, "csv", "binaryFile")
+    ids, is_large = _file_ids(files), F.col("_metadata.file_size") > whole_file_bytes
+    parsed = parse_files(_whole_texts(files, ids, ~is_large), "csv")
+    large = files.where(is_large).select(_file_path()).join(ids, "file_path")
+    if large.isEmpty():
+        return parsed
+    text = _load(spark, path, "csv", "text", lineSep="\n").where(is_large)
+    lines = text.select(
+        _file_path(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
+    )
+    return parsed.union(parse_large_csv(large, lines.join(broadcast_if_small(large), "file_path")))
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +90,8 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     """
     if _is_table(spark, path):
         return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "json")
-    return _parse_whole(_reader(spark, path, "json").load(path, "binaryFile"), F.lit(True), "json")
+    files = _load(spark, path, "json", "binaryFile")
+    return parse_files(_whole_texts(files, _file_ids(files), F.lit(True)), "json")
 
 
 READERS = {"csv": read_csv, "json": read_json}

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import exists, is_folder
+from macropanel.filesystem import is_folder, to_pattern
 from macropanel.functions import json_text
 from macropanel.operators.staging import with_computed
 from macropanel.settings import DEFAULTS, INPUT_FORMATS, OUTPUT_KINDS, Settings
@@ -123,7 +123,8 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
         FileNotFoundError: If there is no such file.
         ValueError: If its settings are refused.
     """
-    if not exists(spark, path) or is_folder(spark, path):
+    pattern = to_pattern(spark, path)
+    if pattern is None or is_folder(spark, path):
         raise FileNotFoundError(f"No settings file at {path}")
-    file = spark.read.text(path, wholetext=True).first()
+    file = spark.read.text(pattern, wholetext=True).first()
     return parse_settings(spark, file.value if file else "")

@@ -53,8 +53,10 @@ def number(cell: object) -> float | None:
 
 def csv_rows(body: str) -> tuple[list[list[str]], bool]:
     """The complete, non-blank rows, and whether the last quote closes."""
-    *rows, last = csv.reader(io.StringIO(body.removeprefix(BYTE_ORDER_MARK) + "\nEND", newline=""))
-    return [row for row in rows if len(row) > 1 or "".join(row).strip(" \t")], last == ["END"]
+    lines = io.StringIO(body.removeprefix(BYTE_ORDER_MARK) + "\nEND", newline="").readlines()
+    reader = csv.reader(lines)
+    *rows, last = (row for row in reader if lines[reader.line_num - 1].strip(" \t\r\n"))
+    return rows, last == ["END"]
 
 
 def _read_csv(body: str) -> tuple:

@@ -87,7 +87,7 @@ def csv_table(body):
 
 
 def test_csv_splitting_agrees_with_the_csv_module_on_all_short_texts(spark):
-    texts = ["h," + tail.replace("\n", "\n,") for tail in all_texts('a",\n', 7)]
+    texts = all_texts('a",\n', 7) + all_texts('a",\n\r ', 5)
     expected = [rows if is_closed else None for rows, is_closed in map(brute_force.csv_rows, texts)]
     assert apply(spark, csv_table, texts) == expected
 

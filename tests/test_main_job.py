@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 
 import pytest
 
@@ -13,10 +14,11 @@ from macropanel.queries import catalog, jobs
 from macropanel.sinks.charts import read_charts
 from macropanel.sinks.report import read_report
 from macropanel.sinks.result_tables import read_results
-from macropanel.sources import deliveries
+from macropanel.sources import deliveries, large_csv
 from macropanel.sources.files import READERS, read_csv
 from tests import brute_force, golden
-from tests.support import assert_same_rows, session_options, tuples
+from tests.odd_tables import HEADERS
+from tests.support import assert_same_rows, session_options, stored_rows, tuples
 
 
 def settings_file(folder, **given):
@@ -112,13 +114,18 @@ def test_refused_run_writes_nothing(spark, tmp_path, output, given, error, messa
     assert not (tmp_path / "output").exists()
 
 
-def write_files(folder, data_dir, source_format):
-    files = [
-        file for file in brute_force.read_files(data_dir, source_format) if file.body is not None
-    ]
-    for number, file in enumerate(files, 1):
-        (folder / f"{number:03}.{source_format}").write_bytes(file.body.encode())
-    return [file._replace(file_id=number) for number, file in enumerate(files, 1)]
+def stored_bodies(data_dir, source_format):
+    return [row["body"] or "" for row in stored_rows(data_dir, f"{source_format}_files")]
+
+
+def write_files(folder, source_format, bodies):
+    files = []
+    for number, body in enumerate(bodies, 1):
+        path = folder / f"{number:03}.{source_format}"
+        path.write_bytes(body.encode())
+        row = {"file_id": number, "file_path": str(path), "body": body}
+        files.append(brute_force.read_file(source_format, row))
+    return files
 
 
 def assert_same_verdicts(parsed, files):
@@ -128,15 +135,23 @@ def assert_same_verdicts(parsed, files):
 
 @pytest.mark.parametrize("source_format", READERS)
 def test_folder_reads_like_the_same_files_in_a_table(spark, odd_dir, tmp_path, source_format):
-    files = write_files(tmp_path, odd_dir, source_format)
+    files = write_files(tmp_path, source_format, stored_bodies(odd_dir, source_format))
     parsed = READERS[source_format](spark, str(tmp_path))
     assert_same_verdicts(parsed, files)
     panel = clean_records(deliveries.accepted_records(parsed))
     assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
 
 
-def test_large_csv_files_are_split_without_changing_the_result(spark, odd_dir, tmp_path):
-    files = write_files(tmp_path, odd_dir, "csv")
+@pytest.mark.parametrize("chunk_lines", [1, 3, 1009])
+def test_large_csv_files_are_split_without_changing_the_result(
+    spark, odd_dir, tmp_path, monkeypatch, chunk_lines
+):
+    monkeypatch.setattr(large_csv, "CHUNK_LINES", chunk_lines)
+    rng, header = random.Random(chunk_lines), ",".join([*HEADERS, "2000"])
+    fields = ["5", '5"', '"a\n\nb"', '"\r\n"""', '"\n""\n,"', '",\n"', '"\n"x"', '""', '"\n']
+    lines = [",".join(rng.choices(fields, [20] * 8 + [1], k=6)) for _ in range(200)]
+    quoted = ["\n".join([header, *rng.sample(lines, rng.choice([3, 10, 90]))]) for _ in range(60)]
+    files = write_files(tmp_path, "csv", stored_bodies(odd_dir, "csv") + quoted)
     splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
     with session_options(spark, splits):
         parsed = read_csv(spark, str(tmp_path), whole_file_bytes=20)
@@ -152,6 +167,17 @@ def test_other_encodings_are_rejected(spark, tmp_path, whole_file_bytes):
     assert tuples(parsed.select("status")) == [("malformed",)]
 
 
+def test_path_is_taken_literally_before_it_is_taken_as_a_pattern(spark, tmp_path):
+    for name in ("a[1].csv", "a1.csv", "b.csv"):
+        (tmp_path / name).write_text(name)
+
+    def bodies(path):
+        return {row.rejected_body for row in read_csv(spark, str(tmp_path / path)).collect()}
+
+    assert bodies("a[1].csv") == {"a[1].csv"}
+    assert bodies("a*") == {"a[1].csv", "a1.csv"}
+
+
 def test_exported_csv_is_a_valid_source(spark, odd_dir, output):
     exported = tuples(jobs.export_wide_csv(spark, odd_dir, output))
     panel = clean_records(deliveries.accepted_records(read_csv(spark, f"{output}/wide_panel")))
