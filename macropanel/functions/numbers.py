@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macropanel.functions.text import has_ends_in
+
 # A signed decimal with an optional exponent, or infinity, between optional ASCII white space.
 NUMBER_PATTERN = (
     r"\A\s*+[+-]?+"
@@ -19,8 +21,7 @@ def to_number(text: Column) -> Column:
     A bare cast would also accept ``NaN`` and the Java literals ``1d``, ``1f`` and ``0x1p3``. None
     of those starts with 1 to 9 and ends with a digit. Most cells do, and so skip the pattern.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
-    is_plain = (text >= "1") & (text < ":") & last_byte.between("0", "9")
+    is_plain = has_ends_in(text, "1-9", "0-9")
     return F.when(is_plain | text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 

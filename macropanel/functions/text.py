@@ -9,9 +9,20 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _VISIBLE = r"(?U)[^\s\x1c-\x1f]"
 
 
-def strip(text: Column | str) -> Column:
+def has_ends_in(text: Column, first: str, last: str) -> Column:
+    """True if the first and the last character lie in two ASCII ranges, such as ``"0-9"``.
+
+    It compares bytes only, which lets ordinary texts skip a costly general function.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    starts_in = (text >= first[0]) & (text < chr(ord(first[-1]) + 1))
+    return starts_in & last_byte.between(last[0].encode(), last[-1].encode())
+
+
+def strip(text: Column) -> Column:
     """Remove all leading and trailing white space. ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_bare = has_ends_in(text, "!-~", "!-~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macropanel.columns import CELL_KEY, SERIES_KEY, source_order
 from macropanel.functions.text import strip
 from macropanel.operators.filters import with_known
-from macropanel.operators.joins import lookup_join
+from macropanel.operators.joins import lookup_join, salted
 from macropanel.operators.ordering import last_row
 from macropanel.operators.series import clean_series, explode_series, to_series
 
@@ -26,7 +26,7 @@ def current_series(records: DataFrame) -> DataFrame:
     Most records are the only one with their codes and need no comparing. Only the others are
     unpivoted and shuffled.
     """
-    keyed = records.withColumn("country_code", strip("country_code"))
+    keyed = records.withColumn("country_code", strip(F.col("country_code")))
     keyed = with_known(keyed, *SERIES_KEY)
     shared = keyed.groupBy(*SERIES_KEY).agg((F.count("*") > 1).alias("is_shared"))
     marked = clean_series(lookup_join(keyed, shared.where("is_shared"), SERIES_KEY, "left"))
@@ -35,10 +35,18 @@ def current_series(records: DataFrame) -> DataFrame:
     return alone.unionByName(settled).drop("is_shared")
 
 
-def with_stored_value(cells: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    """Add a column with each cell's value in some ``current_series``, or null if it has none."""
-    figures = stored.select(F.struct(*SERIES_KEY, "years", "values").alias("stored"))
-    matches = [F.col(key) == F.col(f"stored.{key}") for key in SERIES_KEY]
+def with_stored_value(
+    cells: DataFrame, stored: DataFrame, name: str, *, may_repeat: bool = False
+) -> DataFrame:
+    """Add a column with each cell's value in some ``current_series``, or null if it has none.
+
+    If the cells ``may_repeat``, one series can have any number of them, so the join is salted.
+    """
+    rows, keys = cells, SERIES_KEY
+    if may_repeat:
+        rows, stored, keys = salted(rows, stored, keys)
+    figures = stored.select(F.struct(*keys, "years", "values").alias("stored"))
+    matches = [F.col(key) == F.col(f"stored.{key}") for key in keys]
     value = F.expr("get(stored.values, int(array_position(stored.years, year)) - 1)")
-    joined = cells.join(figures, [*matches, F.expr("array_contains(stored.years, year)")], "left")
-    return joined.withColumn(name, value).drop("stored")
+    joined = rows.join(figures, [*matches, F.expr("array_contains(stored.years, year)")], "left")
+    return joined.select(*cells.columns, value.alias(name))

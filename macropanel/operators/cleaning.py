@@ -78,7 +78,7 @@ def explode_cells(records: DataFrame) -> DataFrame:
 
 def strip_keys(rows: DataFrame) -> DataFrame:
     """Strip country name, country code and continent. Only white space becomes the empty key."""
-    return rows.withColumns({name: strip(name) for name in STRIPPED_COLUMNS})
+    return rows.withColumns({name: strip(F.col(name)) for name in STRIPPED_COLUMNS})
 
 
 def coerce_numeric(cells: DataFrame) -> DataFrame:

@@ -50,27 +50,32 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
+def salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys of a join in which the rows of hot keys spread over all tasks.
+
+    Only the lookup rows of the hot keys are copied. Without hot keys nothing changes.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return rows, lookup, [*keys]
+    tasks = shuffle_partitions(rows)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    return rows.withColumn("salt", own_salt), lookup.withColumn("salt", all_salts), [*keys, "salt"]
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, in which a key may be very frequent, to a lookup table with one row per key.
 
-    The lookup is computed at once. If it is too large to broadcast, the rows of hot keys are spread
-    over all tasks, and only those keys' lookup rows are copied. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    The lookup is computed at once, and is broadcast if it is small and ``salted`` otherwise.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = checkpoint(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
-
-    tasks = shuffle_partitions(rows)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-    return (
-        rows.withColumn("salt", own_salt)
-        .join(lookup.withColumn("salt", all_salts), [*keys, "salt"], how)
-        .drop("salt")
-    )
+    rows, lookup, keys = salted(rows, lookup, keys)
+    return rows.join(lookup, keys, how).drop("salt")

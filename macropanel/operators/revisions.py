@@ -17,6 +17,7 @@ from macropanel.operators.cleaning import coerce_numeric, strip_keys
 from macropanel.operators.filters import exclude_aggregates, filter_years, with_known
 from macropanel.operators.ordering import distinct_in_order, last_row
 from macropanel.operators.series import explode_series
+from macropanel.workspace import checkpoint
 
 PUBLICATION_ORDER = ("published_at", "revision_id")
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -59,7 +60,8 @@ def trend_by_vintage(
     """
     days = F.array(*map(F.lit, sorted(set(dates))))
     day_count = F.size(days)
-    days_missed = F.size(F.filter(days, lambda day: day <= F.col("published_at").cast("date")))
+    published_day = F.col("published_at").cast("date")
+    days_missed = sum((published_day >= day).cast("int") for day in set(dates))
     dated = (
         filter_years(with_known(revisions, *CELL_KEY), start_year, end_year)
         .select(*CELL_KEY, *PUBLICATION_ORDER, "continent", "value", days_missed.alias("since"))
@@ -155,8 +157,7 @@ def revision_alerts(
     )
     change = round2(step_pct(F.col("base_value"), F.col("new_value")))
     return (
-        with_stored_value(new, base, "base_value")
+        with_stored_value(checkpoint(new.distinct()), base, "base_value", may_repeat=True)
         .select("revision_id", *CELL_KEY, "base_value", "new_value", change.alias("change_pct"))
         .where((F.abs("change_pct") >= threshold_pct) & ~F.isnan("change_pct"))
-        .distinct()
     )
