@@ -17,7 +17,6 @@ from macropanel.operators.cleaning import coerce_numeric, strip_keys
 from macropanel.operators.filters import exclude_aggregates, filter_years, with_known
 from macropanel.operators.ordering import distinct_in_order, last_row
 from macropanel.operators.series import explode_series
-from macropanel.workspace import checkpoint
 
 PUBLICATION_ORDER = ("published_at", "revision_id")
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -157,7 +156,7 @@ def revision_alerts(
     )
     change = round2(step_pct(F.col("base_value"), F.col("new_value")))
     return (
-        with_stored_value(checkpoint(new.distinct()), base, "base_value", may_repeat=True)
+        with_stored_value(new.distinct(), base, "base_value", may_repeat=True)
         .select("revision_id", *CELL_KEY, "base_value", "new_value", change.alias("change_pct"))
         .where((F.abs("change_pct") >= threshold_pct) & ~F.isnan("change_pct"))
     )

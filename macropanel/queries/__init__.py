@@ -10,14 +10,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from macropanel.queries import analyses, breakdowns, estimates, ingest, jobs, series, streams
+from macropanel.queries import (
+    analyses,
+    breakdowns,
+    estimates,
+    ingest,
+    jobs,
+    revisions,
+    streams,
+    time_series,
+)
+
+_MODULES = (jobs, ingest, analyses, breakdowns, time_series, revisions, estimates, streams)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name."""
     return {
         name: member
-        for module in (jobs, ingest, analyses, breakdowns, series, estimates, streams)
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")

@@ -1,8 +1,9 @@
 """The inputs that the queries share, read from a data folder."""
 
 from collections.abc import Container
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.cells import current_series
@@ -13,6 +14,9 @@ from macropanel.operators.totals import wide_country_totals, wide_totals
 from macropanel.sources import tables
 from macropanel.sources.deliveries import accepted_records, parse_files
 
+# The stores take in what was received before this day first, and everything later second.
+BACKLOG_CUTOFF = date(2026, 4, 1)
+
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw wide table."""
@@ -91,3 +95,8 @@ def revision_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean revisions."""
     return clean_revisions(revision_feed(spark, data_dir))
+
+
+def received_before(day: date) -> Column:
+    """True for the deliveries and revisions that arrived before the start of a day."""
+    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")

@@ -5,17 +5,15 @@ from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.filesystem import publish, write_text
-from macropanel.operators import revisions
 from macropanel.operators.totals import clean_wide
 from macropanel.plans.analyses import analyse_table
 from macropanel.plans.configured_runs import ConfiguredRuns
 from macropanel.plans.job import Product, presentation_tables, run_job
 from macropanel.plans.panel_store import PanelStore
-from macropanel.plans.revision_store import RevisionStore
 from macropanel.queries import analyses, inputs
 from macropanel.results import stack_tables
 from macropanel.settings import DEFAULTS, Settings
@@ -27,13 +25,6 @@ from macropanel.sources.settings_files import to_file_layout
 from macropanel.sources.tables import DELIVERY_TABLES, SETTINGS_TABLE, read_table, table_path
 from macropanel.workspace import checkpoint, new_folder, run_together
 
-SECOND_QUARTER = date(2026, 4, 1)
-VINTAGES = tuple(date(2026, month, 1) for month in range(1, 8))
-
-
-def _received_before(day: date) -> Column:
-    return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
-
 
 def _run_on_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, product: Product
@@ -105,53 +96,19 @@ def configured_runs_job(
 
 
 def panel_store_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = SECOND_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = inputs.BACKLOG_CUTOFF,
 ) -> DataFrame:
     """The stored panel after two loads: the files received before the cutoff, then all files."""
     store = PanelStore(spark, output_dir or new_folder(spark, "panel_store_job"))
     files = inputs.all_delivered(spark, data_dir)
-    store.load(files.where(_received_before(cutoff)))
+    store.load(files.where(inputs.received_before(cutoff)))
     store.load(files)
     return store.panel()
 
 
-def merge_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = SECOND_QUARTER
-) -> DataFrame:
-    """The stored cells after merging the revisions received before the cutoff, then the rest."""
-    store = RevisionStore(spark, output_dir or new_folder(spark, "merge_revisions"))
-    feed = inputs.revision_feed(spark, data_dir)
-    store.start(inputs.base(spark, data_dir))
-    store.merge(feed.where(_received_before(cutoff)))
-    store.merge(feed.where(~_received_before(cutoff)))
-    return store.cells()
-
-
-def revision_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Every published version of every figure, with the period in which it was in force."""
-    output_dir = output_dir or new_folder(spark, "revision_history")
-    history = revisions.revision_history(inputs.revisions(spark, data_dir))
-    return tables.stored_copy(history, output_dir, "revision_history")
-
-
-def trend_by_vintage(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    vintages: tuple[date, ...] = VINTAGES,
-) -> DataFrame:
-    """The yearly trend as it stood at the start of each month, to show what revisions did to it."""
-    base, revised = inputs.base(spark, data_dir, settings.years), inputs.revisions(spark, data_dir)
-    return revisions.trend_by_vintage(base, revised, vintages, *settings.end_years)
-
-
-def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per continent, how often and how far revisions raise or lower the wide table's figures."""
-    return revisions.revision_bias(inputs.revisions(spark, data_dir), inputs.base(spark, data_dir))
-
-
 def write_result_formats(
     spark: SparkSession,
     data_dir: str,

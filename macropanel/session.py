@@ -6,10 +6,8 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where a later aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches are kept per continent and year; by default Spark sorts beyond 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Lets a small cached result shrink to few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state has a row per country or revision, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -82,7 +82,9 @@ def stream_table(
     stored = _scan(spark, path, SCHEMAS.get(name))
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     source = path if is_folder(spark, path) else table_path(data_dir, "{" + name + "}")
-    stream = spark.readStream.load(source, "parquet", stored.schema, maxBytesPerTrigger=batch_bytes)
+    # By default Spark skips a new file whose time stamp is a week older than the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    stream = spark.readStream.load(source, "parquet", stored.schema, **options)
     return _spread(stream) if _is_lumpy(stored, path) else stream
 
 

@@ -1,5 +1,7 @@
 """Streams give the batch answers over many batches, restarts and repeated batches."""
 
+import os
+
 import pytest
 
 from macropanel.queries import streams
@@ -58,6 +60,16 @@ def test_stream_survives_stops_at_any_point(spark, tmp_path, query):
     assert_current()
 
 
+def test_file_with_an_old_time_stamp_is_not_too_late(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    deliver(data, 0, [])
+    streams.stream_global_trend(spark, str(data), output)
+    deliver(data, 1, [])
+    os.utime(data / "gdp_wide.parquet" / "part-1.parquet", (10**9, 10**9))
+    result = streams.stream_global_trend(spark, str(data), output)
+    assert_same_rows(result, sql_result("counted_trend", str(data)))
+
+
 def test_running_watch_adds_and_removes_a_country(spark, tmp_path):
     def row(row_id, **cells):
         return {"row_id": row_id, "country_name": "Alba", "continent": "Asia", **cells}
