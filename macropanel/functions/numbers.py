@@ -59,6 +59,11 @@ def clip(number: Column, limit: float) -> Column:
     return F.greatest(F.lit(-limit), F.least(F.lit(limit), number))
 
 
+def hashed_fraction(*columns: Column | str) -> Column:
+    """A uniform number above 0 and up to 1 that depends only on the values: a repeatable draw."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / 2.0**53
+
+
 def middle(ascending: Column) -> Column:
     """The median of a sorted array: the mean of the middle two for an even length."""
     size = F.size(ascending)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.numbers import hashed_fraction
 from macropanel.models.vectors import refine_centres, squared_distances, sums_by_label, to_matrix
 from macropanel.sources.tables import small_table
 from macropanel.workspace import checkpoint
@@ -38,9 +39,12 @@ class Clustering(NamedTuple):
 
 def _sample(paths: DataFrame, seed: int) -> pa.Table:
     """A priority sample of the distinct paths, so that a common path takes up only one place."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "path"), 11) + 1) / 2.0**53
-    distinct = paths.groupBy("path").count().withColumn("priority", F.col("count") / uniform)
-    return distinct.orderBy(F.desc("priority"), "path").limit(SAMPLE_PATHS).toArrow()
+    priority = F.col("count") / hashed_fraction(F.lit(seed), "path")
+    distinct = paths.groupBy("path").count().withColumn("priority", priority)
+    # About twice the sample passes this bar, so tasks send few candidates however many they are.
+    bar = paths.agg(F.approx_count_distinct(F.xxhash64("path"))).scalar() / (2 * SAMPLE_PATHS)
+    candidates = distinct.where(F.col("priority") >= bar)
+    return candidates.orderBy(F.desc("priority"), "path").limit(SAMPLE_PATHS).toArrow()
 
 
 def _starting_centres(sample: pa.Table, clusters: int, seed: int) -> np.ndarray:

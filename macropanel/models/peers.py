@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macropanel.functions.numbers import hashed_fraction
 from macropanel.models.cell_index import CellIndex
 from macropanel.models.vectors import squared_distances, to_lists, to_matrix
 from macropanel.operators.joins import lookup_join
@@ -38,6 +39,12 @@ _VISITORS_AT_ONCE = 128
 _RADIUS_SLACK = 1e-12
 
 
+def _sample(points: DataFrame, count: int, size: int) -> pa.Table:
+    """Some of the ``count`` points in random order. Only about twice that many leave the tasks."""
+    draw = hashed_fraction("country_name", "path")
+    return points.where(draw <= 2 * size / count).orderBy(draw).limit(size).toArrow()
+
+
 def _true_peers(points: DataFrame, probes: np.ndarray, peers: int) -> pa.Table:
     """The exact nearest paths of a few paths that are among the points, by one full pass."""
 
@@ -207,8 +214,7 @@ def similar_economies(
 
     cells = math.ceil(count / min(CELL_ROWS, 2 * math.sqrt(count)))
     sample_size = min(max(cells * SAMPLE_PATHS_PER_CELL, CALIBRATION_PATHS), MAX_SAMPLE_PATHS)
-    shuffled = points.orderBy(F.xxhash64("country_name", "path"), "country_name")
-    sample = shuffled.limit(sample_size + CALIBRATION_PATHS).toArrow()
+    sample = _sample(points, count, sample_size + CALIBRATION_PATHS)
     matrix = to_matrix(sample["path"])
     index, probes = CellIndex.fit(matrix[:sample_size], cells), matrix[-CALIBRATION_PATHS:]
     visits = _visits_needed(index, probes, _true_peers(points, probes, peers), recall)

@@ -66,7 +66,7 @@ def decline_flags(
     )
 
 
-def series_tails(panel: DataFrame, steps: int, *, by: Sequence[str] = ()) -> DataFrame:
+def country_tails(panel: DataFrame, steps: int, *, by: Sequence[str] = ()) -> DataFrame:
     """Per country the array ``tail``: all that a decline of ``steps`` depends on, newest first.
 
     It holds the last ``steps + 1`` observations with a continent and as many without one. That
@@ -93,10 +93,10 @@ def summarise_tails(tails: DataFrame) -> DataFrame:
     return tails.withColumns(summary)
 
 
-def series_endings(panel: DataFrame, steps: int, *, by: Sequence[str] = ()) -> DataFrame:
+def country_endings(panel: DataFrame, steps: int, *, by: Sequence[str] = ()) -> DataFrame:
     """Each country's last continent, year and value, and its final falls, exact up to ``steps``."""
     if steps < first_rows_limit(panel):
-        return summarise_tails(series_tails(panel, steps, by=by))
+        return summarise_tails(country_tails(panel, steps, by=by))
     latest = latest_per_country(_observations(panel, by), by=by)
     return latest.join(decline_flags(panel, steps, by=by), [*by, "country_name"])
 
@@ -104,7 +104,7 @@ def series_endings(panel: DataFrame, steps: int, *, by: Sequence[str] = ()) -> D
 def declining(
     endings: DataFrame, decline_years: int | Column, *, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The report rows for those ``series_endings`` that show at least ``decline_years`` falls."""
+    """The report rows for those ``country_endings`` that show at least ``decline_years`` falls."""
     return (
         endings.where(F.col("trailing_declines") >= decline_years)
         .select(
@@ -128,7 +128,7 @@ def consistent_decline(
     """
     if decline_years < 0:
         raise ValueError(f"decline_years must not be negative, got {decline_years}")
-    return declining(series_endings(panel, decline_years, by=by), decline_years, by=by)
+    return declining(country_endings(panel, decline_years, by=by), decline_years, by=by)
 
 
 def declining_country_history(series: DataFrame, decline_years: int) -> DataFrame:

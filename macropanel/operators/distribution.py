@@ -11,10 +11,11 @@ from macropanel.operators.ordering import with_position
 from macropanel.operators.totals import aggregate_wide
 
 PERCENTILES = (10, 50, 90, 99)
-# A percentile's position is off by at most 1 / accuracy of its group's size.
-PERCENTILE_ACCURACY = 1000
+# A KLL sketch of this size places a percentile within about 0.15% of its group's size.
+PERCENTILE_SKETCH_SIZE = 2048
 # 2**14 registers give a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
+TASKS_PER_SKETCH = 256
 
 
 def _grain(first: str, second: str) -> Column:
@@ -90,16 +91,27 @@ def size_class_transitions(
     )
 
 
+def _sketches(wide: DataFrame, sketch: str, where: Column) -> DataFrame:
+    """Counts and sketches per continent, year and run of tasks.
+
+    Merging in two steps keeps the sketches of a very long scan from all meeting in one task.
+    """
+    keys = ["continent", F.floor(F.spark_partition_id() / TASKS_PER_SKETCH).alias("tasks")]
+    aggregates = {"observations": "count({value})", "sketch": sketch}
+    return aggregate_wide(wide, keys, aggregates, where=where & F.isnotnull("continent"))
+
+
 def approx_gdp_quantiles(wide: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of a wide table's valid cells per continent and year, in one pass."""
-    fractions = ", ".join(str(percentile / 100) for percentile in percentiles)
-    aggregates = {
-        "observations": "count({value})",
-        "found": f"percentile_approx({{value}}, array({fractions}), {PERCENTILE_ACCURACY})",
-    }
-    groups = aggregate_wide(wide, ["continent"], aggregates, where=F.isnotnull("continent"))
-    found = (f"found[{index}] AS p{name}" for index, name in enumerate(percentiles))
-    return groups.selectExpr("continent", "year", "observations", *found)
+    sketch = f"kll_sketch_agg_double({{value}}, {PERCENTILE_SKETCH_SIZE})"
+    merged = F.kll_merge_agg_double("sketch", PERCENTILE_SKETCH_SIZE).alias("sketch")
+    found = (f"kll_sketch_get_quantile_double(sketch, {it / 100}D) AS p{it}" for it in percentiles)
+    return (
+        _sketches(wide, sketch, F.lit(True))
+        .groupBy("continent", "year")
+        .agg(F.sum("observations").alias("observations"), merged)
+        .selectExpr("continent", "year", "observations", *found)
+    )
 
 
 def approx_country_counts(wide: DataFrame) -> DataFrame:
@@ -109,14 +121,8 @@ def approx_country_counts(wide: DataFrame) -> DataFrame:
     are hashed first because a sketch would ignore the empty name.
     """
     name = "if({value} IS NULL, NULL, xxhash64(country_name))"
-    aggregates = {
-        "observations": "count({value})",
-        "sketch": f"hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS})",
-    }
     return (
-        aggregate_wide(
-            wide, ["continent"], aggregates, where=is_country() & F.isnotnull("continent")
-        )
+        _sketches(wide, f"hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS})", is_country())
         .cube("continent", "year")
         .agg(
             _grain("continent", "year"),

@@ -9,10 +9,9 @@ from macropanel.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
 
 _FIELD_BYTES = 16
-_SKETCH_SLOTS_PER_KEY = 32
+_SAMPLES_PER_HOT_KEY = 50
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -37,16 +36,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the keys whose rows would overfill a task; ``None`` if there are none.
 
-    They are found in one pass with a frequent-items sketch, and are at most twice as many as the
-    shuffle partitions. Use the condition only to balance work, never to decide a result.
+    They are found by counting a sample, and are at most twice as many as the shuffle partitions.
+    Use the condition only to balance work, never to decide a result.
     """
-    key_hash, most = F.xxhash64(*keys), min(2 * shuffle_partitions(rows), MAX_HOT_KEYS)
-    total, frequent = (
-        rows.select(key_hash.alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {most}, {_SKETCH_SLOTS_PER_KEY * most})")
-        .first()
-    )
-    hot = [key for key, count in frequent if count > max(total / most, MIN_HOT_ROWS)]
+    key_hash, most = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / MIN_HOT_ROWS)
+    counts = rows.select(key_hash.alias("key")).sample(rate, seed=0).rollup("key").count()
+    large = counts.where(F.col("count") > rate * MIN_HOT_ROWS).orderBy(F.desc("count"), "key")
+    frequent = dict(large.take(most + 1))
+    total = frequent.pop(None, 0)
+    hot = [key for key, count in frequent.items() if count > total / most]
     return key_hash.isin(hot) if hot else None
 
 

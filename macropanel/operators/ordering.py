@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.columns import FILE_ORDER, source_order
+from macropanel.functions.numbers import hashed_fraction
 from macropanel.operators.joins import broadcast_if_small, hot_key_condition, shuffle_partitions
 from macropanel.workspace import checkpoint
 
-MAX_SOURCE_BLOCKS = 4096
+MAX_SOURCE_BLOCKS = 2048
+SAMPLES_PER_BLOCK = 256
 PAGE_ROWS = 8192
 MEDIAN_SKETCH_ACCURACY = 10_000
 
@@ -44,33 +46,37 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return last.select(*(name if name in keys else f"last.{name}" for name in rows.columns))
 
 
-def with_source_block(panel: DataFrame) -> DataFrame:
+def with_source_block(rows: DataFrame) -> DataFrame:
     """Add ``block``, which cuts the source order into consecutive runs of about equal size.
 
     There are at least as many blocks as shuffle partitions, up to ``MAX_SOURCE_BLOCKS``. The cuts
-    are quantiles, so sparse or clustered ids balance as well as dense ones. They are approximate,
-    which affects the balance only: any cuts give consecutive runs.
+    are the quantiles of a small sample, so sparse or clustered ids balance as well as dense ones.
+    The sample affects the balance only: any cuts give consecutive runs.
 
-    Finding the cuts takes a pass over the rows. That pass is nearly free on records, which pass
-    their block on to their cells, so rows that have one already are returned as they are.
+    Sampling is nearly free on records, which pass their block on to their cells. So rows that have
+    a block already are returned as they are.
     """
-    if "block" in panel.columns:
-        return panel
-    if source_order(panel) == FILE_ORDER:
+    if "block" in rows.columns:
+        return rows
+    if source_order(rows) == FILE_ORDER:
         position = F.col("file_id") + F.col("record_no") / 2.0**31
     else:
         position = F.col("row_id").cast("double")
-    levels = max(1, (min(shuffle_partitions(panel), MAX_SOURCE_BLOCKS) - 1).bit_length())
+    levels = (min(shuffle_partitions(rows), MAX_SOURCE_BLOCKS) - 1).bit_length()
     blocks = 2**levels
-    fractions = F.expr(f"array({', '.join(f'{cut / blocks}D' for cut in range(1, blocks))})")
-    cuts = panel.agg(F.percentile_approx(position, fractions, 10 * blocks)).scalar()
-
-    searched = panel.withColumns({"cuts": cuts, "block": F.lit(0)})
-    for level in reversed(range(levels)):
-        block, stride = F.col("block"), 2**level
-        is_beyond = position > F.get("cuts", block + (stride - 1))
-        searched = searched.withColumn("block", F.when(is_beyond, block + stride).otherwise(block))
-    return searched.drop("cuts")
+
+    row_count = rows.agg(F.count("*")).scalar()
+    sampled = rows.where(hashed_fraction(position) * row_count <= blocks * SAMPLES_PER_BLOCK)
+    cuts = sampled.agg(F.sort_array(F.collect_set(position)).alias("sample")).selectExpr(
+        f"transform(sequence(1L, {blocks}), cut -> get(sample, int(size(sample) * cut / {blocks})))"
+    )
+
+    # A binary search among the cuts, with one step per level.
+    searched = rows.withColumns({"cuts": cuts.scalar(), "place": position, "block": F.lit(0)})
+    for stride in (2**level for level in reversed(range(levels))):
+        step = f"block + if(place > get(cuts, block + {stride - 1}), {stride}, 0)"
+        searched = searched.withColumn("block", F.expr(step))
+    return searched.drop("cuts", "place")
 
 
 def with_previous_value(panel: DataFrame, keys: Sequence[str]) -> DataFrame:

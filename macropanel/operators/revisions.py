@@ -49,41 +49,44 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
-def trend_by_vintage(
-    base: DataFrame, revisions: DataFrame, dates: Sequence[date], start_year: int, end_year: int
-) -> DataFrame:
-    """The yearly totals of some ``current_series`` as revised at the start of each of the dates.
-
-    Each version gets the span of dates for which it is in force. Versions are summed per span,
-    and only those sums are repeated per date, so more dates cost no more passes over the cells.
-    """
-    days = F.array(*map(F.lit, sorted(set(dates))))
-    day_count = F.size(days)
-    published_day = F.col("published_at").cast("date")
-    days_missed = sum((published_day >= day).cast("int") for day in set(dates))
-    dated = (
-        filter_years(with_known(revisions, *CELL_KEY), start_year, end_year)
-        .select(*CELL_KEY, *PUBLICATION_ORDER, "continent", "value", days_missed.alias("since"))
-        .where(F.col("since") < day_count)
+def _spans(base: DataFrame, dated: DataFrame, vintages: int) -> DataFrame:
+    """Every figure with the vintages that it is in force for: ``since`` up to before ``until``."""
+    successor = F.lead("since", default=vintages).over(
+        Window.partitionBy(*CELL_KEY).orderBy("since")
     )
-    successor = F.lead("since").over(Window.partitionBy(*CELL_KEY).orderBy("since"))
     revised = last_row(dated, [*CELL_KEY, "since"], PUBLICATION_ORDER).select(
-        "year", "continent", "value", "since", F.coalesce(successor, day_count).alias("until")
+        "year", "continent", "value", "since", successor.alias("until")
     )
-
     first_changes = (
         dated.groupBy(*CELL_KEY)
         .agg(F.min("since").alias("since"))
         .groupBy(*SERIES_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("year", "since"))).alias("changed"))
     )
-    until = F.coalesce(F.try_element_at("changed", "year"), day_count).alias("until")
+    until = F.coalesce(F.try_element_at("changed", "year"), F.lit(vintages))
     original = explode_series(base.join(first_changes, list(SERIES_KEY), "left")).select(
-        "year", "continent", "value", F.lit(0).alias("since"), until
+        "year", "continent", "value", F.lit(0).alias("since"), until.alias("until")
     )
+    return original.unionByName(revised)
+
 
-    spans = filter_years(original, start_year, end_year).unionByName(revised)
-    covered = F.slice(days, F.col("since") + 1, F.col("until") - F.col("since"))
+def trend_by_vintage(
+    base: DataFrame, revisions: DataFrame, dates: Sequence[date], start_year: int, end_year: int
+) -> DataFrame:
+    """The yearly totals of some ``current_series`` as revised at the start of each of the dates.
+
+    Figures are summed per span of dates for which they are in force, and only those sums are
+    repeated per date. So more dates cost no more passes over the cells.
+    """
+    dates, published_day = sorted(set(dates)), F.col("published_at").cast("date")
+    dates_missed = sum((published_day >= day).cast("int") for day in dates)
+    dated = (
+        filter_years(with_known(revisions, *CELL_KEY), start_year, end_year)
+        .select(*CELL_KEY, *PUBLICATION_ORDER, "continent", "value", dates_missed.alias("since"))
+        .where(F.col("since") < len(dates))
+    )
+    spans = filter_years(_spans(base, dated, len(dates)), start_year, end_year)
+    covered = F.slice(F.lit(dates), F.col("since") + 1, F.col("until") - F.col("since"))
     return (
         with_known(exclude_aggregates(spans), "value")
         .groupBy("year", "since", "until")

@@ -30,7 +30,7 @@ def country_totals(panel: DataFrame) -> DataFrame:
 
 def _year_arrays(
     wide: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str | Column],
     aggregates: dict[str, str],
     years: Container[int] | None,
     where: Column | None,
@@ -52,7 +52,7 @@ def _year_arrays(
 
 def aggregate_wide(
     wide: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str | Column],
     aggregates: dict[str, str],
     years: Container[int] | None = None,
     where: Column | None = None,
@@ -64,7 +64,7 @@ def aggregate_wide(
 
     Args:
         wide: The raw table.
-        keys: Id columns to group by, stripped as in the panel.
+        keys: What to group by. The id columns are stripped as in the panel.
         aggregates: SQL aggregates by name, with ``{value}`` for the cell; it is null if invalid.
         years: The years to read, by default all.
         where: A condition on the stripped id columns.
@@ -77,7 +77,10 @@ def aggregate_wide(
     return (
         _year_arrays(wide, keys, aggregates, years, where)
         .selectExpr("*", f"posexplode(CAST(array({listed}) AS array<int>)) AS (position, year)")
-        .selectExpr(*keys, "year", *(f"{name}[position] AS {name}" for name in aggregates))
+        .selectExpr(
+            f"* EXCEPT (position, {', '.join(aggregates)})",
+            *(f"{name}[position] AS {name}" for name in aggregates),
+        )
         .where("gdp_usd IS NOT NULL")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from macropanel.columns import source_order
 from macropanel.operators import continents, rankings
 from macropanel.operators.cleaning import clean_records, wide_records, year_columns
-from macropanel.operators.decline import declining, series_endings
+from macropanel.operators.decline import declining, country_endings
 from macropanel.operators.filters import with_known
 from macropanel.operators.growth import growth_rate, latest_growth
 from macropanel.operators.ordering import with_source_block
@@ -36,7 +36,7 @@ def analysis_tables(
     *,
     by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The eight tables from a panel, its ``continent_sums`` and its ``series_endings``.
+    """The eight tables from a panel, its ``continent_sums`` and its ``country_endings``.
 
     With ``by``, ``settings`` may hold columns in place of the values of ``Settings``.
     """
@@ -73,7 +73,7 @@ def run_analyses(
         share: Persists what several analyses read; see ``workspace.cache_scope``.
     """
     sums = continent_sums(panel)
-    endings = series_endings(panel if history is None else history, settings.decline_years)
+    endings = country_endings(panel if history is None else history, settings.decline_years)
     return Results(
         settings,
         analysis_tables(panel, share(sums) if share else sums, endings, settings),
@@ -103,7 +103,7 @@ def analyse_by_indicator(wide: DataFrame, settings: Settings = DEFAULTS) -> Data
     by = ["indicator_code"]
     panel, history = (with_known(rows, *by) for rows in _panel_and_history(wide, settings))
     sums = checkpoint(continent_sums(panel, by=by))
-    endings = series_endings(history, settings.decline_years, by=by)
+    endings = country_endings(history, settings.decline_years, by=by)
     return stack_tables(analysis_tables(panel, sums, endings, settings, by=by), by=by)
 
 

@@ -11,7 +11,7 @@ from types import SimpleNamespace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.operators.decline import series_endings
+from macropanel.operators.decline import country_endings
 from macropanel.operators.ordering import with_source_block
 from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.plans.analyses import analysis_tables, continent_sums
@@ -30,47 +30,63 @@ SETTINGS_FILES_SCHEMA = f"config_id bigint, file_path string, status string, {SE
 RUNS_SCHEMA = f"config_id bigint, outcome string, {SETTINGS_SCHEMA}"
 RESULT_COLUMNS = {"config_id": "bigint", "analysis": "string", **COLUMN_TYPES}
 
-Source = tuple[str, str]
-
-
-def _source(settings: Settings) -> Source:
-    return settings.input_format, settings.data_source
-
-
-def _lies_in(source: Source) -> Column:
-    source_format, location = source
-    path = F.col("file_path")
-    is_there = (path == location) | path.startswith(f"{location}/")
-    return (F.col("source_format") == source_format) & is_there
-
 
 def _lookup(values: Mapping[int, object], key: str) -> Column:
+    """The value for each row's key, from a few values that are part of the plan."""
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col(key)]
 
 
-def _wave_results(
-    series: DataFrame, runs: Mapping[int, Settings], sources: list[Source], share: Share
-) -> DataFrame:
-    """The stacked analyses of all runs, from clean series that carry their ``source_no``."""
-    readers = {
-        number: [config_id for config_id, run in runs.items() if _source(run) == source]
-        for number, source in enumerate(sources)
-    }
-    config_ids = F.explode(_lookup(readers, "source_no"))
-    settings = {
-        name: _lookup({key: getattr(run, name) for key, run in runs.items()}, "config_id")
-        for name in ("continent", "start_year", "end_year", "top_n_year", "decline_years")
-    }
-    steps = max(run.decline_years for run in runs.values())
-    sums = share(continent_sums(explode_series(series), by=["source_no"]))
-    endings = series_endings(series_ends(series), steps, by=["source_no"])
-    series, sums, endings = (
-        it.withColumn("config_id", config_ids) for it in (with_source_block(series), sums, endings)
-    )
-    tables = analysis_tables(
-        explode_series(series), sums, endings, SimpleNamespace(**settings), by=["config_id"]
-    )
-    return stack_tables(tables, by=["config_id"])
+class Wave:
+    """Runs that share one plan. Their distinct sources are numbered in ``source_no``."""
+
+    def __init__(self, runs: Mapping[int, Settings]) -> None:
+        self.runs = runs
+        self.readers: dict[tuple[str, str], list[int]] = {}
+        for config_id, run in runs.items():
+            self.readers.setdefault((run.input_format, run.data_source), []).append(config_id)
+
+    def sources_of_file(self) -> Column:
+        """The numbers of the sources that a file lies in. Sources may lie within each other."""
+        path, numbers = F.concat("file_path", F.lit("/")), []
+        for number, (source_format, location) in enumerate(self.readers):
+            is_there = (F.col("source_format") == source_format) & path.startswith(f"{location}/")
+            numbers.append(F.when(is_there, number))
+        return F.array_compact(F.array(*numbers))
+
+    def log(self, parsed: DataFrame) -> DataFrame:
+        """Each run's settings and outcome, from the parsed files of each ``source_no``."""
+        sources = parsed.groupBy("source_no").agg(F.bool_or(F.col("status") == deliveries.ACCEPTED))
+        outcomes = {
+            no: "done" if usable else "no_accepted_file" for no, usable in sources.collect()
+        }
+        rows = (
+            {"config_id": config_id, "outcome": outcomes.get(number, "missing_source")}
+            | vars(self.runs[config_id])
+            for number, config_ids in enumerate(self.readers.values())
+            for config_id in config_ids
+        )
+        return small_table(parsed.sparkSession, rows, RUNS_SCHEMA)
+
+    def results(self, series: DataFrame, share: Share) -> DataFrame:
+        """The stacked analyses of all runs, from the clean series of each ``source_no``."""
+        config_ids = _lookup(dict(enumerate(self.readers.values())), "source_no")
+
+        def per_run(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("config_id", F.explode(config_ids))
+
+        settings = {
+            name: _lookup({key: getattr(run, name) for key, run in self.runs.items()}, "config_id")
+            for name in ("continent", "start_year", "end_year", "top_n_year", "decline_years")
+        }
+        steps = max(run.decline_years for run in self.runs.values())
+        tables = analysis_tables(
+            panel=explode_series(per_run(with_source_block(series))),
+            sums=per_run(share(continent_sums(explode_series(series), by=["source_no"]))),
+            endings=per_run(country_endings(series_ends(series), steps, by=["source_no"])),
+            settings=SimpleNamespace(**settings),
+            by=["config_id"],
+        )
+        return stack_tables(tables, by=["config_id"])
 
 
 class ConfiguredRuns:
@@ -97,34 +113,20 @@ class ConfiguredRuns:
             by_source = still_open.orderBy("input_format", "data_source", "config_id")
             wave = by_source.take(runs_per_wave)
             if wave:
-                self._run_wave({row.config_id: to_settings(row) for row in wave}, files)
+                self._run_wave(Wave({row.config_id: to_settings(row) for row in wave}), files)
             if len(wave) < runs_per_wave:
                 return
 
-    def _run_wave(self, runs: Mapping[int, Settings], files: DataFrame) -> None:
-        sources = sorted({_source(settings) for settings in runs.values()})
-        matches = [_lies_in(source) for source in sources]
-        source_nos = F.array_compact(F.array(*(F.when(it, no) for no, it in enumerate(matches))))
+    def _run_wave(self, wave: Wave, files: DataFrame) -> None:
+        sources = wave.sources_of_file()
+        parsed = deliveries.parse_mixed_files(files.where(F.size(sources) > 0))
         with cache_scope() as share:
-            wanted = files.where(F.size(source_nos) > 0)
-            parsed = share(clean_series(deliveries.parse_mixed_files(wanted)))
-            sourced = parsed.withColumn("source_no", F.explode(source_nos))
-            any_accepted = F.bool_or(F.col("status") == deliveries.ACCEPTED)
-            outcomes = {
-                sources[number]: "done" if accepted else "no_accepted_file"
-                for number, accepted in sourced.groupBy("source_no").agg(any_accepted).collect()
-            }
-            log = (
-                {"config_id": key, "outcome": outcomes.get(_source(run), "missing_source")}
-                | vars(run)
-                for key, run in runs.items()
-            )
+            cleaned = share(clean_series(parsed))
+            per_source = cleaned.withColumn("source_no", F.explode(sources))
             tables = {
-                "results": _wave_results(
-                    deliveries.accepted_records(sourced), runs, sources, share
-                ),
-                "runs": small_table(self.spark, log, RUNS_SCHEMA),
-                "rejected_files": deliveries.rejected_files(parsed),
+                "runs": wave.log(per_source),
+                "results": wave.results(deliveries.accepted_records(per_source), share),
+                "rejected_files": deliveries.rejected_files(cleaned),
             }
             layout = {"results": ["config_id", "analysis"], "runs": ["config_id"]}
             self.waves.commit(self.waves.next_batch(), tables, layout)

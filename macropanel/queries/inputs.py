@@ -71,7 +71,8 @@ def base(spark: SparkSession, data_dir: str, years: Container[int] | None = None
 
 def delivered(spark: SparkSession, data_dir: str, source_format: str) -> DataFrame:
     """The delivered files of one format."""
-    return tables.read_table(spark, data_dir, tables.DELIVERY_TABLES[source_format])
+    path = tables.table_path(data_dir, tables.DELIVERY_TABLES[source_format])
+    return tables.read_deliveries(spark, path)
 
 
 def all_delivered(spark: SparkSession, data_dir: str) -> DataFrame:

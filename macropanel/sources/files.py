@@ -14,7 +14,7 @@ from macropanel.filesystem import is_folder, to_pattern
 from macropanel.operators.joins import broadcast_if_small
 from macropanel.sources.deliveries import parse_files
 from macropanel.sources.large_csv import parse_large_csv
-from macropanel.sources.tables import DELIVERY_SCHEMA, read_parquet, small_table
+from macropanel.sources.tables import read_deliveries, small_table
 
 WHOLE_FILE_BYTES = 8 * 2**20
 
@@ -65,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
         FileNotFoundError: If nothing is at the path.
     """
     if _is_table(spark, path):
-        return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "csv")
+        return parse_files(read_deliveries(spark, path), "csv")
     files = _load(spark, path, "csv", "binaryFile")
     ids, is_large = _file_ids(files), F.col("_metadata.file_size") > whole_file_bytes
     parsed = parse_files(_whole_texts(files, ids, ~is_large), "csv")
@@ -89,7 +89,7 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
         FileNotFoundError: If nothing is at the path.
     """
     if _is_table(spark, path):
-        return parse_files(read_parquet(spark, path, DELIVERY_SCHEMA), "json")
+        return parse_files(read_deliveries(spark, path), "json")
     files = _load(spark, path, "json", "binaryFile")
     return parse_files(_whole_texts(files, _file_ids(files), F.lit(True)), "json")
 

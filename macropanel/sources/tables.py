@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from macropanel.filesystem import is_folder, size_in_bytes
+from macropanel.filesystem import is_folder, list_names, size_in_bytes
 
 WIDE_TABLE = "gdp_wide"
 REVISIONS_TABLE = "gdp_revisions"
@@ -38,40 +38,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _is_lumpy(stored: DataFrame, path: str) -> bool:
-    """True for a table in so few and so large row groups that most cores would stand idle."""
+def _has_few_large_row_groups(stored: DataFrame, path: str) -> bool:
     spark = stored.sparkSession
     few = spark.sparkContext.defaultParallelism // 2
-    if is_folder(spark, path) and len(stored.inputFiles()) > few:
-        return False
-    size = size_in_bytes(spark, path)
+    size = size_in_bytes(spark, path) if len(list_names(spark, path)) <= few else 0
     if size <= LARGE_TASK_BYTES:
         return False
     busy_tasks = stored.select(F.spark_partition_id()).distinct().count()
     return busy_tasks <= few and size > busy_tasks * LARGE_TASK_BYTES
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _scan(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    return spark.read.load(path, "parquet", schema)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A Parquet table of raw text.
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with a row per delivered file.
 
-    A row group cannot be split, and parsing text costs far more than moving it. So a table with
+    A row group cannot be split, and parsing a file costs far more than moving it. So a table with
     only a few large row groups, as single-machine tools write them, is first spread over all cores.
     """
-    stored = _scan(spark, path, schema)
-    return _spread(stored) if _is_lumpy(stored, path) else stored
+    stored = spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+    if _has_few_large_row_groups(stored, path):
+        return stored.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    return stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the stored tables."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name))
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
 def stream_table(
@@ -79,13 +70,13 @@ def stream_table(
 ) -> DataFrame:
     """A table's present and future files as a stream. A backlog is split into several batches."""
     path = table_path(data_dir, name)
-    stored = _scan(spark, path, SCHEMAS.get(name))
-    # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-    source = path if is_folder(spark, path) else table_path(data_dir, "{" + name + "}")
+    if not is_folder(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        path = table_path(data_dir, "{" + name + "}")
     # By default Spark skips a new file whose time stamp is a week older than the newest.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    stream = spark.readStream.load(source, "parquet", stored.schema, **options)
-    return _spread(stream) if _is_lumpy(stored, path) else stream
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.load(path, "parquet", schema, **options)
 
 
 def combine_deliveries(files_by_format: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.cleaning import clean, wide_records
-from macropanel.operators.decline import declining, series_tails, summarise_tails
+from macropanel.operators.decline import declining, country_tails, summarise_tails
 from macropanel.operators.filters import exclude_aggregates, with_known
 from macropanel.operators.ordering import first_rows
 from macropanel.operators.rankings import RANKING_LENGTH
@@ -88,10 +88,10 @@ class DeclineWatchStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cache_scope() as share:
-            arrived = share(series_tails(rows, self.steps))
+            arrived = share(country_tails(rows, self.steps))
             stored = self.countries.lookup(arrived).select(*arrived.columns)
             observations = arrived.union(stored).select("country_name", F.inline("tail"))
-            self.countries.update(batch, summarise_tails(series_tails(observations, self.steps)))
+            self.countries.update(batch, summarise_tails(country_tails(observations, self.steps)))
 
     def result(self) -> DataFrame:
         return declining(self.countries.current(), self.steps)

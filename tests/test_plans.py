@@ -29,7 +29,6 @@ MOST_SHUFFLES = {
     "fill_gaps": 1,
     "growth_outliers": 1,
     "trend_forecast": 1,
-    "approx_gdp_quantiles": 1,
 }
 
 
@@ -49,6 +48,13 @@ def test_few_shuffles_and_no_python(plan, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize("name", ["approx_gdp_quantiles", "approx_country_counts"])
+def test_sketches_are_merged_in_exactly_two_steps(plan, name):
+    first, second = re.findall(r"Arguments: hashpartitioning\((.*)", plan(name))
+    assert "year" not in first and "year" in second
+    assert "SPARK_PARTITION_ID" in plan(name)
+
+
 def test_ranking_reads_one_year_of_one_continent_and_does_not_sort(plan):
     text = plan("top_countries")
     assert "ReadSchema: struct<country_name:string,continent:string,y2015:string>" in text
@@ -76,12 +82,12 @@ def test_the_optimizer_does_not_repeat_the_parsing(plan, name, costly, times):
 
 
 def test_one_large_row_group_is_spread_over_the_cores(spark, odd_dir, tmp_path, monkeypatch):
-    path = str(tmp_path / "wide.parquet")
-    pq.write_table(pq.read_table(f"{odd_dir}/gdp_wide.parquet"), path)
-    assert tables.read_parquet(spark, path).rdd.getNumPartitions() == 1
+    path = str(tmp_path / "files.parquet")
+    pq.write_table(pq.read_table(f"{odd_dir}/csv_files.parquet"), path)
+    assert tables.read_deliveries(spark, path).rdd.getNumPartitions() == 1
     monkeypatch.setattr(tables, "LARGE_TASK_BYTES", 1000)
     cores = spark.sparkContext.defaultParallelism
-    assert tables.read_parquet(spark, path).rdd.getNumPartitions() == cores
+    assert tables.read_deliveries(spark, path).rdd.getNumPartitions() == cores
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):
