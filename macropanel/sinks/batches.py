@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive a stop.
 
-A batch is written to ``TABLE/batch=N`` and counts once the marker ``_commits/N`` exists. Readers
-skip a batch that stopped midway, and the next attempt writes it again under the same number. One
-job at a time may write to a folder.
+A batch is written to ``TABLE/batch=N`` and counts once ``_commits`` holds an empty marker file
+named after its number and tables. Readers skip a batch that stopped midway, and the next attempt
+writes it again under the same number. One job at a time may write to a folder.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,11 +28,8 @@ class BatchFolder:
 
     def batches(self, table: str | None = None) -> list[int]:
         """The committed batches in ascending order, optionally only those that wrote a table."""
-        committed = sorted(map(int, list_names(self.spark, f"{self.folder}/_commits")))
-        if table is None:
-            return committed
-        written = set(list_names(self.spark, f"{self.folder}/{table}"))
-        return [batch for batch in committed if f"batch={batch}" in written]
+        markers = (name.split("+") for name in list_names(self.spark, f"{self.folder}/_commits"))
+        return sorted(int(batch) for batch, *tables in markers if table is None or table in tables)
 
     def next_batch(self) -> int:
         """The number after the last committed one."""
@@ -53,7 +50,8 @@ class BatchFolder:
             publish(self.spark, self.folder, f"{table}/batch={batch}", writer.parquet)
 
         run_together(self.spark, (partial(write, table) for table in tables))
-        write_text(self.spark, f"{self.folder}/_commits/{batch}", "")
+        marker = "+".join([str(batch), *tables])
+        write_text(self.spark, f"{self.folder}/_commits/{marker}", "")
 
     def read(self, table: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all committed ones, with their ``batch``."""
