@@ -1,6 +1,6 @@
 """Countries whose figures keep falling.
 
-A decline is judged on a country's own last observations, by year and then source order. Gaps are
+A decline rests on a country's own last observations, by year and then source order. Gaps are
 allowed, a series that ended long ago can qualify, and a flat step ends a decline. Bloc rows and
 rows without a name are left out; the configured continent and years play no part.
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import source_order
 from macropanel.functions.numbers import round2
+from macropanel.operators.cleaning import clean_records, strip_keys
 from macropanel.operators.filters import is_country, keep_countries
 from macropanel.operators.growth import latest_per_country
 from macropanel.operators.ordering import first_rows, first_rows_limit, with_source_block
-from macropanel.operators.series import explode_series, series_ends
+from macropanel.operators.series import clean_series, series_ends
 
 
 def _observations(panel: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -131,7 +132,7 @@ def consistent_decline(
     return declining(country_endings(panel, decline_years, by=by), decline_years, by=by)
 
 
-def declining_country_history(series: DataFrame, decline_years: int) -> DataFrame:
-    """Every observation, of all years, in the clean series of countries in consistent decline."""
-    countries = consistent_decline(series_ends(series), decline_years)
-    return _observations(explode_series(keep_countries(series, countries)), ())
+def declining_country_history(records: DataFrame, decline_years: int) -> DataFrame:
+    """Every observation, of all years, in the records of the countries in consistent decline."""
+    countries = consistent_decline(series_ends(clean_series(records)), decline_years)
+    return _observations(clean_records(keep_countries(strip_keys(records), countries)), ())

@@ -119,7 +119,8 @@ def declining_country_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The full history of the countries in consistent decline."""
-    return decline.declining_country_history(inputs.series(spark, data_dir), settings.decline_years)
+    records = inputs.records(spark, data_dir)
+    return decline.declining_country_history(records, settings.decline_years)
 
 
 def usd_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,5 +84,5 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names that shared country codes link, through chains of any length."""
-    records = cleaning.wide_records(inputs.wide_table(spark, data_dir), years=())
+    records = inputs.records(spark, data_dir, years=())
     return identity.country_identity_groups(cleaning.strip_keys(records))

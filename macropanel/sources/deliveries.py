@@ -67,7 +67,7 @@ def _pick_fields(records: DataFrame, fields: Column, read: Callable[[Column], Co
     )
 
 
-def _judge(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
+def _validate(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
     """Give files with ``header`` and ``rows`` their status, and a row per accepted record."""
     body, header, rows = F.col("body"), F.col("header"), F.col("rows")
     lacks_ids = F.size(F.array_except(F.array(*map(F.lit, ID_HEADERS)), header)) > 0
@@ -79,7 +79,7 @@ def _judge(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     year_headers = F.array_distinct(F.filter(header, is_digits))
-    judged = with_computed(files, status=status).select(
+    checked = with_computed(files, status=status).select(
         "file_id",
         "file_path",
         "status",
@@ -89,7 +89,7 @@ def _judge(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
         F.when(_is_accepted(), rows).alias("rows"),
         *carried,
     )
-    return judged.select("*", F.posexplode_outer("rows").alias("index", "row")).drop("rows")
+    return checked.select("*", F.posexplode_outer("rows").alias("index", "row")).drop("rows")
 
 
 def _csv_header(record: Column) -> Column:
@@ -100,7 +100,7 @@ def _csv_cells(fields: Column) -> Column:
     return F.transform(F.transform(fields, csv_text.unquote), csv_text.null_if_missing)
 
 
-def _judge_csv(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
+def _validate_csv(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
     lines, header = F.col("lines"), F.col("header")
     files = with_computed(files, lines=csv_text.split_records(F.col("body")))
     files = with_computed(
@@ -110,11 +110,11 @@ def _judge_csv(files: DataFrame, is_malformed: Column, *carried: str) -> DataFra
     )
     is_malformed |= csv_text.has_unclosed_quote(F.try_element_at(lines, F.lit(-1)))
     is_malformed |= F.exists("rows", lambda row: F.size(row) > F.size(header))
-    return _judge(_with_layout(files, "header"), is_malformed, "layout", *carried)
+    return _validate(_with_layout(files, "header"), is_malformed, "layout", *carried)
 
 
 def _parse_csv(files: DataFrame) -> DataFrame:
-    return _pick_fields(_judge_csv(files, F.lit(False)), F.col("row"), _csv_cells)
+    return _pick_fields(_validate_csv(files, F.lit(False)), F.col("row"), _csv_cells)
 
 
 def unwrap_envelope(files: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def unwrap_envelope(files: DataFrame) -> DataFrame:
 
 
 def _parse_json(files: DataFrame) -> DataFrame:
-    records = _judge(unwrap_envelope(files), ~json_text.is_json(F.col("body")))
+    records = _validate(unwrap_envelope(files), ~json_text.is_json(F.col("body")))
     # Of repeated JSON keys the last counts, so each record is read backwards.
     records = with_computed(
         records, names=F.transform(F.reverse("row.keys"), strip), fields=F.reverse("row.values")
@@ -174,7 +174,7 @@ _PARSERS = {"csv": _parse_csv, "json": _parse_json}
 
 
 def parse_files(files: DataFrame, source_format: str) -> DataFrame:
-    """Judge and split files of one format that have ``file_id``, ``file_path`` and ``body``.
+    """Validate and split files of one format that have ``file_id``, ``file_path`` and ``body``.
 
     The result has a row per accepted record, and one row with a null ``record_no`` for every other
     file. Read it through ``accepted_records``, ``file_verdicts`` and ``rejected_files``, and
@@ -194,16 +194,16 @@ def parse_csv_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
             number of ``records``, and whether one of them makes the file ``is_malformed``.
         lines: ``file_id``, ``record_no`` and ``line`` of every record.
     """
-    judged = _judge_csv(headers, F.col("is_malformed"), "records")
-    judged = judged.withColumn("record_count", F.when(_is_accepted(), F.col("records")))
+    checked = _validate_csv(headers, F.col("is_malformed"), "records")
+    checked = checked.withColumn("record_count", F.when(_is_accepted(), F.col("records")))
     has_records = F.coalesce("record_count", F.lit(0)) > 0
-    layouts = broadcast_if_small(judged.where(has_records).drop("index", "row"))
+    layouts = broadcast_if_small(checked.where(has_records).drop("index", "row"))
     records = lines.select(
         "file_id",
         (F.col("record_no") - 1).cast("int").alias("index"),
         csv_text.split_fields(F.col("line")).alias("row"),
     ).join(layouts, "file_id")
-    everything = records.unionByName(judged.where(~has_records))
+    everything = records.unionByName(checked.where(~has_records))
     picked = _pick_fields(everything, F.col("row"), _csv_cells)
     return picked.select(F.lit("csv").alias("source_format"), "*")
 

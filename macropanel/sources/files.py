@@ -57,7 +57,7 @@ def _whole_texts(files: DataFrame, ids: DataFrame, is_wanted: Column) -> DataFra
 
 
 def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Judge and split wide CSV files, each by its own header.
+    """Validate and split wide CSV files, each by its own header.
 
     Files above ``whole_file_bytes`` are spread over many tasks.
 
@@ -83,7 +83,7 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """Judge and split JSON documents: arrays of records, or objects that hold them under ``data``.
+    """Validate and split JSON documents: arrays of records, bare or under the key ``data``.
 
     Raises:
         FileNotFoundError: If nothing is at the path.
