@@ -30,6 +30,8 @@ CELL_KEY = (*SERIES_KEY, "year")
 
 TABLE_ORDER = ("row_id",)
 FILE_ORDER = ("file_id", "record_no")
+# CSV and JSON deliveries are numbered independently, so their numbers can tie.
+MIXED_FILE_ORDER = (*FILE_ORDER, "source_format")
 
 
 def source_order(rows: DataFrame) -> tuple[str, ...]:
@@ -37,7 +39,7 @@ def source_order(rows: DataFrame) -> tuple[str, ...]:
 
     They order the observations that one country has within one year.
     """
-    for order in (TABLE_ORDER, FILE_ORDER):
+    for order in (TABLE_ORDER, MIXED_FILE_ORDER, FILE_ORDER):
         if set(order) <= set(rows.columns):
             return order
     raise ValueError(f"Expected the columns {TABLE_ORDER} or {FILE_ORDER}, got {rows.columns}")

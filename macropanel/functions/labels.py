@@ -14,8 +14,19 @@ SMALLEST_LABELLED_SHARE_PCT = 2
 
 
 def _two_decimals(number: Column) -> Column:
-    """``format_number`` rounds the double's exact value half to even; ``format_string`` doesn't."""
-    return F.replace(F.format_number(number, 2), F.lit(","))
+    """The double's exact value with two decimals, halves to even, without separators.
+
+    ``format_string`` goes by the shortest decimal spelling instead. So does ``format_number`` once
+    that spelling has fewer than two decimals, so very large numbers are made exact decimals first.
+    """
+    whole = F.when(F.abs(number) >= 2.0**43, number.try_cast("bigint"))
+    exact = whole.cast("decimal(19,0)") + (number - whole).cast("decimal(10,9)")
+    ordinary = F.replace(F.format_number(number, 2), F.lit(","))
+    return F.coalesce(F.bround(exact, 2).cast("string"), ordinary)
+
+
+def _unit(amount: Column) -> Column:
+    return F.coalesce(*(F.when(amount >= size, unit) for unit, size in DOLLAR_UNITS.items()))
 
 
 def usd_label(amount: Column) -> Column:
@@ -23,17 +34,17 @@ def usd_label(amount: Column) -> Column:
 
     The unit is chosen before rounding, so 999,999,999 is ``$1000.00M``.
     """
-    scaled = [
-        F.when(F.abs(amount) >= size, F.concat(_two_decimals(amount / size), F.lit(unit)))
-        for unit, size in DOLLAR_UNITS.items()
-    ]
-    return F.concat(F.lit("$"), F.coalesce(*scaled, F.format_number(amount, 0)))
+    absolute = F.abs(amount)
+    scaled = F.coalesce(
+        *(F.when(absolute >= size, amount / size) for size in DOLLAR_UNITS.values())
+    )
+    in_units = F.concat(_two_decimals(scaled), _unit(absolute))
+    return F.concat(F.lit("$"), F.coalesce(in_units, F.format_number(amount, 0)))
 
 
 def size_class(amount: Column) -> Column:
     """The unit of the amount's dollar label, ``small`` below a million and ``none`` for null."""
-    units = [F.when(amount >= size, unit) for unit, size in DOLLAR_UNITS.items()]
-    return F.coalesce(*units, F.when(amount.isNull(), "none").otherwise("small"))
+    return F.coalesce(_unit(amount), F.when(amount.isNull(), "none").otherwise("small"))
 
 
 def percent_label(pct: Column) -> Column:

@@ -41,11 +41,18 @@ def year_columns(wide: DataFrame, years: Container[int] | None = None) -> dict[s
     return {headers[year]: year for year in sorted(headers) if years is None or year in years}
 
 
+def _without_lookalikes(wide: DataFrame, wanted: set[str]) -> DataFrame:
+    """Rename the columns that differ from a wanted one only in case, which Spark would confuse."""
+    folded = {name.lower() for name in wanted}
+    names = [it if it in wanted or it.lower() not in folded else "ignored" for it in wide.columns]
+    return wide if names == wide.columns else wide.toDF(*names)
+
+
 def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFrame:
     """A row per series: ``row_id``, the five ids and the parallel arrays ``years`` and ``cells``.
 
     Other columns are dropped, and so are year columns outside ``years``, which a columnar source
-    then never reads. A table without ``row_id`` is numbered in the order of its rows.
+    then never reads. A table without an integer ``row_id`` is numbered in the order of its rows.
 
     Raises:
         ValueError: If one of the five id columns is missing.
@@ -56,9 +63,11 @@ def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFr
         missing = min(({*names} - {*wide.columns} for names in (ID_HEADERS, ID_COLUMNS)), key=len)
         raise ValueError(f"The table lacks the id columns {sorted(missing)}")
     found = year_columns(wide, years)
+    has_row_id = dict(wide.dtypes).get("row_id") in ("bigint", "int")
+    wide = _without_lookalikes(wide, {"row_id", *headers, *found})
     cells = ", ".join(f"string(`{name}`)" for name in found)
     return wide.selectExpr(
-        "row_id" if "row_id" in wide.columns else "monotonically_increasing_id() AS row_id",
+        "row_id" if has_row_id else "monotonically_increasing_id() AS row_id",
         *(f"string(`{header}`) AS {name}" for header, name in zip(headers, ID_COLUMNS)),
         f"CAST(array({', '.join(map(str, found.values()))}) AS array<int>) AS years",
         f"CAST(array({cells}) AS array<string>) AS cells",

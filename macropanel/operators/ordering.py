@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.columns import FILE_ORDER, source_order
+from macropanel.columns import TABLE_ORDER, source_order
 from macropanel.functions.numbers import hashed_fraction
 from macropanel.operators.joins import broadcast_if_small, hot_key_condition, shuffle_partitions
 from macropanel.workspace import checkpoint
@@ -58,10 +58,10 @@ def with_source_block(rows: DataFrame) -> DataFrame:
     """
     if "block" in rows.columns:
         return rows
-    if source_order(rows) == FILE_ORDER:
-        position = F.col("file_id") + F.col("record_no") / 2.0**31
-    else:
+    if source_order(rows) == TABLE_ORDER:
         position = F.col("row_id").cast("double")
+    else:
+        position = F.col("file_id") + F.col("record_no") / 2.0**31
     levels = (min(shuffle_partitions(rows), MAX_SOURCE_BLOCKS) - 1).bit_length()
     blocks = 2**levels
 

@@ -123,9 +123,10 @@ class ConfiguredRuns:
         with cache_scope() as share:
             cleaned = share(clean_series(parsed))
             per_source = cleaned.withColumn("source_no", F.explode(sources))
+            series = deliveries.accepted_records(per_source).drop("source_format")
             tables = {
                 "runs": wave.log(per_source),
-                "results": wave.results(deliveries.accepted_records(per_source), share),
+                "results": wave.results(series, share),
                 "rejected_files": deliveries.rejected_files(cleaned),
             }
             layout = {"results": ["config_id", "analysis"], "runs": ["config_id"]}

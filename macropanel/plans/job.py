@@ -65,7 +65,8 @@ def run_job(
             write_table(rejected_files(cleaned), output_dir, QUARANTINE_TABLE, file_format)
 
         def plan_products() -> dict[str, DataFrame]:
-            results = analyse_series(accepted_records(cleaned), settings, share)
+            series = accepted_records(cleaned).drop("source_format")
+            results = analyse_series(series, settings, share)
             return {name: rows for product in products for name, rows in product(results).items()}
 
         # Writing the quarantine fills the cache, and the analyses are planned in the meantime.

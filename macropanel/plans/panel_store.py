@@ -47,8 +47,10 @@ class PanelStore:
         with cache_scope() as share:
             parsed = share(clean_series(deliveries.parse_mixed_files(files)))
             parsed.count()
+            cells = explode_series(deliveries.accepted_records(parsed))
             tables = {
-                "panel": explode_series(deliveries.accepted_records(parsed)),
+                # In year order, a reader of a few years skips most of every file.
+                "panel": cells.sortWithinPartitions("year"),
                 "files": deliveries.file_verdicts(parsed).drop("rejected_body"),
                 "rejected_files": deliveries.rejected_files(parsed),
             }

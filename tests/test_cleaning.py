@@ -26,6 +26,12 @@ def test_headers_are_stripped_and_other_columns_ignored(spark):
     assert figures(wide) == [(2000, 1.0)]
 
 
+def test_extra_columns_with_confusing_names_are_ignored(spark):
+    schema = f"{ID_SCHEMA}, `2000` string, CONTINENT string, row_id string"
+    panel = cleaning.clean(frame(spark, [(*IDS, "1", "Mars", "first")], schema))
+    assert tuples(panel) == [(0, *IDS, 2000, 1.0)]
+
+
 def test_year_columns_of_mixed_types(spark):
     schema = f"{ID_SCHEMA}, `2000` double, `2001` string, `2002` bigint, `2003` double"
     wide = frame(spark, [(*IDS, 0.1 + 0.2, "1e3", 7, math.nan)], schema)

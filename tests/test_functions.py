@@ -1,4 +1,7 @@
-"""Column functions, against Python's own string, number and file handling."""
+"""Column functions, against Python's own string, number and file handling.
+
+The broken CSV and JSON texts here are made up for the tests.
+"""
 
 import itertools
 import json
@@ -60,11 +63,16 @@ def test_dollar_labels(spark):
         None: None,
     }
     assert apply(spark, labels.usd_label, known, "double") == list(known.values())
-    values = [*np.arange(1e6, 3e7, 5000), *10 ** np.random.default_rng(0).uniform(-1, 25, 5000)]
+    values = [*np.arange(1e6, 3e7, 5000), *10 ** np.random.default_rng(0).uniform(-1, 30, 5000)]
     expected = list(map(brute_force.dollars, values))
     assert apply(spark, labels.usd_label, values, "double") == expected
 
 
+def test_huge_percentages_keep_every_digit(spark):
+    rates = 10 ** np.random.default_rng(0).uniform(11, 18, 5000) * np.resize([1, -1], 5000)
+    assert apply(spark, labels.percent_label, rates, "double") == [f"{it:.2f}%" for it in rates]
+
+
 def test_percentages_arrows_and_classes(spark):
     rates = [-0.0, -0.01, 12345.6, None]
     percentages = ["0.00%", "-0.01%", "12345.60%", None]

@@ -68,7 +68,7 @@ def test_json_folder_with_bad_files_to_charts(spark, tmp_path, output):
     (inbox / "envelope [2].JSON").write_text(json.dumps({"unit": "USD", "data": rows[3:6]}))
     columns = {key: [row[key] for row in rows[6:]] for key in rows[0]}
     (inbox / "desk=1" / "columns.json").write_text(json.dumps({"data": columns}))
-    # These files are broken on purpose.
+    # These broken files are made up for the test.
     (inbox / "cut.json").write_text("[{")
     (inbox / "empty.json").write_text("")
     (inbox / "readme.txt").write_text("not data")
@@ -147,6 +147,7 @@ def test_large_csv_files_are_split_without_changing_the_result(
     spark, odd_dir, tmp_path, monkeypatch, chunk_lines
 ):
     monkeypatch.setattr(large_csv, "CHUNK_LINES", chunk_lines)
+    # Made-up files whose quoted fields span lines, and some of which never close.
     rng, header = random.Random(chunk_lines), ",".join([*HEADERS, "2000"])
     fields = ["5", '5"', '"a\n\nb"', '"\r\n"""', '"\n""\n,"', '",\n"', '"\n"x"', '""', '"\n']
     lines = [",".join(rng.choices(fields, [20] * 8 + [1], k=6)) for _ in range(200)]
@@ -162,6 +163,7 @@ def test_large_csv_files_are_split_without_changing_the_result(
 
 @pytest.mark.parametrize("whole_file_bytes", [20, 2000])
 def test_other_encodings_are_rejected(spark, tmp_path, whole_file_bytes):
+    # A made-up file in the wrong encoding.
     (tmp_path / "latin.csv").write_bytes(golden.CSV.replace("Fay", "Fée").encode("latin-1"))
     parsed = read_csv(spark, str(tmp_path), whole_file_bytes)
     assert tuples(parsed.select("status")) == [("malformed",)]

@@ -26,6 +26,7 @@ SOURCE_ORDERS = {
     "random": ["xxhash64(id) AS row_id"],
     "clustered": ["if(id = 0, -9000000000000000000, id) AS row_id"],
     "many files": ["id DIV 7 AS file_id", "int(id % 7 + 1) AS record_no"],
+    "two formats": ["id DIV 2 AS file_id", "1 AS record_no", "string(id % 2) AS source_format"],
     "one file": ["5L AS file_id", "int(id + 1) AS record_no"],
 }
 
