@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import CELL_KEY, SERIES_KEY, source_order
 from macropanel.functions.text import strip
+from macropanel.operators.cleaning import clean_records, strip_keys
 from macropanel.operators.filters import with_known
 from macropanel.operators.joins import lookup_join, salted
 from macropanel.operators.ordering import last_row
-from macropanel.operators.series import clean_series, explode_series, to_series
+from macropanel.operators.series import clean_series, to_series
 
 
 def current_cells(panel: DataFrame) -> DataFrame:
@@ -21,18 +22,25 @@ def current_cells(panel: DataFrame) -> DataFrame:
 
 
 def current_series(records: DataFrame) -> DataFrame:
-    """Clean series that hold every cell once.
+    """Clean series that hold every cell once, from the records of a wide table.
 
     Most records are the only one with their codes and need no comparing. Only the others are
-    unpivoted and shuffled.
+    unpivoted and shuffled, and each of them keeps the cells that no later one states.
     """
     keyed = records.withColumn("country_code", strip(F.col("country_code")))
     keyed = with_known(keyed, *SERIES_KEY)
-    shared = keyed.groupBy(*SERIES_KEY).agg((F.count("*") > 1).alias("is_shared"))
-    marked = clean_series(lookup_join(keyed, shared.where("is_shared"), SERIES_KEY, "left"))
-    alone = marked.where("is_shared IS NULL")
-    settled = to_series(current_cells(explode_series(marked.where("is_shared"))))
-    return alone.unionByName(settled).drop("is_shared")
+    codes = keyed.groupBy(*SERIES_KEY).agg((F.count("*") > 1).alias("is_shared"))
+    marked = lookup_join(keyed, codes.where("is_shared"), SERIES_KEY, "left")
+    alone, shared = marked.where("is_shared IS NULL"), marked.where("is_shared")
+
+    last_cells = (
+        clean_records(shared)
+        .groupBy(*CELL_KEY)
+        .agg(F.max("row_id").alias("row_id"), F.max_by("value", "row_id").alias("value"))
+    )
+    kept = to_series(last_cells.select("row_id", "year", "value"))
+    settled = strip_keys(shared.drop("years", "cells")).join(kept, "row_id")
+    return clean_series(alone).unionByName(settled).drop("is_shared")
 
 
 def with_stored_value(

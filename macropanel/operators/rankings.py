@@ -9,6 +9,7 @@ from macropanel.operators.filters import filter_slice, with_known
 from macropanel.operators.ordering import first_rows, with_position
 
 RANKING_LENGTH = 10
+MAX_BROADCAST_BARS = 10_000
 
 
 def _ranking(rows: DataFrame, direction: Column, count: int, by: Sequence[str]) -> DataFrame:
@@ -42,16 +43,34 @@ def bottom_countries(
     return _ranking(filter_slice(panel, continent, year), F.asc("gdp_usd"), count, by)
 
 
+def _contenders(totals: DataFrame, count: int) -> DataFrame:
+    """Leave out totals that cannot be among their group's extremes, so that few need sorting.
+
+    A group's countries are dealt into lots. If ``count`` lots each hold a larger total and as many
+    a smaller one, a total is on neither list. Groups without such bars keep all their rows.
+    """
+    group, total = ["continent", "year"], F.col("gdp_usd")
+    lots = totals.groupBy(*group, F.pmod(F.xxhash64("country_name"), F.lit(3 * count))).agg(
+        F.min(total).alias("low"), F.max(total).alias("high"), F.count("*").alias("size")
+    )
+    bars = lots.groupBy(*group).agg(
+        F.get(F.sort_array(F.collect_list("low")), count - 1).alias("low"),
+        F.get(F.sort_array(F.collect_list("high"), asc=False), count - 1).alias("high"),
+        F.sum("size").alias("size"),
+    )
+    largest_groups = F.broadcast(bars.orderBy(F.desc("size")).limit(MAX_BROADCAST_BARS))
+    is_middling = (total > F.col("low")) & (total < F.col("high"))
+    return totals.join(largest_groups, group, "left").where(~is_middling.eqNullSafe(True))
+
+
 def rankings_every_year(totals: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
     """Both rankings for every continent and year, from totals per continent and country."""
-    known = with_known(totals, "continent", "country_name")
-    top, bottom = (
-        first_rows(known, ["year", "continent"], [direction, "country_name"], count).select(
-            "continent", "year", F.lit(side).alias("side"), "rank", "country_name", "gdp_usd"
-        )
-        for side, direction in (("top", F.desc("gdp_usd")), ("bottom", F.asc("gdp_usd")))
+    contenders = _contenders(with_known(totals, "continent", "country_name"), count)
+    sides = contenders.selectExpr(
+        "*", "stack(2, 'top', -gdp_usd, 'bottom', gdp_usd) AS (side, key)"
     )
-    return top.unionByName(bottom)
+    ranked = first_rows(sides, ["year", "continent", "side"], ["key", "country_name"], count)
+    return ranked.select("continent", "year", "side", "rank", "country_name", "gdp_usd")
 
 
 def rank_movers(totals: DataFrame, start_year: int, end_year: int) -> DataFrame:
