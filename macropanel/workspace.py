@@ -21,14 +21,12 @@ Share = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="macropanel-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not configured and context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="macropanel-"))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
