@@ -7,7 +7,7 @@ from macropanel.operators.joins import broadcast_if_small
 from macropanel.operators.series import clean_series, explode_series
 from macropanel.sinks.batches import BatchFolder
 from macropanel.sources import deliveries
-from macropanel.workspace import cache_scope
+from macropanel.workspace import Share, cache_scope
 
 _FILE = "source_format string, file_id bigint"
 PANEL_SCHEMA = (
@@ -18,6 +18,12 @@ FILES_SCHEMA = f"{_FILE}, file_path string, status string, record_count bigint,
 REJECTED_SCHEMA = f"{_FILE}, file_path string, reason string, body string"
 
 
+def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Files are numbered as they arrive, so this filter lets a scan skip most old deliveries."""
+    least, greatest = others.agg(F.min("file_id"), F.max("file_id")).first()
+    return rows.where(F.col("file_id").between(least, greatest))
+
+
 class PanelStore:
     """A folder with the tables ``panel``, ``files`` and ``rejected_files``.
 
@@ -28,24 +34,27 @@ class PanelStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.loads = BatchFolder(spark, folder)
 
+    def _unseen(self, files: DataFrame, share: Share) -> DataFrame:
+        """The files that are not loaded yet. They are found by their ids, without their texts."""
+        key = list(deliveries.FILE_KEY)
+        known = _within_ids_of(self.files(), files)
+        unseen = share(files.select(*key).join(known, key, "left_anti"))
+        return _within_ids_of(files, unseen).join(broadcast_if_small(unseen), key, "left_semi")
+
     def load(self, files: DataFrame) -> int:
         """Add the files that are not loaded yet, and return how many there were.
 
         Args:
             files: ``source_format``, ``file_id``, ``file_path`` and ``body`` of delivered files.
         """
-        key = list(deliveries.FILE_KEY)
-        unseen = files.select(*key).join(self.files(), key, "left_anti")
-        extent = unseen.agg(F.count("*"), F.min("file_id"), F.max("file_id"))
-        count, least, greatest = extent.first()
-        if not count:
-            return 0
-        if self.loads.batches():
-            # The id range reaches the scan, so the texts of old deliveries are mostly not read.
-            candidates = files.where(F.col("file_id").between(least, greatest))
-            files = candidates.join(broadcast_if_small(unseen), key, "left_semi")
         with cache_scope() as share:
+            if self.loads.batches():
+                files = self._unseen(files, share)
+            count = files.count()
+            if not count:
+                return 0
             parsed = share(clean_series(deliveries.parse_mixed_files(files)))
+            # Fill the cache first, or the three writes would each parse the files.
             parsed.count()
             cells = explode_series(deliveries.accepted_records(parsed))
             tables = {
