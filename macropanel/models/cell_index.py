@@ -9,15 +9,40 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from macropanel.models.vectors import refine_centres, squared_distances
+from macropanel.models.vectors import squared_distances, sum_over_paths, sums_by_label
 
 MAX_CODEBOOK_SIZE = 512
-FITTING_PASSES = 8
+FITTING_PASSES = 5
 HOME_SEARCH_WIDTH = 4
 _DISTANCES_AT_ONCE = 2**22
 
 
+def codebook_shape(cells: int) -> tuple[int, int]:
+    """How many codebooks, of what size, make at least that many cells."""
+    levels = max(1, math.ceil(math.log(cells, MAX_CODEBOOK_SIZE)))
+    return levels, math.ceil(cells ** (1 / levels))
+
+
+def _unexplained(points: np.ndarray, codebooks: list[np.ndarray]) -> np.ndarray:
+    for centres in codebooks:
+        points = points - centres[squared_distances(points, centres).argmin(axis=1)]
+    return points
+
+
+def _lloyd_pass(paths: DataFrame, codebooks: list[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of what it is nearest to. One without paths stays."""
+
+    def terms(points: np.ndarray) -> np.ndarray:
+        rest = _unexplained(points, codebooks)
+        labels = squared_distances(rest, centres).argmin(axis=1)
+        return sums_by_label(np.column_stack([rest, np.ones(len(rest))]), labels, len(centres))
+
+    totals = sum_over_paths(paths, terms).reshape(len(centres), -1)
+    return np.divide(totals[:, :-1], totals[:, -1:], out=centres.copy(), where=totals[:, -1:] > 0)
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """Maps paths to their own cell and to the cells near them."""
@@ -25,17 +50,14 @@ class CellIndex:
     codebooks: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int) -> "CellIndex":
-        """An index with at least about ``cells`` cells, from paths in random order."""
-        levels = max(1, math.ceil(math.log(cells, MAX_CODEBOOK_SIZE)))
-        size = math.ceil(cells ** (1 / levels))
-        codebooks, rest = [], sample
-        for _ in range(levels):
-            centres = refine_centres(rest, np.ones(len(rest)), rest[:size], FITTING_PASSES)
+    def fit(cls, paths: DataFrame, seeds: np.ndarray) -> "CellIndex":
+        """Fit the codebooks to all paths. ``seeds`` holds each codebook's starting paths."""
+        codebooks = []
+        for starts in seeds:
+            centres = _unexplained(starts, codebooks)
+            for _ in range(FITTING_PASSES if len(centres) > 1 else 0):
+                centres = _lloyd_pass(paths, codebooks, centres)
             codebooks.append(centres)
-            rest = np.roll(
-                rest - centres[squared_distances(rest, centres).argmin(1)], -size, axis=0
-            )
         return cls(tuple(codebooks))
 
     @property

@@ -1,38 +1,37 @@
 """Clubs of countries whose GDP paths converge toward each other.
 
 Follows the log t test and the clustering of Phillips and Sul (2007): a group converges if the
-relative spread of its log totals shrinks steadily over time. The test needs only the group's size
-and its yearly sums and sums of squares, and those add up. So Spark sums them per *band* of
-countries with nearly the same final level and overall growth, clubs are built from whole bands,
-and every club passes the test on its real members.
+relative spread of its log totals shrinks steadily over time. Countries are ordered by their final
+level. The leading ones that converge best form a core, every other country is tried against that
+core, and the rest is searched for the next club.
+
+The test needs only a group's *moments*, which add up. So tasks test their own countries and every
+prefix of the order, and only one summary per task and club is ever gathered.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import clip
-from macropanel.models.vectors import country_series, to_matrix
+from macropanel.models.vectors import country_series, task_summaries, to_matrix
 from macropanel.operators.filters import filter_years
-from macropanel.sources.tables import small_table
 from macropanel.workspace import checkpoint
 
-# Widths and limits of the bands, in natural logarithms. They allow 1001 x 51 bands at most.
-LEVEL_BAND, LEVEL_LIMIT = 0.1, 50.0
-GROWTH_BAND, GROWTH_LIMIT = 0.2, 5.0
-
 # The test skips this share of the first years, and rejects convergence at the 5% level.
 SKIPPED_SHARE = 0.3
 CRITICAL_T = -1.65
-# A band outside a club's core must clear this stricter value to join it.
+# A country outside a club's core must clear this stricter value to join it.
 SIEVE_T = 0.0
 MIN_YEARS = 8
 
 _NO_SPREAD = 1e-14
-_CLUBS_SCHEMA = (
-    "level_band bigint, growth_band bigint, club_id int, club_size bigint, "
-    "convergence_speed double, t_statistic double"
-)
+_SCORED = "country_name string, logs array<double>, position bigint, fit double"
 
 
 def log_t_test(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,59 +60,135 @@ def log_t_test(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return slope, statistic
 
 
-def _core_length(moments: np.ndarray) -> int:
-    """How many of the leading bands converge best together; 0 if the first starts no club."""
-    statistic = log_t_test(np.cumsum(moments, axis=0))[1]
-    fails = statistic <= CRITICAL_T
-    fails[0] = False
-    passing = statistic[: fails.argmax() if fails.any() else None]
-    return passing.argmax() + 1 if passing.max() > CRITICAL_T else 0
-
-
-def form_clubs(moments: np.ndarray) -> list[np.ndarray]:
-    """The row numbers in each club, for bands in descending order of their final level."""
-    clubs, free = [], np.arange(len(moments))
-    while len(free):
-        length = _core_length(moments[free])
-        if not length:
-            free = free[1:]
-            continue
-        core, outside = moments[free[:length]].sum(axis=0), free[length:]
-        fit = log_t_test(core + moments[outside])[1]
-        sieved = outside[np.argsort(-fit, kind="stable")[: np.count_nonzero(fit > SIEVE_T)]]
-        still_passes = log_t_test(core + np.cumsum(moments[sieved], axis=0))[1] > CRITICAL_T
-        club = np.concatenate(
-            [free[:length], sieved[: np.flatnonzero(still_passes).max(initial=-1) + 1]]
-        )
-        free = np.setdiff1d(free, club)
-        if clubs and log_t_test(moments[np.r_[clubs[-1], club]].sum(axis=0))[1] > CRITICAL_T:
-            club = np.r_[clubs.pop(), club]
-        clubs.append(club)
-    return clubs
-
-
-def _club_of_each_band(covered: DataFrame, years: int) -> DataFrame:
-    sums = (f"sum(pow(logs[{year}], {power}))" for power in (1, 2) for year in range(years))
-    bands = (
-        covered.groupBy("level_band", "growth_band")
-        .agg(F.expr(f"array(count(*), {', '.join(sums)})").alias("moments"))
-        .toArrow()
-        .sort_by([("level_band", "descending"), ("growth_band", "ascending")])
+class _Prefix(NamedTuple):
+    """The rows of an order up to and including the one at ``place``."""
+
+    place: int
+    statistic: float
+    moments: np.ndarray
+
+
+def _moments(batch: pa.RecordBatch) -> np.ndarray:
+    logs = to_matrix(batch["logs"])
+    return np.column_stack([np.ones(len(logs)), logs, np.square(logs)])
+
+
+def _in_order(rows: DataFrame, order: list, name: str) -> DataFrame:
+    """The rows, stored in order over the tasks, with a rising number under ``name``."""
+    return checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def _first_converging_pair(free: DataFrame) -> int | None:
+    """The position of the first country that converges with the next one."""
+
+    def first_of(places: np.ndarray, moments: np.ndarray) -> list[int]:
+        return places[:-1][log_t_test(moments[:-1] + moments[1:])[1] > CRITICAL_T][:1].tolist()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> tuple:
+        found, first, last = [], None, None
+        for batch in batches:
+            rows = batch["position"].to_numpy(), _moments(batch)
+            found = found or first_of(*(map(np.concatenate, zip(last, rows)) if last else rows))
+            first, last = first or [part[:1] for part in rows], [part[-1:] for part in rows]
+        return found, first, last
+
+    tasks = list(task_summaries(free.select("position", "logs"), summarise).values())
+    seams = (map(np.concatenate, zip(one[2], other[1])) for one, other in zip(tasks, tasks[1:]))
+    found = [*(first_of(*seam) for seam in seams), *(task[0] for task in tasks)]
+    return min((place for places in found for place in places), default=None)
+
+
+def _task_totals(rows: DataFrame) -> dict[int, np.ndarray]:
+    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(_moments(batch).sum(axis=0) for batch in batches)
+
+    return task_summaries(rows.select("logs"), total)
+
+
+def _scan_prefixes(
+    rows: DataFrame, place: str, base: np.ndarray | int
+) -> tuple[_Prefix | None, _Prefix | None]:
+    """Test ``base`` together with every prefix of some ``_in_order`` rows.
+
+    Returns the best prefix before the first that fails, and the last prefix that passes.
+    """
+    totals = _task_totals(rows)
+    before = dict(zip(totals, np.cumsum([*totals.values()], axis=0) - [*totals.values()]))
+    before = rows.sparkSession.sparkContext.broadcast(before)
+
+    def merge(earlier: tuple, later: tuple) -> tuple:
+        (best, has_failed, last), (next_best, next_fails, next_last) = earlier, later
+        if next_best and not has_failed and (not best or next_best[1] > best[1]):
+            best = next_best
+        return best, has_failed or next_fails, next_last or last
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> tuple:
+        so_far, summary = base + before.value[TaskContext.get().partitionId()], (None, False, None)
+        for batch in batches:
+            sums = so_far + np.cumsum(_moments(batch), axis=0)
+            so_far, statistic = sums[-1], log_t_test(sums)[1]
+            passes = statistic > CRITICAL_T
+            fails = ~passes & (sums[:, 0] > 1)
+            unbroken = np.where(np.cumsum(fails) == 0, statistic, -np.inf).argmax()
+            best, last = (
+                (batch[place][row].as_py(), statistic[row], sums[row]) if passes[row] else None
+                for row in (unbroken, len(batch) - 1 - passes[::-1].argmax())
+            )
+            summary = merge(summary, (best, fails.any(), last))
+        return summary
+
+    best, _, last = reduce(merge, task_summaries(rows.select(place, "logs"), scan).values())
+    return best and _Prefix(*best), last and _Prefix(*last)
+
+
+def _with_fit(rows: DataFrame, core: np.ndarray) -> DataFrame:
+    """Store each country's ``fit``: the statistic of the core together with it."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("fit", pa.array(log_t_test(core + _moments(batch))[1]))
+
+    return checkpoint(rows.select("country_name", "logs", "position").mapInArrow(score, _SCORED))
+
+
+def _next_club(free: DataFrame) -> tuple[np.ndarray, DataFrame, DataFrame]:
+    """The moments and members of the club that the first free country leads, and who stays free.
+
+    Of the countries that fit the core, the best join, as many as let the whole club still pass.
+    """
+    core, _ = _scan_prefixes(free, "position", 0)
+    scored, position, fit = _with_fit(free, core.moments), F.col("position"), F.col("fit")
+    joins = fit > SIEVE_T
+    sieved = scored.where((position > core.place) & joins)
+    moments = core.moments + sum(_task_totals(sieved).values())
+    if log_t_test(moments)[1][0] <= CRITICAL_T:
+        ranked = _in_order(sieved, [fit.desc(), position], "turn")
+        _, longest = _scan_prefixes(ranked, "turn", core.moments)
+        moments, joins = core.moments, F.lit(False)
+        if longest:
+            cut = ranked.where(F.col("turn") == longest.place).first()
+            moments = longest.moments
+            joins = (fit > cut.fit) | ((fit == cut.fit) & (position <= cut.position))
+    is_member = (position <= core.place) | joins
+    return moments, scored.where(is_member), scored.where(~is_member)
+
+
+def _labelled(
+    groups: list[DataFrame], status: str, club_id: int | None = None, moments=None
+) -> DataFrame:
+    size = speed = statistic = None
+    if club_id:
+        size, ((slope,), (t,)) = int(moments[0]), log_t_test(moments)
+        if np.isfinite(t):
+            speed, statistic = float(slope / 2), float(t)
+    return reduce(DataFrame.union, (group.select("country_name") for group in groups)).select(
+        "country_name",
+        F.lit(status).alias("status"),
+        F.lit(club_id).cast("int").alias("club_id"),
+        F.lit(size).cast("bigint").alias("club_size"),
+        F.lit(speed).cast("double").alias("convergence_speed"),
+        F.lit(statistic).cast("double").alias("t_statistic"),
     )
-    rows = []
-    if len(bands):
-        moments, keys = to_matrix(bands["moments"]), bands.drop_columns("moments").to_pylist()
-        for club_id, members in enumerate(form_clubs(moments), 1):
-            total = moments[members].sum(axis=0)
-            (slope,), (statistic,) = log_t_test(total)
-            club = {
-                "club_id": club_id,
-                "club_size": int(total[0]),
-                "convergence_speed": slope / 2 if np.isfinite(statistic) else None,
-                "t_statistic": statistic if np.isfinite(statistic) else None,
-            }
-            rows.extend(keys[band] | club for band in members)
-    return small_table(covered.sparkSession, rows, _CLUBS_SCHEMA)
 
 
 def convergence_clubs(continuous: DataFrame, start_year: int, end_year: int) -> DataFrame:
@@ -121,30 +196,31 @@ def convergence_clubs(continuous: DataFrame, start_year: int, end_year: int) ->
 
     ``status`` is ``converging`` for members of a club, ``diverging`` for countries that fit none,
     and ``incomplete`` for those that do not span the range. Clubs are numbered from the largest
-    economies down, and come with their size, speed of convergence and t statistic.
+    economies down, and come with their size, speed of convergence and t statistic. A club that
+    passes the test together with the one before is merged into it.
     """
     years = end_year - start_year + 1
     if years < MIN_YEARS:
         raise ValueError(
             f"The test needs at least {MIN_YEARS} years, got {start_year} to {end_year}"
         )
-    logs = F.col("logs")
-    first, last = F.get(logs, 0), F.get(logs, years - 1)
-    is_covered = F.size(logs) == years
-    bands = {
-        "level_band": F.when(is_covered, F.floor(clip(last, LEVEL_LIMIT) / LEVEL_BAND)),
-        "growth_band": F.when(is_covered, F.floor(clip(last - first, GROWTH_LIMIT) / GROWTH_BAND)),
-    }
     series = country_series(filter_years(continuous, start_year, end_year))
-    countries = checkpoint(
-        series.select("country_name", F.transform("totals", F.ln).alias("logs")).withColumns(bands)
-    )
-    clubs = _club_of_each_band(countries.where(is_covered), years)
-    status = (
-        F.when(~is_covered, "incomplete")
-        .when(F.isnull("club_id"), "diverging")
-        .otherwise("converging")
-    )
-    return countries.join(F.broadcast(clubs), list(bands), "left").select(
-        "country_name", status.alias("status"), *clubs.drop(*bands).columns
-    )
+    countries = checkpoint(series.select("country_name", F.transform("totals", F.ln).alias("logs")))
+    is_covered, level = F.size("logs") == years, F.get("logs", years - 1)
+    free = _in_order(countries.where(is_covered), [level.desc(), "country_name"], "position")
+
+    clubs, diverging = [], []
+    while (leader := _first_converging_pair(free)) is not None:
+        diverging.append(free.where(F.col("position") < leader))
+        moments, members, free = _next_club(free.where(F.col("position") >= leader))
+        if clubs and log_t_test(clubs[-1][0] + moments)[1][0] > CRITICAL_T:
+            clubs[-1] = clubs[-1][0] + moments, [*clubs[-1][1], members]
+        else:
+            clubs.append((moments, [members]))
+
+    parts = [
+        *(_labelled(rows, "converging", n, moments) for n, (moments, rows) in enumerate(clubs, 1)),
+        _labelled([*diverging, free], "diverging"),
+        _labelled([countries.where(~is_covered)], "incomplete"),
+    ]
+    return reduce(DataFrame.union, parts)

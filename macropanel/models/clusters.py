@@ -1,8 +1,8 @@
 """Types of growth history, learned by k-means.
 
-Lloyd's algorithm runs over all paths until the clusters settle. It starts from the best of several
-fits to a small sample, which avoids poor local optima and saves most of the passes. The sample is
-chosen by hash, so the result does not depend on partitioning.
+Every pass reads all paths and carries all restarts at once: first the draws of k-means++, then
+Lloyd's algorithm until each restart has settled. The draws go by hashes of the names, so the result
+does not depend on partitioning.
 """
 
 from collections.abc import Iterator
@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import hashed_fraction
-from macropanel.models.vectors import refine_centres, squared_distances, sums_by_label, to_matrix
+from macropanel.models.vectors import sum_over_paths, sums_by_label, to_matrix
 from macropanel.sources.tables import small_table
 from macropanel.workspace import checkpoint
 
 CLUSTERS = 6
-SAMPLE_PATHS = 4096
 RESTARTS = 12
-SAMPLE_PASSES = 40
-MAX_PASSES = 50
-# Lloyd's algorithm stops once at most this share of the countries would change cluster.
+MAX_PASSES = 300
+# A restart has settled once at most this share of the countries would change cluster.
 SETTLED_SHARE = 0.02
 
 _ASSIGNMENTS_SCHEMA = "country_name string, cluster_id int, distance double"
@@ -37,85 +35,112 @@ class Clustering(NamedTuple):
     profiles: DataFrame
 
 
-def _sample(paths: DataFrame, seed: int) -> pa.Table:
-    """A priority sample of the distinct paths, so that a common path takes up only one place."""
-    priority = F.col("count") / hashed_fraction(F.lit(seed), "path")
-    distinct = paths.groupBy("path").count().withColumn("priority", priority)
-    # About twice the sample passes this bar, so tasks send few candidates however many they are.
-    bar = paths.agg(F.approx_count_distinct(F.xxhash64("path"))).scalar() / (2 * SAMPLE_PATHS)
-    candidates = distinct.where(F.col("priority") >= bar)
-    return candidates.orderBy(F.desc("priority"), "path").limit(SAMPLE_PATHS).toArrow()
+class _Fit(NamedTuple):
+    """The clusters around some centres, and how many paths were in another one a pass before."""
 
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    cost: float
+    changed: int
 
-def _starting_centres(sample: pa.Table, clusters: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ fits to the sample."""
-    points, weights = to_matrix(sample["path"]), np.asarray(sample["count"], dtype=float)
-    if len(points) == SAMPLE_PATHS:
-        weights = np.maximum(weights, np.min(sample["priority"]))
-    random = np.random.default_rng(seed)
 
-    def fit() -> np.ndarray:
-        chosen, gaps = [], np.full(len(points), np.inf)
-        while len(chosen) < clusters and gaps.any():
-            odds = weights * gaps if chosen else weights
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            gaps = np.minimum(gaps, np.square(points - points[chosen[-1]]).sum(axis=1))
-        return refine_centres(points, weights, points[chosen], SAMPLE_PASSES)
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by centre and point, row by row, so that equal paths get equal ones."""
+    return np.array([np.square(points - centre).sum(axis=1) for centre in centres])
 
-    fits = (fit() for _ in range(RESTARTS))
-    return min(fits, key=lambda centres: weights @ squared_distances(points, centres).min(1))
 
+def _draw_centres(paths: DataFrame, chosen: list[np.ndarray], seed: int) -> np.ndarray | None:
+    """For each restart, a path drawn in proportion to its squared distance from those chosen."""
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Row by row, so that equal paths get equal answers wherever they lie in a batch."""
-    return np.argmin([np.square(points - centre).sum(axis=1) for centre in centres], axis=0)
-
-
-def _lloyd_pass(
-    paths: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The sizes and means of the clusters around the centres, and how many paths changed."""
-    count = len(centres)
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((count, centres.shape[1] + 2))
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = to_matrix(batch["path"])
-            labels = _nearest(points, centres)
-            terms = np.column_stack(
-                [points, np.ones(len(points)), labels != _nearest(points, earlier)]
+            points, odds = to_matrix(batch["path"]), 1.0
+            if chosen:
+                odds = np.array([_gaps(points, own).min(axis=0) for own in np.stack(chosen, 1)]).T
+            priority = odds / -np.log(to_matrix(batch["lots"]) * (1 - 2**-53))
+            yield pa.record_batch(
+                {
+                    "restart": np.arange(priority.shape[1]),
+                    "priority": priority.max(axis=0),
+                    "path": batch["path"].take(priority.argmax(axis=0)),
+                }
             )
-            totals += sums_by_label(terms, labels, count)
-        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
-    partial = paths.select("path").mapInArrow(sum_up, "slot bigint, total double")
-    slots = sorted(partial.groupBy("slot").sum("total").collect())
-    totals = np.reshape([total for _, total in slots], (count, -1))
-    sizes = totals[:, -2:-1]
-    means = np.divide(totals[:, :-2], sizes, out=centres.copy(), where=sizes > 0)
-    return sizes.ravel().astype(int), means, int(totals[:, -1].sum())
+    lots = F.transform(
+        F.sequence(F.lit(1), F.lit(RESTARTS)),
+        lambda restart: hashed_fraction(F.lit(seed), F.lit(len(chosen)), restart, "country_name"),
+    )
+    winners = (
+        paths.select("path", lots.alias("lots"))
+        .mapInArrow(draw, "restart bigint, priority double, path array<double>")
+        .where("priority > 0")
+        .groupBy("restart")
+        .agg(F.max(F.struct("priority", "path"))["path"])
+        .collect()
+    )
+    return np.array([path for _, path in sorted(winners)]) if len(winners) == RESTARTS else None
+
+
+def _lloyd_pass(paths: DataFrame, starts: list[np.ndarray], earlier: list[np.ndarray]) -> list[_Fit]:
+    """One pass for several restarts, each with its centres and those of its pass before."""
+
+    def terms(points: np.ndarray) -> np.ndarray:
+        totals = []
+        for centres, before in zip(starts, earlier):
+            gaps = _gaps(points, centres)
+            labels = gaps.argmin(axis=0)
+            moved = labels != _gaps(points, before).argmin(axis=0)
+            columns = np.column_stack([points, np.ones(len(points)), gaps.min(axis=0), moved])
+            totals.append(sums_by_label(columns, labels, len(centres)))
+        return np.array(totals)
+
+    fits, shape = [], (len(starts), len(starts[0]), -1)
+    for centres, totals in zip(starts, sum_over_paths(paths, terms).reshape(shape)):
+        sizes, costs, changed = totals[:, -3:].T
+        means = totals[:, :-3] / np.maximum(sizes, 1)[:, None]
+        cost = costs.sum() - sizes @ np.square(means - centres).sum(axis=1)
+        fits.append(_Fit(centres, sizes.astype(int), means, cost, int(changed.sum())))
+    return fits
+
+
+def _best_fit(paths: DataFrame, starts: list[np.ndarray]) -> _Fit:
+    """Run every restart until it settles, or would lose a cluster, and take the tightest."""
+    moving, settled, stuck = _lloyd_pass(paths, starts, starts), [], []
+    for _ in range(MAX_PASSES):
+        successors = _lloyd_pass(paths, *zip(*((fit.means, fit.centres) for fit in moving)))
+        pairs, moving = zip(moving, successors), []
+        for fit, successor in pairs:
+            if successor.changed <= SETTLED_SHARE * fit.sizes.sum():
+                settled.append(fit)
+            elif successor.sizes.all():
+                moving.append(successor)
+            else:
+                stuck.append(fit)
+        if not moving:
+            # The last digits depend on the order of summation, and must not decide.
+            return min(settled or stuck, key=lambda fit: np.float32(fit.cost))
+    raise RuntimeError(f"The clusters did not settle within {MAX_PASSES} passes")
 
 
 def growth_clusters(paths: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> Clustering:
-    """Cluster the result of ``growth_paths``. With few distinct paths there are fewer clusters."""
-    spark, paths = paths.sparkSession, checkpoint(paths)
-    sample = _sample(paths, seed)
-    if not len(sample):
+    """Cluster the result of ``growth_paths``. With few distinct paths there are fewer clusters.
+
+    Raises:
+        RuntimeError: If the clusters do not settle within ``MAX_PASSES``.
+    """
+    spark, paths, chosen = paths.sparkSession, checkpoint(paths), []
+    while len(chosen) < clusters and (drawn := _draw_centres(paths, chosen, seed)) is not None:
+        chosen.append(drawn)
+    if not chosen:
         schemas = (_ASSIGNMENTS_SCHEMA, _PROFILES_SCHEMA)
         return Clustering(*(small_table(spark, [], schema) for schema in schemas))
-
-    centres = _starting_centres(sample, clusters, seed)
-    sizes, means, _ = _lloyd_pass(paths, centres, centres)
-    for _ in range(MAX_PASSES):
-        next_sizes, next_means, changed = _lloyd_pass(paths, means, centres)
-        if changed <= SETTLED_SHARE * sizes.sum() or not next_sizes.all():
-            break
-        centres, sizes, means = means, next_sizes, next_means
+    centres, sizes, means, *_ = _best_fit(paths, list(np.stack(chosen, axis=1)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = to_matrix(batch["path"])
-            labels = _nearest(points, centres)
+            labels = _gaps(points, centres).argmin(axis=0)
             yield pa.record_batch(
                 {
                     "country_name": batch["country_name"],
@@ -128,8 +153,5 @@ def growth_clusters(paths: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -
         {"cluster_id": number, "countries": size, "mean_path": mean}
         for number, (size, mean) in enumerate(zip(sizes, means))
     )
-    return Clustering(
-        paths.mapInArrow(assign, _ASSIGNMENTS_SCHEMA), small_table(
-            spark, profiles, _PROFILES_SCHEMA
-        )
-    )
+    assignments = paths.mapInArrow(assign, _ASSIGNMENTS_SCHEMA)
+    return Clustering(assignments, small_table(spark, profiles, _PROFILES_SCHEMA))

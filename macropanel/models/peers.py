@@ -1,8 +1,8 @@
 """For every country, the countries with the most similar growth history.
 
-Paths are filed under the cells of a ``CellIndex``, and each country visits only the cells nearest
-to it. How many it visits is not fixed: it is raised until a sample of countries finds the wanted
-share of its true peers, which are computed exactly. Reported distances are always exact.
+Paths are filed under the cells of a ``CellIndex`` that is fitted to all of them, and each country
+visits only the cells nearest to it. How many it visits is not fixed: it is raised until some probes
+find the wanted share of their true peers among all paths. Reported distances are always exact.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import hashed_fraction
-from macropanel.models.cell_index import CellIndex
+from macropanel.models.cell_index import CellIndex, codebook_shape
 from macropanel.models.vectors import squared_distances, to_lists, to_matrix
 from macropanel.operators.joins import lookup_join
 from macropanel.operators.ordering import first_rows
@@ -23,13 +23,12 @@ from macropanel.workspace import checkpoint
 
 PEERS = 5
 TARGET_RECALL = 0.93
-CELL_ROWS = 1024
+CELL_ROWS = 128
 # Cells with more members or visitors than this are cut into blocks of about these sizes.
 BLOCK_MEMBERS = 4096
 BLOCK_VISITORS = 65_536
-SAMPLE_PATHS_PER_CELL = 32
-MAX_SAMPLE_PATHS = 16_384
-CALIBRATION_PATHS = 200
+# So many probes measure the recall to within about two points, whatever the number of countries.
+PROBES = 500
 
 PEERS_SCHEMA = "country_name string, rank int, peer_name string, distance double"
 
@@ -199,12 +198,24 @@ def _peers_of_copies(paths: DataFrame, points: DataFrame, peers: int) -> DataFra
     )
 
 
+def fit_search(
+    points: DataFrame, count: int, peers: int, recall: float, probes: int
+) -> tuple[CellIndex, int]:
+    """The index over ``count`` stored points, and how many of its cells each of them must visit."""
+    levels, size = codebook_shape(math.ceil(count / CELL_ROWS))
+    drawn = to_matrix(_sample(points, count, levels * size + probes)["path"])
+    index = CellIndex.fit(points, drawn[: levels * size].reshape(levels, size, -1))
+    asking = drawn[-probes:]
+    return index, _visits_needed(index, asking, _true_peers(points, asking, peers), recall)
+
+
 def similar_economies(
-    paths: DataFrame, peers: int = PEERS, recall: float = TARGET_RECALL
+    paths: DataFrame, peers: int = PEERS, recall: float = TARGET_RECALL, probes: int = PROBES
 ) -> DataFrame:
     """Each country's nearest other countries in ``growth_paths``, by Euclidean distance.
 
-    ``recall`` is the share of true peers to aim for; 1 visits every cell and is exact.
+    ``recall`` is the share of true peers to aim for, as measured on so many ``probes``; 1 visits
+    every cell and is exact.
     """
     paths = checkpoint(paths)
     points = checkpoint(first_rows(paths, ["path"], ["country_name"], peers + 1).drop("rank"))
@@ -212,15 +223,9 @@ def similar_economies(
     if count < 2:
         return small_table(paths.sparkSession, [], PEERS_SCHEMA)
 
-    cells = math.ceil(count / min(CELL_ROWS, 2 * math.sqrt(count)))
-    sample_size = min(max(cells * SAMPLE_PATHS_PER_CELL, CALIBRATION_PATHS), MAX_SAMPLE_PATHS)
-    sample = _sample(points, count, sample_size + CALIBRATION_PATHS)
-    matrix = to_matrix(sample["path"])
-    index, probes = CellIndex.fit(matrix[:sample_size], cells), matrix[-CALIBRATION_PATHS:]
-    visits = _visits_needed(index, probes, _true_peers(points, probes, peers), recall)
-
-    placed = checkpoint(_place(points, index, visits))
-    candidates = _candidates(placed, sample["country_name"][: peers + 1].to_pylist(), peers)
+    placed = checkpoint(_place(points, *fit_search(points, count, peers, recall, probes)))
+    spare = points.select("country_name").orderBy("country_name").take(peers + 1)
+    candidates = _candidates(placed, [row.country_name for row in spare], peers)
     others = candidates.where(F.col("country_name") != F.col("peer_name"))
     distinct = others.repartition("country_name").distinct()
     nearest = first_rows(distinct, ["country_name"], ["distance", "peer_name"], peers)

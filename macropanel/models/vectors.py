@@ -1,5 +1,9 @@
 """Countries as vectors over the years, and the NumPy helpers for them."""
 
+import pickle
+from collections.abc import Callable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -68,16 +72,26 @@ def sums_by_label(points: np.ndarray, labels: np.ndarray, count: int) -> np.ndar
     return np.column_stack([np.bincount(labels, axis, count) for axis in points.T])
 
 
-def refine_centres(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, passes: int
-) -> np.ndarray:
-    """Lloyd's algorithm on a weighted sample. A centre without points stays where it is."""
-    for _ in range(passes):
-        labels = squared_distances(points, centres).argmin(axis=1)
-        mass = np.bincount(labels, weights, len(centres))[:, None]
-        sums = sums_by_label(points * weights[:, None], labels, len(centres))
-        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def sum_over_paths(paths: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass over all paths: the flattened sum of what ``terms`` gives for each batch of them."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.ravel(sum((terms(to_matrix(batch["path"])) for batch in batches), 0.0))
+        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals})
+
+    partial = paths.select("path").mapInArrow(sum_up, "slot bigint, total double")
+    return partial.groupBy("slot").sum("total").toArrow().sort_by("slot")[1].to_numpy()
+
+
+def task_summaries(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], object]
+) -> dict[int, object]:
+    """A summary of fixed size for each partition that has rows, by ascending partition number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            summary = pickle.dumps(summarise(chain([first], batches)))
+            yield pa.record_batch({"summary": [summary]})
+
+    gathered = rows.mapInArrow(run, "summary binary").select(F.spark_partition_id(), "summary")
+    return {task: pickle.loads(summary) for task, summary in sorted(gathered.collect())}

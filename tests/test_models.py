@@ -120,8 +120,14 @@ def test_clusters_rival_the_best_of_ten_runs(spark, large_sample_dir):
     assert cost <= 1.05 * min(k_means_cost(paths.to_numpy(), seed) for seed in range(10))
 
 
-def test_clusters_settle_from_a_small_sample_in_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "SAMPLE_PATHS", 30)
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    paths = named_paths(np.random.default_rng(0).normal(0, 0.05, (600, 20)))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.growth_clusters(paths_frame(spark, paths))
+
+
+def test_clusters_are_the_same_in_any_partitioning(spark):
     noise = np.random.default_rng(0).normal(0, 0.05, (600, 20))
     paths = named_paths(np.vstack([noise, np.zeros((300, 20))]))
     first, second = (
@@ -231,6 +237,43 @@ def test_every_club_passes_the_test_on_its_own_members(spark, data_dir):
         assert set(members.club_size) == {len(members)}
 
 
+def clubs_one_by_one(logs):
+    """The names in each club, by the textbook procedure on a table of countries by years."""
+
+    def statistics(sums):
+        return clubs.log_t_test(sums)[1]
+
+    ranked = logs.sort_index().sort_values(2020, ascending=False, kind="stable")
+    moments = np.column_stack([np.ones(len(ranked)), ranked, np.square(ranked)])
+    found, free = [], np.arange(len(ranked))
+    while len(free) > 1:
+        leading = statistics(np.cumsum(moments[free], axis=0))[1:]
+        leading = leading[: np.append(leading <= -1.65, True).argmax()]
+        if not len(leading):
+            free = free[1:]
+            continue
+        core, outside = np.split(free, [leading.argmax() + 2])
+        fit = statistics(moments[core].sum(axis=0) + moments[outside])
+        club = np.r_[core, outside[np.argsort(-fit, kind="stable")[: (fit > 0).sum()]]]
+        club = club[: np.flatnonzero(statistics(np.cumsum(moments[club], 0)) > -1.65)[-1] + 1]
+        free = np.setdiff1d(free, club)
+        if found and statistics(moments[np.r_[found[-1], club]].sum(axis=0)) > -1.65:
+            club = np.r_[found.pop(), club]
+        found.append(club)
+    return [set(ranked.index[club]) for club in found]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
+def test_clubs_equal_those_formed_country_by_country(spark, request, as_if_large, folder):
+    data_dir = request.getfixturevalue(folder)
+    filled = sql_result("fill_gaps", data_dir).to_pandas().query("2000 <= year <= 2020")
+    logs = np.log(filled.pivot(index="country_name", columns="year", values="gdp_usd")).dropna()
+    expected = clubs_one_by_one(logs)
+    result = estimates.convergence_clubs(spark, data_dir).toPandas().set_index("country_name")
+    assert [set(members.index) for _, members in result.groupby("club_id")] == expected
+    assert set(result.query("status == 'diverging'").index) == set(logs.index).difference(*expected)
+
+
 def test_planted_clubs_are_found(spark):
     rng = random.Random(0)
 
