@@ -37,9 +37,10 @@ MIXED_FILE_ORDER = (*FILE_ORDER, "source_format")
 def source_order(rows: DataFrame) -> tuple[str, ...]:
     """The columns that give each row's position in its source.
 
-    They order the observations that one country has within one year.
+    They order the observations that one country has within one year. A store that holds every cell
+    once has no source order any more, and goes by the codes.
     """
-    for order in (TABLE_ORDER, MIXED_FILE_ORDER, FILE_ORDER):
+    for order in (TABLE_ORDER, MIXED_FILE_ORDER, FILE_ORDER, SERIES_KEY):
         if set(order) <= set(rows.columns):
             return order
     raise ValueError(f"Expected the columns {TABLE_ORDER} or {FILE_ORDER}, got {rows.columns}")

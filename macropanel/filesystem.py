@@ -2,12 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
+STAGING_FOLDER = "_staging"
+COMPLETION_MARKER = "_COMPLETE"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -67,24 +69,65 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
     system, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
+def staging_path(folder: str) -> str:
+    """An unused path inside a folder, for output that is not complete yet."""
+    return f"{folder}/{STAGING_FOLDER}/{_stamp()}"
+
+
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> None:
     """Make ``folder/name`` hold what ``write`` puts at the unused path that it is given.
 
     Earlier output stays in place until the new one is complete, so a failed rerun costs nothing.
     It is then kept under ``folder/_replaced``: nothing is ever deleted.
     """
-    target = f"{folder}/{name}"
+    target, staged = f"{folder}/{name}", staging_path(folder)
     if not exists(spark, target):
         write(target)
         return
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write(f"{target}.{stamp}")
-    _move(spark, target, f"{folder}/{REPLACED_FOLDER}/{name}.{stamp}")
-    _move(spark, f"{target}.{stamp}", target)
+    write(staged)
+    move(spark, target, f"{folder}/{REPLACED_FOLDER}/{name}.{_stamp()}")
+    move(spark, staged, target)
+
+
+def publish_together(
+    spark: SparkSession, folder: str, names: Collection[str], write: Callable[[str], object]
+) -> None:
+    """``publish`` for a set: what ``write`` puts into the folder it is given replaces ``names``.
+
+    All of the new set is written before any of the old is touched. The completion marker goes first
+    and returns last, so a stop never leaves a mix of two sets that passes for complete.
+    """
+    present = list_names(spark, folder)
+    earlier = [name for name in (COMPLETION_MARKER, *names) if name in present]
+    if earlier:
+        staged, retired = staging_path(folder), f"{folder}/{REPLACED_FOLDER}/{_stamp()}"
+        write(staged)
+        for name in earlier:
+            move(spark, f"{folder}/{name}", f"{retired}/{name}")
+        for name in list_names(spark, staged):
+            move(spark, f"{staged}/{name}", f"{folder}/{name}")
+    else:
+        write(folder)
+    write_text(spark, f"{folder}/{COMPLETION_MARKER}", "")

@@ -25,18 +25,19 @@ _FIELD = rf',((?:{_OPENED}"?+)?+[^,]*+)'
 _QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
 
 
-def _without_mark(text: Column) -> Column:
+def without_mark(text: Column) -> Column:
+    """The text without the byte order mark that it may start with."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
     """The records of a file, header included. Blank lines and the byte order mark are skipped."""
-    return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_mark(text), F.lit(_RECORD), 0)
 
 
 def header_record(text: Column) -> Column:
     """The first of ``split_records``, or the empty string if there is none."""
-    return F.regexp_extract(_without_mark(text), _RECORD, 0)
+    return F.regexp_extract(without_mark(text), _RECORD, 0)
 
 
 def has_unclosed_quote(text: Column) -> Column:

@@ -1,24 +1,62 @@
-"""Strict reading of JSON text that sits in a column."""
+"""Strict reading of JSON text that sits in a column.
+
+Spark's JSON functions stop after the first value and ignore what follows. So a text is placed
+inside other JSON, ahead of a seal that no text can know, and counts only if the reader finds the
+seal in its place. Bare ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, spelled exactly so.
+"""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How Spark spells the number NaN when it reads it as a string.
+NOT_A_NUMBER = '"NaN"'
+
 _STRICT = {"allowSingleQuotes": "false"}
+_SEAL = f"seal{uuid.uuid4().hex}"
+# Spark also takes +INF, -INF and +Infinity for numbers. This finds them outside strings.
+_LOOSE_INFINITY = r'(?s)\A(?:[^"+-]++|"(?:[^"\\]++|\\.)*+"|\+(?!I)|-(?!IN))*+[+-]'
+_LEADING_QUOTE = r'(?<!\\)"(?=\\"|\\u0022)'
+
+
+def read_object(text: Column, schema: str) -> Column:
+    """The listed keys of a JSON object. The field ``misfit`` is set if one has another type."""
+    options = _STRICT | {"columnNameOfCorruptRecord": "misfit"}
+    return F.from_json(text, f"{schema}, misfit string", options)
+
+
+def has_loose_infinity(text: Column) -> Column:
+    """True if the text has a bare infinity that only Spark's reader would accept."""
+    may_have_one = text.contains("INF") | text.contains("+I")
+    return F.when(may_have_one, text.rlike(_LOOSE_INFINITY)).otherwise(False)
 
 
 def is_json(text: Column) -> Column:
-    """True if the whole text is exactly one JSON value.
+    """True if the whole text is exactly one JSON value: only that fits an object and a list."""
+
+    def fits(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"":{opening}'), text, F.lit(f'{closing},"{_SEAL}":true}}'))
+        return F.from_json(wrapped, f"{_SEAL} boolean", _STRICT)[_SEAL].eqNullSafe(True)
+
+    return fits("", "") & fits("[", "]") & ~has_loose_infinity(text)
+
 
-    Spark's JSON functions stop after the first value and ignore what follows. So the text is
-    placed in an object, once as a value and once in a list, ahead of its own checksum. Only one
-    complete value lets the reader get through both places to that checksum.
+def read_whole(text: Column, data_type: str, example: str) -> Column:
+    """The text as a value of the type, in one pass; null unless it is exactly one such value.
+
+    ``example`` is JSON of that type with a ``%s`` in one of its strings, where the seal goes.
+    ``has_loose_infinity`` is left to the caller.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"value":'), text, F.lit(',"list":['), text, F.lit('],"checksum":'),
-        checksum.cast("string"), F.lit("}"),
-    )
-    return F.from_json(wrapped, "checksum bigint", _STRICT)["checksum"].eqNullSafe(checksum)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{example % _SEAL}]}}"))
+
+    def first_if_sealed(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        is_sealed = parsed["misfit"].isNull() & F.get(values, 1).cast("string").contains(_SEAL)
+        return F.when(is_sealed, F.get(values, 0))
+
+    parsed = read_object(wrapped, f"{_SEAL} array<{data_type}>")
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def opens_with(text: Column, bracket: str) -> Column:
@@ -26,13 +64,32 @@ def opens_with(text: Column, bracket: str) -> Column:
     return text.rlike(rf"\A[ \t\r\n]*+\{bracket}")
 
 
-def read_object(text: Column, schema: str) -> Column:
-    """The listed keys of a JSON object. The field ``misfit`` is set if one has another type."""
-    options = _STRICT | {"columnNameOfCorruptRecord": "misfit"}
-    return F.from_json(text, f"{schema}, misfit string", options)
+def last_of_repeated(text: Column, key: str) -> Column:
+    """An object that may repeat a key, cut down to that key's last value; else the text itself."""
+    name = f'"{key}"'
+    may_repeat = F.position(F.lit(name), text, F.instr(text, name) + 1) > 0
+    # Read as a string, a list could not be told from a string that holds one.
+    is_plain = ~text.rlike(rf'{name}\s*+:\s*+"\s*+[\[{{\\]') & opens_with(text, "{")
+    last = F.concat(F.lit(f"{{{name}:"), read_object(text, f"{key} string")[key], F.lit("}"))
+    return F.when(may_repeat & is_plain & is_json(text), last).otherwise(text)
+
+
+def mark_quoted_strings(text: Column) -> Column:
+    """Double the quote that a string starts with.
+
+    Spark reads numbers that are not finite as strings in quotes. After this step, no real string
+    looks like one of them.
+    """
+    marked = F.regexp_replace(text, _LEADING_QUOTE, r'"\\"')
+    return F.when(text.contains('"\\'), marked).otherwise(text)
+
+
+def string_text(value: Column) -> Column:
+    """A string of a text that went through ``mark_quoted_strings``, as it was written."""
+    return F.when(value.startswith('""'), F.substr(value, F.lit(2))).otherwise(value)
 
 
-def scalar_text(value: Column) -> Column:
-    """A JSON value read as a string, without the quotes that Spark puts around infinite numbers."""
+def number_text(value: Column) -> Column:
+    """A value of such a text, without the quotes that Spark puts around infinite numbers."""
     infinite = value.isin('"Infinity"', '"-Infinity"')
     return F.when(infinite, F.btrim(value, F.lit('"'))).otherwise(value)

@@ -52,10 +52,10 @@ def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFr
     """A row per series: ``row_id``, the five ids and the parallel arrays ``years`` and ``cells``.
 
     Other columns are dropped, and so are year columns outside ``years``, which a columnar source
-    then never reads. A table without an integer ``row_id`` is numbered in the order of its rows.
+    then never reads. A table without a ``row_id`` is numbered in the order of its rows.
 
     Raises:
-        ValueError: If one of the five id columns is missing.
+        ValueError: If one of the five id columns is missing, or ``row_id`` is no whole number.
     """
     wide = strip_headers(wide)
     headers = ID_COLUMNS if _uses_table_names(wide) else tuple(ID_HEADERS)
@@ -63,11 +63,13 @@ def wide_records(wide: DataFrame, years: Container[int] | None = None) -> DataFr
         missing = min(({*names} - {*wide.columns} for names in (ID_HEADERS, ID_COLUMNS)), key=len)
         raise ValueError(f"The table lacks the id columns {sorted(missing)}")
     found = year_columns(wide, years)
-    has_row_id = dict(wide.dtypes).get("row_id") in ("bigint", "int")
+    id_type = dict(wide.dtypes).get("row_id")
+    if id_type and not re.fullmatch(r"(tiny|small|big)?int|decimal\(\d+,0\)", id_type):
+        raise ValueError(f"row_id must be a whole number, but its type is {id_type}")
     wide = _without_lookalikes(wide, {"row_id", *headers, *found})
     cells = ", ".join(f"string(`{name}`)" for name in found)
     return wide.selectExpr(
-        "row_id" if has_row_id else "monotonically_increasing_id() AS row_id",
+        "bigint(row_id) AS row_id" if id_type else "monotonically_increasing_id() AS row_id",
         *(f"string(`{header}`) AS {name}" for header, name in zip(headers, ID_COLUMNS)),
         f"CAST(array({', '.join(map(str, found.values()))}) AS array<int>) AS years",
         f"CAST(array({cells}) AS array<string>) AS cells",

@@ -58,8 +58,10 @@ def gdp_concentration(totals: DataFrame) -> DataFrame:
     keys = ["year", "continent"]
     value, position, size = F.col("gdp_usd"), F.col("position"), F.col("group_size")
     total = F.sum(value)
+    # The lot lets the range sort spread equal totals over tasks.
+    ranked = known.select(*keys, value, F.hash("country_name").alias("lot"))
     return (
-        with_position(known.select(*keys, value), keys, ["gdp_usd"])
+        with_position(ranked, keys, ["gdp_usd", "lot"])
         .groupBy("continent", "year")
         .agg(
             F.count("*").alias("countries"),

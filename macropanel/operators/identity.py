@@ -71,3 +71,31 @@ def country_identity_groups(records: DataFrame) -> DataFrame:
     return lookup_join(grouped, sizes, ["group_name"], "left").select(
         name, "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
+
+
+def linked_totals(totals: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join the country totals of each of the ``country_identity_groups`` into one series.
+
+    Where several names report a year, the newest counts: the one that started reporting last, then
+    that stopped last, then the first by name. The others' sum is ``overlap_usd``. Names that belong
+    to no group, the empty one among them, keep their totals.
+    """
+    name, total, year = F.col("country_name"), F.col("gdp_usd"), ["group_name", "year"]
+    series = totals.groupBy(name).agg(
+        F.struct(-F.min("year"), -F.max("year"), name).alias("age"),
+        F.collect_list(F.struct("year", total)).alias("totals"),
+    )
+    linked = groups.where(F.col("group_size") > 1).select(name, "group_name")
+    rows = checkpoint(series.join(linked, "country_name", "left")).select(
+        "group_name", name, "age", F.inline("totals")
+    )
+    alone, shared = rows.where("group_name IS NULL"), rows.where("group_name IS NOT NULL")
+    newest = shared.groupBy(*year).agg(F.min_by(name, "age").alias("source_name"))
+    counts = name == F.col("source_name")
+    # The others are summed on their own: a large total would swallow a small one's digits.
+    merged = lookup_join(shared, newest, year).groupBy(*year, "source_name").agg(
+        F.sum(F.when(counts, total)).alias("gdp_usd"),
+        F.count("*").alias("names_reporting"),
+        F.sum(F.when(counts, 0.0).otherwise(total)).alias("overlap_usd"),
+    )
+    return merged.union(alone.select(name, "year", name, total, F.lit(1), F.lit(0.0)))

@@ -33,16 +33,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], leeway: int = 1) -> Column | None:
     """A condition for the keys whose rows would overfill a task; ``None`` if there are none.
 
     They are found by counting a sample, and are at most twice as many as the shuffle partitions.
-    Use the condition only to balance work, never to decide a result.
+    Keys below ``leeway`` times ``MIN_HOT_ROWS`` rows are never hot. Use the condition only to
+    balance work, never to decide a result.
     """
     key_hash, most = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / MIN_HOT_ROWS)
+    least = leeway * MIN_HOT_ROWS
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / least)
     counts = rows.select(key_hash.alias("key")).sample(rate, seed=0).rollup("key").count()
-    large = counts.where(F.col("count") > rate * MIN_HOT_ROWS).orderBy(F.desc("count"), "key")
+    large = counts.where(F.col("count") > rate * least).orderBy(F.desc("count"), "key")
     frequent = dict(large.take(most + 1))
     total = frequent.pop(None, 0)
     hot = [key for key, count in frequent.items() if count > total / most]

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.columns import TABLE_ORDER, source_order
+from macropanel.columns import SERIES_KEY, TABLE_ORDER, source_order
 from macropanel.functions.numbers import hashed_fraction
 from macropanel.operators.joins import broadcast_if_small, hot_key_condition, shuffle_partitions
 from macropanel.workspace import checkpoint
 
+CELLS_PER_RECORD = 20
 MAX_SOURCE_BLOCKS = 2048
 SAMPLES_PER_BLOCK = 256
 PAGE_ROWS = 8192
@@ -60,6 +61,8 @@ def with_source_block(rows: DataFrame) -> DataFrame:
         return rows
     if source_order(rows) == TABLE_ORDER:
         position = F.col("row_id").cast("double")
+    elif source_order(rows) == SERIES_KEY:
+        position = F.conv(F.rpad(F.hex("country_code"), 12, "0"), 16, 10).cast("double")
     else:
         position = F.col("file_id") + F.col("record_no") / 2.0**31
     levels = (min(shuffle_partitions(rows), MAX_SOURCE_BLOCKS) - 1).bit_length()
@@ -79,23 +82,42 @@ def with_source_block(rows: DataFrame) -> DataFrame:
     return searched.drop("cuts", "place")
 
 
+def with_hot_blocks(rows: DataFrame, leeway: int = 1) -> DataFrame:
+    """``with_source_block`` for the countries too large for one task; the others' block is null.
+
+    This counts a sample of the names at once, which costs least on records, before their cells are
+    parsed. Rows that have a block already are returned as they are.
+    """
+    if "block" in rows.columns:
+        return rows
+    is_hot = hot_key_condition(rows, ["country_name"], leeway)
+    if is_hot is None:
+        return rows.withColumn("block", F.lit(None).cast("int"))
+    return with_source_block(rows).withColumn("block", F.when(is_hot, F.col("block")))
+
+
 def with_previous_value(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``previous_value``: the group's preceding value by year and source order, or null.
+    """Add ``previous_value``: the preceding value by year and source order, or null.
 
-    The first window works inside pieces of one year and source block. In the second, only the
-    first and last rows of a group's pieces meet, which closes the seams between them.
+    The keys include the country. Ordinary countries take one plain window. For those that
+    ``with_hot_blocks`` splits, a first window works inside pieces of one year and block. In a
+    second, only the first and last rows of the pieces meet, which closes the seams between them.
     """
-    order = source_order(panel)
+    order, blocks = source_order(panel), with_hot_blocks(panel, CELLS_PER_RECORD)
+    country = Window.partitionBy(*keys).orderBy("year", *order)
+    ordinary = blocks.where("block IS NULL").select(
+        *panel.columns, F.lag("value").over(country).alias("previous_value")
+    )
     piece = Window.partitionBy(*keys, "year", "block").orderBy(*order)
     before, after = F.lag("value").over(piece), F.lead("value").over(piece)
     inner_piece = F.when(before.isNotNull() & after.isNotNull(), F.hash("year", "block"))
     seams = Window.partitionBy(*keys, "inner_piece").orderBy("year", *order)
-    previous = F.coalesce("before", F.lag("value").over(seams))
-    return (
-        with_source_block(panel)
+    hot = (
+        blocks.where("block IS NOT NULL")
         .withColumns({"before": before, "inner_piece": inner_piece})
-        .select(*panel.columns, previous.alias("previous_value"))
+        .select(*panel.columns, F.coalesce("before", F.lag("value").over(seams)))
     )
+    return ordinary.union(hot)
 
 
 def with_position(

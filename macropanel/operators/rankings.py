@@ -12,9 +12,19 @@ RANKING_LENGTH = 10
 MAX_BROADCAST_BARS = 10_000
 
 
-def _ranking(rows: DataFrame, direction: Column, count: int, by: Sequence[str]) -> DataFrame:
-    named = with_known(rows, "country_name")
-    sums = named.groupBy(*by, "country_name").agg(F.sum("value").alias("gdp_usd"))
+def ranked_sums(
+    panel: DataFrame, continent: str | Column, year: int | Column, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each named country's ``gdp_usd`` in one continent and year: what both rankings read."""
+    named = with_known(filter_slice(panel, continent, year), "country_name")
+    return named.groupBy(*by, "country_name").agg(F.sum("value").alias("gdp_usd"))
+
+
+def ranking(
+    sums: DataFrame, *, largest_first: bool, count: int = RANKING_LENGTH, by: Sequence[str] = ()
+) -> DataFrame:
+    """The largest or the smallest of some ``ranked_sums``."""
+    direction = F.desc("gdp_usd") if largest_first else F.asc("gdp_usd")
     ranked = first_rows(sums, by, [direction, "country_name"], count)
     return ranked.select(*by, "rank", "country_name", "gdp_usd").orderBy(*by, "rank")
 
@@ -28,7 +38,8 @@ def top_countries(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The largest economies of a continent in one year. Rank 1 is the largest."""
-    return _ranking(filter_slice(panel, continent, year), F.desc("gdp_usd"), count, by)
+    sums = ranked_sums(panel, continent, year, by=by)
+    return ranking(sums, largest_first=True, count=count, by=by)
 
 
 def bottom_countries(
@@ -40,7 +51,8 @@ def bottom_countries(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The smallest economies of a continent in one year. Rank 1 is the smallest."""
-    return _ranking(filter_slice(panel, continent, year), F.asc("gdp_usd"), count, by)
+    sums = ranked_sums(panel, continent, year, by=by)
+    return ranking(sums, largest_first=False, count=count, by=by)
 
 
 def _contenders(totals: DataFrame, count: int) -> DataFrame:

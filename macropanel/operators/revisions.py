@@ -17,6 +17,7 @@ from macropanel.operators.cleaning import coerce_numeric, strip_keys
 from macropanel.operators.filters import exclude_aggregates, filter_years, with_known
 from macropanel.operators.ordering import distinct_in_order, last_row
 from macropanel.operators.series import explode_series
+from macropanel.workspace import checkpoint
 
 PUBLICATION_ORDER = ("published_at", "revision_id")
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -97,11 +98,27 @@ def trend_by_vintage(
     )
 
 
-def live_totals(cells: DataFrame) -> DataFrame:
+def revised_series(base: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Some ``current_series`` after the latest revision of every cell.
+
+    A revised cell leaves its series. Unless it is withdrawn, it becomes a series of its own under
+    the revision's name and continent.
+    """
+    ids = [*SERIES_KEY, "country_name", "continent"]
+    latest = checkpoint(latest_revisions(revisions.select(*ids, "year", "value", *PUBLICATION_ORDER)))
+    changes = latest.groupBy(*SERIES_KEY).agg(F.collect_list("year").alias("revised"))
+    stays = "array_contains(revised, years[at]) IS NOT TRUE"
+    untouched = base.join(changes, list(SERIES_KEY), "left").selectExpr(
+        *ids, *(f"filter({name}, (cell, at) -> {stays}) AS {name}" for name in ("years", "values"))
+    )
+    return untouched.union(with_known(latest, "value").selectExpr(*ids, "array(year)", "array(value)"))
+
+
+def live_totals(cells: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Count and sum the cells that are not withdrawn per continent and year, without blocs."""
     return (
         with_known(exclude_aggregates(cells), "value")
-        .groupBy("continent", "year")
+        .groupBy(*by, "continent", "year")
         .agg(F.count("*").alias("cells"), F.sum("value").alias("total_gdp_usd"))
     )
 

@@ -12,10 +12,10 @@ from macropanel.operators.cleaning import clean_records, wide_records, year_colu
 from macropanel.operators.decline import declining, country_endings
 from macropanel.operators.filters import with_known
 from macropanel.operators.growth import growth_rate, latest_growth
-from macropanel.operators.ordering import with_source_block
+from macropanel.operators.ordering import with_hot_blocks
 from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.operators.totals import yearly_totals
-from macropanel.results import Results, stack_tables
+from macropanel.results import ANALYSES, Results, stack_tables
 from macropanel.settings import DEFAULTS, Settings
 from macropanel.sources.settings_files import parse_settings
 from macropanel.workspace import Share, cache_scope, checkpoint
@@ -28,25 +28,26 @@ def continent_sums(panel: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     return yearly_totals(panel, [*by, "continent"]).withColumnRenamed("gdp_usd", "value")
 
 
-def analysis_tables(
+def summary_tables(
     panel: DataFrame,
     sums: DataFrame,
     endings: DataFrame,
     settings: Settings | SimpleNamespace,
     *,
     by: Sequence[str] = (),
+    share: Share | None = None,
 ) -> dict[str, DataFrame]:
-    """The eight tables from a panel, its ``continent_sums`` and its ``country_endings``.
+    """All tables but ``growth_rate``, from a panel, its ``continent_sums`` and ``country_endings``.
 
-    With ``by``, ``settings`` may hold columns in place of the values of ``Settings``.
+    With ``by``, ``settings`` may hold columns in place of the values of ``Settings``. ``share``
+    keeps the country sums for both rankings.
     """
     years = settings.start_year, settings.end_year
-    ranked = panel, settings.continent, settings.top_n_year
-    growth = growth_rate(panel, settings.continent, *years, by=by)
+    ranked = rankings.ranked_sums(panel, settings.continent, settings.top_n_year, by=by)
+    ranked = share(ranked) if share else ranked
     return {
-        "top_10": rankings.top_countries(*ranked, by=by),
-        "bottom_10": rankings.bottom_countries(*ranked, by=by),
-        "growth_rate": growth.drop(*source_order(panel)),
+        "top_10": rankings.ranking(ranked, largest_first=True, by=by),
+        "bottom_10": rankings.ranking(ranked, largest_first=False, by=by),
         "avg_continent": continents.avg_by_continent(
             sums, *years, by=by, count_column="observations"
         ),
@@ -57,6 +58,22 @@ def analysis_tables(
     }
 
 
+def analysis_tables(
+    panel: DataFrame,
+    sums: DataFrame,
+    endings: DataFrame,
+    settings: Settings | SimpleNamespace,
+    *,
+    by: Sequence[str] = (),
+    share: Share | None = None,
+) -> dict[str, DataFrame]:
+    """The ``summary_tables`` and the growth rates, in report order."""
+    tables = summary_tables(panel, sums, endings, settings, by=by, share=share)
+    growth = growth_rate(panel, settings.continent, settings.start_year, settings.end_year, by=by)
+    tables["growth_rate"] = growth.drop(*source_order(panel))
+    return {name: tables[name] for name in ANALYSES}
+
+
 def run_analyses(
     panel: DataFrame,
     settings: Settings = DEFAULTS,
@@ -64,7 +81,7 @@ def run_analyses(
     history: DataFrame | None = None,
     share: Share | None = None,
 ) -> Results:
-    """All eight analyses of a clean panel. Nothing runs until a result is used.
+    """All eight analyses of a clean panel. Only a check for very large countries runs at once.
 
     Args:
         panel: The clean panel; it needs only the years that the settings name.
@@ -76,14 +93,14 @@ def run_analyses(
     endings = country_endings(panel if history is None else history, settings.decline_years)
     return Results(
         settings,
-        analysis_tables(panel, share(sums) if share else sums, endings, settings),
+        analysis_tables(panel, share(sums) if share else sums, endings, settings, share=share),
         latest_growth(panel, settings.continent, *settings.end_years),
     )
 
 
 def analyse_series(series: DataFrame, settings: Settings, share: Share | None = None) -> Results:
     """``run_analyses`` for a panel in the compact form of ``clean_series``."""
-    panel = explode_series(with_source_block(series))
+    panel = explode_series(with_hot_blocks(series))
     return run_analyses(panel, settings, history=series_ends(series), share=share)
 
 
@@ -91,7 +108,7 @@ def _panel_and_history(wide: DataFrame, settings: Settings) -> tuple[DataFrame,
     """The panel of only the years that the settings name, and the ends of the whole series."""
     in_range = {year for year in year_columns(wide).values() if year in settings.years}
     records = wide_records(wide, {*in_range, *settings.end_years, settings.top_n_year})
-    return clean_records(with_source_block(records)), series_ends(clean_series(wide_records(wide)))
+    return clean_records(with_hot_blocks(records)), series_ends(clean_series(wide_records(wide)))
 
 
 def analyse_by_indicator(wide: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,7 +121,8 @@ def analyse_by_indicator(wide: DataFrame, settings: Settings = DEFAULTS) -> Data
     panel, history = (with_known(rows, *by) for rows in _panel_and_history(wide, settings))
     sums = checkpoint(continent_sums(panel, by=by))
     endings = country_endings(history, settings.decline_years, by=by)
-    return stack_tables(analysis_tables(panel, sums, endings, settings, by=by), by=by)
+    tables = analysis_tables(panel, sums, endings, settings, by=by, share=checkpoint)
+    return stack_tables(tables, by=by)
 
 
 def analyse_table(

@@ -6,17 +6,20 @@ restart does only the runs that are still open.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.decline import country_endings
-from macropanel.operators.ordering import with_source_block
+from macropanel.operators.joins import lookup_join
+from macropanel.operators.ordering import last_row, with_hot_blocks
 from macropanel.operators.series import clean_series, explode_series, series_ends
 from macropanel.plans.analyses import analysis_tables, continent_sums
-from macropanel.results import ANALYSES, COLUMN_TYPES, stack_tables
-from macropanel.settings import SETTINGS_SCHEMA, Settings
+from macropanel.results import ANALYSES, COLUMN_TYPES, STACKED_SCHEMA, stack_tables
+from macropanel.settings import DEFAULTS, SETTINGS_SCHEMA, Settings
 from macropanel.sinks.batches import BatchFolder
 from macropanel.sinks.tables import read_written, write_table
 from macropanel.sources import deliveries
@@ -28,7 +31,6 @@ RUNS_PER_WAVE = 64
 
 SETTINGS_FILES_SCHEMA = f"config_id bigint, file_path string, status string, {SETTINGS_SCHEMA}"
 RUNS_SCHEMA = f"config_id bigint, outcome string, {SETTINGS_SCHEMA}"
-RESULT_COLUMNS = {"config_id": "bigint", "analysis": "string", **COLUMN_TYPES}
 
 
 def _lookup(values: Mapping[int, object], key: str) -> Column:
@@ -36,6 +38,10 @@ def _lookup(values: Mapping[int, object], key: str) -> Column:
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col(key)]
 
 
+def _lies_in(source_format: str, location: str) -> Column:
+    return (F.col("source_format") == source_format) & deliveries.lies_in(location)
+
+
 class Wave:
     """Runs that share one plan. Their distinct sources are numbered in ``source_no``."""
 
@@ -45,12 +51,13 @@ class Wave:
         for config_id, run in runs.items():
             self.readers.setdefault((run.input_format, run.data_source), []).append(config_id)
 
+    def own_files(self, files: DataFrame) -> DataFrame:
+        """The files that any run reads, by a filter that reaches the scan of each format."""
+        return files.where(reduce(or_, (_lies_in(*source) for source in self.readers)))
+
     def sources_of_file(self) -> Column:
         """The numbers of the sources that a file lies in. Sources may lie within each other."""
-        path, numbers = F.concat("file_path", F.lit("/")), []
-        for number, (source_format, location) in enumerate(self.readers):
-            is_there = (F.col("source_format") == source_format) & path.startswith(f"{location}/")
-            numbers.append(F.when(is_there, number))
+        numbers = (F.when(_lies_in(*source), number) for number, source in enumerate(self.readers))
         return F.array_compact(F.array(*numbers))
 
     def log(self, parsed: DataFrame) -> DataFrame:
@@ -80,17 +87,22 @@ class Wave:
         }
         steps = max(run.decline_years for run in self.runs.values())
         tables = analysis_tables(
-            panel=explode_series(per_run(with_source_block(series))),
+            panel=explode_series(per_run(with_hot_blocks(series))),
             sums=per_run(share(continent_sums(explode_series(series), by=["source_no"]))),
             endings=per_run(country_endings(series_ends(series), steps, by=["source_no"])),
             settings=SimpleNamespace(**settings),
             by=["config_id"],
+            share=share,
         )
         return stack_tables(tables, by=["config_id"])
 
 
 class ConfiguredRuns:
-    """The output folder of many runs. A run is known by its ``config_id`` and is done once."""
+    """The output folder of many runs, each known by its ``config_id``.
+
+    A run is closed once it is done with its present settings. One that could read nothing, or whose
+    settings have changed, is run again by the next call, and only its latest attempt counts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -108,8 +120,10 @@ class ConfiguredRuns:
         """
         write_table(resolve_settings(configs), self.folder, "settings_files")
         usable = self.settings_files().where(F.col("status") == USABLE)
+        is_closed = (F.col("outcome") == "done") | (F.col("batch") >= self.waves.next_batch())
         while True:
-            still_open = usable.join(self.runs(), "config_id", "left_anti")
+            closed = self._latest_attempts().where(is_closed)
+            still_open = usable.join(closed, ["config_id", *vars(DEFAULTS)], "left_anti")
             by_source = still_open.orderBy("input_format", "data_source", "config_id")
             wave = by_source.take(runs_per_wave)
             if wave:
@@ -119,7 +133,7 @@ class ConfiguredRuns:
 
     def _run_wave(self, wave: Wave, files: DataFrame) -> None:
         sources = wave.sources_of_file()
-        parsed = deliveries.parse_mixed_files(files.where(F.size(sources) > 0))
+        parsed = deliveries.parse_mixed_files(wave.own_files(files))
         with cache_scope() as share:
             cleaned = share(clean_series(parsed))
             per_source = cleaned.withColumn("source_no", F.explode(sources))
@@ -132,6 +146,9 @@ class ConfiguredRuns:
             layout = {"results": ["config_id", "analysis"], "runs": ["config_id"]}
             self.waves.commit(self.waves.next_batch(), tables, layout)
 
+    def _latest_attempts(self) -> DataFrame:
+        return last_row(self.waves.read("runs", RUNS_SCHEMA), ["config_id"], ["batch"])
+
     def settings_files(self) -> DataFrame:
         """Every settings file of the last call with its status, refused ones included."""
         return read_written(self.spark, self.folder, "settings_files", SETTINGS_FILES_SCHEMA)
@@ -141,12 +158,14 @@ class ConfiguredRuns:
 
         The outcome is ``done``, ``no_accepted_file`` or ``missing_source``.
         """
-        return self.waves.read("runs", RUNS_SCHEMA).drop("batch")
+        return self._latest_attempts().drop("batch")
 
     def results(self) -> DataFrame:
         """The stacked analyses of all finished runs."""
-        schema = ", ".join(map(" ".join, RESULT_COLUMNS.items()))
-        return self.waves.read("results", schema).select(*RESULT_COLUMNS)
+        stored = self.waves.read("results", f"config_id bigint, {STACKED_SCHEMA}")
+        latest = self._latest_attempts().select("config_id", "batch")
+        current = lookup_join(stored, latest, latest.columns, "left_semi")
+        return current.select("config_id", "analysis", *COLUMN_TYPES)
 
     def tables(self, config_id: int) -> dict[str, DataFrame]:
         """The eight tables of one run. Each reads only its own folder."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macropanel.operators.series import clean_series
 from macropanel.plans.analyses import analyse_series
@@ -11,16 +12,17 @@ from macropanel.settings import Settings
 from macropanel.sinks.charts import chart_tables
 from macropanel.sinks.report import report_tables
 from macropanel.sinks.result_tables import result_tables
-from macropanel.sinks.tables import check_format, write_table, write_tables
-from macropanel.sources.deliveries import accepted_records, rejected_files
+from macropanel.sinks.runs import QUARANTINE_TABLE, write_run
+from macropanel.sinks.tables import check_format, write_table
+from macropanel.sources import deliveries
 from macropanel.sources.files import READERS
 from macropanel.sources.settings_files import load_settings
-from macropanel.workspace import cache_scope, run_together
+from macropanel.workspace import cache_scope
 
 Product = Callable[[Results], dict[str, DataFrame]]
 
 PRESENTATIONS: dict[str, Product] = {"console": report_tables, "graphics": chart_tables}
-QUARANTINE_TABLE = "rejected_files"
+FAILED_RUN_FOLDER = "failed_run"
 
 
 def presentation_tables(results: Results) -> dict[str, DataFrame]:
@@ -28,18 +30,52 @@ def presentation_tables(results: Results) -> dict[str, DataFrame]:
     return PRESENTATIONS[results.settings.output_kind](results)
 
 
+ALL_PRODUCTS = (result_tables, presentation_tables)
+
+
+def publish_analyses(
+    parsed: DataFrame,
+    settings: Settings,
+    output_dir: str,
+    *,
+    products: Sequence[Product] = ALL_PRODUCTS,
+    file_format: str = "parquet",
+) -> None:
+    """Clean and analyse parsed files, and replace the run in ``output_dir`` by the results.
+
+    Every file is parsed once. Rejected files go to the table ``rejected_files`` with their reason
+    and add nothing else. A run that can read nothing leaves the last good results standing, and
+    keeps its rejected files in the folder ``failed_run``.
+
+    Raises:
+        MissingSource: If there is no file.
+        UnreadableSource: If no file is accepted.
+    """
+    with cache_scope() as share:
+        cleaned = share(clean_series(parsed))
+        rejected = deliveries.rejected_files(cleaned)
+        (is_readable,) = cleaned.agg(F.bool_or(F.col("status") == deliveries.ACCEPTED)).first()
+        if is_readable is None:
+            raise deliveries.MissingSource(settings.data_source)
+        if not is_readable:
+            write_table(rejected, f"{output_dir}/{FAILED_RUN_FOLDER}", QUARANTINE_TABLE, file_format)
+            raise deliveries.UnreadableSource(settings.data_source)
+
+        series = deliveries.accepted_records(cleaned).drop("source_format")
+        results = analyse_series(series, settings, share)
+        tables = {name: rows for product in products for name, rows in product(results).items()}
+        write_run(tables | {QUARANTINE_TABLE: rejected}, output_dir, file_format)
+
+
 def run_job(
     spark: SparkSession,
     settings_path: str,
     output_dir: str,
     *,
-    products: Sequence[Product] = (result_tables, presentation_tables),
+    products: Sequence[Product] = ALL_PRODUCTS,
     file_format: str = "parquet",
 ) -> Settings:
-    """Read, validate, clean and analyse the source that a settings file names.
-
-    Every file is parsed once. Rejected files go to the table ``rejected_files`` with their reason
-    and add nothing else. A rerun, also after a stop, replaces each table.
+    """Read the source that a settings file names, and go on as ``publish_analyses`` does.
 
     Args:
         spark: The session.
@@ -52,24 +88,11 @@ def run_job(
         The resolved settings.
 
     Raises:
-        FileNotFoundError: If the settings file or its source is missing.
-        ValueError: If the settings or the file format are refused. Nothing is read or written then.
+        FileNotFoundError: If the settings file is missing, or its source has no file.
+        ValueError: If the settings or the file format are refused, or no file is accepted.
     """
     check_format(file_format)
     settings = load_settings(spark, settings_path)
     parsed = READERS[settings.input_format](spark, settings.data_source)
-    with cache_scope() as share:
-        cleaned = share(clean_series(parsed))
-
-        def quarantine() -> None:
-            write_table(rejected_files(cleaned), output_dir, QUARANTINE_TABLE, file_format)
-
-        def plan_products() -> dict[str, DataFrame]:
-            series = accepted_records(cleaned).drop("source_format")
-            results = analyse_series(series, settings, share)
-            return {name: rows for product in products for name, rows in product(results).items()}
-
-        # Writing the quarantine fills the cache, and the analyses are planned in the meantime.
-        _, tables = run_together(spark, [quarantine, plan_products])
-        write_tables(tables, output_dir, file_format)
+    publish_analyses(parsed, settings, output_dir, products=products, file_format=file_format)
     return settings

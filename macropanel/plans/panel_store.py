@@ -7,6 +7,7 @@ from macropanel.operators.joins import broadcast_if_small
 from macropanel.operators.series import clean_series, explode_series
 from macropanel.sinks.batches import BatchFolder
 from macropanel.sources import deliveries
+from macropanel.sources.files import parse_listed, source_files
 from macropanel.workspace import Share, cache_scope
 
 _FILE = "source_format string, file_id bigint"
@@ -15,7 +16,7 @@ PANEL_SCHEMA = (
     "indicator_code string, continent string, year int, value double"
 )
 FILES_SCHEMA = f"{_FILE}, file_path string, status string, record_count bigint, year_columns int"
-REJECTED_SCHEMA = f"{_FILE}, file_path string, reason string, body string"
+REJECTED_SCHEMA = f"{_FILE}, file_path string, reason string, body string, part_no int"
 
 
 def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -48,23 +49,44 @@ class PanelStore:
             files: ``source_format``, ``file_id``, ``file_path`` and ``body`` of delivered files.
         """
         with cache_scope() as share:
-            if self.loads.batches():
+            if self.loads.next_batch():
                 files = self._unseen(files, share)
             count = files.count()
-            if not count:
-                return 0
-            parsed = share(clean_series(deliveries.parse_mixed_files(files)))
+            if count:
+                self._commit(deliveries.parse_mixed_files(files))
+        return count
+
+    def load_path(self, path: str, source_format: str = "csv") -> int:
+        """Add the files at a path that are not loaded yet, and return how many there were.
+
+        The path is a file, a folder or a pattern, and files may be compressed. They are known by
+        their paths, and get the ids after the greatest that the store holds for their format.
+
+        Raises:
+            MissingSource: If the path lists no file.
+        """
+        known = self.files().where(F.col("source_format") == source_format)
+        listed = source_files(self.loads.spark, path, source_format)
+        unseen = listed.join(known, "file_path", "left_anti")
+        count = unseen.count()
+        if count:
+            first_id = (known.agg(F.max("file_id")).first()[0] or 0) + 1
+            self._commit(parse_listed(unseen, source_format, first_id=first_id))
+        return count
+
+    def _commit(self, parsed: DataFrame) -> None:
+        with cache_scope() as share:
+            parsed = share(clean_series(parsed))
             # Fill the cache first, or the three writes would each parse the files.
             parsed.count()
             cells = explode_series(deliveries.accepted_records(parsed))
             tables = {
                 # In year order, a reader of a few years skips most of every file.
                 "panel": cells.sortWithinPartitions("year"),
-                "files": deliveries.file_verdicts(parsed).drop("rejected_body"),
+                "files": deliveries.file_verdicts(parsed).drop("rejected_body", "part_no"),
                 "rejected_files": deliveries.rejected_files(parsed),
             }
             self.loads.commit(self.loads.next_batch(), tables)
-        return count
 
     def panel(self) -> DataFrame:
         """The clean cells of all accepted files."""
@@ -78,7 +100,7 @@ class PanelStore:
         """The rejected files with their reason and text."""
         return self.loads.read("rejected_files", REJECTED_SCHEMA).drop("batch")
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, *, with_paths: bool = False) -> DataFrame:
         """Every loaded file with the number, years and sum of the cells that the panel holds."""
         key = list(deliveries.FILE_KEY)
         stored = self.panel().groupBy(*key).agg(
@@ -87,5 +109,5 @@ class PanelStore:
             F.max("year").alias("last_year"),
             F.sum("value").alias("value_sum"),
         )
-        files = self.files().select(*key, "status")
+        files = self.files().select(*key, *(["file_path"] if with_paths else []), "status")
         return files.join(stored, key, "left").fillna(0, "stored_cells")

@@ -32,7 +32,7 @@ class RevisionStore:
 
     def start(self, base: DataFrame) -> None:
         """Fill a new store with some ``cells.current_series``. A store in use is left alone."""
-        if self.merges.batches():
+        if self.merges.next_batch():
             return
         unrevised = {
             "published_at": F.lit(None).cast("timestamp_ntz"),

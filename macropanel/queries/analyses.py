@@ -8,7 +8,7 @@ from macropanel.functions.numbers import round2
 from macropanel.operators import continents, decline, growth, rankings
 from macropanel.operators.cleaning import clean_records
 from macropanel.operators.filters import filter_slice
-from macropanel.operators.ordering import with_source_block
+from macropanel.operators.ordering import with_hot_blocks, with_source_block
 from macropanel.operators.series import clean_series, series_ends
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
@@ -31,7 +31,7 @@ def bottom_countries(
 def growth_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The percent change between successive observations of each country of the continent."""
     records = inputs.records(spark, data_dir, settings.years, settings.continent)
-    panel = clean_records(with_source_block(records))
+    panel = clean_records(with_hot_blocks(records))
     return growth.growth_rate(panel, settings.continent, *settings.end_years)
 
 

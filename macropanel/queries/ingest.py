@@ -1,7 +1,11 @@
 """Reading, cleaning and checking the sources."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from macropanel.functions.json_text import NOT_A_NUMBER
 from macropanel.operators import cleaning, identity, quality
 from macropanel.operators.filters import with_known
 from macropanel.queries import inputs
@@ -25,7 +29,9 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null year cells of all accepted JSON files, as numbers."""
     cells = cleaning.explode_cells(inputs.delivered_records(spark, data_dir, "json"))
-    return cleaning.coerce_numeric(with_known(cells, "raw_value")).drop("raw_value")
+    value = F.when(F.col("raw_value") == NOT_A_NUMBER, math.nan).otherwise(F.col("value"))
+    numbers = cleaning.coerce_numeric(with_known(cells, "raw_value"))
+    return numbers.withColumn("value", value).drop("raw_value")
 
 
 def validate_source_files(
@@ -36,7 +42,7 @@ def validate_source_files(
     parsed = deliveries.parse_mixed_files(inputs.all_delivered(spark, data_dir))
     verdicts = checkpoint(deliveries.file_verdicts(parsed))
     write_table(deliveries.rejected_files(verdicts), output_dir, "rejected_files")
-    return verdicts.drop("file_path", "rejected_body")
+    return verdicts.drop("file_path", "rejected_body", "part_no")
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,9 @@ def country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names that shared country codes link, through chains of any length."""
     records = inputs.records(spark, data_dir, years=())
     return identity.country_identity_groups(cleaning.strip_keys(records))
+
+
+def linked_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One GDP series per group of linked names, without counting overlapping years twice."""
+    groups = country_identity_groups(spark, data_dir)
+    return identity.linked_totals(inputs.totals(spark, data_dir), groups)

@@ -1,6 +1,7 @@
 """Batch jobs that write tables. Each returns what it wrote, read back from its output folder."""
 
 import json
+import warnings
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -8,32 +9,58 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import publish, write_text
+from macropanel.filesystem import exists, publish, write_text
 from macropanel.operators.totals import clean_wide
 from macropanel.plans.analyses import analyse_table
 from macropanel.plans.configured_runs import ConfiguredRuns
 from macropanel.plans.job import Product, presentation_tables, run_job
 from macropanel.plans.panel_store import PanelStore
 from macropanel.queries import analyses, inputs
-from macropanel.results import stack_tables
+from macropanel.results import STACKED_SCHEMA, stack_tables
 from macropanel.settings import DEFAULTS, Settings
 from macropanel.sinks import tables
-from macropanel.sinks.charts import read_charts
-from macropanel.sinks.report import read_report
+from macropanel.sinks.charts import CHART_SCHEMA, read_charts
+from macropanel.sinks.report import LINE_SCHEMA, read_report
 from macropanel.sinks.result_tables import read_results, result_tables, write_results
+from macropanel.sources.deliveries import MissingSource, UnreadableSource
 from macropanel.sources.settings_files import to_file_layout
-from macropanel.sources.tables import DELIVERY_TABLES, SETTINGS_TABLE, read_table, table_path
+from macropanel.sources.tables import (
+    DELIVERY_TABLES,
+    SETTINGS_TABLE,
+    read_table,
+    small_table,
+    table_path,
+)
 from macropanel.workspace import checkpoint, new_folder, run_together
 
 
 def _run_on_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str, settings: Settings, product: Product
-) -> None:
-    """Run the main job on the delivered files. Its settings file stays with the output."""
+) -> bool:
+    """Run the main job on the delivered files, and tell whether any of them could be read.
+
+    If none can, the job publishes nothing, and the queries below have no rows. The settings file
+    stays with the output.
+    """
     source = table_path(data_dir, DELIVERY_TABLES[settings.input_format])
+    if not exists(spark, source):
+        raise MissingSource(source)
     text = json.dumps(to_file_layout(replace(settings, data_source=source)), indent=2)
     publish(spark, output_dir, "run_settings.json", partial(write_text, spark, text=text))
-    run_job(spark, f"{output_dir}/run_settings.json", output_dir, products=[product])
+    try:
+        run_job(spark, f"{output_dir}/run_settings.json", output_dir, products=[product])
+    except (MissingSource, UnreadableSource) as refusal:
+        warnings.warn(f"Nothing was published: {refusal}", stacklevel=3)
+        return False
+    return True
+
+
+def _analysis_job(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: Settings
+) -> DataFrame:
+    if _run_on_deliveries(spark, data_dir, output_dir, settings, result_tables):
+        return stack_tables(read_results(spark, output_dir))
+    return small_table(spark, [], STACKED_SCHEMA)
 
 
 def csv_analysis_job(
@@ -41,9 +68,7 @@ def csv_analysis_job(
 ) -> DataFrame:
     """The eight analyses of all accepted CSV files, written as tables and returned stacked."""
     output_dir = output_dir or new_folder(spark, "csv_analysis_job")
-    settings = replace(settings, input_format="csv")
-    _run_on_deliveries(spark, data_dir, output_dir, settings, result_tables)
-    return stack_tables(read_results(spark, output_dir))
+    return _analysis_job(spark, data_dir, output_dir, replace(settings, input_format="csv"))
 
 
 def json_analysis_job(
@@ -51,9 +76,7 @@ def json_analysis_job(
 ) -> DataFrame:
     """The eight analyses of all accepted JSON files, written as tables and returned stacked."""
     output_dir = output_dir or new_folder(spark, "json_analysis_job")
-    settings = replace(settings, input_format="json")
-    _run_on_deliveries(spark, data_dir, output_dir, settings, result_tables)
-    return stack_tables(read_results(spark, output_dir))
+    return _analysis_job(spark, data_dir, output_dir, replace(settings, input_format="json"))
 
 
 def table_analysis_job(
@@ -72,8 +95,9 @@ def chart_series_job(
     """The points and labels of the eight charts of the delivered files."""
     output_dir = output_dir or new_folder(spark, "chart_series_job")
     settings = replace(settings, output_kind="graphics")
-    _run_on_deliveries(spark, data_dir, output_dir, settings, presentation_tables)
-    return read_charts(spark, output_dir)
+    if _run_on_deliveries(spark, data_dir, output_dir, settings, presentation_tables):
+        return read_charts(spark, output_dir)
+    return small_table(spark, [], CHART_SCHEMA)
 
 
 def text_report_job(
@@ -82,8 +106,9 @@ def text_report_job(
     """The lines of the eight report sections for the delivered files."""
     output_dir = output_dir or new_folder(spark, "text_report_job")
     settings = replace(settings, output_kind="console")
-    _run_on_deliveries(spark, data_dir, output_dir, settings, presentation_tables)
-    return read_report(spark, output_dir)
+    if _run_on_deliveries(spark, data_dir, output_dir, settings, presentation_tables):
+        return read_report(spark, output_dir)
+    return small_table(spark, [], LINE_SCHEMA)
 
 
 def configured_runs_job(

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import revisions
+from macropanel.plans.revision_impact import revision_impact
 from macropanel.plans.revision_store import RevisionStore
 from macropanel.queries import inputs
 from macropanel.settings import DEFAULTS, Settings
@@ -50,6 +51,14 @@ def trend_by_vintage(
     return revisions.trend_by_vintage(base, revised, vintages, *settings.end_years)
 
 
+def revision_impact_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The eight analyses before and after all revisions, item by item."""
+    base, revised = inputs.base(spark, data_dir), inputs.revisions(spark, data_dir)
+    return revision_impact(base, revised, settings)
+
+
 def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent, how often and how far revisions raise or lower the wide table's figures."""
     return revisions.revision_bias(inputs.revisions(spark, data_dir), inputs.base(spark, data_dir))

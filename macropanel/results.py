@@ -27,6 +27,7 @@ COLUMN_TYPES = {
     "years_of_decline": "int",
     "contribution_pct": "double",
 }
+STACKED_SCHEMA = ", ".join(["analysis string", *map(" ".join, COLUMN_TYPES.items())])
 
 # The eight analyses in report order, with the columns of their tables.
 ANALYSES = {

@@ -1,7 +1,17 @@
 """A Spark session with the options that suit these jobs. Any other session works too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Streaming state has a row per country or revision, which outgrows the heap.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,11 +22,6 @@ SESSION_OPTIONS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state has a row per country or revision, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -27,3 +32,16 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map=SESSION_OPTIONS | (options or {})).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these options wherever the session has not set its own."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, options[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

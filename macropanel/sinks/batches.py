@@ -1,16 +1,18 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive a stop.
 
-A batch is written to ``TABLE/batch=N`` and counts once ``_commits`` holds an empty marker file
-named after its number and tables. Readers skip a batch that stopped midway, and the next attempt
-writes it again under the same number. One job at a time may write to a folder.
+A batch is written to ``TABLE/batch=N`` and counts once the marker ``_commits/N`` exists, which names
+its tables. Readers skip a batch that stopped midway, and the next attempt writes it again under the
+same number. One job at a time may write to a folder.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from macropanel.filesystem import list_names, publish, write_text
+from macropanel.filesystem import exists, move, publish, read_text, staging_path, write_text
+from macropanel.operators.buckets import in_bucket_order, touched_by
 from macropanel.operators.joins import broadcast_if_small
 from macropanel.operators.ordering import last_row
 from macropanel.sources.tables import small_table
@@ -26,14 +28,26 @@ class BatchFolder:
         self.spark = spark
         self.folder = folder
 
-    def batches(self, table: str | None = None) -> list[int]:
-        """The committed batches in ascending order, optionally only those that wrote a table."""
-        markers = (name.split("+") for name in list_names(self.spark, f"{self.folder}/_commits"))
-        return sorted(int(batch) for batch, *tables in markers if table is None or table in tables)
+    def _marker(self, batch: int) -> str:
+        return f"{self.folder}/_commits/{batch}"
+
+    def is_committed(self, batch: int) -> bool:
+        """Whether the batch is complete."""
+        return exists(self.spark, self._marker(batch))
+
+    def tables_of(self, batch: int) -> list[str]:
+        """The tables that a committed batch wrote."""
+        return read_text(self.spark, self._marker(batch)).split()
 
     def next_batch(self) -> int:
-        """The number after the last committed one."""
-        return max(self.batches(), default=-1) + 1
+        """The number of committed batches. They have no gaps, so a binary search finds it."""
+        low, high = -1, 0
+        while self.is_committed(high):
+            low, high = high, 2 * high + 1
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self.is_committed(middle) else (low, middle)
+        return high
 
     def commit(
         self,
@@ -42,37 +56,42 @@ class BatchFolder:
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         """Write one batch of each table and then mark the batch as complete."""
-        if batch in self.batches():
+        if self.is_committed(batch):
             raise ValueError(f"Batch {batch} of {self.folder} is committed already")
+        if batch and not self.is_committed(batch - 1):
+            raise ValueError(f"Batch {batch} of {self.folder} would leave a gap")
 
         def write(table: str) -> None:
             writer = tables[table].write.partitionBy(*(partition_by or {}).get(table, ()))
             publish(self.spark, self.folder, f"{table}/batch={batch}", writer.parquet)
 
         run_together(self.spark, (partial(write, table) for table in tables))
-        marker = "+".join([str(batch), *tables])
-        write_text(self.spark, f"{self.folder}/_commits/{marker}", "")
+        staged = staging_path(self.folder)
+        write_text(self.spark, staged, "\n".join(tables))
+        move(self.spark, staged, self._marker(batch))
 
     def read(self, table: str, schema: str, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all committed ones, with their ``batch``."""
-        batches = self.batches(table) if batches is None else batches
-        schema = f"{schema}, batch bigint"
-        if not batches:
-            return small_table(self.spark, [], schema)
-        root = f"{self.folder}/{table}"
+        root, schema = f"{self.folder}/{table}", f"{schema}, batch bigint"
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
+        if batches:
+            return reader.parquet(*(f"{root}/batch={batch}" for batch in batches))
+        if batches is None and exists(self.spark, root):
+            is_committed = F.col("batch") < self.next_batch()
+            return reader.parquet(root).where(is_committed)
+        return small_table(self.spark, [], schema)
 
     def read_last(self, table: str, schema: str) -> DataFrame:
         """The last committed batch of a table that every batch writes in full."""
-        return self.read(table, schema, self.batches(table)[-1:]).drop("batch")
+        return self.read(table, schema, range(self.next_batch())[-1:]).drop("batch")
 
 
 class KeyedTable:
     """The newest row per key: a snapshot and the batches of changed rows since.
 
     An update writes only the changed rows. After ``changes_per_snapshot`` of them the next update
-    writes a new snapshot, so reading never has to go through the whole history.
+    writes a new snapshot, so reading never has to go through the whole history. Rows lie in the
+    order of their first key's ``bucket``, so a few keys are found by reading a few pages.
     """
 
     def __init__(
@@ -87,43 +106,56 @@ class KeyedTable:
         self.schema = schema
         self.changes_per_snapshot = changes_per_snapshot
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self.folder.batches("snapshot")[-1:]
-        return snapshot, [batch for batch in self.folder.batches("changes") if [batch] > snapshot]
+    def _live_batches(self) -> tuple[Sequence[int], Sequence[int]]:
+        """The last snapshot, if there is one, and the batches of changes after it."""
+        end = self.folder.next_batch()
+        for batch in reversed(range(end)):
+            if "snapshot" in self.folder.tables_of(batch):
+                return [batch], range(batch + 1, end)
+        return [], []
 
-    def current(self) -> DataFrame:
-        """All current rows."""
+    def _read(self, table: str, batches: Sequence[int]) -> DataFrame:
+        return self.folder.read(table, f"{self.schema}, bucket int", batches)
+
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A condition on ``bucket`` that holds for all the keys in these rows."""
+        return touched_by(rows, self.keys[0])
+
+    def in_buckets(self, condition: Column) -> DataFrame:
+        """The current rows, with their ``bucket``, of the buckets that meet a condition."""
         snapshot, changes = self._live_batches()
-        rows = self.folder.read("snapshot", self.schema, snapshot)
+        rows = self._read("snapshot", snapshot).where(condition)
         if changes:
-            changed = self.folder.read("changes", self.schema, changes)
+            changed = self._read("changes", changes).where(condition)
             unchanged = rows.join(changed, self.keys, "left_anti")
             rows = unchanged.unionByName(last_row(changed, self.keys, ["batch"]))
         return rows.drop("batch")
 
+    def current(self) -> DataFrame:
+        """All current rows."""
+        return self.in_buckets(F.lit(True)).drop("bucket")
+
     def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
         """For the keys in ``wanted``, the newest stored row that meets the condition ``among``.
 
-        If the keys are few enough to broadcast, only their own rows are shuffled.
+        Only their buckets are read. If the keys are few enough to broadcast, only their own rows
+        are shuffled.
         """
         snapshot, changes = self._live_batches()
         if not snapshot:
             return self.current()
-        versions = self.folder.read("snapshot", self.schema, snapshot).union(
-            self.folder.read("changes", self.schema, changes)
-        )
+        versions = self._read("snapshot", snapshot).union(self._read("changes", changes))
         if among is not None:
             versions = versions.where(among)
         keys = broadcast_if_small(wanted.select(*self.keys))
-        found = versions.join(keys, self.keys, "left_semi")
-        return last_row(found, self.keys, ["batch"]).drop("batch")
+        found = versions.where(self.touched_by(wanted)).join(keys, self.keys, "left_semi")
+        return last_row(found.drop("bucket"), self.keys, ["batch"]).drop("batch")
 
     def update(self, batch: int, changed: DataFrame, **other_tables: DataFrame) -> None:
         """Insert or replace rows, one per key, in one commit with any other tables."""
         snapshot, changes = self._live_batches()
-        if snapshot and len(changes) < self.changes_per_snapshot:
-            own = {"changes": changed}
-        else:
+        table, rows = "changes", changed
+        if not snapshot or len(changes) >= self.changes_per_snapshot:
             unchanged = self.current().join(changed, self.keys, "left_anti")
-            own = {"snapshot": unchanged.unionByName(changed)}
-        self.folder.commit(batch, own | other_tables)
+            table, rows = "snapshot", unchanged.unionByName(changed)
+        self.folder.commit(batch, {table: in_bucket_order(rows, self.keys[0])} | other_tables)

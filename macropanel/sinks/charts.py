@@ -9,7 +9,8 @@ from macropanel.functions.labels import usd_label
 from macropanel.operators.continents import share_bars
 from macropanel.operators.growth import top_latest_growth
 from macropanel.results import ANALYSES, Results
-from macropanel.sinks.tables import read_written, write_tables
+from macropanel.sinks.runs import require_complete_run, write_run
+from macropanel.sinks.tables import read_written
 
 CHART_SCHEMA = "analysis string, category string, amount double, label string, is_falling boolean"
 
@@ -54,12 +55,13 @@ def chart_tables(results: Results) -> dict[str, DataFrame]:
 
 
 def write_charts(results: Results, folder: str, file_format: str = "parquet") -> None:
-    """Write each of ``chart_tables`` under its own name."""
-    write_tables(chart_tables(results), folder, file_format)
+    """Replace the run in the folder by ``chart_tables``, each under its own name."""
+    write_run(chart_tables(results), folder, file_format)
 
 
 def read_charts(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The stored points of all charts."""
+    require_complete_run(spark, folder)
     charts = (
         read_written(spark, folder, f"charts/{name}", CHART_SCHEMA, file_format)
         for name in ANALYSES

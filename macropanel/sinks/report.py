@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from macropanel.functions.labels import percent_label, share_bar, usd_label
 from macropanel.operators.continents import trend_bars
 from macropanel.results import ANALYSES, Results
-from macropanel.sinks.tables import read_written, write_tables
+from macropanel.sinks.runs import require_complete_run, write_run
+from macropanel.sinks.tables import read_written
 
-REPORT_SCHEMA = (
-    "analysis string, item string, figure string, detail string, section_no int, sort_key double"
-)
+LINE_SCHEMA = "analysis string, item string, figure string, detail string"
+REPORT_SCHEMA = f"{LINE_SCHEMA}, section_no int, sort_key double"
 REPORT_ORDER = ("section_no", "sort_key", "item")
 
 
@@ -30,11 +30,13 @@ def report_lines(results: Results) -> DataFrame:
     rate, mean, share = map(F.col, ("growth_rate_pct", "avg_gdp_usd", "contribution_pct"))
     arrow_and_rate = F.concat("direction", percent_label(F.col("abs_growth_pct")))
     ranking = (country, usd_label(F.col("gdp_usd")), rank, rank)
+    # The means are listed in their unrounded order, which their rounded figures no longer show.
+    as_listed = F.monotonically_increasing_id()
     layouts = {
         "top_10": ranking,
         "bottom_10": ranking,
         "growth_rate": (country, arrow_and_rate, year, -rate),
-        "avg_continent": (continent, usd_label(mean), F.lit(None), -mean),
+        "avg_continent": (continent, usd_label(mean), F.lit(None), as_listed),
         "global_trend": (year, F.col("usd_label"), F.col("bar"), year),
         "fastest": (continent, percent_label(rate), F.col("winner"), -rate),
         "decline": (country, usd_label(F.col("last_gdp_usd")), continent, F.lit(0)),
@@ -62,11 +64,12 @@ def report_tables(results: Results) -> dict[str, DataFrame]:
 
 
 def write_report(results: Results, folder: str, file_format: str = "parquet") -> None:
-    """Write ``report_tables``. The report's part files, in name order, hold its lines in order."""
-    write_tables(report_tables(results), folder, file_format)
+    """Replace the run in the folder by ``report_tables``. The files hold the lines in order."""
+    write_run(report_tables(results), folder, file_format)
 
 
 def read_report(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The stored lines in report order: ``analysis``, ``item``, ``figure`` and ``detail``."""
+    require_complete_run(spark, folder)
     lines = read_written(spark, folder, "report", REPORT_SCHEMA, file_format)
     return lines.orderBy(*REPORT_ORDER).drop("section_no", "sort_key")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.results import ANALYSES, Results, table_schema
-from macropanel.sinks.tables import read_written, write_tables
+from macropanel.sinks.runs import require_complete_run, write_run
+from macropanel.sinks.tables import read_written
 
 
 def result_tables(results: Results) -> dict[str, DataFrame]:
@@ -12,14 +13,15 @@ def result_tables(results: Results) -> dict[str, DataFrame]:
 
 
 def write_results(results: Results, folder: str, file_format: str = "parquet") -> None:
-    """Write each of ``result_tables`` under its own name."""
-    write_tables(result_tables(results), folder, file_format)
+    """Replace the run in the folder by ``result_tables``, each under its own name."""
+    write_run(result_tables(results), folder, file_format)
 
 
 def read_results(
     spark: SparkSession, folder: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """The eight tables that ``write_results`` wrote."""
+    require_complete_run(spark, folder)
     return {
         name: read_written(spark, folder, name, table_schema(name), file_format)
         for name in ANALYSES

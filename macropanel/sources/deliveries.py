@@ -5,6 +5,8 @@ file never stops a run. The work is one pass of built-in expressions without a s
 
 A file's ``status`` is the first of these that applies:
 
+``unreadable``
+    It is an archive that does not unpack to its end.
 ``empty``
     The text is null or only white space.
 ``malformed``
@@ -29,14 +31,31 @@ from macropanel.functions import csv_text, json_text
 from macropanel.functions.text import is_blank, is_digits, strip
 from macropanel.operators.joins import broadcast_if_small
 from macropanel.operators.staging import with_computed
+from macropanel.workspace import checkpoint
+
+Read = Callable[[Column], Column]
 
 ACCEPTED = "ok"
 FILE_KEY = ("source_format", "file_id")
 
-_VERDICT = ("file_path", "status", "record_count", "year_columns", "rejected_body")
+_VERDICT = ("file_path", "status", "record_count", "year_columns", "rejected_body", "part_no")
 _FILE_COLUMNS = ("file_id", *_VERDICT)
 
 
+class MissingSource(FileNotFoundError):
+    """A source has no file."""
+
+    def __init__(self, source: str) -> None:
+        super().__init__(f"No data source at {source}")
+
+
+class UnreadableSource(ValueError):
+    """A source has files, but none is accepted."""
+
+    def __init__(self, source: str) -> None:
+        super().__init__(f"Every file of the data source {source} was rejected")
+
+
 def _is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
@@ -54,25 +73,27 @@ def _with_layout(rows: DataFrame, names: str) -> DataFrame:
     return with_computed(rows, layout=F.expr(layout)).drop("slots")
 
 
-def _pick_fields(records: DataFrame, fields: Column, read: Callable[[Column], Column]) -> DataFrame:
+def _pick_fields(records: DataFrame, fields: Column, read_ids: Read, read_cells: Read) -> DataFrame:
     """Add the ids, ``years`` and ``cells`` that the ``layout`` points to in an array of fields."""
 
     def pick(positions: str) -> Column:
-        return read(F.transform(positions, lambda at: F.get(fields, at)))
+        return F.transform(positions, lambda at: F.get(fields, at))
 
-    picked = records.withColumns({"ids": pick("layout.ids"), "cells": pick("layout.years.at")})
+    picked = records.withColumns(
+        {"ids": read_ids(pick("layout.ids")), "cells": read_cells(pick("layout.years.at"))}
+    )
     ids = (f"ids[{index}] AS {name}" for index, name in enumerate(ID_COLUMNS))
     return picked.selectExpr(
         *_FILE_COLUMNS, "index + 1 AS record_no", *ids, "layout.years.year AS years", "cells"
     )
 
 
-def _validate(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
+def _validate(files: DataFrame, is_empty: Column, is_malformed: Column, *carried: str) -> DataFrame:
     """Give files with ``header`` and ``rows`` their status, and a row per accepted record."""
     body, header, rows = F.col("body"), F.col("header"), F.col("rows")
     lacks_ids = F.size(F.array_except(F.array(*map(F.lit, ID_HEADERS)), header)) > 0
     status = (
-        F.when(is_blank(body), "empty")
+        F.when(is_empty, "empty")
         .when(is_malformed | ~F.is_valid_utf8(body), "malformed")
         .when(rows.isNull(), "bad_shape")
         .when(lacks_ids, "missing_column")
@@ -86,6 +107,7 @@ def _validate(files: DataFrame, is_malformed: Column, *carried: str) -> DataFram
         F.when(_is_accepted(), F.size(rows)).cast("bigint").alias("record_count"),
         F.when(_is_accepted(), F.size(year_headers)).alias("year_columns"),
         F.when(~_is_accepted(), body).alias("rejected_body"),
+        F.lit(1).alias("part_no"),
         F.when(_is_accepted(), rows).alias("rows"),
         *carried,
     )
@@ -100,7 +122,9 @@ def _csv_cells(fields: Column) -> Column:
     return F.transform(F.transform(fields, csv_text.unquote), csv_text.null_if_missing)
 
 
-def _validate_csv(files: DataFrame, is_malformed: Column, *carried: str) -> DataFrame:
+def _validate_csv(
+    files: DataFrame, is_empty: Column, is_malformed: Column, *carried: str
+) -> DataFrame:
     lines, header = F.col("lines"), F.col("header")
     files = with_computed(files, lines=csv_text.split_records(F.col("body")))
     files = with_computed(
@@ -110,39 +134,43 @@ def _validate_csv(files: DataFrame, is_malformed: Column, *carried: str) -> Data
     )
     is_malformed |= csv_text.has_unclosed_quote(F.try_element_at(lines, F.lit(-1)))
     is_malformed |= F.exists("rows", lambda row: F.size(row) > F.size(header))
-    return _validate(_with_layout(files, "header"), is_malformed, "layout", *carried)
+    return _validate(_with_layout(files, "header"), is_empty, is_malformed, "layout", *carried)
 
 
 def _parse_csv(files: DataFrame) -> DataFrame:
-    return _pick_fields(_validate_csv(files, F.lit(False)), F.col("row"), _csv_cells)
+    records = _validate_csv(files, is_blank(F.col("body")), F.lit(False))
+    return _pick_fields(records, F.col("row"), _csv_cells, _csv_cells)
 
 
 def unwrap_envelope(files: DataFrame) -> DataFrame:
     """Find the records of each JSON ``body``, whether bare or under the key ``data``.
 
     Adds ``rows``, each with its ``keys`` and ``values``, and ``header``, all their stripped keys.
-    ``rows`` is null for any other shape.
+    ``rows`` is null for any other shape, and for text that is not JSON.
     """
-    body, listed, columnar = F.col("body"), F.col("listed"), F.col("columnar")
-    enveloped = F.when(
-        json_text.opens_with(body, "["), F.concat(F.lit('{"data":'), body, F.lit("}"))
-    ).otherwise(body)
+    text, records, columnar = F.col("text"), F.col("listed"), F.col("columnar")
+    files = with_computed(files, marked=json_text.mark_quoted_strings(F.col("body")))
+    files = with_computed(files, text=json_text.last_of_repeated(F.col("marked"), "data"))
 
-    as_records = json_text.read_object(enveloped, "data array<map<string, string>>")
-    files = with_computed(files, listed=as_records)
-    as_columns = json_text.read_object(enveloped, "data map<string, array<string>>")
-    files = with_computed(files, columnar=F.when(listed["misfit"].isNotNull(), as_columns))
+    def under_data(data_type: str, example: str) -> Column:
+        whole = json_text.read_whole(text, f"struct<data {data_type}>", f'{{"data":{example}}}')
+        return whole["data"]
+
+    as_records = "array<map<string, string>>", '[{"%s":""}]'
+    listed = F.when(json_text.opens_with(text, "["), json_text.read_whole(text, *as_records))
+    files = with_computed(files, listed=listed.otherwise(under_data(*as_records)))
+    as_columns = under_data("map<string, array<string>>", '{"%s":[]}')
+    files = with_computed(files, columnar=F.when(records.isNull(), as_columns))
 
     def row(keys: Column, values: Column) -> Column:
         return F.struct(keys.alias("keys"), values.alias("values"))
 
-    records = listed["data"]
-    is_listed = listed["misfit"].isNull() & F.forall(records, F.isnotnull)
+    is_listed = F.forall(records, F.isnotnull)
     listed_rows = F.transform(records, lambda record: row(F.map_keys(record), F.map_values(record)))
 
-    names, columns = F.map_keys(columnar["data"]), F.map_values(columnar["data"])
+    names, columns = F.map_keys(columnar), F.map_values(columnar)
     first = F.coalesce(F.get(columns, 0), F.array())
-    is_columnar = columnar["misfit"].isNull() & F.forall(
+    is_columnar = F.forall(
         columns, lambda column: column.isNotNull() & (F.size(column) == F.size(first))
     )
     columnar_rows = F.transform(
@@ -158,7 +186,12 @@ def unwrap_envelope(files: DataFrame) -> DataFrame:
 
 
 def _parse_json(files: DataFrame) -> DataFrame:
-    records = _validate(unwrap_envelope(files), ~json_text.is_json(F.col("body")))
+    # Reading the records has validated their text. Only the other files are gone through again.
+    body = F.col("body")
+    is_malformed = F.when(F.isnull("rows"), ~json_text.is_json(body)).otherwise(
+        json_text.has_loose_infinity(body)
+    )
+    records = _validate(unwrap_envelope(files), is_blank(body), is_malformed)
     # Of repeated JSON keys the last counts, so each record is read backwards.
     records = with_computed(
         records, names=F.transform(F.reverse("row.keys"), strip), fields=F.reverse("row.values")
@@ -166,7 +199,8 @@ def _parse_json(files: DataFrame) -> DataFrame:
     return _pick_fields(
         _with_layout(records, "names"),
         F.col("fields"),
-        lambda values: F.transform(values, json_text.scalar_text),
+        lambda ids: F.transform(ids, json_text.string_text),
+        lambda cells: F.transform(cells, json_text.number_text),
     )
 
 
@@ -176,7 +210,7 @@ _PARSERS = {"csv": _parse_csv, "json": _parse_json}
 def parse_files(files: DataFrame, source_format: str) -> DataFrame:
     """Validate and split files of one format that have ``file_id``, ``file_path`` and ``body``.
 
-    The result has a row per accepted record, and one row with a null ``record_no`` for every other
+    The result has a row per accepted record, and a row with a null ``record_no`` for every other
     file. Read it through ``accepted_records``, ``file_verdicts`` and ``rejected_files``, and
     persist it to use several of them on one parse.
     """
@@ -186,28 +220,48 @@ def parse_files(files: DataFrame, source_format: str) -> DataFrame:
     return records.select(F.lit(source_format).alias("source_format"), "*")
 
 
-def parse_csv_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_csv_lines(headers: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """``parse_files`` for CSV files that come as a row per record because of their size.
 
     Args:
         headers: A row per file with ``file_id``, ``file_path``, the header line as ``body``, the
-            number of ``records``, and whether one of them makes the file ``is_malformed``.
+            number of ``records``, and whether the file ``is_empty`` or ``is_malformed``.
         lines: ``file_id``, ``record_no`` and ``line`` of every record.
+        texts: ``file_id``, ``part_no`` and ``text`` of the consecutive parts of every file.
     """
-    checked = _validate_csv(headers, F.col("is_malformed"), "records")
+    checked = _validate_csv(headers, F.col("is_empty"), F.col("is_malformed"), "records")
     checked = checked.withColumn("record_count", F.when(_is_accepted(), F.col("records")))
-    has_records = F.coalesce("record_count", F.lit(0)) > 0
+    checked, has_records = checkpoint(checked), F.col("record_count") > 0
     layouts = broadcast_if_small(checked.where(has_records).drop("index", "row"))
     records = lines.select(
         "file_id",
         (F.col("record_no") - 1).cast("int").alias("index"),
         csv_text.split_fields(F.col("line")).alias("row"),
     ).join(layouts, "file_id")
-    everything = records.unionByName(checked.where(~has_records))
-    picked = _pick_fields(everything, F.col("row"), _csv_cells)
+    reasons = broadcast_if_small(checked.where(~_is_accepted()).drop("rejected_body", "part_no"))
+    rejected = texts.withColumnRenamed("text", "rejected_body").join(reasons, "file_id")
+    everything = records.unionByName(checked.where(~has_records)).unionByName(rejected)
+    picked = _pick_fields(everything, F.col("row"), _csv_cells, _csv_cells)
     return picked.select(F.lit("csv").alias("source_format"), "*")
 
 
+def unreadable_files(chunks: DataFrame, source_format: str) -> DataFrame:
+    """The verdict columns of ``parse_files`` for the chunks of broken archives."""
+    return chunks.select(
+        F.lit(source_format).alias("source_format"),
+        "file_id",
+        "file_path",
+        F.lit("unreadable").alias("status"),
+        F.col("text").alias("rejected_body"),
+        (F.col("chunk") + 1).cast("int").alias("part_no"),
+    )
+
+
+def lies_in(source: str) -> Column:
+    """True for the files whose path is the source or lies below it. A scan can apply this."""
+    return (F.col("file_path") == source) | F.col("file_path").startswith(f"{source}/")
+
+
 def parse_mixed_files(files: DataFrame) -> DataFrame:
     """``parse_files`` for a table whose column ``source_format`` gives each file's format."""
     csv, json = (
@@ -223,16 +277,21 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """A row per file with its status, and its numbers of records and years or its rejected text."""
-    return parsed.where("coalesce(record_no, 1) = 1").select(*FILE_KEY, *_VERDICT)
+    return parsed.where("coalesce(record_no, part_no) = 1").select(*FILE_KEY, *_VERDICT)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The rejected files with their reason and text, for a quarantine table."""
+    """The rejected files with their reason and whole text, for a quarantine table.
+
+    A text too long for one row goes on in further rows, in the order of ``part_no``. The text of
+    an unreadable archive is its bytes in Base64.
+    """
     return parsed.where(~_is_accepted()).select(
         *FILE_KEY,
         "file_path",
         F.col("status").alias("reason"),
         F.col("rejected_body").alias("body"),
+        "part_no",
     )
 
 

@@ -1,59 +1,78 @@
 """CSV and JSON sources given by a path: a file, a folder, a pattern, or a table of deliveries.
 
 The readers return the layout of ``deliveries.parse_files``. A path that ends in ``.parquet`` is a
-table with a row per file. Other files get their ``file_id`` from the order of their paths. A CSV
-file may have any size. A JSON document is read by one task, so large sources need many of them.
+table with a row per file. Other files get their ``file_id`` from the order of their paths, and may
+be compressed with gzip, bzip2, xz or zip. Neither size, compression nor name changes the verdict or
+the cells of an intact file. A JSON document is parsed by one task, so large sources need many.
 """
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import is_folder, to_pattern
-from macropanel.operators.joins import broadcast_if_small
-from macropanel.sources.deliveries import parse_files
+from macropanel.filesystem import to_pattern
+from macropanel.operators.joins import lookup_join
+from macropanel.operators.ordering import with_position
+from macropanel.sources.deliveries import MissingSource, parse_files, unreadable_files
 from macropanel.sources.large_csv import parse_large_csv
-from macropanel.sources.tables import read_deliveries, small_table
+from macropanel.sources.storage import UNCOMPRESSED, compression_of, list_files, read_chunks
+from macropanel.sources.tables import read_deliveries
+from macropanel.workspace import checkpoint
 
 WHOLE_FILE_BYTES = 8 * 2**20
 
-# Listings spell a path without a host as scheme:///path, and scans spell it as scheme:/path.
-_EMPTY_HOST = "(?<=:)//(?=/)"
 
+def source_files(spark: SparkSession, path: str, source_format: str) -> DataFrame:
+    """``storage.list_files`` for a source that must not be empty.
 
-def _is_table(spark: SparkSession, path: str) -> bool:
-    if to_pattern(spark, path) is None:
-        raise FileNotFoundError(f"No data source at {path}")
-    return path.rstrip("/").endswith(".parquet")
+    Raises:
+        MissingSource: If the path lists no file.
+    """
+    files = list_files(spark, path, source_format)
+    if files.isEmpty():
+        raise MissingSource(path)
+    return files
 
 
-def _load(spark: SparkSession, path: str, extension: str, reader: str, **options) -> DataFrame:
-    """Takes named files as they are, and from a folder all files with the extension."""
-    if is_folder(spark, path):
-        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        options["pathGlobFilter"] = f"*.{any_case}"
-    return spark.read.load(to_pattern(spark, path), reader, recursiveFileLookup=True, **options)
+def _parse_whole(chunks: DataFrame, source_format: str) -> DataFrame:
+    return parse_files(chunks.withColumnRenamed("text", "body"), source_format)
 
 
-def _file_path() -> Column:
-    return F.regexp_replace("_metadata.file_path", _EMPTY_HOST, "").alias("file_path")
+def parse_listed(
+    files: DataFrame,
+    source_format: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    first_id: int = 1,
+) -> DataFrame:
+    """Number, read, validate and split listed files.
 
+    A CSV file that unpacks to more than ``whole_file_bytes`` is spread over many tasks.
+    """
+    files = with_position(files, [], ["file_path"])
+    files = files.withColumn("file_id", F.col("position") + first_id - 1)
+    chunk_bytes = whole_file_bytes if source_format == "csv" else None
+    is_simple = compression_of(F.col("file_path")) == UNCOMPRESSED
+    if chunk_bytes:
+        is_simple &= F.col("size") <= chunk_bytes
+    parsed = _parse_whole(read_chunks(files.where(is_simple)), source_format)
+    if files.where(~is_simple).isEmpty():
+        return parsed
 
-def _file_ids(files: DataFrame) -> DataFrame:
-    """Number the paths in the listing that Spark holds, which unlike a scan has empty files."""
-    paths = sorted(re.sub(_EMPTY_HOST, "", path) for path in files.inputFiles())
-    rows = ({"file_id": number, "file_path": path} for number, path in enumerate(paths, 1))
-    return small_table(files.sparkSession, rows, "file_id bigint, file_path string")
+    chunks = checkpoint(read_chunks(files.where(~is_simple), chunk_bytes))
+    intact = chunks.where("NOT is_broken")
+    parsed = parsed.unionByName(
+        unreadable_files(chunks.where("is_broken"), source_format), allowMissingColumns=True
+    )
+    large = intact.where("chunk > 0").select("file_id").distinct()
+    if not large.isEmpty():
+        parsed = parsed.unionByName(parse_large_csv(lookup_join(intact, large, ["file_id"])))
+        intact = lookup_join(intact, large, ["file_id"], "left_anti")
+    return parsed.unionByName(_parse_whole(intact, source_format))
 
 
-def _whole_texts(files: DataFrame, ids: DataFrame, is_wanted: Column) -> DataFrame:
-    """The ``body`` of each wanted file and of each empty one."""
-    body = F.col("content").cast("string").alias("body")
-    texts = files.where(is_wanted).select(_file_path(), body)
-    empty = ids.join(files.select(_file_path()), "file_path", "left_anti")
-    numbered = texts.join(broadcast_if_small(ids), "file_path")
-    return numbered.unionByName(empty.withColumn("body", F.lit("")))
+def _read(spark: SparkSession, path: str, source_format: str, whole_file_bytes: int) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet") and to_pattern(spark, path):
+        return parse_files(read_deliveries(spark, path), source_format)
+    return parse_listed(source_files(spark, path, source_format), source_format, whole_file_bytes)
 
 
 def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -62,36 +81,18 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     Files above ``whole_file_bytes`` are spread over many tasks.
 
     Raises:
-        FileNotFoundError: If nothing is at the path.
+        MissingSource: If the path lists no file.
     """
-    if _is_table(spark, path):
-        return parse_files(read_deliveries(spark, path), "csv")
-    files = _load(spark, path, "csv", "binaryFile")
-    ids, is_large = _file_ids(files), F.col("_metadata.file_size") > whole_file_bytes
-    parsed = parse_files(_whole_texts(files, ids, ~is_large), "csv")
-    large = files.where(is_large).select(_file_path()).join(ids, "file_path")
-    if large.isEmpty():
-        return parsed
-    text = _load(spark, path, "csv", "text", lineSep="\n").where(is_large)
-    lines = text.select(
-        _file_path(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("text"),
-    )
-    return parsed.union(parse_large_csv(large, lines.join(broadcast_if_small(large), "file_path")))
+    return _read(spark, path, "csv", whole_file_bytes)
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
     """Validate and split JSON documents: arrays of records, bare or under the key ``data``.
 
     Raises:
-        FileNotFoundError: If nothing is at the path.
+        MissingSource: If the path lists no file.
     """
-    if _is_table(spark, path):
-        return parse_files(read_deliveries(spark, path), "json")
-    files = _load(spark, path, "json", "binaryFile")
-    return parse_files(_whole_texts(files, _file_ids(files), F.lit(True)), "json")
+    return _read(spark, path, "json", WHOLE_FILE_BYTES)
 
 
 READERS = {"csv": read_csv, "json": read_json}

@@ -1,99 +1,111 @@
 """Splitting one large CSV file over many tasks, line breaks inside quotes included.
 
-A task in the middle of a file cannot tell whether it starts inside quotes. So the lines are packed
-into chunks, and each chunk is scanned for both cases. One small row per chunk then settles the true
-state at every boundary, and a chunk that starts inside quotes is joined to the one before.
+A task in the middle of a file cannot tell whether it starts inside quotes. So each chunk of lines
+is scanned for both cases. One small row per chunk then settles the true state at every boundary,
+and the start of a chunk that continues a record is handed to the chunk in which that record began.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions import csv_text
+from macropanel.functions.text import is_blank
 from macropanel.operators.joins import broadcast_if_small
+from macropanel.operators.staging import with_computed
 from macropanel.sources.deliveries import parse_csv_lines
 from macropanel.workspace import checkpoint
 
-# A prime, so that records with a fixed number of lines cannot straddle every boundary.
-CHUNK_LINES = 1009
-
-_CHUNK = ("file_id", "block", "chunk")
-
+_CHUNK = ["file_id", "chunk"]
 
-def _concatenated(texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
-    return texts.groupBy(*keys).agg(F.array_join(in_order, "\n").alias("text"))
 
-
-def _chunk_parts(chunks: DataFrame) -> DataFrame:
-    """The number of the ``part`` that each chunk belongs to. Every part starts outside quotes."""
+def _chunk_states(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``starts_inside`` quotes, and its gapless ``part_no`` in its file."""
     text, opens, flips = F.col("text"), F.col("opens"), F.col("flips")
-    so_far = Window.partitionBy("file_id").orderBy("block", "chunk")
-    part = Window.partitionBy("file_id", "part")
+    text = F.when(F.col("chunk") == 0, csv_text.without_mark(text)).otherwise(text)
+    so_far = Window.partitionBy("file_id").orderBy("chunk")
     # A chunk that ends the same way in both cases fixes the state. Any other one that opens a quote
     # when it starts outside closes one when it starts inside, and so flips the state.
     flips_before_fix = F.max(F.when(opens == F.col("stays_open"), flips - opens)).over(so_far)
+    inside = F.concat(F.lit('"'), text)
+    starts_record = ~F.col("starts_inside") | F.col("ends_record")
     return (
         chunks.select(
             *_CHUNK,
             csv_text.has_unclosed_quote(text).cast("int").alias("opens"),
-            csv_text.has_unclosed_quote(F.concat(F.lit('"'), text)).cast("int").alias("stays_open"),
+            csv_text.has_unclosed_quote(inside).cast("int").alias("stays_open"),
+            (F.length(csv_text.header_record(inside)) < F.length(inside)).alias("ends_record"),
         )
         .withColumn("flips", F.sum(opens).over(so_far))
         .withColumn("ends_inside", (flips - F.coalesce(flips_before_fix, F.lit(0))) % 2 == 1)
-        .withColumn("starts_part", ~F.lag("ends_inside", default=False).over(so_far))
-        .withColumn("part", F.count_if("starts_part").over(so_far))
-        # If a quote never closes, the first chunk shows that without the whole rest of the file.
-        .withColumn("is_needed", F.col("starts_part") | ~F.bool_and("ends_inside").over(part))
-        .where("is_needed")
-        .selectExpr(*_CHUNK, "part", "starts_part AND NOT ends_inside AS is_whole")
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
+        .select(
+            *_CHUNK,
+            "starts_inside",
+            "ends_inside",
+            F.row_number().over(so_far).alias("part_no"),
+            F.max(F.when(starts_record, F.col("chunk")))
+            .over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("record_chunk"),
+            F.max_by("ends_inside", "chunk").over(Window.partitionBy("file_id")).alias("unclosed"),
+        )
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(chunks: DataFrame) -> DataFrame:
     """The records of the files, header included, by their ``part`` and their ``index`` in it."""
-    lines = lines.withColumn("chunk", F.expr(f"serial DIV {CHUNK_LINES}"))
-    chunks = checkpoint(_concatenated(lines, _CHUNK, ["serial"]))
-    placed = chunks.join(broadcast_if_small(checkpoint(_chunk_parts(chunks))), list(_CHUNK))
-    joined = _concatenated(placed.where("NOT is_whole"), ["file_id", "part"], ["block", "chunk"])
-    parts = placed.where("is_whole").select(*joined.columns).union(joined)
-    records = csv_text.split_records(F.concat(F.lit("\n"), "text"))
-    return parts.withColumn("is_utf8", F.is_valid_utf8("text")).select(
-        "file_id", "part", "is_utf8", F.posexplode(records).alias("index", "line")
+    text, chunk = F.col("text"), F.col("chunk")
+    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
+    carried = F.length(csv_text.header_record(F.concat(F.lit('"'), text))) - 1
+    cut = with_computed(chunks.where(~is_whole), cut=F.when(F.col("starts_inside"), carried))
+    pieces = cut.selectExpr(
+        *_CHUNK,
+        "stack(2, record_chunk, left(text, cut), chunk, substr(text, coalesce(cut, 0) + 1))"
+        " AS (part, text)",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(chunk, text)))["text"]
+    joined = pieces.where(text != "").groupBy("file_id", "part").agg(F.array_join(in_order, ""))
+    parts = chunks.where(is_whole).select("file_id", chunk.alias("part"), text).union(joined)
+    # The line break keeps a part from being taken for the start of a file.
+    lines = F.when(F.col("part") == 0, text).otherwise(F.concat(F.lit("\n"), text))
+    return parts.select(
+        "file_id", "part", F.posexplode(csv_text.split_records(lines)).alias("index", "line")
     )
 
 
-def parse_large_csv(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``deliveries.parse_files`` for CSV files that are read line by line.
-
-    Of a rejected file, only the header is kept as its text.
-
-    Args:
-        files: ``file_id`` and ``file_path`` of each file.
-        lines: ``file_id``, the ``block`` offset of the task's share of the file, a ``serial`` that
-            counts the lines of a block, and the ``text`` of each line without its line feed.
-    """
-    records, line = _records(lines), F.col("line")
+def parse_large_csv(chunks: DataFrame) -> DataFrame:
+    """``deliveries.parse_files`` for the stored ``storage.read_chunks`` of intact CSV files."""
+    chunks = chunks.join(broadcast_if_small(checkpoint(_chunk_states(chunks))), _CHUNK)
+    files = chunks.groupBy("file_id", "file_path").agg(
+        F.bool_and(is_blank(F.col("text"))).alias("is_empty"),
+        F.bool_or(F.col("unclosed") | ~F.is_valid_utf8("text")).alias("is_broken"),
+    )
+    # After a quote that never closes, the whole rest of a file would be one record.
+    records, line = _records(chunks.where("NOT unclosed")), F.col("line")
     parts = checkpoint(
         records.groupBy("file_id", "part").agg(
             F.count("*").alias("records"),
             F.min_by(line, "index").alias("first_line"),
             F.max(F.size(csv_text.split_fields(line))).alias("fields"),
-            F.bool_or(csv_text.has_unclosed_quote(line) | ~F.col("is_utf8")).alias("is_broken"),
         )
     )
     header = F.min_by("first_line", "part")
-    has_long_record = F.max("fields") > F.size(csv_text.split_fields(header))
     summaries = parts.groupBy("file_id").agg(
-        header.alias("body"),
+        header.alias("header_line"),
         (F.sum("records") - 1).alias("records"),
-        (has_long_record | F.bool_or("is_broken")).alias("is_malformed"),
+        (F.max("fields") > F.size(csv_text.split_fields(header))).alias("has_long_record"),
+    )
+    headers = files.join(summaries, "file_id", "left").select(
+        "file_id",
+        "file_path",
+        "is_empty",
+        "records",
+        F.concat_ws("", F.lit("\n"), "header_line").alias("body"),
+        (F.col("is_broken") | F.col("has_long_record")).alias("is_malformed"),
     )
     so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("part"))
     offsets = parts.select("file_id", "part", (so_far - F.col("records")).alias("offset"))
     numbered = records.join(broadcast_if_small(offsets), ["file_id", "part"]).selectExpr(
         "file_id", "offset + index AS record_no", "line"
     )
-    headers = checkpoint(files.join(summaries, "file_id", "left"))
-    return parse_csv_lines(headers, numbered.where("record_no > 0"))
+    texts = chunks.select("file_id", "part_no", "text")
+    return parse_csv_lines(checkpoint(headers), numbered.where("record_no > 0"), texts)

@@ -2,7 +2,8 @@
 
 A file is an object with the optional keys ``input``, ``output``, ``data_source``, ``continent``,
 ``year_range``, ``top_n_year`` and ``decline_years``. Other keys are ignored. An explicit null is a
-value, not an absent key. Years may be numbers, whose fraction is cut off, or strings of digits.
+value, not an absent key. Years may be numbers, whose fraction is cut off, or strings of digits, and
+must fit a 32-bit integer.
 """
 
 import json

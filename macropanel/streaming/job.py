@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from macropanel.session import STATE_OPTIONS, with_defaults
 from macropanel.sinks.batches import BatchFolder
 
 
@@ -31,7 +32,7 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch. It can be read while the job runs."""
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.output.batches():
+        if self.output.is_committed(batch):
             # A batch comes again if the job stopped between our commit and Spark's. Its rows must
             # still be computed, so that Spark's state moves on.
             rows.write.format("noop").mode("append").save()
@@ -39,12 +40,16 @@ class StreamJob(ABC):
             self.store(rows, batch)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start in the background, with any trigger, such as ``processingTime="1 minute"``."""
+        """Start in the background, with any trigger, such as ``processingTime="1 minute"``.
+
+        State is kept in RocksDB unless the session has chosen a provider.
+        """
         writer = self.plan(stream).writeStream.foreachBatch(self._store_once)
         if trigger:
             writer = writer.trigger(**trigger)
         checkpoint = f"{self.folder}/checkpoint"
-        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
+        with with_defaults(stream.sparkSession, STATE_OPTIONS):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import CELL_KEY, SERIES_KEY
 from macropanel.operators import revisions
+from macropanel.operators.buckets import in_bucket_order, touched_by
 from macropanel.operators.cells import current_series
-from macropanel.operators.cleaning import wide_records
+from macropanel.operators.cleaning import strip_keys, wide_records
 from macropanel.plans.revision_store import RevisionStore
 from macropanel.sinks.batches import BatchFolder
 from macropanel.streaming.job import StreamJob, SummaryJob
+from macropanel.workspace import cache_scope
 
 
 class RevisedTotalsStream(SummaryJob):
     """Continent totals of the newest published figures.
 
     A revision can move, replace or withdraw a cell. Subtracting old figures would let errors pile
-    up, so the cells are merged into a ``RevisionStore`` and the totals are summed afresh from it.
+    up, so the cells are merged into a ``RevisionStore``. Totals are kept for each of its buckets,
+    and a batch sums afresh only the buckets that it touches.
     """
 
     output_mode = "append"
@@ -30,8 +33,16 @@ class RevisedTotalsStream(SummaryJob):
         return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.figures.merge(rows)
-        super().store(revisions.live_totals(self.figures.cells()), batch)
+        with cache_scope() as share:
+            self.figures.merge(share(rows))
+            is_touched = self.figures.table.touched_by(strip_keys(rows))
+            fresh = revisions.live_totals(self.figures.table.in_buckets(is_touched), by=["bucket"])
+            earlier = self.output.read_last("bucket_totals", f"bucket int, {self.schema}")
+            by_bucket = share(earlier.where(~is_touched).unionByName(fresh))
+            totals = by_bucket.groupBy("continent", "year").agg(
+                *(F.sum(name).alias(name) for name in ("cells", "total_gdp_usd"))
+            )
+            self.output.commit(batch, {"bucket_totals": by_bucket, "result": totals})
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -70,8 +81,10 @@ class RevisionAlertStream(StreamJob):
     """One alert for each revision that moves a figure of a fixed wide table by the threshold.
 
     The table's clean figures are stored with the first batch, so no later one derives them again.
+    A batch reads only its own buckets of them. Spark's state remembers which revisions have come.
     """
 
+    output_mode = "update"
     base_schema = (
         "country_code string, indicator_code string, years array<int>, values array<double>"
     )
@@ -94,17 +107,18 @@ class RevisionAlertStream(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         figures = revisions.clean_revisions(stream).select("revision_id", *CELL_KEY, "value")
-        return figures.where(F.col("value").isNotNull())
+        return first_deliveries(figures.where(F.col("value").isNotNull()))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if not self.base.batches():
+        if not self.base.next_batch():
             series = current_series(wide_records(self.wide)).select(*SERIES_KEY, "years", "values")
-            self.base.commit(0, {"series": series})
-        base = self.base.read_last("series", self.base_schema)
-        alerts = revisions.revision_alerts(rows, base, self.threshold_pct)
-        self.output.commit(
-            batch, {"alerts": alerts.join(self.result(), "revision_id", "left_anti")}
-        )
+            self.base.commit(0, {"series": in_bucket_order(series, "country_code")})
+        with cache_scope() as share:
+            rows = share(rows)
+            base = self.base.read_last("series", f"{self.base_schema}, bucket int")
+            base = base.where(touched_by(rows, "country_code"))
+            alerts = revisions.revision_alerts(rows, base, self.threshold_pct)
+            self.output.commit(batch, {"alerts": alerts})
 
     def result(self) -> DataFrame:
         return self.output.read("alerts", self.schema).drop("batch")

@@ -163,7 +163,7 @@ def resolve(body: str | None) -> tuple[str, Settings | None]:
         return "bad_parameter", None
     numbers = [*years[:2], given.get("top_n_year", 2015), given.get("decline_years", 5)]
     usable = (is_year(it) if type(it) is str else type(it) in (int, float) for it in numbers)
-    if not all(usable) or float(numbers[-1]) < 0:
+    if not all(usable) or float(numbers[-1]) < 0 or not all(abs(float(n)) < 2**31 for n in numbers):
         return "bad_parameter", None
     return "ok", Settings(given["input"], given["output"], *texts, *map(int, numbers))
 

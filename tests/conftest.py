@@ -11,6 +11,12 @@ from tests.odd_tables import write_odd_tables
 from tests.support import session_options
 
 
+def samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
@@ -35,12 +41,12 @@ def as_if_large(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

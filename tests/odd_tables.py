@@ -79,6 +79,12 @@ ODD_JSON_FILES = [
     f'[{_RECORD}, "2000": true, "2001": [1], "2002": {{"a": 1}}, "2003": "\\"5\\"", "2004": 1E2}}]',
     json.dumps([{header: "Solo"} for header in HEADERS] + [{"2020": 12345678901234567890123}]),
     json.dumps({"data": dict.fromkeys([*HEADERS, "2015"], [])}),
+    *(f'[{_RECORD}, "2015": {token}}}]' for token in ("+INF", "-INF", "+Infinity", "nan", "-NaN")),
+    f'[{_RECORD}, "2000": "\\"Infinity\\"", "2001": -Infinity, "2002": "a +INF \\" -INF"}}]',
+    f'[{_RECORD}, "Country Name": "\\"Infinity\\"", "Country Code": "\\u0022\\"", "2000": 3}}]',
+    f'{{"data": 1, "data": [{_RECORD}, "2015": 2}}]}}', f'{{"data": [{_RECORD}}}], "data": 1}}',
+    '{"data": 1, "data": "[]"}', f'{{"data": 1, "data": [{_RECORD}}}]}} x',
+    f'[{_RECORD}}}],null],"x":[1', f'{{"data": [{_RECORD}}}]}}]}}', f'{{"data": [{_RECORD}}}]}},{{}}',
 ]
 ODD_CONFIGS = [
     None, "", "[]", "{}", '{"input": "csv"} x', '{"input": null}', '{"input": ["csv"]}',
@@ -93,6 +99,9 @@ ODD_CONFIGS = [
     '{"data_source": "inbox/csv/nor"}', '{"data_source": "inbox/csv/"}',
     '{"data_source": "inbox/csv/odd/1.csv"}', '{"data_source": "inbox/csv/odd/11.csv"}',
     '{"input": "json", "data_source": "inbox/json/south", "continent": "", "top_n_year": -3.7}',
+    '{"top_n_year": +INF}', '{"top_n_year": NaN}', '{"decline_years": Infinity}',
+    '{"top_n_year": 3000000000}', '{"_comment": NaN, "output": "x"}', '{"input": NaN}',
+    '{"top_n_year": NaN, "output": "x"}', '{"year_range": [2001, 2002, -Infinity]}',
 ]
 
 

@@ -27,11 +27,21 @@ def test_headers_are_stripped_and_other_columns_ignored(spark):
 
 
 def test_extra_columns_with_confusing_names_are_ignored(spark):
-    schema = f"{ID_SCHEMA}, `2000` string, CONTINENT string, row_id string"
+    schema = f"{ID_SCHEMA}, `2000` string, CONTINENT string, ROW_ID string"
     panel = cleaning.clean(frame(spark, [(*IDS, "1", "Mars", "first")], schema))
     assert tuples(panel) == [(0, *IDS, 2000, 1.0)]
 
 
+def test_row_ids_of_any_whole_number_type_count_and_others_are_refused(spark):
+    wide = frame(spark, [(*IDS, 1, 9), (*IDS, 2, 4)], f"{ID_SCHEMA}, `2000` int, row_id int")
+    for id_type in ("tinyint", "decimal(18,0)"):
+        panel = cleaning.clean(wide.withColumn("row_id", wide.row_id.cast(id_type)))
+        assert tuples(panel.select("row_id", "value")) == [(9, 1.0), (4, 2.0)]
+    for id_type in ("string", "double", "decimal(18,2)"):
+        with pytest.raises(ValueError, match="whole number"):
+            cleaning.clean(wide.withColumn("row_id", wide.row_id.cast(id_type)))
+
+
 def test_year_columns_of_mixed_types(spark):
     schema = f"{ID_SCHEMA}, `2000` double, `2001` string, `2002` bigint, `2003` double"
     wide = frame(spark, [(*IDS, 0.1 + 0.2, "1e3", 7, math.nan)], schema)

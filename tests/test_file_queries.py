@@ -1,14 +1,18 @@
 """Queries on delivered files and settings files, against the standard library's readers."""
 
+import math
 from collections import defaultdict
 from dataclasses import astuple
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from macropanel.queries import ingest, jobs, streams
+from macropanel.queries import ingest, jobs, revisions, streams
+from macropanel.queries.sql import equivalent_sql
 from tests import brute_force
 from tests.brute_force import analyse, dollars, file_panel, raw_cells, read_files
-from tests.odd_tables import HEADERS
+from tests.odd_tables import HEADERS, write_parts
 from tests.support import assert_same_rows, sql_result, stored_rows, tuples
 
 
@@ -26,13 +30,58 @@ def test_json_cells(spark, data_dir):
     assert_same_rows(ingest.read_json_files(spark, data_dir), expected)
 
 
+def test_bare_non_finite_json_numbers_differ_from_strings(spark, tmp_path):
+    cells = ["NaN", "Infinity", "-Infinity", "1e400", '"inf"', '"NaN"', r'"\"NaN\""', '"+INF"']
+    fields = [f'"{key}": {cell}' for key, cell in [*enumerate(cells), *zip(HEADERS, ["null"] * 5)]]
+    write_parts(tmp_path, "json_files", [{"file_id": 1, "body": "[{" + ",".join(fields) + "}]"}])
+    first, *rest = (row.value for row in ingest.read_json_files(spark, str(tmp_path)).collect())
+    assert math.isnan(first) and rest == [math.inf, -math.inf, *[math.inf] * 2, None, None, math.inf]
+
+
+def test_revision_impact_equals_two_separate_runs(spark, data_dir):
+    headlines = {
+        "top_10": ("top_countries", "country_name", "gdp_usd"),
+        "bottom_10": ("bottom_countries", "country_name", "gdp_usd"),
+        "growth_rate": ("latest_growth", "country_name", "growth_rate_pct"),
+        "avg_continent": ("avg_by_continent", "continent", "avg_gdp_usd"),
+        "global_trend": ("global_trend", "year", "total_gdp_usd"),
+        "fastest": ("fastest_continent", "continent", "growth_rate_pct"),
+        "decline": ("consistent_decline", "country_name", "last_gdp_usd"),
+        "contribution": ("continent_contribution", "continent", "contribution_pct"),
+    }
+
+    def figures(revisions_kept):
+        with duckdb.connect() as connection:
+            for name, kept in (("gdp_wide", True), ("gdp_revisions", revisions_kept)):
+                table = connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet"))
+                table.filter(str(kept)).create(name)
+            cells = connection.sql(equivalent_sql("revised_panel"))
+            order = "[country_code, indicator_code] AS row_id, NULL AS indicator_name"
+            cells.select(f"*, {order}").create("clean_panel")
+            return {
+                (analysis, str(item)): figure
+                for analysis, (statement, *columns) in headlines.items()
+                for item, figure in connection.sql(equivalent_sql(statement, ["clean_panel"]))
+                .select(*columns)
+                .fetchall()
+            }
+
+    before, after = figures(False), figures(True)
+    presence = {(True, True): "both", (True, False): "left", (False, True): "entered"}
+    expected = [
+        (*key, presence[key in before, key in after], before.get(key), after.get(key))
+        for key in before | after
+    ]
+    assert_same_rows(revisions.revision_impact_job(spark, data_dir), expected)
+
+
 def test_validation_and_quarantine(spark, data_dir, tmp_path):
     files = read_files(data_dir, "csv", "json")
     verdicts = ingest.validate_source_files(spark, data_dir, str(tmp_path))
     assert_same_rows(verdicts, map(brute_force.verdict, files))
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "rejected_files")),
-        [(*file[:3], file.status, file.body) for file in files if file.status != "ok"],
+        [(*file[:3], file.status, file.body, 1) for file in files if file.status != "ok"],
     )
 
 

@@ -3,22 +3,21 @@
 import csv
 import io
 import json
-import random
 
 import pytest
 
-from macropanel import run_job
+from macropanel import filesystem, run_analyses, run_job
 from macropanel.cli import main
-from macropanel.operators.cleaning import clean_records, explode_cells
+from macropanel.operators.cleaning import clean_records
 from macropanel.queries import catalog, jobs
 from macropanel.sinks.charts import read_charts
-from macropanel.sinks.report import read_report
+from macropanel.sinks.report import read_report, report_lines
 from macropanel.sinks.result_tables import read_results
-from macropanel.sources import deliveries, large_csv
-from macropanel.sources.files import READERS, read_csv
-from tests import brute_force, golden
-from tests.odd_tables import HEADERS
-from tests.support import assert_same_rows, session_options, stored_rows, tuples
+from macropanel.sinks.runs import write_run
+from macropanel.sources import deliveries
+from macropanel.sources.files import read_csv
+from tests import golden
+from tests.support import assert_same_rows, panel_of, tuples
 
 
 def settings_file(folder, **given):
@@ -29,7 +28,7 @@ def settings_file(folder, **given):
 
 @pytest.fixture
 def source(tmp_path):
-    path = tmp_path / "gdp.txt"
+    path = tmp_path / "_gdp.txt"
     path.write_text(golden.CSV)
     return str(path)
 
@@ -114,70 +113,52 @@ def test_refused_run_writes_nothing(spark, tmp_path, output, given, error, messa
     assert not (tmp_path / "output").exists()
 
 
-def stored_bodies(data_dir, source_format):
-    return [row["body"] or "" for row in stored_rows(data_dir, f"{source_format}_files")]
-
-
-def write_files(folder, source_format, bodies):
-    files = []
-    for number, body in enumerate(bodies, 1):
-        path = folder / f"{number:03}.{source_format}"
-        path.write_bytes(body.encode())
-        row = {"file_id": number, "file_path": str(path), "body": body}
-        files.append(brute_force.read_file(source_format, row))
-    return files
-
-
-def assert_same_verdicts(parsed, files):
-    verdicts = deliveries.file_verdicts(parsed).drop("file_path", "rejected_body")
-    assert_same_rows(verdicts, map(brute_force.verdict, files))
-
-
-@pytest.mark.parametrize("source_format", READERS)
-def test_folder_reads_like_the_same_files_in_a_table(spark, odd_dir, tmp_path, source_format):
-    files = write_files(tmp_path, source_format, stored_bodies(odd_dir, source_format))
-    parsed = READERS[source_format](spark, str(tmp_path))
-    assert_same_verdicts(parsed, files)
-    panel = clean_records(deliveries.accepted_records(parsed))
-    assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
-
-
-@pytest.mark.parametrize("chunk_lines", [1, 3, 1009])
-def test_large_csv_files_are_split_without_changing_the_result(
-    spark, odd_dir, tmp_path, monkeypatch, chunk_lines
-):
-    monkeypatch.setattr(large_csv, "CHUNK_LINES", chunk_lines)
-    # Made-up files whose quoted fields span lines, and some of which never close.
-    rng, header = random.Random(chunk_lines), ",".join([*HEADERS, "2000"])
-    fields = ["5", '5"', '"a\n\nb"', '"\r\n"""', '"\n""\n,"', '",\n"', '"\n"x"', '""', '"\n']
-    lines = [",".join(rng.choices(fields, [20] * 8 + [1], k=6)) for _ in range(200)]
-    quoted = ["\n".join([header, *rng.sample(lines, rng.choice([3, 10, 90]))]) for _ in range(60)]
-    files = write_files(tmp_path, "csv", stored_bodies(odd_dir, "csv") + quoted)
-    splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
-    with session_options(spark, splits):
-        parsed = read_csv(spark, str(tmp_path), whole_file_bytes=20)
-    assert_same_verdicts(parsed, files)
-    cells = explode_cells(deliveries.accepted_records(parsed))
-    assert_same_rows(cells, brute_force.raw_cells(files))
-
-
-@pytest.mark.parametrize("whole_file_bytes", [20, 2000])
-def test_other_encodings_are_rejected(spark, tmp_path, whole_file_bytes):
-    # A made-up file in the wrong encoding.
-    (tmp_path / "latin.csv").write_bytes(golden.CSV.replace("Fay", "Fée").encode("latin-1"))
-    parsed = read_csv(spark, str(tmp_path), whole_file_bytes)
-    assert tuples(parsed.select("status")) == [("malformed",)]
+def test_a_rerun_leaves_nothing_of_the_run_before(spark, tmp_path, source, output):
+    run_job(spark, settings_file(tmp_path, data_source=source), output)
+    changed = settings_file(tmp_path, data_source=source, output="graphics", continent="Europe")
+    run_job(spark, changed, output)
+    assert not (tmp_path / "output" / "report").exists()
+    assert spark.read.parquet(f"{output}/config").first().continent == "Europe"
+    assert read_results(spark, output)["top_10"].first().country_name == "Esk"
+    assert read_charts(spark, output).first().category == "Esk"
+
+
+def test_a_stop_between_two_tables_does_not_pass_for_a_run(spark, tmp_path, source, output):
+    def move_until_stopped(session, old, new):
+        if new == f"{output}/decline":
+            raise RuntimeError("stopped for the test")
+        move(session, old, new)
+
+    path, move = settings_file(tmp_path, data_source=source), filesystem.move
+    write_run({name: spark.range(1) for name in golden.TABLES}, output)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="for the test"):
+        patch.setattr(filesystem, "move", move_until_stopped)
+        run_job(spark, path, output)
+    with pytest.raises(FileNotFoundError, match="No complete run"):
+        read_results(spark, output)
+    run_job(spark, path, output)
+    assert_golden(spark, output)
 
 
-def test_path_is_taken_literally_before_it_is_taken_as_a_pattern(spark, tmp_path):
-    for name in ("a[1].csv", "a1.csv", "b.csv"):
-        (tmp_path / name).write_text(name)
+def test_a_run_that_can_read_nothing_leaves_the_last_good_results(spark, tmp_path, source, output):
+    run_job(spark, settings_file(tmp_path, data_source=source), output)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    path = settings_file(tmp_path, data_source=str(inbox))
+    with pytest.raises(deliveries.MissingSource, match="inbox"):
+        run_job(spark, path, output)
+    (inbox / "bad.csv").write_text("no,ids")
+    with pytest.raises(deliveries.UnreadableSource, match="inbox"):
+        run_job(spark, path, output)
+    assert_golden(spark, output)
+    rejected = spark.read.parquet(f"{output}/failed_run/rejected_files")
+    assert tuples(rejected.select("reason", "body")) == [("missing_column", "no,ids")]
 
-    def bodies(path):
-        return {row.rejected_body for row in read_csv(spark, str(tmp_path / path)).collect()}
 
-    assert bodies("a[1].csv") == {"a[1].csv"}
-    assert bodies("a*") == {"a[1].csv", "a1.csv"}
+def test_report_lists_means_in_their_unrounded_order(spark):
+    panel = panel_of(spark, [("Alba", "Asia", 2000, 5.001), ("Esk", "Europe", 2000, 5.004)])
+    lines = report_lines(run_analyses(panel)).collect()
+    assert [line.item for line in lines if line.analysis == "avg_continent"] == ["Europe", "Asia"]
 
 
 def test_exported_csv_is_a_valid_source(spark, odd_dir, output):

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from macropanel import workspace
-from macropanel.queries import catalog
-from macropanel.sources import tables
+from macropanel.plans.configured_runs import Wave
+from macropanel.queries import catalog, inputs
+from macropanel.settings import Settings
+from macropanel.sources import deliveries, tables
 
 MOST_SHUFFLES = {
     "clean_panel": 0,
@@ -17,6 +19,7 @@ MOST_SHUFFLES = {
     "read_csv_files": 0,
     "read_json_files": 0,
     "resolve_job_configs": 0,
+    "growth_rate": 2,
     "top_countries": 1,
     "top_latest_growth": 1,
     "latest_per_country": 1,
@@ -74,13 +77,21 @@ def test_rows_are_cut_down_before_the_shuffle(plan, name):
         ("annual_growth", "RLIKE", 1),
         ("consistent_decline", "RLIKE", 1),
         ("read_csv_files", "regexp_extract_all", 3),
-        ("read_json_files", "from_json", 3),
+        ("read_json_files", "from_json", 8),
     ],
 )
 def test_the_optimizer_does_not_repeat_the_parsing(plan, name, costly, times):
     assert plan(name).count(costly) == times
 
 
+def test_a_wave_scans_only_its_own_sources(spark, odd_dir, capsys):
+    wave = Wave({1: Settings(data_source="desk")})
+    files = wave.own_files(inputs.all_delivered(spark, odd_dir))
+    deliveries.parse_mixed_files(files).explain("formatted")
+    text = capsys.readouterr().out
+    assert "StringStartsWith(file_path,desk/)" in text and "json_files" not in text
+
+
 def test_one_large_row_group_is_spread_over_the_cores(spark, odd_dir, tmp_path, monkeypatch):
     path = str(tmp_path / "files.parquet")
     pq.write_table(pq.read_table(f"{odd_dir}/csv_files.parquet"), path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from macropanel.operators import identity, joins, ordering
+from macropanel.operators import distribution, identity, joins, ordering
 from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -28,6 +28,7 @@ SOURCE_ORDERS = {
     "many files": ["id DIV 7 AS file_id", "int(id % 7 + 1) AS record_no"],
     "two formats": ["id DIV 2 AS file_id", "1 AS record_no", "string(id % 2) AS source_format"],
     "one file": ["5L AS file_id", "int(id + 1) AS record_no"],
+    "codes": ["string(id DIV 2) AS country_code", "string(id % 2) AS indicator_code"],
 }
 
 
@@ -72,6 +73,21 @@ def test_neighbours_in_a_hot_group_equal_a_plain_window(spark, monkeypatch):
     )
 
 
+def test_equal_totals_spread_over_the_tasks_of_the_concentration_sort(spark, monkeypatch):
+    def measuring(rows):
+        stored = checkpoint(rows)
+        loads.append(max(count for _, count in tuples(stored.groupBy("task").count())))
+        return stored
+
+    loads, checkpoint = [], ordering.checkpoint
+    monkeypatch.setattr(ordering, "checkpoint", measuring)
+    totals = spark.range(8000).selectExpr(
+        "string(id) country_name", "'Asia' continent", "2000 year", "1D + id % 2 * id gdp_usd"
+    )
+    assert distribution.gdp_concentration(totals).first().median_gdp_usd == 1.5
+    assert max(loads) < 1500
+
+
 def test_only_hot_keys_are_found_hot(spark):
     rows = skewed_panel(spark, "id AS row_id")
     is_hot = joins.hot_key_condition(rows, ["country_name"])

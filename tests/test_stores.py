@@ -1,18 +1,19 @@
 """Written tables read back unchanged, and stores survive repeats and stops."""
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.plans.configured_runs import ConfiguredRuns
+from macropanel.plans.configured_runs import RUNS_SCHEMA, ConfiguredRuns
 from macropanel.plans.panel_store import PanelStore
 from macropanel.plans.revision_store import RevisionStore
 from macropanel.queries import ingest, inputs, jobs
-from macropanel.sinks import tables
+from macropanel.sinks import batches, tables
 from macropanel.sinks.batches import BatchFolder, KeyedTable
 from macropanel.sources.tables import read_table
-from tests import brute_force
+from tests import brute_force, golden
 from tests.odd_tables import ODD_NAMES
 from tests.support import (
     assert_same_rows,
@@ -81,12 +82,38 @@ def test_keyed_table_across_snapshots(spark, tmp_path):
         table.update(batch, frame(spark, changed.items(), table.schema))
         expected |= changed
         assert_same_rows(table.current(), expected.items())
-    assert folder.batches("snapshot") == [0, 3]
+    assert [batch for batch in range(6) if folder.tables_of(batch) == ["snapshot"]] == [0, 3]
     assert_same_rows(table.lookup(frame(spark, zip([0, 2, 99]), "key int")), [(0, 5), (2, 2)])
     with pytest.raises(ValueError, match="committed already"):
         table.update(5, table.current())
 
 
+def test_the_last_commit_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    (tmp_path / "_commits").mkdir()
+    for batch in range(1000):
+        (tmp_path / "_commits" / str(batch)).touch()
+    asked, exists = [], batches.exists
+    monkeypatch.setattr(batches, "exists", lambda *place: asked.append(place) or exists(*place))
+    assert BatchFolder(spark, str(tmp_path)).next_batch() == 1000 and len(asked) < 25
+
+
+def test_a_run_reopens_when_its_source_arrives_or_its_settings_change(spark, tmp_path):
+    def leader_after_run(continent, *paths):
+        body = json.dumps(golden.SETTINGS_FILE | {"data_source": "desk", "continent": continent})
+        rows = [("csv", number, path, golden.CSV) for number, path in enumerate(paths)]
+        runs.run(
+            frame(spark, [(1, "run.json", body)], "config_id bigint, file_path string, body string"),
+            frame(spark, rows, "source_format string, file_id bigint, file_path string, body string"),
+        )
+        return tuples(runs.tables(1)["top_10"].where("rank = 1").select("country_name"))
+
+    runs = ConfiguredRuns(spark, str(tmp_path))
+    assert leader_after_run("Asia", "other/a.csv") == []
+    assert leader_after_run("Asia", "desk/a.csv") == [("Brel",)]
+    assert leader_after_run("Europe", "desk/a.csv") == [("Esk",)]
+    assert leader_after_run("Europe", "desk/a.csv") == [("Esk",)] and runs.waves.next_batch() == 3
+
+
 def test_panel_store_resumes_and_skips_known_files(spark, odd_dir, tmp_path):
     store, files = PanelStore(spark, str(tmp_path)), inputs.all_delivered(spark, odd_dir)
     expected = brute_force.read_files(odd_dir, "csv", "json")
@@ -101,7 +128,7 @@ def test_panel_store_resumes_and_skips_known_files(spark, odd_dir, tmp_path):
     assert_same_rows(store.panel(), [row.values() for row in brute_force.file_panel(expected)])
     assert_same_rows(
         store.rejected_files(),
-        [(*file[:3], file.status, file.body) for file in expected if file.status != "ok"],
+        [(*file[:3], file.status, file.body, 1) for file in expected if file.status != "ok"],
     )
 
 
@@ -133,7 +160,7 @@ def test_configured_runs_resume_and_record_every_outcome(spark, odd_dir, tmp_pat
     runs.run(configs, files, runs_per_wave=5)
     runs.run(configs, files)
 
-    assert runs.waves.batches() == [0, 1, 2]
+    assert runs.waves.read("runs", RUNS_SCHEMA).where("config_id = 22").count() == 1
     assert_same_rows(runs.results(), jobs.configured_runs_job(spark, odd_dir))
     outcomes = dict(tuples(runs.runs().select("data_source", "outcome")))
     assert outcomes["inbox/csv/odd/11.csv"] == "done"

@@ -6,8 +6,9 @@ import pytest
 
 from macropanel.queries import streams
 from macropanel.sources.tables import stream_table
-from macropanel.streaming.wide_rows import DeclineWatchStream
-from tests.odd_tables import odd_rows, write_parts
+from macropanel.streaming.revision_feed import RevisedTotalsStream
+from macropanel.streaming.wide_rows import DeclineWatchStream, TopCountriesStream
+from tests.odd_tables import IDS, odd_rows, write_parts
 from tests.support import assert_same_rows, sql_result, stopping_before_commit, tuples
 
 STATEMENTS = {
@@ -70,6 +71,42 @@ def test_file_with_an_old_time_stamp_is_not_too_late(spark, tmp_path):
     assert_same_rows(result, sql_result("counted_trend", str(data)))
 
 
+def test_state_is_kept_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
+    stream = stream_table(spark, odd_dir, "gdp_wide")
+    finished = TopCountriesStream(spark, str(tmp_path)).start(stream, availableNow=True)
+    finished.awaitTermination()
+    assert "rocksdbSstFileSize" in finished.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_of_one_row_reads_a_small_share_of_a_large_store(spark, tmp_path):
+    def revisions(count, figure):
+        return spark.range(count, numPartitions=8).selectExpr(
+            f"id + {figure} * 10000000 AS revision_id",
+            "string(id div 10) AS country_code",
+            "int(2000 + id % 10) AS obs_year",
+            f"'{figure}' AS raw_value",
+            *(f"'x' AS {name}" for name in IDS if name != "country_code"),
+            *(f"timestamp_ntz'2026-01-01' AS {name}" for name in ("published_at", "received_at")),
+        )
+
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    job = RevisedTotalsStream(spark, str(tmp_path))
+    spark.conf.set("parquet.page.row.count.limit", "1000")
+    try:
+        job.store(revisions(1_000_000, 1), 0)
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    before = bytes_read()
+    job.store(revisions(1, 5), 1)
+    store_bytes = sum(file.stat().st_size for file in (tmp_path / "cells").rglob("*.parquet"))
+    assert 0 < bytes_read() - before < store_bytes / 4
+    assert tuples(job.result().where("year = 2000")) == [("x", 2000, 100_000, 100_004)]
+
+
 def test_running_watch_adds_and_removes_a_country(spark, tmp_path):
     def row(row_id, **cells):
         return {"row_id": row_id, "country_name": "Alba", "continent": "Asia", **cells}
