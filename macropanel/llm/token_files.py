@@ -19,7 +19,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from macropanel.llm.frames import DOCUMENT_KEY, document_key, named, store, task
 from macropanel.llm.texts import binary_array, chunks, text_bytes
 from macropanel.llm.token_encoders import TextEncoder, WordEncoder
 from macropanel.operators.joins import lookup_join
+from macropanel.sources.storage import open_store
 
 BLOCK_IDS = 2**18
 TEXT_BYTES_PER_FILE = 256 * 2**20
@@ -51,18 +51,13 @@ _BLOCK = pa.schema(
 )
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop and PyArrow spell the same stores alike, except for Amazon's."""
-    return FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a:") else uri)
-
-
 def _write_part(
     batches: Iterator[pa.RecordBatch], uri: str, encoder: TextEncoder, end_id: int, bits: int
 ) -> pa.RecordBatch:
     """Write one task's documents to one file. The ``start`` of its blocks counts from that file."""
     part = TaskContext.get().partitionId()
     name = f"ids/{part:07d}-{uuid.uuid4().hex}.bin"
-    system, folder = _open_folder(uri)
+    system, folder = open_store(uri)
     system.create_dir(f"{folder}/ids")
     blocks, start = [], 0
     with system.open_output_stream(f"{folder}/{name}") as file:
@@ -128,7 +123,7 @@ def write_token_files(
 
 def _read_block(uri: str, block: dict, first: int, stop: int) -> np.ndarray:
     """The block's ids from ``first`` up to ``stop``. Only their groups of bytes are read."""
-    system, folder = _open_folder(uri)
+    system, folder = open_store(uri)
     aligned, bits = first - first % LANES, block["bits"]
     with system.open_input_file(f"{folder}/{block['file']}") as file:
         offset = block["byte_offset"] + packed_size(aligned, bits)
