@@ -36,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 10 consecutive words of a benchmark item, or all of a shorter."""
+    """Drop the documents with 10 consecutive words of a benchmark item, or a whole shorter item."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 

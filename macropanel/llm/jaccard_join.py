@@ -182,8 +182,8 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int
     distinct runs of ``shingle_words`` words, or all its words as one if there are fewer. Two link
     when the intersection is at least ``min_percent`` of the union, and links chain into classes.
 
-    A null text, or one without words, links with nothing. A row with a null id links like any other;
-    ``component_id`` is null only if no row of the class has an id.
+    A null text, or one without words, links with nothing. A row with a null id links like any
+    other; ``component_id`` is null only if no row of the class has an id.
     """
     classes = _classes(docs, shingle_words, min_percent)
     return classes.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"))

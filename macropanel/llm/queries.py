@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a data folder, with a result that can be audited.
+"""Each corpus operator applied to a whole table of a data folder, with an auditable result.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text),
 ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each at ``NAME.parquet``.

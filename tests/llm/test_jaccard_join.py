@@ -47,7 +47,7 @@ def edited_families(seed):
     return list(zip(draw.sample(range(-50, 1000), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1500), (5, 80, 10**6), (1, 75, 700)])
+@pytest.mark.parametrize("width, percent, block", [(3, 90, 1500), (5, 80, 10**6), (1, 75, 700)])
 def test_classes_equal_those_of_comparing_every_pair(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rows = edited_families(width)
