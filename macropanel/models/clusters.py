@@ -5,7 +5,7 @@ Lloyd's algorithm until each restart has settled. The draws go by hashes of the
 does not depend on partitioning.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +82,9 @@ def _draw_centres(paths: DataFrame, chosen: list[np.ndarray], seed: int) -> np.n
     return np.array([path for _, path in sorted(winners)]) if len(winners) == RESTARTS else None
 
 
-def _lloyd_pass(paths: DataFrame, starts: list[np.ndarray], earlier: list[np.ndarray]) -> list[_Fit]:
+def _lloyd_pass(
+    paths: DataFrame, starts: Sequence[np.ndarray], earlier: Sequence[np.ndarray]
+) -> list[_Fit]:
     """One pass for several restarts, each with its centres and those of its pass before."""
 
     def terms(points: np.ndarray) -> np.ndarray:

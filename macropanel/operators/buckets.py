@@ -1,7 +1,7 @@
 """Stored tables in which a few keys can be found without a full scan.
 
 A row's ``bucket`` is a hash of its key. Parquet records the range of every page, so in files that
-are sorted by bucket a filter on it skips all other pages. No shuffle or folder per bucket is needed.
+are sorted by bucket a filter on it skips all other pages. That needs no shuffle and no folders.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -105,13 +105,15 @@ def revised_series(base: DataFrame, revisions: DataFrame) -> DataFrame:
     the revision's name and continent.
     """
     ids = [*SERIES_KEY, "country_name", "continent"]
-    latest = checkpoint(latest_revisions(revisions.select(*ids, "year", "value", *PUBLICATION_ORDER)))
+    figures = revisions.select(*ids, "year", "value", *PUBLICATION_ORDER)
+    latest = checkpoint(latest_revisions(figures))
     changes = latest.groupBy(*SERIES_KEY).agg(F.collect_list("year").alias("revised"))
     stays = "array_contains(revised, years[at]) IS NOT TRUE"
     untouched = base.join(changes, list(SERIES_KEY), "left").selectExpr(
         *ids, *(f"filter({name}, (cell, at) -> {stays}) AS {name}" for name in ("years", "values"))
     )
-    return untouched.union(with_known(latest, "value").selectExpr(*ids, "array(year)", "array(value)"))
+    revised = with_known(latest, "value").selectExpr(*ids, "array(year)", "array(value)")
+    return untouched.union(revised)
 
 
 def live_totals(cells: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:

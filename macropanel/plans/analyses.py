@@ -1,6 +1,7 @@
 """The eight analyses of one panel, built on shared reductions."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from types import SimpleNamespace
 from typing import TypeVar
 
@@ -18,7 +19,7 @@ from macropanel.operators.totals import yearly_totals
 from macropanel.results import ANALYSES, Results, stack_tables
 from macropanel.settings import DEFAULTS, Settings
 from macropanel.sources.settings_files import parse_settings
-from macropanel.workspace import Share, cache_scope, checkpoint
+from macropanel.workspace import Share, cache_scope, checkpoint, run_together
 
 Outcome = TypeVar("Outcome")
 
@@ -68,8 +69,15 @@ def analysis_tables(
     share: Share | None = None,
 ) -> dict[str, DataFrame]:
     """The ``summary_tables`` and the growth rates, in report order."""
-    tables = summary_tables(panel, sums, endings, settings, by=by, share=share)
-    growth = growth_rate(panel, settings.continent, settings.start_year, settings.end_year, by=by)
+    steps = settings.continent, settings.start_year, settings.end_year
+    # The check for very large countries runs while the other tables are planned.
+    growth, tables = run_together(
+        panel.sparkSession,
+        [
+            partial(growth_rate, panel, *steps, by=by),
+            partial(summary_tables, panel, sums, endings, settings, by=by, share=share),
+        ],
+    )
     tables["growth_rate"] = growth.drop(*source_order(panel))
     return {name: tables[name] for name in ANALYSES}
 
@@ -100,8 +108,7 @@ def run_analyses(
 
 def analyse_series(series: DataFrame, settings: Settings, share: Share | None = None) -> Results:
     """``run_analyses`` for a panel in the compact form of ``clean_series``."""
-    panel = explode_series(with_hot_blocks(series))
-    return run_analyses(panel, settings, history=series_ends(series), share=share)
+    return run_analyses(explode_series(series), settings, history=series_ends(series), share=share)
 
 
 def _panel_and_history(wide: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:

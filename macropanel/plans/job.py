@@ -22,7 +22,7 @@ from macropanel.workspace import cache_scope
 Product = Callable[[Results], dict[str, DataFrame]]
 
 PRESENTATIONS: dict[str, Product] = {"console": report_tables, "graphics": chart_tables}
-FAILED_RUN_FOLDER = "failed_run"
+FAILED_RUN = "failed_run"
 
 
 def presentation_tables(results: Results) -> dict[str, DataFrame]:
@@ -53,16 +53,15 @@ def publish_analyses(
     """
     with cache_scope() as share:
         cleaned = share(clean_series(parsed))
-        rejected = deliveries.rejected_files(cleaned)
-        (is_readable,) = cleaned.agg(F.bool_or(F.col("status") == deliveries.ACCEPTED)).first()
-        if is_readable is None:
-            raise deliveries.MissingSource(settings.data_source)
-        if not is_readable:
-            write_table(rejected, f"{output_dir}/{FAILED_RUN_FOLDER}", QUARANTINE_TABLE, file_format)
-            raise deliveries.UnreadableSource(settings.data_source)
-
         series = deliveries.accepted_records(cleaned).drop("source_format")
         results = analyse_series(series, settings, share)
+
+        rejected = deliveries.rejected_files(cleaned)
+        if cleaned.where(F.col("status") == deliveries.ACCEPTED).isEmpty():
+            if rejected.isEmpty():
+                raise deliveries.MissingSource(settings.data_source)
+            write_table(rejected, f"{output_dir}/{FAILED_RUN}", QUARANTINE_TABLE, file_format)
+            raise deliveries.UnreadableSource(settings.data_source)
         tables = {name: rows for product in products for name, rows in product(results).items()}
         write_run(tables | {QUARANTINE_TABLE: rejected}, output_dir, file_format)
 

@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive a stop.
 
-A batch is written to ``TABLE/batch=N`` and counts once the marker ``_commits/N`` exists, which names
-its tables. Readers skip a batch that stopped midway, and the next attempt writes it again under the
-same number. One job at a time may write to a folder.
+A batch is written to ``TABLE/batch=N`` and counts once the marker ``_commits/N`` exists, which
+names its tables. Readers skip a batch that stopped midway, and the next attempt writes it again
+under the same number. One job at a time may write to a folder.
 """
 
 from collections.abc import Mapping, Sequence

@@ -84,7 +84,8 @@ ODD_JSON_FILES = [
     f'[{_RECORD}, "Country Name": "\\"Infinity\\"", "Country Code": "\\u0022\\"", "2000": 3}}]',
     f'{{"data": 1, "data": [{_RECORD}, "2015": 2}}]}}', f'{{"data": [{_RECORD}}}], "data": 1}}',
     '{"data": 1, "data": "[]"}', f'{{"data": 1, "data": [{_RECORD}}}]}} x',
-    f'[{_RECORD}}}],null],"x":[1', f'{{"data": [{_RECORD}}}]}}]}}', f'{{"data": [{_RECORD}}}]}},{{}}',
+    f'[{_RECORD}}}],null],"x":[1', f'{{"data": [{_RECORD}}}]}}]}}',
+    f'{{"data": [{_RECORD}}}]}},{{}}',
 ]
 ODD_CONFIGS = [
     None, "", "[]", "{}", '{"input": "csv"} x', '{"input": null}', '{"input": ["csv"]}',

@@ -161,7 +161,8 @@ ANSWERS = {
         (1, "Alba", "Asia", 2000, 1), (1, "Alba", "Asia", 2007, 4),
     ]),
     "merge_revisions": ("revised", "true", [
-        ("ALB", "NY", 2000, "Alba", "Europe", 220, 3), ("ALB", "NY", 2002, "Alba", "Asia", 100, None),
+        ("ALB", "NY", 2000, "Alba", "Europe", 220, 3),
+        ("ALB", "NY", 2002, "Alba", "Asia", 100, None),
         ("ALB", "NY", 2003, "Alba", "Asia", 30, 5),
     ]),
     "revision_history": ("revised", "revision_id <> 5", [
@@ -178,7 +179,8 @@ ANSWERS = {
         ("Asia", 1, 0, 0, 1, None, None), ("Europe", 1, 1, 0, 0, 120, 120),
     ]),
     "revision_impact_job": ("revised", "true", [
-        ("avg_continent", "Asia", "both", 100, 65), ("avg_continent", "Europe", "entered", None, 220),
+        ("avg_continent", "Asia", "both", 100, 65),
+        ("avg_continent", "Europe", "entered", None, 220),
         ("contribution", "Asia", "both", 100, 37.14),
         ("contribution", "Europe", "entered", None, 62.86),
         ("global_trend", "2000", "both", 100, 220), ("global_trend", "2001", "left", 100, None),
@@ -200,7 +202,8 @@ ANSWERS = {
 @pytest.mark.parametrize("name", ANSWERS)
 def test_query_gives_the_answer_worked_out_by_hand(spark, tmp_path, name):
     table, condition, expected = ANSWERS[name]
-    write_parts(tmp_path, "gdp_wide", [row | {"row_id": n} for n, row in enumerate(TABLES[table], 1)])
+    numbered = [row | {"row_id": number} for number, row in enumerate(TABLES[table], 1)]
+    write_parts(tmp_path, "gdp_wide", numbered)
     write_parts(tmp_path, "gdp_revisions", REVISIONS)
     found = catalog()[name](spark, str(tmp_path)).where(condition)
     assert_same_rows(found.orderBy(*found.columns), expected, ordered=True)

@@ -35,7 +35,8 @@ def test_bare_non_finite_json_numbers_differ_from_strings(spark, tmp_path):
     fields = [f'"{key}": {cell}' for key, cell in [*enumerate(cells), *zip(HEADERS, ["null"] * 5)]]
     write_parts(tmp_path, "json_files", [{"file_id": 1, "body": "[{" + ",".join(fields) + "}]"}])
     first, *rest = (row.value for row in ingest.read_json_files(spark, str(tmp_path)).collect())
-    assert math.isnan(first) and rest == [math.inf, -math.inf, *[math.inf] * 2, None, None, math.inf]
+    assert math.isnan(first)
+    assert rest == [math.inf, -math.inf, *[math.inf] * 2, None, None, math.inf]
 
 
 def test_revision_impact_equals_two_separate_runs(spark, data_dir):

@@ -101,9 +101,10 @@ def test_a_run_reopens_when_its_source_arrives_or_its_settings_change(spark, tmp
     def leader_after_run(continent, *paths):
         body = json.dumps(golden.SETTINGS_FILE | {"data_source": "desk", "continent": continent})
         rows = [("csv", number, path, golden.CSV) for number, path in enumerate(paths)]
+        file = "file_path string, body string"
         runs.run(
-            frame(spark, [(1, "run.json", body)], "config_id bigint, file_path string, body string"),
-            frame(spark, rows, "source_format string, file_id bigint, file_path string, body string"),
+            frame(spark, [(1, "run.json", body)], f"config_id bigint, {file}"),
+            frame(spark, rows, f"source_format string, file_id bigint, {file}"),
         )
         return tuples(runs.tables(1)["top_10"].where("rank = 1").select("country_name"))
 
