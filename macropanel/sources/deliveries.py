@@ -185,13 +185,19 @@ def unwrap_envelope(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_json(files: DataFrame) -> DataFrame:
-    # Reading the records has validated their text. Only the other files are gone through again.
+def is_invalid_json() -> Column:
+    """For the rows of ``unwrap_envelope``. Only a text that gave no records is read again."""
     body = F.col("body")
-    is_malformed = F.when(F.isnull("rows"), ~json_text.is_json(body)).otherwise(
-        json_text.has_loose_infinity(body)
-    )
-    records = _validate(unwrap_envelope(files), is_blank(body), is_malformed)
+    is_loose = json_text.has_loose_infinity(body)
+    return F.when(F.isnull("rows"), ~json_text.is_json(body)).otherwise(is_loose)
+
+
+def _parse_json(files: DataFrame) -> DataFrame:
+    records = _validate(unwrap_envelope(files), is_blank(F.col("body")), is_invalid_json())
+    return _pick_json_fields(records)
+
+
+def _pick_json_fields(records: DataFrame) -> DataFrame:
     # Of repeated JSON keys the last counts, so each record is read backwards.
     records = with_computed(
         records, names=F.transform(F.reverse("row.keys"), strip), fields=F.reverse("row.values")
@@ -220,6 +226,17 @@ def parse_files(files: DataFrame, source_format: str) -> DataFrame:
     return records.select(F.lit(source_format).alias("source_format"), "*")
 
 
+def _with_split_records(checked: DataFrame, records: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give validated summaries of large files their records, or their texts if rejected."""
+    checked = checked.withColumn("record_count", F.when(_is_accepted(), F.col("records")))
+    checked, has_records = checkpoint(checked.drop("index", "row")), F.col("record_count") > 0
+    accepted = records.join(broadcast_if_small(checked.where(has_records)), "file_id")
+    reasons = broadcast_if_small(checked.where(~_is_accepted()).drop("rejected_body", "part_no"))
+    rejected = texts.withColumnRenamed("text", "rejected_body").join(reasons, "file_id")
+    others = checked.where(~has_records).unionByName(rejected)
+    return accepted.unionByName(others, allowMissingColumns=True)
+
+
 def parse_csv_lines(headers: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """``parse_files`` for CSV files that come as a row per record because of their size.
 
@@ -230,21 +247,32 @@ def parse_csv_lines(headers: DataFrame, lines: DataFrame, texts: DataFrame) -> D
         texts: ``file_id``, ``part_no`` and ``text`` of the consecutive parts of every file.
     """
     checked = _validate_csv(headers, F.col("is_empty"), F.col("is_malformed"), "records")
-    checked = checked.withColumn("record_count", F.when(_is_accepted(), F.col("records")))
-    checked, has_records = checkpoint(checked), F.col("record_count") > 0
-    layouts = broadcast_if_small(checked.where(has_records).drop("index", "row"))
     records = lines.select(
         "file_id",
         (F.col("record_no") - 1).cast("int").alias("index"),
         csv_text.split_fields(F.col("line")).alias("row"),
-    ).join(layouts, "file_id")
-    reasons = broadcast_if_small(checked.where(~_is_accepted()).drop("rejected_body", "part_no"))
-    rejected = texts.withColumnRenamed("text", "rejected_body").join(reasons, "file_id")
-    everything = records.unionByName(checked.where(~has_records)).unionByName(rejected)
+    )
+    everything = _with_split_records(checked, records, texts)
     picked = _pick_fields(everything, F.col("row"), _csv_cells, _csv_cells)
     return picked.select(F.lit("csv").alias("source_format"), "*")
 
 
+def parse_json_rows(files: DataFrame, records: DataFrame, texts: DataFrame) -> DataFrame:
+    """``parse_files`` for JSON files that come as a row per record because of their size.
+
+    Args:
+        files: A row per file with ``file_id``, ``file_path``, all its keys as ``header``, the
+            number of ``records``, and whether it ``is_malformed`` or ``has_bad_shape``.
+        records: ``file_id``, ``index`` from 0, and the ``row`` that ``unwrap_envelope`` gives.
+        texts: As for ``parse_csv_lines``.
+    """
+    no_rows = F.when(~F.col("has_bad_shape"), F.array())
+    files = files.withColumns({"body": F.lit(""), "rows": no_rows})
+    checked = _validate(files, F.lit(False), F.col("is_malformed"), "records")
+    picked = _pick_json_fields(_with_split_records(checked, records, texts))
+    return picked.select(F.lit("json").alias("source_format"), "*")
+
+
 def unreadable_files(chunks: DataFrame, source_format: str) -> DataFrame:
     """The verdict columns of ``parse_files`` for the chunks of broken archives."""
     return chunks.select(

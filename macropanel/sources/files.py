@@ -3,7 +3,7 @@
 The readers return the layout of ``deliveries.parse_files``. A path that ends in ``.parquet`` is a
 table with a row per file. Other files get their ``file_id`` from the order of their paths, and may
 be compressed with gzip, bzip2, xz or zip. Neither size, compression nor name changes the verdict or
-the cells of an intact file. A JSON document is parsed by one task, so large sources need many.
+the cells of an intact file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from macropanel.operators.joins import lookup_join
 from macropanel.operators.ordering import with_position
 from macropanel.sources.deliveries import MissingSource, parse_files, unreadable_files
 from macropanel.sources.large_csv import parse_large_csv
+from macropanel.sources.large_json import parse_large_json
 from macropanel.sources.storage import UNCOMPRESSED, compression_of, list_files, read_chunks
 from macropanel.sources.tables import read_deliveries
 from macropanel.workspace import checkpoint
@@ -45,26 +46,27 @@ def parse_listed(
 ) -> DataFrame:
     """Number, read, validate and split listed files.
 
-    A CSV file that unpacks to more than ``whole_file_bytes`` is spread over many tasks.
+    A file that unpacks to more than ``whole_file_bytes`` is parsed by many tasks. Only a JSON
+    document with an array per column is not, because each of its records spans all of it.
     """
     files = with_position(files, [], ["file_path"])
     files = files.withColumn("file_id", F.col("position") + first_id - 1)
-    chunk_bytes = whole_file_bytes if source_format == "csv" else None
     is_simple = compression_of(F.col("file_path")) == UNCOMPRESSED
-    if chunk_bytes:
-        is_simple &= F.col("size") <= chunk_bytes
-    parsed = _parse_whole(read_chunks(files.where(is_simple)), source_format)
+    is_simple &= F.col("size") <= whole_file_bytes
+    simple = read_chunks(files.where(is_simple), source_format, whole_file_bytes)
+    parsed = _parse_whole(simple, source_format)
     if files.where(~is_simple).isEmpty():
         return parsed
 
-    chunks = checkpoint(read_chunks(files.where(~is_simple), chunk_bytes))
+    chunks = checkpoint(read_chunks(files.where(~is_simple), source_format, whole_file_bytes))
     intact = chunks.where("NOT is_broken")
     parsed = parsed.unionByName(
         unreadable_files(chunks.where("is_broken"), source_format), allowMissingColumns=True
     )
     large = intact.where("chunk > 0").select("file_id").distinct()
     if not large.isEmpty():
-        parsed = parsed.unionByName(parse_large_csv(lookup_join(intact, large, ["file_id"])))
+        parse_large = parse_large_csv if source_format == "csv" else parse_large_json
+        parsed = parsed.unionByName(parse_large(lookup_join(intact, large, ["file_id"])))
         intact = lookup_join(intact, large, ["file_id"], "left_anti")
     return parsed.unionByName(_parse_whole(intact, source_format))
 
@@ -86,13 +88,17 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     return _read(spark, path, "csv", whole_file_bytes)
 
 
-def read_json(spark: SparkSession, path: str) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Validate and split JSON documents: arrays of records, bare or under the key ``data``.
 
+    Files above ``whole_file_bytes`` are spread over many tasks.
+
     Raises:
         MissingSource: If the path lists no file.
     """
-    return _read(spark, path, "json", WHOLE_FILE_BYTES)
+    return _read(spark, path, "json", whole_file_bytes)
 
 
 READERS = {"csv": read_csv, "json": read_json}

@@ -36,11 +36,18 @@ TASK_BYTES = 64 * 2**20
 _BOOKKEEPING = re.compile(rf"_SUCCESS|_temporary|{REPLACED_FOLDER}|{STAGING_FOLDER}|\..*\.crc")
 _GLOB_SYNTAX = {"*": ".*", "?": ".", "{": "(?:", "}": ")", "[!": "[^", "[^": "[^"}
 _LINE_END = re.compile(b"[\r\n]")
+_JSON_STRING = rb'"(?:[^"\\]++|\\.)*+"'
+_TO_BRACKET = re.compile(rb'((?:[^"\[\]{}]++|%s)*+)([\[\]{}])' % _JSON_STRING, re.DOTALL)
+_JSON_KEY = re.compile(rb"(%s)(?:\s*+(:))?" % _JSON_STRING, re.DOTALL)
 _OPENING_COST_BYTES = 2**18
 _LOOK_AHEAD_BYTES = 2**16
 _ROWS_PER_BATCH = 1024
 _ENTRIES = "file_path string, size bigint, is_file boolean"
-_CHUNKS = "file_id bigint, file_path string, chunk bigint, text binary, is_broken boolean"
+_CHUNKS = (
+    "file_id bigint, file_path string, chunk bigint, text binary, data_keys bigint, "
+    "is_broken boolean"
+)
+_CHUNK_FIELDS = ("chunk", "text", "data_keys", "is_broken")
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -147,42 +154,68 @@ def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
     return min(offset, limit)
 
 
-def _line_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
+def _line_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[bytes, int]]:
     """All of a stream, in at least one piece. Every piece but the last ends a line."""
     held = stream.read(chunk_bytes)
     while ahead := stream.read(chunk_bytes):
         cut = max(held.rfind(b"\n"), held.rfind(b"\r")) + 1
         if cut:
-            yield held[:cut]
+            yield held[:cut], 0
         held = held[cut:] + ahead
-    yield held
+    yield held, 0
+
+
+def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """All of a JSON stream, cut only between two objects of the root array or that under ``data``.
+
+    With each piece comes the number of top-level keys ``data`` up to its end.
+    """
+    held, at, depth, record_depth, data_keys = b"", 0, 0, None, 0
+    while ahead := stream.read(chunk_bytes):
+        held += ahead
+        while found := _TO_BRACKET.match(held, at):
+            (gap, bracket), follows_object = found.groups(), held[at - 1 : at] == b"}"
+            is_due, at = at >= chunk_bytes and depth == record_depth, found.end()
+            if is_due and follows_object and gap.strip(b" \t\r\n") + bracket == b",{":
+                yield held[: at - 1], data_keys
+                held, at = held[at - 1 :], 1
+            if depth == 0:
+                record_depth = 1 if bracket == b"[" else None
+            elif depth == 1 and record_depth != 1:
+                keys = [key for key, colon in _JSON_KEY.findall(gap) if colon]
+                data_keys += keys.count(b'"data"')
+                record_depth = 2 if bracket == b"[" and keys[-1:] == [b'"data"'] else None
+            depth += 1 if bracket in b"[{" else -1
+    yield held, data_keys
 
 
 def _read_piece(
-    file: pa.NativeFile, compression: str, piece: int, chunk_bytes: int | None
-) -> Iterator[tuple[int, bytes, bool]]:
-    """The chunks of an archive, or the lines that start in one piece of a plain file."""
-    if compression == UNCOMPRESSED:
-        size = file.size()
-        stop = min((piece + 1) * (chunk_bytes or size), size)
-        start = _line_start(file, piece * (chunk_bytes or size), stop)
+    file: pa.NativeFile, compression: str, piece: int, source_format: str, chunk_bytes: int
+) -> Iterator[tuple[int, bytes, int, bool]]:
+    """All chunks of a file, or of a plain CSV file the lines that start in one of its pieces."""
+    size = file.size()
+    if compression == UNCOMPRESSED and (source_format == "csv" or size <= chunk_bytes):
+        stop = min((piece + 1) * chunk_bytes, size)
+        start = _line_start(file, piece * chunk_bytes, stop)
         if start < stop or not piece:
-            yield piece, file.read_at(_line_start(file, stop, size) - start, start), False
-    elif _is_intact(file, compression):
-        texts = _line_chunks(_unpacked(file, compression), chunk_bytes or -1)
-        yield from ((number, text, False) for number, text in enumerate(texts))
+            yield piece, file.read_at(_line_start(file, stop, size) - start, start), 0, False
+    elif compression == UNCOMPRESSED or _is_intact(file, compression):
+        stream = file if compression == UNCOMPRESSED else _unpacked(file, compression)
+        cut = _line_chunks if source_format == "csv" else _record_chunks
+        for number, (text, data_keys) in enumerate(cut(stream, chunk_bytes)):
+            yield number, text, data_keys, False
     else:
         step = 3 * 2**20
-        for number, start in enumerate(range(0, file.size() or 1, step)):
-            yield number, base64.b64encode(file.read_at(step, start)), True
+        for number, start in enumerate(range(0, size or 1, step)):
+            yield number, base64.b64encode(file.read_at(step, start)), 0, True
 
 
-def read_chunks(files: DataFrame, chunk_bytes: int | None = None) -> DataFrame:
+def read_chunks(files: DataFrame, source_format: str, chunk_bytes: int) -> DataFrame:
     """The unpacked ``text`` of listed files that have a ``file_id``, as rows ordered by ``chunk``.
 
-    A chunk holds whole lines and about ``chunk_bytes``; without that limit, a whole file. Plain
-    files are spread over tasks, while an archive is streamed by one. If it does not unpack to its
-    end, it ``is_broken``, and the chunks hold its own bytes in Base64.
+    A chunk holds about ``chunk_bytes`` of whole CSV lines or JSON records. Plain CSV files are
+    spread over tasks; any other file is streamed by one. An archive that does not unpack to its end
+    ``is_broken``, and its chunks hold its own bytes in Base64.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +225,9 @@ def read_chunks(files: DataFrame, chunk_bytes: int | None = None) -> DataFrame:
             if store not in systems:
                 systems[store], _ = open_store(store)
             with systems[store].open_input_file(piece["file_path"]) as file:
-                for chunk, text, is_broken in _read_piece(file, compression, number, chunk_bytes):
-                    rows.append(piece | {"chunk": chunk, "text": text, "is_broken": is_broken})
-                    size += len(text)
+                for chunk in _read_piece(file, compression, number, source_format, chunk_bytes):
+                    rows.append(piece | dict(zip(_CHUNK_FIELDS, chunk)))
+                    size += len(rows[-1]["text"])
                     if size > TASK_BYTES // 8 or len(rows) == _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(rows)
                         rows, size = [], 0
@@ -204,8 +237,9 @@ def read_chunks(files: DataFrame, chunk_bytes: int | None = None) -> DataFrame:
     work = files.agg(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 0
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES)
     compression = compression_of(F.col("file_path"))
-    last_piece = F.expr(f"greatest(size - 1, 0) div {chunk_bytes}") if chunk_bytes else F.lit(0)
-    pieces = F.sequence(F.lit(0), F.when(compression == UNCOMPRESSED, last_piece).otherwise(0))
+    is_split = (compression == UNCOMPRESSED) & F.lit(source_format == "csv")
+    last_piece = F.when(is_split, F.expr(f"greatest(size - 1, 0) div {chunk_bytes}")).otherwise(0)
+    pieces = F.sequence(F.lit(0), last_piece)
     return (
         files.withColumns({"compression": compression, "piece": F.explode(pieces)})
         .select("file_id", "file_path", "store", "compression", "piece")

@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import io
+import json
 import lzma
 import random
 import zipfile
@@ -14,7 +15,7 @@ import pytest
 from macropanel.operators.cleaning import clean_records, explode_cells
 from macropanel.plans.panel_store import PanelStore
 from macropanel.sources import deliveries
-from macropanel.sources.files import READERS, read_csv
+from macropanel.sources.files import READERS, read_csv, read_json
 from macropanel.sources.storage import list_files
 from tests import brute_force, golden
 from tests.odd_tables import BYTE_ORDER_MARK, HEADERS
@@ -92,6 +93,26 @@ def test_large_csv_files_are_split_without_changing_the_result(
     assert_same_rows(cells, brute_force.raw_cells(files))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [9, 1000])
+def test_large_json_files_are_split_without_changing_the_result(
+    spark, odd_dir, tmp_path, whole_file_bytes
+):
+    # Made-up documents with brackets in their strings, and faults or other keys between the cuts.
+    record = json.dumps(dict.fromkeys(HEADERS, '"},{\\') | {"2000": 5, "data": [{}, {}]})
+    shapes = [
+        *("[R,R ,\nR]", "[R,R,]", "[R,,R]", "[R,R,1,R,R]", "[R,R][R,R]", "[R,R}", '[R,R,{"a]'),
+        *('{"a":[R,R],"data":[R,R,R],"b":[R,R]}', '{"data":[R,R],"data":1}', '{"a":"data"}[R,R]'),
+        *('{"data":[R,R,1,R,R],"data":[R,R,R]}', '{"data":[R,R,x],"data":[R]}', '{"data":[R,R]'),
+    ]
+    bodies = stored_bodies(odd_dir, "json") + [shape.replace("R", record) for shape in shapes]
+    files = write_files(tmp_path, "json", bodies)
+    parsed = read_json(spark, str(tmp_path), whole_file_bytes).checkpoint()
+    assert_same_verdicts(parsed, files)
+    assert not parsed.where("part_no > 1").isEmpty() or whole_file_bytes > 9
+    panel = clean_records(deliveries.accepted_records(parsed))
+    assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
+
+
 @pytest.mark.parametrize("whole_file_bytes", [20, 2000])
 def test_other_encodings_are_rejected(spark, tmp_path, whole_file_bytes):
     # A made-up file in the wrong encoding.
