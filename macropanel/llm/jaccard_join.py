@@ -11,12 +11,14 @@ gathered into blocks of bounded size, and a task joins one pair of blocks: a til
    classes could be similar. So no link that would merge two classes is missed.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.frames import DOCUMENT_KEY, attach, document_key, require_positive, store
-from macropanel.llm.prefix_filter import LINKS, link_tile
+from macropanel.llm.prefix_filter import LINK_COUNTS, LINKS, count_tile_links, link_tile
 from macropanel.llm.shingle_sets import rare_first_sets
 from macropanel.operators.identity import connected_components
 from macropanel.operators.joins import lookup_join, shuffle_partitions
@@ -48,22 +50,28 @@ def _with_slice(nodes: DataFrame, group: str) -> DataFrame:
     return sliced.fillna({"slices": 1}).withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
 
 
-def _link(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_tiles(
+    seats: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    join: Callable[[pa.Table, int], pa.Table] = link_tile,
+    schema: str = LINKS,
+) -> DataFrame:
     """Send each set to the tiles in which it has a seat, and join every tile."""
 
-    def link(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, percent)
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return join(tile, percent)
 
     wanted = seats.groupBy("node", "component", "anchor", "is_core").agg(
         F.collect_list(F.struct("left", "right", "indexed", "probing")).alias("seats")
     )
-    seated = lookup_join(sets.select("node", "n_shingles", "tokens"), wanted, ["node"])
+    seated = lookup_join(sets.select("node", "n_shingles", "copies", "tokens"), wanted, ["node"])
     return (
         seated.select("*", F.inline("seats"))
         .drop("seats")
         .repartition(shuffle_partitions(seats), "left", "right")
         .groupBy("left", "right")
-        .applyInArrow(link, LINKS)
+        .applyInArrow(join_tile, schema)
     )
 
 
@@ -84,7 +92,7 @@ def _core_seats(nodes: DataFrame) -> DataFrame:
 
 def _with_component(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     labels = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    labelled = nodes.join(labels, "node", "left")
+    labelled = lookup_join(nodes, labels, ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -139,22 +147,35 @@ def _block_seats(tiles: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, percent: int) -> DataFrame:
-    """For distinct sets, a link from each ``high`` node to the ``low`` one that heads its class."""
-    postings = _postings(sets, percent)
+def _anchored(postings: DataFrame) -> DataFrame:
+    """Each set that has a candidate, with its ``anchor`` and its ``slice`` of that group."""
     anchored = postings.groupBy("node").agg(
         F.max(F.struct("sets", "token", "first"))["first"].alias("anchor"),
         (F.max("n_shingles") + _SET_WEIGHT).alias("weight"),
     )
-    nodes = _with_slice(checkpoint(anchored), "anchor").withColumn("is_core", F.col("slice") == 0)
-    stars = connected_components(_link(_core_seats(nodes), sets, percent))
+    return _with_slice(checkpoint(anchored), "anchor").withColumn("is_core", F.col("slice") == 0)
 
+
+def _connect(sets: DataFrame, postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """For distinct sets, a link from each ``high`` node to the ``low`` one that heads its class."""
+    stars = connected_components(_join_tiles(_core_seats(nodes), sets, percent))
     nodes = checkpoint(_with_block(checkpoint(_with_component(nodes, stars))))
-    more = _link(_block_seats(_open_tiles(postings, nodes), nodes), sets, percent)
+    more = _join_tiles(_block_seats(_open_tiles(postings, nodes), nodes), sets, percent)
     return connected_components(stars.unionByName(more))
 
 
-def _classes(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def _link_counts(sets: DataFrame, postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """For distinct sets, the rows with another set that each links with. No tile is spared."""
+    unknown = {"component": F.col("node"), "class_weight": F.lit(1), "is_core": F.lit(False)}
+    nodes = nodes.withColumns(unknown | {"block": F.xxhash64("anchor", "slice")})
+    seats = _block_seats(_open_tiles(postings, nodes), nodes)
+    counts = _join_tiles(seats, sets, percent, count_tile_links, LINK_COUNTS)
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _classes(
+    docs: DataFrame, shingle_words: int, min_percent: int, count_links: bool = False
+) -> DataFrame:
     """Every row's key and set size, with the ``head`` of its class: the first row's id and key."""
     require_positive(shingle_words=shingle_words)
     if min_percent not in range(1, 101):
@@ -162,20 +183,28 @@ def _classes(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     sets = rare_first_sets(docs, shingle_words, min_percent)
     can_link = F.col("n_shared") > 0
     equals = sets.where(F.col("digest").isNotNull()).groupBy("digest")
-    firsts = equals.agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    members = lookup_join(sets.where(can_link), firsts.drop("rows"), ["digest"], "left")
-    members = members.withColumn("first", F.coalesce("first", "node"))
-    stars = _connect(members.where(F.col("first") == F.col("node")).drop("first"), min_percent)
-
-    own = ["doc_id", *DOCUMENT_KEY, "n_shingles"]
-    head = F.struct(*DOCUMENT_KEY, "doc_id")
-    members = checkpoint(_with_component(members.select(*own, F.col("first").alias("node")), stars))
+    firsts = equals.agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+    members = lookup_join(sets.where(can_link), firsts.where("copies > 1"), ["digest"], "left")
+    members = members.withColumn("first", F.coalesce("first", "node")).fillna({"copies": 1})
+    distinct = members.where(F.col("first") == F.col("node")).drop("first")
+    postings = _postings(distinct, min_percent)
+    indexed = distinct, postings, _anchored(postings), min_percent
+
+    own, head = ["doc_id", *DOCUMENT_KEY, "n_shingles"], F.struct(*DOCUMENT_KEY, "doc_id")
+    members = members.select(*own, "copies", F.col("first").alias("node"))
+    if count_links:
+        counted = lookup_join(members, _link_counts(*indexed), ["node"], "left")
+        members = counted.withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
+        sets, own = sets.withColumn("n_links", F.lit(0)), [*own, "n_links"]
+    members = checkpoint(_with_component(members, _connect(*indexed)))
     heads = members.groupBy("component").agg(F.min(head).alias("head"))
     linked = lookup_join(members, heads, ["component"]).select(*own, "head")
     return linked.union(sets.where(~can_link).select(*own, head))
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, *, count_links: bool = False
+) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, and the smallest linked id as ``component_id``.
 
     Words are separated by ASCII white space and have A to Z lower-cased. A document's set is its
@@ -184,9 +213,12 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int
 
     A null text, or one without words, links with nothing. A row with a null id links like any
     other; ``component_id`` is null only if no row of the class has an id.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each links with. That takes a
+    look at every pair of distinct near copies: memory stays bounded, but time does not.
     """
-    classes = _classes(docs, shingle_words, min_percent)
-    return classes.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"))
+    classes = _classes(docs, shingle_words, min_percent, count_links)
+    return classes.withColumn("component_id", F.col("head.doc_id")).drop("head", *DOCUMENT_KEY)
 
 
 def drop_near_duplicates(

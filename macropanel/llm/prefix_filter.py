@@ -7,6 +7,7 @@ from macropanel.llm.arrays import offsets_of, owners, ranges
 from macropanel.llm.texts import flatten
 
 LINKS = "high bigint, low bigint"
+LINK_COUNTS = "node bigint, n_links bigint"
 
 # Halving a suffix four times at its middle tokens gives this many parts.
 _SUFFIX_PARTS = 16
@@ -96,3 +97,18 @@ def link_tile(sets: pa.Table, percent: int) -> pa.Table:
             waiting = waiting[component[waiting] != component[probe]]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"high": ends.max(axis=1), "low": ends.min(axis=1)})
+
+
+def count_tile_links(sets: pa.Table, percent: int) -> pa.Table:
+    """For each set, how many ``copies`` of similar sets it meets. This verifies every pair."""
+    sets = sets.sort_by([("indexed", "descending")])
+    tile, copies = Tile(sets, percent), sets["copies"].to_numpy()
+    links = np.zeros(len(sets), np.int64)
+    for probe in np.flatnonzero(sets["probing"].to_numpy()):
+        others, mine, theirs = tile.sharing_a_prefix_token(probe)
+        is_open = others < probe
+        passed = tile.filtered(probe, others[is_open], mine[is_open], theirs[is_open])
+        similar = tile.verified(probe, passed)
+        links[probe] += copies[similar].sum()
+        links[similar] += copies[probe]
+    return pa.table({"node": sets["node"], "n_links": links})

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -21,17 +22,19 @@ from tests.support import assert_same_rows
 
 
 def compare_every_pair(rows, width, percent):
+    """Each document's id, set size, number of links and class."""
     sets = {}
     for doc_id, text in rows:
         words = words_of(lower_ascii(text))
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-    component = {doc_id: doc_id for doc_id in sets}
+    component, links = {doc_id: doc_id for doc_id in sets}, Counter()
     for (one, mine), (other, theirs) in combinations(sets.items(), 2):
         if mine and 100 * len(mine & theirs) >= percent * len(mine | theirs):
+            links.update([one, other])
             low, high = sorted([component[one], component[other]])
             component = {key: low if label == high else label for key, label in component.items()}
-    return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
+    return [(doc_id, len(sets[doc_id]), links[doc_id], component[doc_id]) for doc_id in sets]
 
 
 def edited_families(seed):
@@ -51,7 +54,7 @@ def edited_families(seed):
 def test_classes_equal_those_of_comparing_every_pair(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rows = edited_families(width)
-    found = similarity_classes(documents(spark, rows), width, percent)
+    found = similarity_classes(documents(spark, rows), width, percent, count_links=True)
     assert_same_rows(found, compare_every_pair(rows, width, percent))
 
 
