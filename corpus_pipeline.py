@@ -49,9 +49,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write bit-packed token files to the shared folder, and list what they hold per row."""
-    return export_tokens(docs)
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
+    """Write bit-packed token files, by default to the shared folder, and list what they hold."""
+    return export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -63,9 +65,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again.
+
+    The token files go to ``token_dir``, which must not exist yet.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        options = {"token_dir": token_dir} if stage is write_token_ids else {}
+        docs = store(stage(spark, docs, sf_dir, **options), name)
     return docs
