@@ -33,7 +33,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str], leeway: int = 1) -> Column | None:
+def hot_key_condition(
+    rows: DataFrame, keys: Sequence[str | Column], leeway: int = 1
+) -> Column | None:
     """A condition for the keys whose rows would overfill a task; ``None`` if there are none.
 
     They are found by counting a sample, and are at most twice as many as the shuffle partitions.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macropanel.columns import SERIES_KEY, TABLE_ORDER, source_order
 from macropanel.functions.numbers import hashed_fraction
+from macropanel.functions.text import strip
 from macropanel.operators.joins import broadcast_if_small, hot_key_condition, shuffle_partitions
 from macropanel.workspace import checkpoint
 
@@ -90,7 +91,7 @@ def with_hot_blocks(rows: DataFrame, leeway: int = 1) -> DataFrame:
     """
     if "block" in rows.columns:
         return rows
-    is_hot = hot_key_condition(rows, ["country_name"], leeway)
+    is_hot = hot_key_condition(rows, [strip(F.col("country_name"))], leeway)
     if is_hot is None:
         return rows.withColumn("block", F.lit(None).cast("int"))
     return with_source_block(rows).withColumn("block", F.when(is_hot, F.col("block")))

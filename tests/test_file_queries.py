@@ -139,6 +139,11 @@ def test_analysis_job(spark, data_dir, job, source_format):
     assert_same_rows(actual, expected)
 
 
+def test_analysis_job_with_a_country_that_is_split(spark, odd_dir, as_if_large):
+    expected = analyse(read_files(odd_dir, "csv"), "stacked_analyses")
+    assert_same_rows(jobs.csv_analysis_job(spark, odd_dir), expected)
+
+
 def test_report_lines_in_order(spark, data_dir):
     files = read_files(data_dir, "csv")
 
