@@ -1,6 +1,7 @@
 """Turning Arrow batches of texts into token ids with the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ MEMO_BYTES = 64 * 2**20
 _IDS = pa.list_(pa.uint32())
 # The library keeps some hundreds of bytes for each token and text until a call returns.
 _CALL_BYTES = 2**18
-_PROBE = " It's  2 o'clock,\tZoë\r\nwait\f...\v(ok) \n"
+_WORDS_PER_LINE = 128
+_CLOSING_MARKS = "([A-Za-z])([!-/:;?]+)$"
+_PROBE = " It's  2 o'clock,\tZoë.\r\nwait\f...\v(ok) done. so?! it' \n"
 
 
 class TextEncoder:
@@ -32,42 +35,89 @@ class TextEncoder:
         """The largest id that the tokenizer can give."""
         return max(self.tokenizer.get_vocab().values())
 
-    def drops_white_space(self) -> bool:
-        """Whether a text with all kinds of white space has just the ids of its words."""
-        whole, *words = self.tokenizer.encode_batch([_PROBE, *_PROBE.split()], False, False)
-        return whole.ids == [number for word in words for number in word.ids]
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Bytes that are not UTF-8 read as the replacement character."""
         parts = [pa.array([], _IDS)]
         for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 8, _CALL_BYTES):
-            strings = [text.decode(errors="replace") for text in texts[rows].to_numpy(False)]
+            strings = _decoded(texts[rows])
             encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Put each text's ids together from those that ``encode`` gives its distinct words."""
+    words = split(texts, WHITE_SPACE)
+    codes, distinct = words.encode()
+    by_word = encode(distinct).take(codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+
+
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. It suits tokenizers that split at and drop white space."""
+    """Encodes each distinct word once.
+
+    It suits tokenizers that drop white space and part a word from the punctuation after it.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.largest_id() + 1, bool)
+        for token, number in self.tokenizer.get_vocab().items() if suffix else ():
+            self.ends_word[number] = token.endswith(suffix)
+
+    def suits_tokenizer(self) -> bool:
+        """Whether an awkward text and the special tokens get the ids that they get as a whole."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, *added], pa.binary())
+        return self.encode(probe) == super().encode(probe)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return _word_by_word(texts, self._encode_with_marks)
+
+    def _encode_with_marks(self, words: pa.Array) -> pa.ListArray:
+        parted = pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2")
+        return _word_by_word(parted, self._recall)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        # Hashing the few words of the batch is cheaper than hashing the many remembered ones.
+        wanted_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        known, place = np.flatnonzero(wanted_as >= 0), np.full(len(words), -1)
+        place[wanted_as[known]] = known
+
+        new = np.flatnonzero(place < 0)
+        strings = np.array(_decoded(words.take(new)), object)
+        is_plain = np.fromiter(map(str.isalpha, strings), bool) & self.ends_word.any()
+        plain, others = new[is_plain], new[~is_plain]
+        learned = self._encode_plain(strings[is_plain]), super().encode(words.take(others))
+        new = np.append(plain, others)
+        place[new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.ids = pa.concat_arrays([self.ids, *learned])
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        place = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        is_new = place < 0
-        place[is_new] = len(self.words) + np.arange(np.count_nonzero(is_new))
-        new_words = words.filter(is_new)
-        self.words = pa.concat_arrays([self.words, new_words])
-        self.ids = pa.concat_arrays([self.ids, super().encode(new_words)])
         ids = self.ids.take(place)
         if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
             self.words, self.ids = words, ids
         return ids
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = split(texts, WHITE_SPACE)
-        codes, distinct = words.encode()
-        by_word = self._ids_of(distinct).take(codes)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+    def _encode_plain(self, words: np.ndarray) -> pa.ListArray:
+        """Encode words of letters many to a line, and part the ids at the tokens that end a word.
+
+        A line in which some word has several such tokens is encoded word by word instead.
+        """
+        parts = [pa.array([], _IDS)]
+        for start in range(0, len(words), _WORDS_PER_LINE):
+            line = words[start : start + _WORDS_PER_LINE]
+            encoded = self.tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, np.uint32)
+            offsets = np.flatnonzero(np.append(True, self.ends_word[ids])).astype(np.int32)
+            if len(offsets) == len(line) + 1:
+                parts.append(pa.ListArray.from_arrays(offsets, ids))
+            else:
+                parts.append(super().encode(pa.array(line, pa.binary())))
+        return pa.concat_arrays(parts)

@@ -83,7 +83,7 @@ def write_token_files(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which only the submitting
     machine needs. ``by_word`` is several times faster and gives the same ids, but is refused unless
-    the tokenizer drops white space. The folder must not exist yet.
+    the tokenizer suits ``WordEncoder``. The folder must not exist yet.
 
     A null or empty text is just the end id. Rows with a null id come last, and every copy of a
     repeated row is written.
@@ -93,14 +93,15 @@ def write_token_files(
         raise FileExistsError(folder)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    probe = TextEncoder(definition.value)
-    if by_word and not probe.drops_white_space():
-        raise ValueError("by_word needs a tokenizer that drops white space")
+    encoder_class = WordEncoder if by_word else TextEncoder
+    probe = encoder_class(definition.value)
+    if by_word and not probe.suits_tokenizer():
+        raise ValueError("by_word needs a tokenizer that drops white space and parts punctuation")
     uri, bits = full_uri(spark, folder), bits_for(max(probe.largest_id(), end_id) + 1)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            encoder = (WordEncoder if by_word else TextEncoder)(definition.value)
+            encoder = encoder_class(definition.value)
             yield _write_part(chain([first], batches), uri, encoder, end_id, bits)
 
     # Few large tasks, because each learns the common words anew.

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, stored_rows
 
 ODD_TEXTS = [
     *(None, "", " \n", "ΟΔΟΣ ΟΔΟΣ. İ", "e\u0301 \u0301e", "a\xa0b\u2003c\x1cd\x85e\0f", "it 's"),
-    *("x<|endoftext|>y <|startoftext|>", "漢字かな 😀 2024", "word " * 100_000),
+    *("x<|endoftext|>y <|startoftext|>", "漢字かな 😀 2024", "word " * 100_000, "a&&& b's. c' d.,"),
 ]
 
 
