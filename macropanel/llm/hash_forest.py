@@ -23,10 +23,11 @@ from macropanel.llm.frames import require_positive
 from macropanel.operators.ordering import first_rows
 
 HASH_BITS = 48
-# A task holds this many vector components of rows, and this many queries.
+# A task holds about this many vector components of rows, and at most about this many queries.
 SHARD_COMPONENTS = 2**21
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 2**14
 
+_FEW_QUERIES = 512
 _NEIGHBOURS = "query_id bigint, query_key bigint, vec_id bigint, score double"
 
 
@@ -171,7 +172,10 @@ def nearest_neighbours(
     rows, asked = _usable(vectors), _usable(queries).dropDuplicates(["id", "key"])
     components = vectors.agg(F.sum(F.greatest(F.size("embedding"), F.lit(trees)))).first()[0]
     shards = math.ceil((components or 1) / SHARD_COMPONENTS)
-    blocks = math.ceil((queries.count() or 1) / BLOCK_QUERIES)
+    # Every block costs a copy of all rows, so blocks are small only to keep idle cores busy.
+    query_count, cores = queries.count() or 1, vectors.sparkSession.sparkContext.defaultParallelism
+    for_cores = min(cores / shards, query_count / _FEW_QUERIES)
+    blocks = math.ceil(max(query_count / BLOCK_QUERIES, for_cores))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, count, trees, recall, seed)
