@@ -11,6 +11,7 @@ They take documents with ``doc_id`` (a whole number) and ``text``; some also rea
 - An empty table gives an empty result with the usual columns.
 
 Functions of this package travel to the executors by value, so it need not be installed there.
+If the session leaves ``spark.sql.execution.arrow.maxBytesPerBatch`` unset, they set it to 4 MB.
 """
 
 import sys

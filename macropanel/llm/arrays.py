@@ -59,11 +59,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each stretch of ``hashes``, at a cost that does not depend on its width."""
-    powers = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
-    inverses = np.cumprod(np.full(len(hashes), _INVERSE_BASE, np.uint64))
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers, out=sums[1:])
-    return scramble((sums[starts + widths] - sums[starts]) * inverses[starts])
+    sums = np.full(len(hashes) + 1, _BASE, np.uint64)
+    np.cumprod(sums, out=sums)
+    sums[1:] *= hashes
+    np.cumsum(sums, out=sums)
+    stretches = sums[starts + widths] - sums[starts]
+    # The same memory now takes the powers that make a hash independent of its place.
+    sums.fill(_INVERSE_BASE)
+    return scramble(stretches * np.cumprod(sums, out=sums)[starts])
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:

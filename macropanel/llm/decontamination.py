@@ -24,7 +24,7 @@ from macropanel.llm.frames import (
     DOCUMENT_KEY,
     attach,
     document_key,
-    named,
+    keyed_texts,
     require_positive,
     store,
     total_bytes,
@@ -118,7 +118,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     ``item_start`` in the item ``item_id``. Repeated documents repeat their matches.
     """
     require_positive(window=window)
-    texts = docs.select(F.col("doc_id").cast("bigint"), *named(document_key()), text_bytes())
+    texts = keyed_texts(docs)
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     part_count = max(1, math.ceil(total_bytes(items) / BENCHMARK_PART_BYTES))
     own_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(part_count))

@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macropanel.llm.texts import CHUNK_BYTES, text_bytes
 from macropanel.operators.joins import lookup_join, shuffle_partitions
 from macropanel.workspace import new_folder
 
 DOCUMENT_KEY = ("doc_key", "text_key")
 
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
 _STRETCHES_PER_TASK = 8
 
@@ -34,6 +36,23 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def use_small_batches(docs: DataFrame) -> None:
+    """Have Spark hand texts to Python a chunk at a time, unless the session has its own limit.
+
+    Both sides hold a batch several times over, and Spark's default allows sixteen chunks.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_BYTES_OPTION, None) is None:
+        # A batch ends with the row that passes the limit, and should still fit one chunk.
+        conf.set(_BATCH_BYTES_OPTION, CHUNK_BYTES * 15 // 16)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the document's key and its ``text`` as bytes: what Python tasks work on."""
+    use_small_batches(docs)
+    return docs.select(F.col("doc_id").cast("bigint"), *named(document_key()), text_bytes())
+
+
 def random_fraction(seed: int, *columns: str | Column) -> Column:
     """A number from 0 up to 1 that depends only on the seed and the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2.0**53

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import offsets_of
 from macropanel.llm.byte_cnn import ByteCnn, to_windows, train
-from macropanel.llm.frames import random_fraction, require_positive
+from macropanel.llm.frames import random_fraction, require_positive, use_small_batches
 from macropanel.llm.texts import chunk_slices, text_bytes
 from macropanel.operators.joins import lookup_join
 
@@ -101,6 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(texts[rows]) for rows in chunk_slices(texts)])
 
+    use_small_batches(docs)
     # The mark keeps Spark from running the network a second time inside a later filter.
     verdict = predict.asNondeterministic()(F.when(has_letter(), text_bytes()).otherwise(F.lit(b"")))
     return docs.withColumn("lang_pred", verdict).withColumns(

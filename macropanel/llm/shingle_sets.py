@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import equal_runs, offsets_of, opens_run, owners, ranges, sequence_hashes
-from macropanel.llm.frames import DOCUMENT_KEY, document_key, named, store, task_count, total_bytes
-from macropanel.llm.texts import CHUNK_BYTES, WHITE_SPACE, binary_array, flatten, split, text_bytes
+from macropanel.llm.frames import DOCUMENT_KEY, keyed_texts, store, task_count, total_bytes
+from macropanel.llm.texts import CHUNK_BYTES, WHITE_SPACE, binary_array, flatten, split
 
 PAGE_BYTES = CHUNK_BYTES
 BUCKET_BYTES = 3 * CHUNK_BYTES
@@ -124,7 +124,7 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return _order_page(page, answers, width, percent)
 
     paged = (
-        docs.select(F.col("doc_id").cast("bigint"), *named(document_key()), text_bytes())
+        keyed_texts(docs)
         .withColumn("page", F.pmod(F.hash(*DOCUMENT_KEY), F.lit(pages)))
         .repartitionById(pages, "page")
         .groupBy("page")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import owners
-from macropanel.llm.frames import DOCUMENT_KEY, attach, document_key
+from macropanel.llm.frames import DOCUMENT_KEY, attach, document_key, use_small_batches
 from macropanel.llm.texts import binary_array, chunk_slices, split, text_bytes
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -63,6 +63,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, separators: bytes, count_name:
         parts = [_cut(texts[rows], removed[rows], separators) for rows in chunk_slices(texts)]
         return pa.concat_arrays(parts)
 
+    use_small_batches(docs)
     names = {"spans": "removed_spans", "covered": "n_removed"}
     marked = attach(docs, document_key(), merge_spans(spans).withColumnsRenamed(names))
     removed = F.coalesce("removed_spans", F.array().cast(_SPANS))

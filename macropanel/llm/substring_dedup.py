@@ -29,23 +29,14 @@ from macropanel.llm.arrays import (
 )
 from macropanel.llm.frames import (
     DOCUMENT_KEY,
-    document_key,
-    named,
+    keyed_texts,
     random_fraction,
     require_positive,
     task_count,
     total_bytes,
 )
 from macropanel.llm.spans import cut_spans
-from macropanel.llm.texts import (
-    CHUNK_BYTES,
-    WHITE_SPACE,
-    binary_array,
-    chunks,
-    flatten,
-    split,
-    text_bytes,
-)
+from macropanel.llm.texts import CHUNK_BYTES, WHITE_SPACE, binary_array, chunks, flatten, split
 
 MINIMISER_WORDS = 4
 # There is a bucket for so much input. One that receives far more settles its copies on the way.
@@ -206,7 +197,7 @@ def _settled(held: list[np.ndarray], text: bytearray):
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """Spans of words, possibly overlapping, that cover every later copy of ``window`` words."""
     require_positive(window=window)
-    texts = docs.select(*named(document_key()), text_bytes())
+    texts = keyed_texts(docs)
     width, buckets = min(MINIMISER_WORDS, window), task_count(docs, total_bytes(docs), BUCKET_BYTES)
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(texts, width))
 

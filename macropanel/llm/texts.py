@@ -51,6 +51,12 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All bytes of a binary array without nulls, and the offsets of its texts in them."""
     texts = texts.cast(pa.large_binary())
@@ -86,10 +92,13 @@ class Units:
 
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """A code for each unit, equal exactly for equal units, and the unit of each code."""
-        edges = np.column_stack([self.starts, self.ends]).ravel()
-        gaps_and_units = binary_array(self.data, np.diff(edges, prepend=0))
-        encoded = gaps_and_units.take(np.arange(1, len(edges), 2)).dictionary_encode()
-        return encoded.indices.to_numpy(), encoded.dictionary
+        edges = np.zeros(2 * len(self.starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = self.starts, self.ends
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        gaps_and_units = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        units = gaps_and_units.take(np.arange(1, len(edges) - 1, 2, np.int32))
+        encoded = units.dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary.cast(pa.large_binary())
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each unit, the same in every task."""
@@ -110,7 +119,7 @@ def split(texts: pa.Array, separators: bytes, *, lower_case: bool = False) -> Un
     joined = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
     joined[offsets] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    bounds = np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(inside > joined[:-1]).astype(np.int32)
+    ends = np.flatnonzero(inside > joined[1:]).astype(np.int32) + 1
+    bounds = np.searchsorted(starts, offsets.astype(np.int32))
     return Units(data.lower() if lower_case else data, offsets, starts, ends, bounds)

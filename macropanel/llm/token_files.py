@@ -27,8 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from macropanel.filesystem import exists, full_uri
 from macropanel.llm.arrays import bounded_slices, offsets_of
 from macropanel.llm.bit_packing import LANES, bits_for, pack, packed_size, unpack
-from macropanel.llm.frames import DOCUMENT_KEY, document_key, named, store, task_count, total_bytes
-from macropanel.llm.texts import binary_array, chunks, text_bytes
+from macropanel.llm.frames import DOCUMENT_KEY, keyed_texts, store, task_count, total_bytes
+from macropanel.llm.texts import binary_array, chunks, release_memory
 from macropanel.llm.token_encoders import TextEncoder, WordEncoder
 from macropanel.operators.joins import lookup_join
 from macropanel.sources.storage import open_store
@@ -62,6 +62,7 @@ def _write_part(
     blocks, start = [], 0
     with system.open_output_stream(f"{folder}/{name}") as file:
         for chunk in chunks(batches):
+            release_memory()
             encoded = encoder.encode(chunk["text"])
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy(), ends, end_id)
@@ -101,13 +102,14 @@ def write_token_files(
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            encoder = encoder_class(definition.value)
-            yield _write_part(chain([first], batches), uri, encoder, end_id, bits)
+            batches = chain([first], batches)
+            yield _write_part(batches, uri, encoder_class(definition.value), end_id, bits)
+            release_memory()
 
     # Few large tasks, because each learns the common words anew.
     files = math.ceil(total_bytes(docs) / TEXT_BYTES_PER_FILE)
     blocks = store(
-        docs.select(F.col("doc_id").cast("bigint"), *named(document_key()), text_bytes())
+        keyed_texts(docs)
         .repartitionByRange(max(files, 2 * spark.sparkContext.defaultParallelism), *DOCUMENT_KEY)
         .sortWithinPartitions(*DOCUMENT_KEY)
         .mapInArrow(write_part, from_arrow_schema(_BLOCK)),
