@@ -28,7 +28,7 @@ def read_object(text: Column, schema: str) -> Column:
 
 def has_loose_infinity(text: Column) -> Column:
     """True if the text has a bare infinity that only Spark's reader would accept."""
-    may_have_one = text.contains("INF") | text.contains("+I")
+    may_have_one = text.contains("-INF") | text.contains("+I")
     return F.when(may_have_one, text.rlike(_LOOSE_INFINITY)).otherwise(False)
 
 
@@ -67,7 +67,8 @@ def opens_with(text: Column, bracket: str) -> Column:
 def last_of_repeated(text: Column, key: str) -> Column:
     """An object that may repeat a key, cut down to that key's last value; else the text itself."""
     name = f'"{key}"'
-    may_repeat = F.position(F.lit(name), text, F.instr(text, name) + 1) > 0
+    is_once = F.size(F.filter(F.json_object_keys(text), lambda found: found == key)).eqNullSafe(1)
+    may_repeat = (F.substring_index(text, name, 2) != text) & ~is_once
     # Read as a string, a list could not be told from a string that holds one.
     is_plain = ~text.rlike(rf'{name}\s*+:\s*+"\s*+[\[{{\\]') & opens_with(text, "{")
     last = F.concat(F.lit(f"{{{name}:"), read_object(text, f"{key} string")[key], F.lit("}"))
@@ -81,7 +82,7 @@ def mark_quoted_strings(text: Column) -> Column:
     looks like one of them.
     """
     marked = F.regexp_replace(text, _LEADING_QUOTE, r'"\\"')
-    return F.when(text.contains('"\\'), marked).otherwise(text)
+    return F.when(text.contains('\\"') | text.contains("\\u0022"), marked).otherwise(text)
 
 
 def string_text(value: Column) -> Column:

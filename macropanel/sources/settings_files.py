@@ -9,10 +9,10 @@ must fit a 32-bit integer.
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.filesystem import is_folder, to_pattern
+from macropanel.filesystem import exists, is_folder, read_text
 from macropanel.functions import json_text
 from macropanel.operators.staging import with_computed
 from macropanel.settings import DEFAULTS, INPUT_FORMATS, OUTPUT_KINDS, Settings
@@ -31,13 +31,23 @@ REFUSALS = {
 _KEYS = ("input", "output", "data_source", "continent", "year_range", "top_n_year", "decline_years")
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _given(key: str, path: str = "$") -> str:
+    return f"try_variant_get(given.{key}, '{path}', 'variant')"
 
 
-def _number(value: Column) -> Column:
-    is_number_or_digits = F.to_json(value).rlike(r'\A(?:-?[0-9]|"[0-9]++"\z)')
-    return F.when(is_number_or_digits, value.try_cast("double"))
+def _text(key: str, default: str) -> str:
+    """SQL for a setting that must be a string; null if it is anything else."""
+    text = f"if(schema_of_variant({_given(key)}) = 'STRING', string({_given(key)}), NULL)"
+    return f"if(given.{key} IS NULL, '{default}', {text})"
+
+
+def _number(key: str, default: int, path: str = "$", least: int | None = None) -> str:
+    """SQL for a setting that must be a number or a string of digits, as an integer; else null."""
+    number = f"try_cast({_given(key, path)} AS double)"
+    is_usable = rf"""to_json({_given(key, path)}) RLIKE r'\A(?:-?[0-9]|"[0-9]++"\z)'"""
+    if least is not None:
+        is_usable += f" AND {number} >= {least}"
+    return f"if(given.{key} IS NULL, {default}, if({is_usable}, try_cast({number} AS int), NULL))"
 
 
 def resolve_settings(files: DataFrame) -> DataFrame:
@@ -45,44 +55,36 @@ def resolve_settings(files: DataFrame) -> DataFrame:
 
     The status is ``ok`` or the first of ``REFUSALS`` that applies.
     """
-    body, given = F.col("body"), F.col("given")
+    body = F.col("body")
     is_object = json_text.is_json(body) & json_text.opens_with(body, "{")
     parsed = json_text.read_object(body, ", ".join(f"{key} variant" for key in _KEYS))
-
-    def setting(key: str, read, default: object, path: str = "$") -> Column:
-        value = read(F.try_variant_get(given[key], path, "variant"))
-        return F.when(given[key].isNull(), default).otherwise(value)
-
-    texts = {
-        "input_format": setting("input", _text, DEFAULTS.input_format),
-        "output_kind": setting("output", _text, DEFAULTS.output_kind),
-        "data_source": setting("data_source", _text, DEFAULTS.data_source),
-        "continent": setting("continent", _text, DEFAULTS.continent),
-    }
-    numbers = {
-        "start_year": setting("year_range", _number, DEFAULTS.start_year, "$[0]"),
-        "end_year": setting("year_range", _number, DEFAULTS.end_year, "$[1]"),
-        "top_n_year": setting("top_n_year", _number, DEFAULTS.top_n_year),
-        "decline_years": setting("decline_years", _number, DEFAULTS.decline_years),
+    values = {
+        "input_format": _text("input", DEFAULTS.input_format),
+        "output_kind": _text("output", DEFAULTS.output_kind),
+        "data_source": _text("data_source", DEFAULTS.data_source),
+        "continent": _text("continent", DEFAULTS.continent),
+        "start_year": _number("year_range", DEFAULTS.start_year, "$[0]"),
+        "end_year": _number("year_range", DEFAULTS.end_year, "$[1]"),
+        "top_n_year": _number("top_n_year", DEFAULTS.top_n_year),
+        "decline_years": _number("decline_years", DEFAULTS.decline_years, least=0),
     }
-    numbers["decline_years"] = F.when(numbers["decline_years"] >= 0, numbers["decline_years"])
-    values = texts | {name: number.try_cast("int") for name, number in numbers.items()}
-
-    def is_none_of(name: str, choices: tuple[str, ...]) -> Column:
-        return ~F.col(name).isin(*choices).eqNullSafe(True)
-
-    status = (
-        F.when(given.isNull(), "malformed")
-        .when(is_none_of("input_format", INPUT_FORMATS), "unknown_input")
-        .when(is_none_of("output_kind", OUTPUT_KINDS), "unknown_output")
-        .when(given["misfit"].isNotNull() | F.greatest(*map(F.isnull, values)), "bad_parameter")
-        .otherwise(USABLE)
-    )
-    resolved = with_computed(with_computed(files, given=F.when(is_object, parsed)), **values)
-    return resolved.withColumn("status", status).select(
-        *(name for name in files.columns if name != "body"),
-        "status",
-        *(F.when(F.col("status") == USABLE, F.col(name)).alias(name) for name in values),
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    status = f"""CASE
+        WHEN given IS NULL THEN 'malformed'
+        WHEN (input_format IN {INPUT_FORMATS}) IS NOT TRUE THEN 'unknown_input'
+        WHEN (output_kind IN {OUTPUT_KINDS}) IS NOT TRUE THEN 'unknown_output'
+        WHEN given.misfit IS NOT NULL OR {" IS NULL OR ".join(values)} IS NULL THEN 'bad_parameter'
+        ELSE '{USABLE}'
+    END AS status"""
+    return (
+        with_computed(files, given=F.when(is_object, parsed))
+        .selectExpr("*", f"inline(array(struct({fields})))")
+        .selectExpr("*", status)
+        .selectExpr(
+            *(f"`{name}`" for name in files.columns if name != "body"),
+            "status",
+            *(f"if(status = '{USABLE}', {name}, NULL) AS {name}" for name in values),
+        )
     )
 
 
@@ -124,8 +126,6 @@ def load_settings(spark: SparkSession, path: str) -> Settings:
         FileNotFoundError: If there is no such file.
         ValueError: If its settings are refused.
     """
-    pattern = to_pattern(spark, path)
-    if pattern is None or is_folder(spark, path):
+    if not path or not exists(spark, path) or is_folder(spark, path):
         raise FileNotFoundError(f"No settings file at {path}")
-    file = spark.read.text(pattern, wholetext=True).first()
-    return parse_settings(spark, file.value if file else "")
+    return parse_settings(spark, read_text(spark, path))
