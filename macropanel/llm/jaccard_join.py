@@ -21,7 +21,7 @@ from macropanel.llm.frames import DOCUMENT_KEY, attach, document_key, require_po
 from macropanel.llm.prefix_filter import LINK_COUNTS, LINKS, count_tile_links, link_tile
 from macropanel.llm.shingle_sets import rare_first_sets
 from macropanel.operators.identity import connected_components
-from macropanel.operators.joins import lookup_join, shuffle_partitions
+from macropanel.operators.joins import lookup_join, salted, shuffle_partitions
 from macropanel.workspace import checkpoint
 
 BLOCK_SHINGLES = 2**18
@@ -40,7 +40,9 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
         "node", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "token")
     ).select("token", "node", "n_shingles", F.expr(reach).alias("reach"))
     lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("first"))
-    return store(lookup_join(postings, lists.where(F.col("sets") > 1), ["token"]), "postings")
+    # There are nearly as many lists as postings, so a broadcast would not pay even where it fits.
+    postings, lists, keys = salted(postings, lists.where(F.col("sets") > 1), ["token"])
+    return store(postings.join(lists, keys).drop("salt"), "postings")
 
 
 def _with_slice(nodes: DataFrame, group: str) -> DataFrame:
