@@ -202,6 +202,8 @@ def _draw_blocks(slots: DataFrame, sources: DataFrame, block_words: int, seed: i
     figures = sources.select("source_key", "source_size", "quota", "blocks")
     draws = (
         lookup_join(counts, figures, ["source_key"])
+        # Slots are small but slow to permute, so Spark must not merge the tasks by their size.
+        .repartition(shuffle_partitions(counts), "source_key", "shard")
         .select(*figures.columns, "shard", "before", F.posexplode("slots").alias("nth", "slot"))
         .selectExpr("*", "(before + nth) div blocks AS epoch", "(before + nth) % blocks AS turn")
     )
