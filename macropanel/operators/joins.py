@@ -53,6 +53,16 @@ def hot_key_condition(
     return key_hash.isin(hot) if hot else None
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes neither maps nor variants, so those count as text."""
+    return F.hash(
+        *(
+            F.col(name).cast("string") if "map<" in data_type or "variant" in data_type else name
+            for name, data_type in rows.dtypes
+        )
+    )
+
+
 def salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -64,7 +74,7 @@ def salted(
     if is_hot is None:
         return rows, lookup, [*keys]
     tasks = shuffle_partitions(rows)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(tasks))).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(_row_hash(rows), F.lit(tasks))).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     return rows.withColumn("salt", own_salt), lookup.withColumn("salt", all_salts), [*keys, "salt"]
 

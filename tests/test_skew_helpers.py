@@ -147,3 +147,15 @@ def test_identity_groups_with_a_long_chain_and_a_hot_code(spark):
         for name in group
     ]
     assert_same_rows(groups, expected)
+
+
+def test_rows_with_maps_and_variants_are_salted_too(spark):
+    rows = spark.range(300).selectExpr(
+        "if(id < 200, 0, id) AS key",
+        "struct(map('id', id) AS headers) AS page",
+        "parse_json(string(id)) AS extra",
+    )
+    lookup = spark.range(250).selectExpr("id AS key", "id + 1 AS value")
+    spread, _, _ = joins.salted(rows, lookup, ["key"])
+    assert spread.select("salt").distinct().count() == 8
+    assert joins.lookup_join(rows, lookup, ["key"]).where("value = key + 1").count() == 250
