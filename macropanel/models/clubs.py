@@ -38,7 +38,8 @@ def log_t_test(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slope and t statistic of the log t regression, with Newey-West errors, for each row.
 
     A row holds a group's size, its yearly sums of log totals, and its yearly sums of their squares.
-    One country alone fails the test; identical paths pass it.
+    One country alone fails the test; identical paths pass it. Rounded figures can tie in a year,
+    where the spread has no logarithm, so it counts as 1e-14 at least.
     """
     moments = np.atleast_2d(moments)
     sizes, (sums, squares) = moments[:, :1], np.hsplit(moments[:, 1:], 2)

@@ -211,8 +211,8 @@ def test_bootstrap_handles_ties_absences_and_partitioning(spark):
 
 
 def log_t_statistic(logs):
-    """The textbook test on a matrix of countries by years."""
-    spread = np.square(logs / logs.mean(axis=0) - 1).mean(axis=0)
+    """The textbook test on a matrix of countries by years, with a floor for years of ties."""
+    spread = np.maximum(np.square(logs / logs.mean(axis=0) - 1).mean(axis=0), 1e-14)
     time = np.arange(7, 22)
     response = np.log(spread[0] / spread[time - 1]) - 2 * np.log(np.log(time))
     slope, intercept = np.polyfit(np.log(time), response, 1)
@@ -223,6 +223,13 @@ def log_t_statistic(logs):
     return slope / math.sqrt(variance / len(time) / (np.var(np.log(time)) * len(time)))
 
 
+def test_countries_that_tie_in_a_year_get_a_finite_statistic():
+    logs = 20 + np.outer([1, -1], np.linspace(1, 0, 21))
+    _, (statistic,) = clubs.log_t_test(np.r_[2, logs.sum(axis=0), np.square(logs).sum(axis=0)])
+    assert 0 < statistic < math.inf
+    assert statistic == pytest.approx(log_t_statistic(logs))
+
+
 def test_every_club_passes_the_test_on_its_own_members(spark, data_dir):
     filled = sql_result("fill_gaps", data_dir).to_pandas().query("2000 <= year <= 2020")
     logs = np.log(filled.pivot(index="country_name", columns="year", values="gdp_usd"))
