@@ -17,11 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.llm.frames import DOCUMENT_KEY, attach, document_key, require_positive, store
+from macropanel.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    keyed_texts,
+    require_positive,
+    store,
+)
 from macropanel.llm.prefix_filter import LINK_COUNTS, LINKS, count_tile_links, link_tile
 from macropanel.llm.shingle_sets import rare_first_sets
 from macropanel.operators.identity import connected_components
-from macropanel.operators.joins import lookup_join, salted, shuffle_partitions
+from macropanel.operators.joins import hot_key_condition, lookup_join, salted, shuffle_partitions
 from macropanel.workspace import checkpoint
 
 BLOCK_SHINGLES = 2**18
@@ -175,17 +182,11 @@ def _link_counts(sets: DataFrame, postings: DataFrame, nodes: DataFrame, percent
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _classes(
-    docs: DataFrame, shingle_words: int, min_percent: int, count_links: bool = False
-) -> DataFrame:
-    """Every row's key and set size, with the ``head`` of its class: the first row's id and key."""
-    require_positive(shingle_words=shingle_words)
-    if min_percent not in range(1, 101):
-        raise ValueError(f"min_percent must be a whole number from 1 to 100, got {min_percent}")
-    sets = rare_first_sets(docs, shingle_words, min_percent)
+def _set_classes(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
+    """Every set's key and size, with the ``head`` of its class: the first row's id and key."""
     can_link = F.col("n_shared") > 0
     equals = sets.where(F.col("digest").isNotNull()).groupBy("digest")
-    firsts = equals.agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+    firsts = equals.agg(F.min("node").alias("first"), F.sum("repeats").alias("copies"))
     members = lookup_join(sets.where(can_link), firsts.where("copies > 1"), ["digest"], "left")
     members = members.withColumn("first", F.coalesce("first", "node")).fillna({"copies": 1})
     distinct = members.where(F.col("first") == F.col("node")).drop("first")
@@ -204,6 +205,33 @@ def _classes(
     return linked.union(sets.where(~can_link).select(*own, head))
 
 
+def _classes(
+    docs: DataFrame, shingle_words: int, min_percent: int, count_links: bool = False
+) -> DataFrame:
+    """``_set_classes`` for every row.
+
+    Rows equal in id and text share a page. Under a very frequent id they could overfill it, so
+    there they are counted before any shuffle and take part as one.
+    """
+    require_positive(shingle_words=shingle_words)
+    if min_percent not in range(1, 101):
+        raise ValueError(f"min_percent must be a whole number from 1 to 100, got {min_percent}")
+
+    def classify(rows: DataFrame) -> DataFrame:
+        sets = rare_first_sets(rows, shingle_words, min_percent)
+        return _set_classes(sets, min_percent, count_links)
+
+    texts = keyed_texts(docs)
+    singly = texts.withColumn("repeats", F.lit(1).cast("bigint"))
+    is_hot = hot_key_condition(texts, ["doc_key"])
+    if is_hot is None:
+        return classify(singly)
+    hot = texts.where(is_hot)
+    classes = classify(singly.where(~is_hot).union(checkpoint(hot.groupBy(*hot.columns).count())))
+    restored = lookup_join(hot.select(*DOCUMENT_KEY), classes.where(is_hot), DOCUMENT_KEY)
+    return classes.where(~is_hot).unionByName(restored)
+
+
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, *, count_links: bool = False
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.llm.arrays import equal_runs, offsets_of, opens_run, owners, ranges, sequence_hashes
-from macropanel.llm.frames import DOCUMENT_KEY, keyed_texts, store, task_count, total_bytes
+from macropanel.llm.frames import DOCUMENT_KEY, store, task_count, total_bytes
 from macropanel.llm.texts import CHUNK_BYTES, WHITE_SPACE, binary_array, flatten, split
 
 PAGE_BYTES = CHUNK_BYTES
@@ -27,8 +27,8 @@ _HASH_BITS = 56
 _COUNTS = "bucket int, page int, counters binary, counts binary"
 _CLASSES = "page int, bucket int, classes binary"
 _SETS = (
-    "doc_id bigint, doc_key bigint, text_key bigint, node bigint, n_shingles bigint, "
-    "n_shared bigint, prefix array<bigint>, tokens binary, digest binary"
+    "doc_id bigint, doc_key bigint, text_key bigint, repeats bigint, node bigint, "
+    "n_shingles bigint, n_shared bigint, prefix array<bigint>, tokens binary, digest binary"
 )
 
 
@@ -50,14 +50,15 @@ def _pieces(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def _count_page(page: pa.Table, width: int, buckets: int) -> pa.Table:
-    distinct, _, shingle = _shingles(page, width)
+    distinct, row, shingle = _shingles(page, width)
+    counts = np.bincount(shingle, page["repeats"].to_numpy()[row]).clip(max=2**32 - 1)
     bucket, sizes = np.unique((distinct >> 32) * buckets >> _HASH_BITS - 32, return_counts=True)
     return pa.table(
         {
             "bucket": bucket.astype(np.int32),
             "page": pa.repeat(page["page"][0], len(bucket)),
             "counters": _pieces(distinct.astype(np.uint32), sizes),
-            "counts": _pieces(np.bincount(shingle).astype(np.uint32), sizes),
+            "counts": _pieces(counts.astype(np.uint32), sizes),
         }
     )
 
@@ -94,7 +95,7 @@ def _order_page(page: pa.Table, answers: pa.Table, width: int, percent: int) ->
     in_prefix = np.maximum(shared - least_overlap + 1, 0)
     prefixes = tokens[ranges(offsets_of(shared)[:-1], in_prefix)]
     return pa.table(
-        {name: page[name] for name in ("doc_id", *DOCUMENT_KEY)}
+        {name: page[name] for name in ("doc_id", *DOCUMENT_KEY, "repeats")}
         | {
             "node": (page["page"][0].as_py() << 32) + np.arange(len(page)),
             "n_shingles": sizes,
@@ -106,16 +107,18 @@ def _order_page(page: pa.Table, answers: pa.Table, width: int, percent: int) ->
     )
 
 
-def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def rare_first_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """A stored row for each input row, numbered as ``node``, with the size of its set.
 
+    The input is ``keyed_texts`` with ``repeats``, the number of equal rows that each stands for.
+
     A shingle that no other row has can be in no intersection, so only the ``n_shared`` others are
     kept: all of them in ``tokens``, as packed 64-bit numbers, and in ``prefix`` those among which
     any set that is ``percent`` similar must have one. A row that shares too few to be that similar
     to anything keeps none. Equal sets have the same ``digest``; it may be null for the others.
     """
-    size = total_bytes(docs)
-    pages, buckets = task_count(docs, size, PAGE_BYTES), task_count(docs, size, BUCKET_BYTES)
+    size = total_bytes(texts)
+    pages, buckets = task_count(texts, size, PAGE_BYTES), task_count(texts, size, BUCKET_BYTES)
 
     def count_page(page: pa.Table) -> pa.Table:
         return _count_page(page, width, buckets)
@@ -124,8 +127,7 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return _order_page(page, answers, width, percent)
 
     paged = (
-        keyed_texts(docs)
-        .withColumn("page", F.pmod(F.hash(*DOCUMENT_KEY), F.lit(pages)))
+        texts.withColumn("page", F.pmod(F.hash(*DOCUMENT_KEY), F.lit(pages)))
         .repartitionById(pages, "page")
         .groupBy("page")
     )

@@ -72,6 +72,23 @@ def test_a_tile_of_near_copies_verifies_one_pair_for_each(monkeypatch):
     assert len(prefix_filter.link_tile(tile, 90)) == len(verified) == 299
 
 
+def test_a_much_repeated_row_takes_part_once_and_counts_in_full(spark, as_if_large, monkeypatch):
+    paged, build_sets = [], jaccard_join.rare_first_sets
+
+    def counting(texts, *options):
+        paged.append(texts.count())
+        return build_sets(texts, *options)
+
+    monkeypatch.setattr(jaccard_join, "rare_first_sets", counting)
+    nine = "a b c d e f g h i"
+    rows = [(5, nine)] * 200 + [(None, "x y")] * 100 + [(None, None)] * 50
+    rows += [(5, "other"), (3, nine + " j"), (9, nine.upper())]
+    expected = [(5, 9, 201, 3)] * 200 + [(None, 2, 99, None)] * 100 + [(None, 0, 0, None)] * 50
+    expected += [(5, 1, 0, 5), (3, 10, 201, 3), (9, 9, 201, 3)]
+    assert_same_rows(similarity_classes(documents(spark, rows), 1, 90, count_links=True), expected)
+    assert paged == [6]
+
+
 def test_odd_rows(spark, as_if_large):
     long_text, nine = prose(random.Random(5), 100_000, 10**9), "a b c d e f g h i"
     rows = [(1, "x y"), (1, "x y"), (1, "other"), (2, None), (3, " "), (4, " "), (None, "alone")]
