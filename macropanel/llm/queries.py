@@ -109,8 +109,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that occurred before."""
-    cleaned = remove_repeated_lines(_documents(spark, data_dir), min_lines=3)
+    """Every document's text without the lines that occurred before."""
+    cleaned = remove_repeated_lines(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 

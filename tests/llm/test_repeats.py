@@ -1,10 +1,11 @@
 """Line and substring deduplication against remembering every window."""
 
 import random
+import re
 
 import pytest
 
-from macropanel.llm import substring_dedup
+from macropanel.llm import queries, substring_dedup
 from macropanel.llm.line_dedup import remove_repeated_lines
 from macropanel.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import (
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, stored_rows, tuples
 
 # With one word on each line, both operators see the same units.
 OPERATORS = [(remove_repeated_lines, "n_lines"), (remove_repeated_substrings, "n_words")]
@@ -70,3 +71,31 @@ def test_lines_are_compared_whole(spark):
     rows = [(1, "a b\nc d"), (2, "a b c\nd"), (3, "new one\na b\nc d\nlast one")]
     cleaned = remove_repeated_lines(documents(spark, rows), min_lines=2)
     assert_same_rows(cleaned.select("doc_id", "text"), [*rows[:2], (3, "new one\nlast one")])
+
+
+def test_short_copies_and_lone_boilerplate_lines_go(spark):
+    # These texts are made up for the test.
+    texts = [
+        ("A whole paragraph on one line.", "A whole paragraph on one line.", 0),
+        ("A whole paragraph on one line.", "", 1),
+        ("first\nShare this\nsecond", "first\nShare this\nsecond", 0),
+        ("third\nShare this\nfourth", "third\nfourth", 1),
+        ("fifth\nShare this\nsecond\nsixth", "fifth\nsixth", 2),
+        ("x\ny\nx", "x\ny", 1),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, *_) in enumerate(texts)])
+    cleaned = remove_repeated_lines(docs).select("doc_id", "text", "n_removed")
+    assert_same_rows(cleaned, [(doc_id, *rest) for doc_id, (_, *rest) in enumerate(texts)])
+
+
+def test_the_cleaned_corpus_holds_each_line_once(spark, sample_dir):
+    def lines_of(text):
+        return re.findall(r"[^\r\n]+", text or "")
+
+    lines = {row["doc_id"]: lines_of(row["text"]) for row in stored_rows(sample_dir, "documents")}
+    expected = [
+        (doc_id, len(lines[doc_id]), len(lines[doc_id]) - len(kept), kept)
+        for doc_id, kept in first_occurrences(lines, 1).items()
+    ]
+    cleaned = tuples(queries.without_repeated_lines(spark, sample_dir))
+    assert_same_rows([(*counts, lines_of(text)) for *counts, text in cleaned], expected)
