@@ -46,8 +46,7 @@ def parse_listed(
 ) -> DataFrame:
     """Number, read, validate and split listed files.
 
-    A file that unpacks to more than ``whole_file_bytes`` is parsed by many tasks. Only a JSON
-    document with an array per column is not, because each of its records spans all of it.
+    A file that unpacks to more than ``whole_file_bytes`` is parsed by many tasks.
     """
     files = with_position(files, [], ["file_path"])
     files = files.withColumn("file_id", F.col("position") + first_id - 1)

@@ -1,44 +1,74 @@
 """Parsing one large JSON document in many tasks.
 
-``storage.read_chunks`` has cut the document between its records. With the brackets that are open
-at the cuts put back around it, each chunk is a document of the same shape, and the whole is valid
-exactly if all of them are.
+``storage.read_chunks`` has cut the document between its records, or between the values of its
+columns. With the brackets that are open at the cuts put back around it, each chunk is a document of
+the same shape, and the whole is valid exactly if all of them are.
+
+The values of a column are numbered through its chunks, and those with one number make a record.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions import json_text
-from macropanel.operators.joins import broadcast_if_small
+from macropanel.functions.text import strip
+from macropanel.operators.joins import broadcast_if_small, shuffle_partitions
+from macropanel.operators.staging import with_computed
 from macropanel.sources.deliveries import is_invalid_json, parse_json_rows, unwrap_envelope
 from macropanel.workspace import checkpoint
 
 _CHUNK = ["file_id", "chunk"]
+_STRETCH = [*_CHUNK, "place"]
 
 
 def _as_documents(chunks: DataFrame) -> DataFrame:
-    """Add ``body``, and whether the chunk ``counts``: a later key ``data`` replaces its records."""
-    text, chunk = F.col("text"), F.col("chunk")
-    files = chunks.groupBy("file_id").agg(
-        F.max(chunk).alias("last_chunk"),
-        F.max("data_keys").alias("all_data_keys"),
-        F.bool_or((chunk == 0) & json_text.opens_with(text, "[")).alias("is_bare"),
+    """Add ``body``, and whether the chunk ``counts``: a later key ``data`` replaces its records.
+
+    Where the data is cut ``by_column``, every chunk but the first ``resumes`` the last column of
+    the one before, and a 0 stands in for that column's earlier values.
+    """
+    text, chunk, data_keys = F.col("text"), F.col("chunk"), F.col("data_keys")
+    file, data = Window.partitionBy("file_id"), Window.partitionBy("file_id", "data_keys")
+    starts = chunks.select(
+        *_CHUNK,
+        data_keys,
+        ((chunk == 0) & json_text.opens_with(text, "[")).alias("opens_bare"),
+        ((chunk > 0) & ~text.startswith("{")).alias("starts_in_column"),
     )
-    opening = F.when(chunk == 0, "").when(F.col("is_bare"), "[").otherwise('{"data":[')
-    closing = F.when(F.col("is_bare"), "]").otherwise("]}")
-    closed = F.concat(F.rtrim(text, F.lit(", \t\r\n")), closing)
-    rest = F.when(chunk < F.col("last_chunk"), closed).otherwise(text)
-    return chunks.join(broadcast_if_small(checkpoint(files)), "file_id").select(
+    ends_in_column = F.lead("starts_in_column", default=False).over(file.orderBy(chunk))
+    states = starts.withColumn("ends_in_column", ends_in_column).select(
         *_CHUNK,
-        "file_path",
-        F.concat(opening, rest).alias("body"),
-        (F.col("data_keys") == F.col("all_data_keys")).alias("counts"),
+        "starts_in_column",
+        "ends_in_column",
+        F.bool_or("opens_bare").over(file).alias("is_bare"),
+        (chunk == F.max(chunk).over(file)).alias("is_last"),
+        (data_keys == F.max(data_keys).over(file)).alias("counts"),
+        F.bool_or("ends_in_column").over(data).alias("by_column"),
+        (chunk > F.min(chunk).over(data)).alias("resumes"),
+    )
+    opening = (
+        F.when(chunk == 0, "")
+        .when(F.col("starts_in_column"), '{"data":{"":[0')
+        .when(F.col("is_bare"), "[")
+        .otherwise('{"data":[')
+    )
+    closing = F.when(F.col("is_bare"), "]").otherwise("]}")
+    rest = (
+        F.when(F.col("is_last"), text)
+        .when(F.col("ends_in_column"), F.concat(text, F.lit("]}}")))
+        .otherwise(F.concat(F.rtrim(text, F.lit(", \t\r\n")), closing))
+    )
+    # One task has streamed each file, and would otherwise parse all of its chunks too.
+    spread = chunks.repartition(shuffle_partitions(chunks), *_CHUNK)
+    body = F.concat(opening, rest).alias("body")
+    return spread.join(broadcast_if_small(checkpoint(states)), _CHUNK).select(
+        *_CHUNK, "file_path", body, "counts", "by_column", "resumes"
     )
 
 
-def parse_large_json(chunks: DataFrame) -> DataFrame:
-    """``deliveries.parse_files`` for the stored ``storage.read_chunks`` of intact JSON files."""
-    documents, counts = unwrap_envelope(_as_documents(chunks)), F.col("counts")
+def _from_records(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the numbered records of chunks that hold whole records."""
+    documents, counts = unwrap_envelope(documents), F.col("counts")
     parts = checkpoint(
         documents.select(
             *_CHUNK,
@@ -49,12 +79,6 @@ def parse_large_json(chunks: DataFrame) -> DataFrame:
             F.when(counts, F.size("rows")).alias("records"),
         )
     )
-    files = parts.groupBy("file_id", "file_path").agg(
-        F.bool_or("is_malformed").alias("is_malformed"),
-        F.bool_or("has_bad_shape").alias("has_bad_shape"),
-        F.array_distinct(F.flatten(F.collect_set("header"))).alias("header"),
-        F.sum("records").alias("records"),
-    )
     so_far = F.sum("records").over(Window.partitionBy("file_id").orderBy("chunk"))
     offsets = parts.select(*_CHUNK, (so_far - F.col("records")).alias("offset"))
     records = (
@@ -63,5 +87,92 @@ def parse_large_json(chunks: DataFrame) -> DataFrame:
         .join(broadcast_if_small(offsets), _CHUNK)
         .selectExpr("file_id", "int(offset + index) AS index", "row")
     )
+    return parts.drop("chunk"), records
+
+
+def _with_columns(documents: DataFrame) -> DataFrame:
+    """Add ``columns``: each ``key`` under ``data`` with its array; null for any other shape."""
+    documents = with_computed(documents, marked=json_text.mark_quoted_strings(F.col("body")))
+    documents = with_computed(documents, text=json_text.last_of_repeated(F.col("marked"), "data"))
+    shape = "struct<data map<string, array<string>>>", '{"data":{"%s":[]}}'
+    whole = json_text.read_whole(F.col("text"), *shape)
+    return with_computed(documents, columns=F.map_entries(whole["data"]))
+
+
+def _stretches(parts: DataFrame) -> DataFrame:
+    """Each array of each chunk, with the number of its ``column`` and its ``offset`` in that."""
+    is_rest, size = F.col("is_rest"), F.col("size")
+    in_file = Window.partitionBy("file_id").orderBy("chunk", "place")
+    in_column = Window.partitionBy("file_id", "column").orderBy("chunk", "place")
+    return (
+        parts.select(*_CHUNK, "file_path", "resumes", F.posexplode("sizes").alias("place", "entry"))
+        .withColumn("is_rest", F.col("resumes") & (F.col("place") == 0))
+        .withColumn("size", F.col("entry.size") - is_rest.cast("int"))
+        .withColumn("column", F.count_if(~is_rest).over(in_file))
+        .withColumn("offset", F.sum(size).over(in_column) - size)
+        .withColumn("key", F.first("entry.key").over(in_column))
+    )
+
+
+def _from_columns(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the numbered records of chunks that hold stretches of columns."""
+    documents, body, counts = _with_columns(documents), F.col("body"), F.col("counts")
+    is_loose = json_text.has_loose_infinity(body)
+    is_invalid = F.when(F.isnull("columns"), ~json_text.is_json(body)).otherwise(is_loose)
+    has_arrays = F.forall("columns.value", F.isnotnull).eqNullSafe(True)
+    sizes = F.expr("transform(columns, it -> struct(it.key AS key, size(it.value) AS size))")
+    parts = checkpoint(
+        documents.select(
+            *_CHUNK,
+            "file_path",
+            "resumes",
+            (is_invalid | ~F.is_valid_utf8(body)).alias("is_malformed"),
+            (counts & ~has_arrays).alias("has_bad_shape"),
+            F.when(counts & has_arrays, sizes).alias("sizes"),
+        )
+    )
+    stretches = checkpoint(_stretches(parts))
+    columns = stretches.groupBy("file_id", "file_path", "column", "key")
+    lengths = columns.agg(F.sum("size").alias("length"))
+    files = checkpoint(
+        lengths.groupBy("file_id", "file_path").agg(
+            F.sort_array(F.collect_list(F.struct("column", "key")))["key"].alias("keys"),
+            (F.min("length") < F.max("length")).alias("has_bad_shape"),
+            F.max("length").alias("records"),
+        )
+    )
+    offsets = stretches.selectExpr(*_STRETCH, "column", "offset", "int(is_rest) AS stand_ins")
+    cells = (
+        documents.select(*_CHUNK, F.posexplode("columns.value").alias("place", "values"))
+        .join(broadcast_if_small(offsets), _STRETCH)
+        .select("*", F.posexplode("values").alias("index", "value"))
+        .where("index >= stand_ins")
+        .selectExpr("file_id", "int(offset + index - stand_ins) AS index", "column", "value")
+    )
+    # A chunk holds few values of any one record, so grouping before the shuffle would save nothing.
+    records = (
+        cells.repartition("file_id", "index")
+        .groupBy("file_id", "index")
+        .agg(F.sort_array(F.collect_list(F.struct("column", "value")))["value"].alias("values"))
+        .join(broadcast_if_small(files.select("file_id", "keys")), "file_id")
+        .select("file_id", "index", F.struct("keys", "values").alias("row"))
+    )
+    faults = parts.select("file_id", "file_path", "is_malformed", "has_bad_shape")
+    totals = files.withColumn("header", F.transform("keys", strip)).drop("keys")
+    return faults.unionByName(totals, allowMissingColumns=True), records
+
+
+def parse_large_json(chunks: DataFrame) -> DataFrame:
+    """``deliveries.parse_files`` for the stored ``storage.read_chunks`` of intact JSON files."""
+    documents = _as_documents(chunks)
+    parts, records = _from_records(documents.where("NOT by_column"))
+    column_parts, column_records = _from_columns(documents.where("by_column"))
+    parts, records = parts.unionByName(column_parts), records.unionByName(column_records)
+    files = parts.groupBy("file_id", "file_path").agg(
+        F.bool_or("is_malformed").alias("is_malformed"),
+        F.bool_or("has_bad_shape").alias("has_bad_shape"),
+        F.array_distinct(F.flatten(F.collect_set("header"))).alias("header"),
+        F.sum("records").alias("records"),
+    )
     texts = chunks.selectExpr("file_id", "int(chunk + 1) AS part_no", "text")
     return parse_json_rows(files, records, texts)

@@ -37,7 +37,10 @@ _BOOKKEEPING = re.compile(rf"_SUCCESS|_temporary|{REPLACED_FOLDER}|{STAGING_FOLD
 _GLOB_SYNTAX = {"*": ".*", "?": ".", "{": "(?:", "}": ")", "[!": "[^", "[^": "[^"}
 _LINE_END = re.compile(b"[\r\n]")
 _JSON_STRING = rb'"(?:[^"\\]++|\\.)*+"'
-_TO_BRACKET = re.compile(rb'((?:[^"\[\]{}]++|%s)*+)([\[\]{}])' % _JSON_STRING, re.DOTALL)
+_NO_BRACKET = re.compile(rb'(?:[^"\[\]{}]++|%s)*+' % _JSON_STRING, re.DOTALL)
+_TO_BRACKET = re.compile(rb"(%s)([\[\]{}])" % _NO_BRACKET.pattern, re.DOTALL)
+_TO_MARK = re.compile(rb'((?:[^"\[\]{},]++|%s)*+)([\[\]{},])' % _JSON_STRING, re.DOTALL)
+_DATA_KEY = re.compile(rb'"(d|\\u0064)(a|\\u0061)(t|\\u0074)(a|\\u0061)"')
 _JSON_KEY = re.compile(rb"(%s)(?:\s*+(:))?" % _JSON_STRING, re.DOTALL)
 _OPENING_COST_BYTES = 2**18
 _LOOK_AHEAD_BYTES = 2**16
@@ -165,27 +168,43 @@ def _line_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[bytes, in
     yield held, 0
 
 
+def _next_mark(text: bytes, at: int, commas_from: int | None) -> re.Match | None:
+    """The gap up to the next bracket outside strings, or to a comma from ``commas_from`` on."""
+    if commas_from is None:
+        return _TO_BRACKET.match(text, at)
+    return _TO_MARK.match(text, _NO_BRACKET.match(text, at, max(at, commas_from)).end())
+
+
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[bytes, int]]:
-    """All of a JSON stream, cut only between two objects of the root array or that under ``data``.
+    """All of a JSON stream, cut only inside the root array or the value of the key ``data``.
 
-    With each piece comes the number of top-level keys ``data`` up to its end.
+    A cut lies before the ``{`` of a record that follows another, or before the ``,`` or ``]`` after
+    a value of a column. With each piece comes the number of top-level keys ``data`` up to its end.
     """
     held, at, depth, record_depth, data_keys = b"", 0, 0, None, 0
+    has_columns, column_depth = False, None
     while ahead := stream.read(chunk_bytes):
         held += ahead
-        while found := _TO_BRACKET.match(held, at):
-            (gap, bracket), follows_object = found.groups(), held[at - 1 : at] == b"}"
+        while found := _next_mark(held, at, chunk_bytes if depth == column_depth else None):
+            (gap, mark), follows_object = found.groups(), held[at - 1 : at] == b"}"
             is_due, at = at >= chunk_bytes and depth == record_depth, found.end()
-            if is_due and follows_object and gap.strip(b" \t\r\n") + bracket == b",{":
+            is_cut = is_due and follows_object and gap.strip(b" \t\r\n") + mark == b",{"
+            if depth == column_depth and at > chunk_bytes and mark in b",]":
+                is_cut = not held[: at - 1].rstrip().endswith(b"[")
+            if is_cut:
                 yield held[: at - 1], data_keys
                 held, at = held[at - 1 :], 1
             if depth == 0:
-                record_depth = 1 if bracket == b"[" else None
+                record_depth, has_columns = 1 if mark == b"[" else None, False
             elif depth == 1 and record_depth != 1:
                 keys = [key for key, colon in _JSON_KEY.findall(gap) if colon]
-                data_keys += keys.count(b'"data"')
-                record_depth = 2 if bracket == b"[" and keys[-1:] == [b'"data"'] else None
-            depth += 1 if bracket in b"[{" else -1
+                is_data = [bool(_DATA_KEY.fullmatch(key)) for key in keys]
+                data_keys += sum(is_data)
+                record_depth = 2 if mark == b"[" and any(is_data[-1:]) else None
+                has_columns = mark == b"{" and any(is_data[-1:])
+            elif depth == 2:
+                column_depth = 3 if mark == b"[" and has_columns else None
+            depth += (mark in b"[{") - (mark in b"]}")
     yield held, data_keys
 
 
@@ -213,9 +232,9 @@ def _read_piece(
 def read_chunks(files: DataFrame, source_format: str, chunk_bytes: int) -> DataFrame:
     """The unpacked ``text`` of listed files that have a ``file_id``, as rows ordered by ``chunk``.
 
-    A chunk holds about ``chunk_bytes`` of whole CSV lines or JSON records. Plain CSV files are
-    spread over tasks; any other file is streamed by one. An archive that does not unpack to its end
-    ``is_broken``, and its chunks hold its own bytes in Base64.
+    A chunk holds about ``chunk_bytes`` of whole CSV lines, JSON records or values of JSON columns.
+    Plain CSV files are spread over tasks; any other file is streamed by one. An archive that does
+    not unpack to its end ``is_broken``, and its chunks hold its own bytes in Base64.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,12 +11,13 @@ import zipfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel.operators.cleaning import clean_records, explode_cells
 from macropanel.plans.panel_store import PanelStore
 from macropanel.sources import deliveries
 from macropanel.sources.files import READERS, read_csv, read_json
-from macropanel.sources.storage import list_files
+from macropanel.sources.storage import list_files, read_chunks
 from tests import brute_force, golden
 from tests.odd_tables import BYTE_ORDER_MARK, HEADERS
 from tests.support import assert_same_rows, stored_rows, tuples
@@ -113,6 +114,41 @@ def test_large_json_files_are_split_without_changing_the_result(
     assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
 
 
+def test_json_columns_are_cut_into_bounded_chunks(spark, tmp_path):
+    columns = {key: [f"{key} {n}" for n in range(500)] for key in HEADERS}
+    body = json.dumps({"data": columns | {"2000": list(range(500))}})
+    one_record = json.dumps({"data": {str(year): [year] for year in range(500)}})
+    write_files(tmp_path, "json", [body, body, one_record])
+    listed = list_files(spark, str(tmp_path), "json").withColumn("file_id", F.xxhash64("file_path"))
+    sizes = [len(row.text) for row in read_chunks(listed, "json", 200).collect()]
+    assert sum(sizes) == 2 * len(body) + len(one_record)
+    assert max(sizes) < 250
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 60])
+def test_records_are_rebuilt_from_cut_columns(spark, tmp_path, whole_file_bytes):
+    # Made-up documents with marks in their strings, and faults or other keys between the cuts.
+    ids = json.dumps({key: [f'"{key}],\\', None, "é,[{"] for key in HEADERS}, ensure_ascii=False)
+    years = [
+        *("[1,2,3]", '[ 1 ,\n"2", null ]', "[NaN,-Infinity,3]", '[[1,2],{"a":[3,4]},5]', "[1,2]"),
+        *("[1,2,3,4]", "[]", "null", "7", '{"a":[1,2,3]}', "[,1,2,3]", "[ ,1,2]", "[1,,2,3]"),
+        *("[1,2,3,]", "[1,2 3]", "[1,2,3}", "[1,+INF,3]", '[1,2,"3]', '[1,2,3],"2000":[4,5,6]'),
+        *('[1,2,3],"":[4,5,6]," 2001 ":[7,8,9]', '[1,2,3],"data":[4,5,6]', "[1,2,3],"),
+    ]
+    shapes = [f'{{"data":{{@,"2000":{cells}}}}}' for cells in years]
+    shapes += [
+        *('{"a":#,"data":#,"b":#}', '{"data":{"a":[1,2],"b":[1]},"data":#}', '{"data":#,"data":1}'),
+        *('{"data":[{},{},{}],"data":#}', '{"data":#,"data":[{},{}]}', '{"data":#', '{"data":#}x'),
+        *('{"data":{"a":[1,x,3]},"data":#}', '{"data":{@},"d\\u0061ta":#}', "[#,#]", "#"),
+    ]
+    bodies = [shape.replace("#", '{@,"2000":[1,2,3]}').replace("@", ids[1:-1]) for shape in shapes]
+    files = write_files(tmp_path, "json", bodies)
+    parsed = read_json(spark, str(tmp_path), whole_file_bytes).checkpoint()
+    assert_same_verdicts(parsed, files)
+    whole = deliveries.accepted_records(read_json(spark, str(tmp_path)))
+    assert_same_rows(deliveries.accepted_records(parsed), tuples(whole))
+
+
 @pytest.mark.parametrize("whole_file_bytes", [20, 2000])
 def test_other_encodings_are_rejected(spark, tmp_path, whole_file_bytes):
     # A made-up file in the wrong encoding.
