@@ -15,6 +15,7 @@ from macropanel.operators.ordering import with_position
 from macropanel.sources.deliveries import MissingSource, parse_files, unreadable_files
 from macropanel.sources.large_csv import parse_large_csv
 from macropanel.sources.large_json import parse_large_json
+from macropanel.sources.plain_files import read_plain
 from macropanel.sources.storage import UNCOMPRESSED, compression_of, list_files, read_chunks
 from macropanel.sources.tables import read_deliveries
 from macropanel.workspace import checkpoint
@@ -52,7 +53,7 @@ def parse_listed(
     files = files.withColumn("file_id", F.col("position") + first_id - 1)
     is_simple = compression_of(F.col("file_path")) == UNCOMPRESSED
     is_simple &= F.col("size") <= whole_file_bytes
-    simple = read_chunks(files.where(is_simple), source_format, whole_file_bytes)
+    simple = read_plain(files.where(is_simple), source_format, whole_file_bytes)
     parsed = _parse_whole(simple, source_format)
     if files.where(~is_simple).isEmpty():
         return parsed

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.cleaning import clean_records, explode_cells
 from macropanel.plans.panel_store import PanelStore
-from macropanel.sources import deliveries
+from macropanel.sources import deliveries, plain_files
 from macropanel.sources.files import READERS, read_csv, read_json
 from macropanel.sources.storage import list_files, read_chunks
 from tests import brute_force, golden
@@ -74,6 +74,35 @@ def test_folder_reads_like_the_same_files_in_a_table(spark, odd_dir, tmp_path, s
     assert_same_rows(panel, [row.values() for row in brute_force.file_panel(files)])
 
 
+@pytest.mark.parametrize("source_format", READERS)
+def test_spark_reads_ordinary_files_itself(spark, sample_dir, tmp_path, source_format):
+    files = write_files(tmp_path, source_format, stored_bodies(sample_dir, source_format)[:1])
+    parsed = READERS[source_format](spark, files[0].file_path)
+    assert parsed.inputFiles() == [f"file://{files[0].file_path}"]
+    assert_same_verdicts(parsed, files)
+
+
+@pytest.mark.parametrize("max_paths, planned", [(4, 4), (3, 0)])
+def test_either_reader_gives_every_file_its_verdict(
+    spark, tmp_path, monkeypatch, max_paths, planned
+):
+    monkeypatch.setattr(plain_files, "MAX_PLANNED_PATHS", max_paths)
+    inbox, files = tmp_path / "in box", []
+    ordinary = ["a.csv", "b + (1).CSV", "_desk/c.csv", "path=1/d.csv"]
+    others = ["_e.csv", ".f.csv", "g[1].csv", "h:i.csv", "j%20.csv", "é.csv", "empty.csv"]
+    for number, name in enumerate(sorted(ordinary + others), 1):
+        path, body = inbox / name, "" if name == "empty.csv" else golden.CSV
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+        row = {"file_id": number, "file_path": str(path), "body": body}
+        files.append(brute_force.read_file("csv", row))
+    # A made-up checksum file that does not fit a.csv.
+    (inbox / ".a.csv.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(64))
+    parsed = read_csv(spark, str(inbox))
+    assert len(parsed.inputFiles()) == planned
+    assert_same_verdicts(parsed.checkpoint(), files)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [7, 150, 1500])
 def test_large_csv_files_are_split_without_changing_the_result(
     spark, odd_dir, tmp_path, whole_file_bytes
