@@ -7,8 +7,8 @@ Each position of a fingerprint is joined to the earliest one, and the match is e
 The positions that this leaves partly unmatched are then extended against each other by grouping.
 Neither step pairs all positions of a fingerprint, however common its line is.
 
-A window of one line selects every line, so the join to the earliest position alone finds all later
-copies, in runs of any length.
+Copies too short to fill a window are then found exactly, among the lines outside those runs. A run
+holds only later copies, so the earliest copy of every line is among the rest.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ from macropanel.llm.spans import cut_spans
 from macropanel.llm.texts import LINE_BREAKS, chunks, split
 from macropanel.operators.joins import lookup_join
 
+WINDOW_LINES = 3
+
 _PLACE = (*DOCUMENT_KEY, "line")
 _POSITIONS = (
     "doc_key bigint, text_key bigint, line bigint, fingerprint bigint, "
@@ -70,19 +72,18 @@ def _join_earliest(rows: DataFrame, keys: list[str], *carried: str) -> DataFrame
     return joined.withColumn("is_later", F.struct(*_PLACE) > F.col("earliest.place"))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
-    """Spans of lines, possibly overlapping, that cover every later copy of ``min_lines`` lines."""
-    require_positive(min_lines=min_lines)
+def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
+    """The stored positions that ``_winnow`` selects. A window of one line selects them all."""
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_winnow(chunk, min_lines) for chunk in chunks(batches))
+        return (_winnow(chunk, window) for chunk in chunks(batches))
 
-    texts = keyed_texts(docs)
-    positions = store(texts.mapInArrow(winnow, _POSITIONS), "line-fingerprints")
-    if min_lines == 1:
-        copies = _join_earliest(positions.select(*_PLACE, "fingerprint"), ["fingerprint"])
-        later = copies.where("is_later")
-        return later.selectExpr(*DOCUMENT_KEY, "line AS start", "line + 1 AS end")
+    return store(texts.mapInArrow(winnow, _POSITIONS), "line-fingerprints")
+
+
+def _winnowed_runs(texts: DataFrame, window: int) -> DataFrame:
+    """Spans, possibly overlapping, that cover every later copy of ``window`` lines."""
+    positions = _fingerprints(texts, window)
 
     # Counting first spares the fingerprints that occur once a shuffle of their surroundings.
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
@@ -95,18 +96,41 @@ def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     is_settled = F.col("is_later") & (up == F.size("above")) & (down == F.size("below"))
     windows = (
         extended.where(~is_settled)
-        .withColumn("up", F.explode(F.sequence(min_lines - 1 - F.size("below"), F.size("above"))))
-        .withColumn("down", min_lines - 1 - up)
+        .withColumn("up", F.explode(F.sequence(window - 1 - F.size("below"), F.size("above"))))
+        .withColumn("down", window - 1 - up)
         .withColumn("around", F.xxhash64(F.slice("above", 1, up), F.slice("below", 1, down)))
         .select(*_PLACE, "fingerprint", "up", "down", "around")
     )
     matches = _join_earliest(windows, ["fingerprint", "up", "around"])
 
-    is_run = F.col("is_later") & (up + 1 + down >= min_lines)
+    is_run = F.col("is_later") & (up + 1 + down >= window)
     span = [*DOCUMENT_KEY, "line - up AS start", "line + down + 1 AS end"]
     return extended.where(is_run).selectExpr(*span).union(matches.where(is_run).selectExpr(*span))
 
 
+def _copies_outside(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """A span for each later copy of a line that none of the runs covers."""
+    covered = runs.selectExpr(*DOCUMENT_KEY, "explode(sequence(start, end - 1)) AS line").distinct()
+    lines = _fingerprints(texts, 1).select(*_PLACE, "fingerprint")
+    rest = store(lookup_join(lines, covered, _PLACE, "left_anti"), "remaining-lines")
+    later = _join_earliest(rest, ["fingerprint"]).where("is_later")
+    return later.selectExpr(*DOCUMENT_KEY, "line AS start", "line + 1 AS end")
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
+    """Spans of lines, possibly overlapping, that cover every later copy of ``min_lines`` lines.
+
+    The window is ``min_lines`` wide. One line would leave nothing to select or extend, so then it
+    is ``WINDOW_LINES`` wide, and the shorter copies are added from the lines that remain.
+    """
+    require_positive(min_lines=min_lines)
+    texts = keyed_texts(docs)
+    if min_lines > 1:
+        return _winnowed_runs(texts, min_lines)
+    runs = store(_winnowed_runs(texts, WINDOW_LINES), "line-runs")
+    return runs.union(_copies_outside(texts, runs))
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from ``text`` every line that also occurs earlier.
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from macropanel.llm import queries, substring_dedup
+from macropanel.llm import line_dedup, queries, substring_dedup
 from macropanel.llm.line_dedup import remove_repeated_lines
 from macropanel.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpora import (
@@ -88,6 +88,27 @@ def test_short_copies_and_lone_boilerplate_lines_go(spark):
     assert_same_rows(cleaned, [(doc_id, *rest) for doc_id, (_, *rest) in enumerate(texts)])
 
 
+def test_a_copied_passage_is_matched_in_runs_and_only_the_rest_by_line(
+    spark, tmp_path, monkeypatch
+):
+    def recording_cut(docs, spans, *more):
+        found.extend(tuples(spans.select("start", "end")))
+        return cut_spans(docs, spans, *more)
+
+    # These texts are made up for the test.
+    passage = "\n".join(f"verse {number}" for number in range(12))
+    rows = [(1, f"{passage}\nShare this"), (2, f"top\n{passage}\nown\nShare this\nend\nverse 4")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found, cut_spans = [], line_dedup.cut_spans
+    monkeypatch.setattr(line_dedup, "cut_spans", recording_cut)
+
+    cleaned = queries.without_repeated_lines(spark, str(tmp_path))
+    assert_same_rows(cleaned, [(1, 13, 0, rows[0][1]), (2, 17, 14, "top\nown\nend")])
+    in_runs = {line for start, end in found if end - start > 1 for line in range(start, end)}
+    assert in_runs == set(range(1, 13))
+    assert sorted(start for start, end in found if end - start == 1) == [14, 16]
+
+
 def test_the_cleaned_corpus_holds_each_line_once(spark, sample_dir):
     def lines_of(text):
         return re.findall(r"[^\r\n]+", text or "")
