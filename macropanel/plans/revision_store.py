@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.columns import CELL_KEY
+from macropanel.columns import CELL_KEY, SERIES_KEY
 from macropanel.operators.filters import with_known
 from macropanel.operators.revisions import PUBLICATION_ORDER, clean_revisions, latest_revisions
 from macropanel.operators.series import explode_series
@@ -38,9 +38,8 @@ class RevisionStore:
             "published_at": F.lit(None).cast("timestamp_ntz"),
             "revision_id": F.lit(None).cast("bigint"),
         }
-        self.table.update(
-            0, explode_series(base).select(*CELL_KEY, *_FIGURE).withColumns(unrevised)
-        )
+        series = base.select(*SERIES_KEY, "country_name", "continent", "years", "values")
+        self.table.fill(series, lambda ordered: explode_series(ordered).withColumns(unrevised))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply raw revisions: inserts, updates and withdrawals. Only changed cells are written.

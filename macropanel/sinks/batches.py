@@ -5,7 +5,8 @@ names its tables. Readers skip a batch that stopped midway, and the next attempt
 under the same number. One job at a time may write to a folder.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from macropanel.filesystem import exists, move, publish, read_text, staging_path, write_text
 from macropanel.operators.buckets import in_bucket_order, touched_by
-from macropanel.operators.joins import broadcast_if_small
+from macropanel.operators.joins import broadcast_if_small, is_small, shuffle_partitions
 from macropanel.operators.ordering import last_row
 from macropanel.sources.tables import small_table
 from macropanel.workspace import run_together
 
 CHANGES_PER_SNAPSHOT = 20
+ROWS_PER_TASK = 500_000
 
 
 class BatchFolder:
@@ -117,6 +119,27 @@ class KeyedTable:
     def _read(self, table: str, batches: Sequence[int]) -> DataFrame:
         return self.folder.read(table, f"{self.schema}, bucket int", batches)
 
+    def _versions(self, snapshot: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        return self._read("snapshot", snapshot).union(self._read("changes", changes))
+
+    def _spread(self, rows: DataFrame, held: int) -> DataFrame:
+        """The rows by key, over enough tasks that each has ``ROWS_PER_TASK`` of ``held`` rows."""
+        tasks = max(shuffle_partitions(rows), math.ceil(held / ROWS_PER_TASK))
+        return rows.repartition(tasks, *self.keys)
+
+    def _with_changes(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """A snapshot's rows after the stored changes.
+
+        The snapshot is neither sorted nor held. It streams past a hash table of the changed keys,
+        which is broadcast if it is small, and otherwise cut into more parts as it grows.
+        """
+        strategy = "broadcast"
+        if not is_small(changed.select(*self.keys)):
+            strategy, held = "shuffle_hash", changed.count()
+            rows, changed = self._spread(rows, held), self._spread(changed, held)
+        unchanged = rows.join(changed.select(*self.keys).hint(strategy), self.keys, "left_anti")
+        return unchanged.unionByName(last_row(changed, self.keys, ["batch"]))
+
     def touched_by(self, rows: DataFrame) -> Column:
         """A condition on ``bucket`` that holds for all the keys in these rows."""
         return touched_by(rows, self.keys[0])
@@ -126,9 +149,7 @@ class KeyedTable:
         snapshot, changes = self._live_batches()
         rows = self._read("snapshot", snapshot).where(condition)
         if changes:
-            changed = self._read("changes", changes).where(condition)
-            unchanged = rows.join(changed, self.keys, "left_anti")
-            rows = unchanged.unionByName(last_row(changed, self.keys, ["batch"]))
+            rows = self._with_changes(rows, self._read("changes", changes).where(condition))
         return rows.drop("batch")
 
     def current(self) -> DataFrame:
@@ -144,18 +165,32 @@ class KeyedTable:
         snapshot, changes = self._live_batches()
         if not snapshot:
             return self.current()
-        versions = self._read("snapshot", snapshot).union(self._read("changes", changes))
+        versions = self._versions(snapshot, changes)
         if among is not None:
             versions = versions.where(among)
         keys = broadcast_if_small(wanted.select(*self.keys))
         found = versions.where(self.touched_by(wanted)).join(keys, self.keys, "left_semi")
         return last_row(found.drop("bucket"), self.keys, ["batch"]).drop("batch")
 
+    def fill(self, packed: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the first snapshot from rows that each pack many with the same first key.
+
+        They are sorted while packed, in a fraction of the memory. So ``unpack`` must keep their
+        order and their column ``bucket``.
+        """
+        rows = unpack(in_bucket_order(packed, self.keys[0]))
+        # The union gives the rows the table's own columns and types.
+        empty = self._read("snapshot", []).drop("batch")
+        self.folder.commit(0, {"snapshot": empty.unionByName(rows)})
+
     def update(self, batch: int, changed: DataFrame, **other_tables: DataFrame) -> None:
         """Insert or replace rows, one per key, in one commit with any other tables."""
         snapshot, changes = self._live_batches()
         table, rows = "changes", changed
         if not snapshot or len(changes) >= self.changes_per_snapshot:
-            unchanged = self.current().join(changed, self.keys, "left_anti")
+            stored = self.current()
+            if snapshot and (held := self._versions(snapshot, changes).count()) > ROWS_PER_TASK:
+                stored = self._spread(stored, held)
+            unchanged = stored.join(changed, self.keys, "left_anti")
             table, rows = "snapshot", unchanged.unionByName(changed)
         self.folder.commit(batch, {table: in_bucket_order(rows, self.keys[0])} | other_tables)

@@ -3,6 +3,7 @@
 import json
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,58 @@ def test_keyed_table_across_snapshots(spark, tmp_path):
         table.update(5, table.current())
 
 
+def test_a_large_keyed_table_is_read_and_rewritten_in_bounded_tasks(
+    spark, tmp_path, as_if_large, monkeypatch, capsys
+):
+    def rows(start, end, value):
+        return spark.range(start, end).selectExpr("int(id) AS key", f"{value} AS value")
+
+    monkeypatch.setattr(batches, "ROWS_PER_TASK", 100, raising=False)
+    folder = BatchFolder(spark, str(tmp_path))
+    table = KeyedTable(folder, ["key"], "key int, value int", changes_per_snapshot=1)
+    table.update(0, rows(0, 3000, 0))
+    table.update(1, rows(2000, 4000, 1))
+    expected = {key: int(key >= 2000) for key in range(4000)}
+    current = table.current()
+    current.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    changed_per_task = current.rdd.glom().map(lambda part: sum(row.value for row in part))
+    assert changed_per_task.max() <= 150
+    assert_same_rows(current, expected.items())
+
+    table.update(2, rows(0, 1, 2))
+    files = (tmp_path / "snapshot" / "batch=2").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 150
+    assert_same_rows(table.current(), (expected | {0: 2}).items())
+
+
+def test_a_new_revision_store_sorts_series_and_not_cells(spark, tmp_path, monkeypatch, capsys):
+    def explaining_commit(batch, written):
+        written["snapshot"].explain()
+        commit(batch, written)
+
+    schema = (
+        "country_code string, indicator_code string, country_name string, continent string, "
+        "years array<int>, values array<double>"
+    )
+    codes = [f"C{number}" for number in range(200)]
+    series = [(code, "GDP", None, "Asia", [2000, 2001], [2000.0, 2001.0]) for code in codes]
+    store = RevisionStore(spark, str(tmp_path))
+    commit = store.merges.commit
+    monkeypatch.setattr(store.merges, "commit", explaining_commit)
+    store.start(frame(spark, series, schema))
+
+    on_cells, _, on_series = capsys.readouterr().out.partition("Generate posexplode")
+    assert "Sort [" not in on_cells and "Sort [bucket" in on_series
+    for file in (tmp_path / "snapshot" / "batch=0").glob("*.parquet"):
+        buckets = pq.read_table(file)["bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+    assert_same_rows(
+        store.cells(),
+        [(code, "GDP", y, None, "Asia", float(y), None) for code in codes for y in (2000, 2001)],
+    )
+
+
 def test_the_last_commit_is_found_without_listing_all(spark, tmp_path, monkeypatch):
     (tmp_path / "_commits").mkdir()
     for batch in range(1000):
