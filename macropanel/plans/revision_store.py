merge_revisions: read each batch of revisions once

Symptom: Every merge scanned the feed twice, and searched the starting panel for revisions that it cannot hold.
Evidence: On 0.08 GB, 4 scans of the 800,000 revisions, 11,274,191 rows read, 38 stages and 6 broadcasts; the first merge's lookup read no row.
Fix: The batch stays on the executors' disks for one merge and feeds both the changes and the set-aside rows; the lookup leaves out the starting panel.
Effect: at 1 GB of input CPU 1452 -> 570 s, shuffle 3.51 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.03 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 4237 -> 1732 s, shuffle 21.01 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 24.83 -> 23.91 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1120 -> 476 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.77 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -1,5 +1,9 @@
 """A stored panel with one row per cell, kept current by merging revisions into it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,19 @@ CELL_SCHEMA = (
 )
 
 
+@contextmanager
+def _read_once(feed: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks for one block. A caller's own cache is left alone."""
+    if feed.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    feed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        feed.unpersist()
+
+
 class RevisionStore:
     """The current figure of every cell.
 
@@ -41,25 +58,32 @@ class RevisionStore:
         series = base.select(*SERIES_KEY, "country_name", "continent", "years", "values")
         self.table.fill(series, lambda ordered: explode_series(ordered).withColumns(unrevised))
 
+    def _first_merge(self) -> int:
+        """The first batch that can hold revisions: the one after ``start``, if that wrote one."""
+        was_started = self.merges.is_committed(0) and "set_aside" not in self.merges.tables_of(0)
+        return 1 if was_started else 0
+
     def merge(self, feed: DataFrame) -> None:
         """Apply raw revisions: inserts, updates and withdrawals. Only changed cells are written.
 
-        Revisions with a null in the cell key are set aside.
+        Revisions with a null in the cell key are set aside. The feed's source is read once.
         """
         revisions = clean_revisions(feed).select(*CELL_KEY, *_FIGURE, *PUBLICATION_ORDER)
         published = F.struct(*PUBLICATION_ORDER)
         lacks_key = F.isnull("country_code") | F.isnull("indicator_code") | F.isnull("obs_year")
-        with cache_scope() as share:
+        batch, first = self.merges.next_batch(), self._first_merge()
+        with _read_once(feed), cache_scope() as share:
             incoming = share(latest_revisions(revisions))
             # Any revision beats an original figure, so the files that hold those are skipped.
-            revised = self.table.lookup(incoming, among=F.isnotnull("revision_id"))
+            revised = self.table.lookup(incoming, among=F.isnotnull("revision_id"), since=first)
+            if batch == first:
+                # The lookup ran no job, so the two writes below would race to read the source.
+                feed.count()
             stored = revised.select(*CELL_KEY, published.alias("stored"))
             newer = incoming.join(stored, list(CELL_KEY), "left").where(
                 F.isnull("stored") | (published > F.col("stored"))
             )
-            self.table.update(
-                self.merges.next_batch(), newer.drop("stored"), set_aside=feed.where(lacks_key)
-            )
+            self.table.update(batch, newer.drop("stored"), set_aside=feed.where(lacks_key))
 
     def cells(self) -> DataFrame:
         """The cells that are not withdrawn. ``revision_id`` is null for those never revised."""

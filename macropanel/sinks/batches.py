@@ -156,16 +156,16 @@ class KeyedTable:
         """All current rows."""
         return self.in_buckets(F.lit(True)).drop("bucket")
 
-    def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, among: Column | None = None, since: int = 0) -> DataFrame:
         """For the keys in ``wanted``, the newest stored row that meets the condition ``among``.
 
-        Only their buckets are read. If the keys are few enough to broadcast, only their own rows
-        are shuffled.
+        Only their buckets are read, and only in the batches from ``since`` on. If the keys are few
+        enough to broadcast, only their own rows are shuffled.
         """
-        snapshot, changes = self._live_batches()
-        if not snapshot:
-            return self.current()
+        snapshot, changes = ([no for no in live if no >= since] for live in self._live_batches())
         versions = self._versions(snapshot, changes)
+        if not snapshot and not changes:
+            return versions.drop("bucket", "batch")
         if among is not None:
             versions = versions.where(among)
         keys = broadcast_if_small(wanted.select(*self.keys))

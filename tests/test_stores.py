@@ -2,9 +2,11 @@
 
 import json
 import math
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from macropanel.plans.configured_runs import RUNS_SCHEMA, ConfiguredRuns
@@ -13,7 +15,7 @@ from macropanel.plans.revision_store import RevisionStore
 from macropanel.queries import ingest, inputs, jobs
 from macropanel.sinks import batches, tables
 from macropanel.sinks.batches import BatchFolder, KeyedTable
-from macropanel.sources.tables import read_table
+from macropanel.sources.tables import REVISIONS_TABLE, SCHEMAS, read_table
 from tests import brute_force, golden
 from tests.odd_tables import ODD_NAMES
 from tests.support import (
@@ -205,6 +207,61 @@ def test_revisions_merge_in_any_order_and_any_number_of_times(spark, odd_dir, tm
     assert_same_rows(store.set_aside(), keyless)
 
 
+def revision(number, code, year, text):
+    day = datetime(2026, 1, number)
+    return number, "Alba", code, "GDP", "NY", "Asia", year, text, day, day
+
+
+def revision_feed(spark, rows):
+    return frame(spark, rows, SCHEMAS[REVISIONS_TABLE])
+
+
+@pytest.fixture
+def started_store(spark, tmp_path):
+    schema = (
+        "country_code string, indicator_code string, country_name string, continent string, "
+        "years array<int>, values array<double>"
+    )
+    store = RevisionStore(spark, str(tmp_path))
+    store.start(frame(spark, [("ALB", "NY", "Alba", "Asia", [2000, 2001], [1.0, 2.0])], schema))
+    return store
+
+
+def test_a_merge_reads_its_feed_once_and_keeps_odd_rows(spark, started_store):
+    def count_row():
+        rows_read.add(1)
+        return True
+
+    rows_read = spark.sparkContext.accumulator(0)
+    keyless = [revision(1, None, 2000, "5"), revision(2, "ALB", None, None)] * 2
+    rows = [*keyless, *[revision(3, " ALB", 2000, "7")] * 2, revision(4, "ALB", 2001, None)]
+    is_read = F.udf(count_row, "boolean").asNondeterministic()
+    feed = revision_feed(spark, rows).where(is_read())
+    started_store.merge(feed)
+    assert rows_read.value == len(rows) and feed.storageLevel == StorageLevel.NONE
+
+    started_store.merge(revision_feed(spark, []))
+    assert_same_rows(started_store.cells(), [("ALB", "NY", 2000, "Alba", "Asia", 7.0, 3)])
+    set_aside = started_store.merges.read("set_aside", SCHEMAS[REVISIONS_TABLE])
+    assert_same_rows(set_aside.drop("batch"), keyless)
+
+
+def test_the_starting_panel_is_not_searched_for_revisions(spark, started_store, monkeypatch):
+    monkeypatch.setattr(batches, "broadcast_if_small", lambda _: pytest.fail("keys were measured"))
+    started_store.merge(revision_feed(spark, [revision(1, "ALB", 2000, "7")]))
+    assert_same_rows(started_store.cells().select("year", "value"), [(2000, 7.0), (2001, 2.0)])
+
+
+def test_a_store_without_a_starting_panel_remembers_its_first_merge(spark, tmp_path):
+    store = RevisionStore(spark, str(tmp_path))
+    store.merge(revision_feed(spark, [revision(2, "ALB", 2000, "7")]))
+    late = revision_feed(spark, [revision(1, "ALB", 2000, "5")]).persist(StorageLevel.MEMORY_ONLY)
+    store.merge(late)
+    assert late.storageLevel == StorageLevel.MEMORY_ONLY
+    late.unpersist()
+    assert_same_rows(store.cells().select("value", "revision_id"), [(7.0, 2)])
+
+
 def test_configured_runs_resume_and_record_every_outcome(spark, odd_dir, tmp_path):
     runs, files = ConfiguredRuns(spark, str(tmp_path)), inputs.all_delivered(spark, odd_dir)
     configs = read_table(spark, odd_dir, "job_configs")
