@@ -23,6 +23,11 @@ from macropanel.workspace import Share, cache_scope, checkpoint, run_together
 
 Outcome = TypeVar("Outcome")
 
+# The columns of parsed files that neither an analysis nor the table of rejected files reads.
+UNUSED_COLUMNS = (
+    "country_code", "indicator_name", "indicator_code", "record_count", "year_columns"
+)
+
 
 def continent_sums(panel: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """The panel summed per continent and year: the few rows that four of the analyses need."""

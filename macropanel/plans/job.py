@@ -1,12 +1,14 @@
 """The main job: from a settings file and CSV or JSON files to written analyses."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.operators.series import clean_series
-from macropanel.plans.analyses import analyse_series
+from macropanel.plans.analyses import UNUSED_COLUMNS, analyse_series
 from macropanel.results import Results
 from macropanel.settings import Settings
 from macropanel.sinks.charts import chart_tables
@@ -17,7 +19,7 @@ from macropanel.sinks.tables import check_format, write_table
 from macropanel.sources import deliveries
 from macropanel.sources.files import READERS
 from macropanel.sources.settings_files import load_settings
-from macropanel.workspace import cache_scope
+from macropanel.workspace import cache_scope, checkpoint, run_together
 
 Product = Callable[[Results], dict[str, DataFrame]]
 
@@ -33,6 +35,14 @@ def presentation_tables(results: Results) -> dict[str, DataFrame]:
 ALL_PRODUCTS = (result_tables, presentation_tables)
 
 
+def _with_stored_summaries(results: Results) -> Results:
+    """Compute once the seven tables that reports and charts show too: all but ``growth_rate``."""
+    summaries = {name: rows for name, rows in results.tables.items() if name != "growth_rate"}
+    spark = results.latest_growth.sparkSession
+    stored = run_together(spark, (partial(checkpoint, rows) for rows in summaries.values()))
+    return replace(results, tables={**results.tables, **dict(zip(summaries, stored))})
+
+
 def publish_analyses(
     parsed: DataFrame,
     settings: Settings,
@@ -52,16 +62,18 @@ def publish_analyses(
         UnreadableSource: If no file is accepted.
     """
     with cache_scope() as share:
-        cleaned = share(clean_series(parsed))
-        series = deliveries.accepted_records(cleaned).drop("source_format")
-        results = analyse_series(series, settings, share)
-
+        cleaned = share(clean_series(parsed).drop(*UNUSED_COLUMNS))
         rejected = deliveries.rejected_files(cleaned)
         if cleaned.where(F.col("status") == deliveries.ACCEPTED).isEmpty():
             if rejected.isEmpty():
                 raise deliveries.MissingSource(settings.data_source)
             write_table(rejected, f"{output_dir}/{FAILED_RUN}", QUARANTINE_TABLE, file_format)
             raise deliveries.UnreadableSource(settings.data_source)
+
+        series = deliveries.accepted_records(cleaned).drop("source_format")
+        results = analyse_series(series, settings, checkpoint)
+        if len(products) > 1:
+            results = _with_stored_summaries(results)
         tables = {name: rows for product in products for name, rows in product(results).items()}
         write_run(tables | {QUARANTINE_TABLE: rejected}, output_dir, file_format)
 

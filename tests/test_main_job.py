@@ -9,6 +9,7 @@ import pytest
 from macropanel import filesystem, run_analyses, run_job
 from macropanel.cli import main
 from macropanel.operators.cleaning import clean_records
+from macropanel.plans import job
 from macropanel.queries import catalog, jobs
 from macropanel.sinks.charts import read_charts
 from macropanel.sinks.report import read_report, report_lines
@@ -17,7 +18,7 @@ from macropanel.sinks.runs import write_run
 from macropanel.sources import deliveries
 from macropanel.sources.files import read_csv
 from tests import golden
-from tests.support import assert_same_rows, panel_of, tuples
+from tests.support import assert_same_rows, frame, panel_of, tuples
 
 
 def settings_file(folder, **given):
@@ -155,6 +156,40 @@ def test_a_run_that_can_read_nothing_leaves_the_last_good_results(spark, tmp_pat
     assert tuples(rejected.select("reason", "body")) == [("missing_column", "no,ids")]
 
 
+def parsed_csv(spark, *bodies):
+    rows = [(1, "inbox/a.csv", body) for body in bodies]
+    files = frame(spark, rows, "file_id bigint, file_path string, body string")
+    return deliveries.parse_files(files, "csv")
+
+
+def test_a_run_that_can_read_nothing_starts_no_analysis(spark, output, monkeypatch):
+    monkeypatch.setattr(job, "analyse_series", lambda *_: pytest.fail("analyses were started"))
+    with pytest.raises(deliveries.MissingSource):
+        job.publish_analyses(parsed_csv(spark), golden.SETTINGS, output)
+    with pytest.raises(deliveries.UnreadableSource):
+        job.publish_analyses(parsed_csv(spark, None, None), golden.SETTINGS, output)
+    rejected = spark.read.parquet(f"{output}/failed_run/rejected_files")
+    assert tuples(rejected) == [("csv", 1, "inbox/a.csv", "empty", None, 1)] * 2
+
+
+def test_tables_and_report_share_their_analyses_also_on_odd_rows(spark, output, capsys):
+    def explained_report(results):
+        tables = job.presentation_tables(results)
+        tables["report"].explain()
+        return tables
+
+    odd_rows = ",,,,5,4,3,2,1,Asia,no name\nIda,IDA,GDP,NY,9,8,7,6,5,Asia,comes twice\n" * 2
+    parsed = parsed_csv(spark, golden.CSV + odd_rows, None, "")
+    products = [job.result_tables, explained_report]
+    job.publish_analyses(parsed, golden.SETTINGS, output, products=products)
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Aggregate" not in plan
+
+    panel = clean_records(deliveries.accepted_records(parsed)).localCheckpoint()
+    expected = report_lines(run_analyses(panel, golden.SETTINGS)).drop("section_no", "sort_key")
+    assert_same_rows(read_report(spark, output), expected, ordered=True)
+
+
 def test_report_lists_means_in_their_unrounded_order(spark):
     panel = panel_of(spark, [("Alba", "Asia", 2000, 5.001), ("Esk", "Europe", 2000, 5.004)])
     lines = report_lines(run_analyses(panel)).collect()
