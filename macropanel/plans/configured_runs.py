@@ -17,7 +17,7 @@ from macropanel.operators.decline import country_endings
 from macropanel.operators.joins import lookup_join
 from macropanel.operators.ordering import last_row, with_hot_blocks
 from macropanel.operators.series import clean_series, explode_series, series_ends
-from macropanel.plans.analyses import analysis_tables, continent_sums
+from macropanel.plans.analyses import UNUSED_COLUMNS, analysis_tables, continent_sums
 from macropanel.results import ANALYSES, COLUMN_TYPES, STACKED_SCHEMA, stack_tables
 from macropanel.settings import DEFAULTS, SETTINGS_SCHEMA, Settings
 from macropanel.sinks.batches import BatchFolder
@@ -25,7 +25,7 @@ from macropanel.sinks.tables import read_written, write_table
 from macropanel.sources import deliveries
 from macropanel.sources.settings_files import USABLE, resolve_settings, to_settings
 from macropanel.sources.tables import small_table
-from macropanel.workspace import Share, cache_scope
+from macropanel.workspace import Share, cache_scope, checkpoint
 
 RUNS_PER_WAVE = 64
 
@@ -42,6 +42,26 @@ def _lies_in(source_format: str, location: str) -> Column:
     return (F.col("source_format") == source_format) & deliveries.lies_in(location)
 
 
+def _with_short_tables_gathered(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Sort in one task the tables that have only ten rows, or one per year or continent, per run.
+
+    A sort over many tasks would compute each of them a second time, to sample its ranges.
+    ``avg_continent`` stays as it is, because its order rests on means that it no longer shows.
+    """
+    orders = {
+        "top_10": ["rank"],
+        "bottom_10": ["rank"],
+        "global_trend": ["year"],
+        "fastest": [F.desc("growth_rate_pct"), "continent"],
+        "contribution": [F.desc("contribution_pct"), "continent"],
+    }
+    gathered = {
+        name: tables[name].repartition(1).orderBy("config_id", *order)
+        for name, order in orders.items()
+    }
+    return {**tables, **gathered}
+
+
 class Wave:
     """Runs that share one plan. Their distinct sources are numbered in ``source_no``."""
 
@@ -86,15 +106,21 @@ class Wave:
             for name in ("continent", "start_year", "end_year", "top_n_year", "decline_years")
         }
         steps = max(run.decline_years for run in self.runs.values())
+        endings = country_endings(series_ends(series), steps, by=["source_no"]).drop("tail")
+        fewest_steps = {
+            number: min(self.runs[key].decline_years for key in keys)
+            for number, keys in enumerate(self.readers.values())
+        }
+        falling = endings.where(F.col("trailing_declines") >= _lookup(fewest_steps, "source_no"))
         tables = analysis_tables(
             panel=explode_series(per_run(with_hot_blocks(series))),
             sums=per_run(share(continent_sums(explode_series(series), by=["source_no"]))),
-            endings=per_run(country_endings(series_ends(series), steps, by=["source_no"])),
+            endings=per_run(share(falling)),
             settings=SimpleNamespace(**settings),
             by=["config_id"],
             share=share,
         )
-        return stack_tables(tables, by=["config_id"])
+        return stack_tables(_with_short_tables_gathered(tables), by=["config_id"])
 
 
 class ConfiguredRuns:
@@ -135,12 +161,12 @@ class ConfiguredRuns:
         sources = wave.sources_of_file()
         parsed = deliveries.parse_mixed_files(wave.own_files(files))
         with cache_scope() as share:
-            cleaned = share(clean_series(parsed))
+            cleaned = share(clean_series(parsed).drop(*UNUSED_COLUMNS))
             per_source = cleaned.withColumn("source_no", F.explode(sources))
             series = deliveries.accepted_records(per_source).drop("source_format")
             tables = {
                 "runs": wave.log(per_source),
-                "results": wave.results(series, share),
+                "results": wave.results(series, checkpoint),
                 "rejected_files": deliveries.rejected_files(cleaned),
             }
             layout = {"results": ["config_id", "analysis"], "runs": ["config_id"]}

@@ -13,6 +13,7 @@ from macropanel.plans.configured_runs import RUNS_SCHEMA, ConfiguredRuns
 from macropanel.plans.panel_store import PanelStore
 from macropanel.plans.revision_store import RevisionStore
 from macropanel.queries import ingest, inputs, jobs
+from macropanel.results import ANALYSES
 from macropanel.sinks import batches, tables
 from macropanel.sinks.batches import BatchFolder, KeyedTable
 from macropanel.sources.tables import REVISIONS_TABLE, SCHEMAS, read_table
@@ -170,6 +171,40 @@ def test_a_run_reopens_when_its_source_arrives_or_its_settings_change(spark, tmp
     assert leader_after_run("Europe", "desk/a.csv") == [("Esk",)] and runs.waves.next_batch() == 3
 
 
+def test_a_wave_reduces_once_and_stores_each_table_in_order(spark, tmp_path, monkeypatch, capsys):
+    def explaining_commit(batch, written, layout):
+        written["results"].explain()
+        commit(batch, written, layout)
+
+    def config(config_id, source, steps):
+        given = golden.SETTINGS_FILE | {"data_source": source, "decline_years": steps}
+        return config_id, "run.json", json.dumps(given)
+
+    header = golden.CSV.splitlines()[0]
+    odd = header + "\n,,,,5,4,3,2,1,Asia,no name\nIda,,,,9,8,7,6,5,,comes twice" * 2
+    files = [("csv", 1, "a/1.csv", golden.CSV), ("csv", 2, "b/1.csv", odd), ("csv", 2, "b/2", None)]
+    configs = [config(1, "a", 2), config(2, "a", 4), config(3, "b", 0), config(4, "b", 1)]
+    runs, file = ConfiguredRuns(spark, str(tmp_path)), "file_path string, body string"
+    commit = runs.waves.commit
+    monkeypatch.setattr(runs.waves, "commit", explaining_commit)
+    runs.run(
+        frame(spark, [*configs, configs[0], (5, "run.json", None)], f"config_id bigint, {file}"),
+        frame(spark, files, f"source_format string, file_id bigint, {file}"),
+    )
+
+    plan = capsys.readouterr().out
+    assert "collect_list" not in plan and plan.count("rangepartitioning") == 3
+    for name, columns in ANALYSES.items():
+        parts = sorted(tmp_path.glob(f"results/batch=0/config_id=1/analysis={name}/*.parquet"))
+        rows = [row for part in parts for row in tuples(pq.ParquetFile(part).read(list(columns)))]
+        assert_same_rows(rows, golden.TABLES[name], ordered=True)
+    declines = runs.results().where("analysis = 'decline' AND config_id > 1")
+    assert_same_rows(
+        declines.select("config_id", "country_name", "continent"),
+        [(2, "Brel", "Asia"), (2, "Hox", None), (3, "Ida", None)],
+    )
+
+
 def test_panel_store_resumes_and_skips_known_files(spark, odd_dir, tmp_path):
     store, files = PanelStore(spark, str(tmp_path)), inputs.all_delivered(spark, odd_dir)
     expected = brute_force.read_files(odd_dir, "csv", "json")
